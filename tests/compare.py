@@ -1,7 +1,9 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same input folder."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_rows(found, rows_of(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been collected, the plan that ran."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 

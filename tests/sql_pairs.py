@@ -99,3 +99,27 @@ SQL_OF = {
     databases.source_jdbc: databases_sql.STORED_SKUS,
     databases.sink_wide_append: databases_sql.STORED_SALES_PER_DAY,
 }
+
+STREAMED = [
+    intake.log_intake_job,
+    intake.source_stream,
+    dimensions.dim_province,
+    dimensions.dim_user,
+    dimensions.dim_sku,
+    devices.dau_job,
+    devices.stream_dau,
+    devices.stream_device_sessions,
+    orders.order_info_job,
+    orders.order_detail_job,
+    orders.order_history_flag,
+    orders.stream_payment_timeouts,
+    orders.stream_sliding_window,
+    sales.order_wide_job,
+    sales.order_wide_buffered_job,
+    sales.stream_payment_allocation,
+    sales.stream_unmatched_orders,
+    revenue.stream_running_revenue,
+    revenue.canal_to_hourly_revenue,
+    revenue.warehouse_live_run,
+    brands.maxwell_to_brand_revenue,
+]

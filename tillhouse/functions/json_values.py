@@ -2,11 +2,13 @@
 
 A body is parsed once into a ``VARIANT``, which keeps each value's JSON type and exact digits.
 Fields are then read one by one, so an unreadable field is null and spoils no other.
+
+The readers take a dotted path whose first part is a ``VARIANT`` column, as in ``doc.common.mid``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField
 
 from tillhouse.schemas import DAY, LONG, MONEY, TEXT, TIME
 
@@ -28,96 +30,102 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_document(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc``: the parsed body if it is exactly one standard JSON object, else null.
+def with_document(rows: DataFrame) -> DataFrame:
+    """Add ``doc``: the parsed ``body`` if it is exactly one standard JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. The body is therefore parsed as the
     first element of an array, and counts only if the second element is the one put there.
     An object that repeats a field name is ambiguous and counts as unreadable.
     """
-    framed = F.concat(F.lit("["), F.col(body), F.lit(f',"{_END_OF_BODY}"]'))
-    frame = F.col("_frame")
-    complete = F.try_variant_get(frame, "$[1]", "string") == _END_OF_BODY
-    doc = F.when(complete & is_object(frame, "$[0]"), value_at(frame, "$[0]"))
-    parsed = evaluate_once(rows, _frame=F.try_parse_json(framed))
-    return evaluate_once(parsed, doc=doc).drop("_frame")
+    frame = f"""try_parse_json(concat('[', body, ',"{_END_OF_BODY}"]'))"""
+    doc = f"""
+        CASE WHEN try_variant_get(frame, '$[1]', 'string') = '{_END_OF_BODY}'
+            AND try_variant_get(frame, '$[0]', 'struct<>') IS NOT NULL
+        THEN try_variant_get(frame, '$[0]', 'variant') END"""
+    return evaluate_once(evaluate_once(rows, frame=F.expr(frame)), doc=F.expr(doc)).drop("frame")
 
 
-def may_mention(*words: str, body: str = "body") -> Column:
-    """A cheap test that is false only if no name or string in the body equals one of ``words``.
+def may_mention(*words: str) -> Column:
+    """A cheap test that is false only if no name or string in ``body`` equals one of ``words``.
 
     It saves parsing most irrelevant bodies. Those with a Unicode escape always pass, since the
     escape could spell a word.
     """
-    possible = F.col(body).contains("\\u")
+    body = F.col("body")
+    possible = body.contains("\\u")
     for word in words:
-        possible = F.col(body).contains(f'"{word}"') | possible
+        possible = body.contains(f'{word}"') | possible
     return possible
 
 
-def value_at(doc: Column, path: str) -> Column:
+def value_at(path: str) -> Column:
     """The JSON value at a path; SQL null if there is none."""
-    return F.try_variant_get(doc, path, "variant")
+    return F.expr(_get(path, "variant"))
 
 
-def is_object(doc: Column, path: str = "$") -> Column:
-    """Whether the value at a path is an object, even an empty one."""
-    return F.try_variant_get(doc, path, "struct<>").isNotNull()
+def is_object(path: str) -> Column:
+    """Whether a value is an object, even an empty one."""
+    return F.expr(f"{_get(path, 'struct<>')} IS NOT NULL")
 
 
-def fields_of(doc: Column) -> Column:
+def fields_of(path: str) -> Column:
     """An object's fields as a map from name to JSON value; null for anything else."""
-    return F.try_variant_get(doc, "$", "map<string,variant>")
+    return F.expr(_get(path, "map<string,variant>"))
 
 
-def has_fields(doc: Column) -> Column:
+def has_fields(path: str) -> Column:
     """Whether a value is an object with at least one field."""
-    return F.coalesce(F.size(fields_of(doc)) > 0, F.lit(False))
+    return F.coalesce(F.size(fields_of(path)) > 0, F.lit(False))
 
 
-def elements_of(doc: Column) -> Column:
+def elements_of(path: str) -> Column:
     """An array's elements as JSON values; null for anything else."""
-    return F.try_variant_get(doc, "$", "array<variant>")
+    return F.expr(_get(path, "array<variant>"))
 
 
-def text_at(doc: Column, path: str) -> Column:
+def text_at(path: str) -> Column:
     """A string, or a number as text."""
-    return _scalar(doc, path, "STRING|BIGINT|DECIMAL|DOUBLE")
+    return F.expr(_scalar(path, "STRING|BIGINT|DECIMAL|DOUBLE"))
 
 
-def integer_at(doc: Column, path: str) -> Column:
+def integer_at(path: str) -> Column:
     """A 64-bit integer, bare or quoted."""
-    return _spelled(_scalar(doc, path, "STRING|BIGINT"), _INTEGER).try_cast(LONG)
+    return F.expr(f"try_cast({_spelled(_scalar(path, 'STRING|BIGINT'), _INTEGER)} AS bigint)")
 
 
-def money_at(doc: Column, path: str) -> Column:
+def money_at(path: str) -> Column:
     """A number, bare or quoted, rounded half up to cents."""
-    return _spelled(F.try_variant_get(doc, path, "string"), _NUMBER).try_cast(MONEY)
+    number = _spelled(_get(path, "string"), _NUMBER)
+    return F.expr(f"try_cast({number} AS {MONEY.simpleString()})")
 
 
-def date_at(doc: Column, path: str) -> Column:
+def date_at(path: str) -> Column:
     """A real ``yyyy-MM-dd`` date."""
-    return _spelled(F.try_variant_get(doc, path, "string"), _DATE).try_cast(DAY)
+    return F.expr(f"try_cast({_spelled(_get(path, 'string'), _DATE)} AS date)")
 
 
-def time_at(doc: Column, path: str) -> Column:
+def time_at(path: str) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` time, taken as UTC."""
-    spelled = _spelled(F.try_variant_get(doc, path, "string"), _TIME)
-    return F.concat(spelled, F.lit("Z")).try_cast(TIME)
+    return F.expr(f"try_cast({_spelled(_get(path, 'string'), _TIME)} || 'Z' AS timestamp_ltz)")
 
 
 _READERS = {TEXT: text_at, LONG: integer_at, MONEY: money_at, DAY: date_at, TIME: time_at}
 
 
-def typed_field(doc: Column, name: str, kind: DataType) -> Column:
-    """A top-level field read as the given type, under its own name."""
-    return _READERS[kind](doc, f"$.{name}").alias(name)
+def typed_field(path: str, field: StructField) -> Column:
+    """A declared field of the object at a path, under its own name."""
+    return _READERS[field.dataType](f"{path}.{field.name}").alias(field.name)
+
+
+def _get(path: str, kind: str) -> str:
+    column, dot, rest = path.partition(".")
+    return f"try_variant_get({column}, '${dot}{rest}', '{kind}')"
 
 
-def _scalar(doc: Column, path: str, kinds: str) -> Column:
-    value = value_at(doc, path)
-    return F.when(F.schema_of_variant(value).rlike(f"^(?:{kinds})"), value.cast("string"))
+def _scalar(path: str, kinds: str) -> str:
+    kind = f"schema_of_variant({_get(path, 'variant')})"
+    return f"CASE WHEN {kind} RLIKE '^(?:{kinds})' THEN {_get(path, 'string')} END"
 
 
-def _spelled(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A{pattern}\z", 0)
+def _spelled(text: str, pattern: str) -> str:
+    return rf"regexp_extract({text}, r'\A{pattern}\z', 0)"

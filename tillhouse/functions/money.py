@@ -1,7 +1,5 @@
 """Exact arithmetic on prices, quantities and totals. No amount passes through a float."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,19 +34,23 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
 
 
-def proportional_share(amount: Column, part: Column, whole: Column) -> Column:
-    """``amount * part / whole`` rounded half up to cents, for non-negative inputs.
+def proportional_share(amount: str, part: str, whole: str) -> Column:
+    """``amount * part / whole`` rounded half up to cents, for non-negative columns.
 
     A part of 0 gets 0. Otherwise the share is null if ``whole`` is 0 or the result is too large
-    to be money. The division is on whole cents: decimal division would round twice.
+    to be money. The division is on whole cents, because decimal division would round twice. It
+    uses 64-bit integers where they suffice, which is many times faster than wide decimals.
     """
-    divisor = _cents(whole, MONEY.precision)
-    product = _cents(amount, MONEY.precision) * _cents(part, MONEY.precision + QUANTITY_DIGITS)
-    dividend = product + F.call_function("div", divisor, F.lit(2))
-    fits = dividend < divisor * F.lit(Decimal(10**MONEY.precision))
-    cents = F.when(part == 0, 0).when(fits, F.call_function("div", dividend, divisor))
-    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
-
 
-def _cents(amount: Column, digits: int) -> Column:
-    return (amount * 100).cast(f"decimal({digits},0)")
+    def in_cents(kind: str) -> tuple[str, str]:
+        a, p, w = (f"try_cast({name} * 100 AS {kind})" for name in (amount, part, whole))
+        return f"try_add(try_multiply({a}, {p}), {w} div 2)", w
+
+    narrow, narrow_whole = in_cents("bigint")
+    wide, wide_whole = in_cents("decimal(38,0)")
+    cents = f"""
+        CASE WHEN {part} = 0 THEN 0 WHEN {whole} > 0 THEN coalesce(
+            {narrow} div {narrow_whole},
+            CASE WHEN {wide} < {wide_whole} * {10**MONEY.precision} THEN {wide} div {wide_whole} END)
+        END"""
+    return F.expr(f"try_cast({cents} * 0.01BD AS {MONEY.simpleString()})")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.people import UserLabels
-from tillhouse.jobs.live import WIDE_TOPIC, wide_messages
 from tillhouse.operators import calendar, changes, devices, logs, messages, orders, sketches
 from tillhouse.operators.allocation import with_rejection_reason
 from tillhouse.operators.dimensions import ALL_DIMENSIONS, Dimensions, products_from_skus
@@ -18,6 +17,7 @@ from tillhouse.session import cached, side_by_side
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.sources.tables import INITIAL_LOAD, Table
 from tillhouse.streaming.orders import ORDER_TOPIC
+from tillhouse.streaming.pairing import WIDE_TOPIC, wide_messages
 from tillhouse.warehouse import Warehouse
 
 ORDER_EXPORT = "order_export"
@@ -71,14 +71,14 @@ def rebuild_user_history(inputs: ShopInputs, warehouse: Warehouse) -> None:
 
 def rebuild_first_orders(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Flag each user's earliest order in all history, and list the users who have ordered."""
-    dated = orders.dated(OrderHistory.of(inputs).orders)
+    dated = orders.dated(OrderHistory(inputs).orders())
     warehouse.first_order_flags.replace(orders.flag_first_orders(dated, orders.creation_order()))
     warehouse.user_status.replace(orders.buyer_status(warehouse.first_order_flags.read()))
 
 
 def rebuild_status_log(inputs: ShopInputs, warehouse: Warehouse, day: date | None = None) -> None:
     """Rebuild the order status log, for one day or for all."""
-    log = orders.status_log(OrderHistory.of(inputs).orders)
+    log = orders.status_log(OrderHistory(inputs).orders())
     if day:
         warehouse.order_status_log.replace_partition(day, log.where(F.col("dt") == day))
     else:
@@ -87,13 +87,13 @@ def rebuild_status_log(inputs: ShopInputs, warehouse: Warehouse, day: date | Non
 
 def rebuild_payments(inputs: ShopInputs, warehouse: Warehouse, day: date) -> None:
     """Rebuild a day's payment records from the paid orders created or changed on it."""
-    payments = orders.payments_of_day(OrderHistory.of(inputs).orders, day)
+    payments = orders.payments_of_day(OrderHistory(inputs).orders(), day)
     warehouse.payments.replace_partition(day, payments)
 
 
 def allocate_payments(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Rebuild the allocated lines from all history, and quarantine the lines that get no amount."""
-    history = OrderHistory.of(inputs)
+    history = OrderHistory(inputs)
     with cached(history.pairs("left").select(*_ALLOCATION_INPUT)) as pairs:
         _store_sales(history.sales(pairs), pairs, warehouse.allocated_lines, warehouse)
 
@@ -105,20 +105,22 @@ def rebuild_order_wide(inputs: ShopInputs, warehouse: Warehouse, labels: UserLab
     true first order.
     """
     inputs.check("order_info", "order_detail", *(dimension.source for dimension in ALL_DIMENSIONS))
-    dimensions, history = Dimensions.exported(inputs), OrderHistory.of(inputs)
-    headers = history.orders.select(*schemas.ORDER.names, "arrived_at")
-    flagged = orders.flag_first_orders(headers, orders.creation_order())
-    described = OrderHistory(
-        dimensions.with_user(dimensions.with_province(flagged), labels), history.delivered_lines
-    )
-    with cached(described.pairs("left")) as pairs:
-        wide = dimensions.with_product(described.sales(pairs))
+    dimensions = Dimensions.exported(inputs)
+
+    def describe(headers: DataFrame) -> DataFrame:
+        needed = headers.select(*schemas.ORDER.names, "arrived_at")
+        flagged = orders.flag_first_orders(needed, orders.creation_order())
+        return dimensions.with_user(dimensions.with_province(flagged), labels)
+
+    history = OrderHistory(inputs).with_orders(describe)
+    with cached(history.pairs("left")) as pairs:
+        wide = dimensions.with_product(history.sales(pairs))
         _store_sales(wide, pairs, warehouse.order_wide, warehouse)
 
 
 def publish_sales(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Publish all past sales with their brands, once, for the brand jobs to start from."""
-    sales = Dimensions.exported(inputs).with_brand(OrderHistory.of(inputs).sales())
+    sales = Dimensions.exported(inputs).with_brand(OrderHistory(inputs).sales())
     warehouse.topics(WIDE_TOPIC).publish(wide_messages(sales, schemas.BRAND_SALE), INITIAL_LOAD)
 
 
@@ -126,7 +128,7 @@ def publish_orders(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Publish each exported order, once, as a JSON message keyed by its id."""
     fields = schemas.without(schemas.ORDER_INFO, "arrived_at")
     encoded = messages.encode(
-        OrderHistory.of(inputs).orders, fields, ORDER_TOPIC, "id", messages.WHOLE_SECONDS
+        OrderHistory(inputs).orders(), fields, ORDER_TOPIC, "id", messages.WHOLE_SECONDS
     )
     warehouse.topics(ORDER_EXPORT).publish(encoded, INITIAL_LOAD)
 
@@ -147,17 +149,12 @@ def mirror_orders(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """
     mirror = warehouse.order_mirror
     unchanged = {"last_seq": F.lit(None), "op": F.lit(None)}
-    mirror.append(OrderHistory.of(inputs).orders.withColumns(unchanged), INITIAL_LOAD)
+    mirror.append(OrderHistory(inputs).orders().withColumns(unchanged), INITIAL_LOAD)
     feed = changes.changed_rows(inputs.table("db_changes"), changes.MAXWELL, "order_info")
     updates = changes.keyed_rows(feed.where(F.col("op").isin(*changes.ROW_OPS)), "order_info", schemas.ORDER)
     mirror.upsert(updates.withColumnRenamed("seq", "last_seq"), mirror.next_batch_id())
 
 
-def mirrored_orders(warehouse: Warehouse) -> DataFrame:
-    """The orders that ``mirror_orders`` leaves: each one's latest row, unless it was deleted."""
-    return warehouse.order_mirror.current().where(~F.col("op").eqNullSafe(changes.DELETE)).drop("op")
-
-
 def index_documents(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Apply document puts to the document table, where the latest put of an id wins."""
     warehouse.documents.upsert(inputs.table("search_docs"), warehouse.documents.next_batch_id())

@@ -7,7 +7,6 @@ again with the same three locations, a job resumes where it stopped.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
@@ -17,18 +16,16 @@ from tillhouse.operators.brands import brand_stats
 from tillhouse.operators.changes import CANAL, MAXWELL, changed_rows, inserted_rows, keyed_rows
 from tillhouse.operators.dimensions import ALL_DIMENSIONS, SKU, TRADEMARK, Dimension, Dimensions
 from tillhouse.operators.logs import START_TOPIC
-from tillhouse.operators.messages import encode
 from tillhouse.operators.waiting import SLIDING_WINDOW, TEN_MINUTES, Wait
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.streaming import devices, intake, monitors, orders, pairing, revenue
 from tillhouse.streaming.dimensions import dimension_stage, load_dimensions
 from tillhouse.streaming.orders import LINE_TOPIC, ORDER_TOPIC, only, topic_rows
+from tillhouse.streaming.pairing import WIDE_TOPIC, wide_messages
 from tillhouse.streaming.progress import Progress
 from tillhouse.streaming.runtime import Job, Stage
 from tillhouse.warehouse import Warehouse
 
-WIDE_TOPIC = "dws_order_wide"
-
 _ORDER_TABLES = {"order_info": schemas.ORDER, "order_detail": schemas.LINE}
 
 
@@ -264,12 +261,6 @@ def whole_warehouse(
     )
 
 
-def wide_messages(sales: DataFrame, schema: StructType = schemas.ORDER_WIDE) -> DataFrame:
-    """Allocated lines as messages. A pair arrives with the later of its two rows."""
-    timed = sales.withColumn("arrived_at", F.greatest("header_arrived_at", "line_arrived_at"))
-    return encode(timed, schema, WIDE_TOPIC, "order_detail_id")
-
-
 def _published_sales(warehouse: Warehouse) -> DataFrame:
     return _distinct_topic_rows(warehouse, WIDE_TOPIC, schemas.BRAND_SALE)
 

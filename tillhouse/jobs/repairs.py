@@ -26,7 +26,7 @@ def backfill_allocated_lines(inputs: ShopInputs, warehouse: Warehouse) -> DataFr
     action = F.when(F.col("old").isNull(), "added").when(
         ~F.col("old.amount").eqNullSafe(F.col("final_detail_amount")), "changed"
     )
-    compared = conform(OrderHistory.of(inputs).sales(), ALLOCATED_LINE).join(before, key, "left")
+    compared = conform(OrderHistory(inputs).sales(), ALLOCATED_LINE).join(before, key, "left")
     repairs = materialize(compared.withColumn("action", action).dropna(subset="action"), "repairs")
     days = [row.dt for row in repairs.select("dt").distinct().collect()]
     if days:

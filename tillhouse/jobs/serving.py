@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.people import UserLabels
 from tillhouse.operators import brands, dashboard, revenue, search
+from tillhouse.operators.changes import DELETE
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.orders import YES
 from tillhouse.warehouse import Warehouse
@@ -60,6 +61,11 @@ def sales_by_buyer(
     return search.buyer_facets(_sold_lines(warehouse, day, keyword), warehouse.dimensions(), labels)
 
 
+def current_orders(warehouse: Warehouse) -> DataFrame:
+    """Each mirrored order's latest row, unless the order has been deleted."""
+    return warehouse.order_mirror.current().where(~F.col("op").eqNullSafe(DELETE)).drop("op")
+
+
 def get_documents(warehouse: Warehouse, ids: DataFrame | Sequence[int]) -> DataFrame:
     """The indexed documents with the given ids."""
     return search.fetch_documents(warehouse.documents.current(), ids)

@@ -17,13 +17,13 @@ PAYMENT_MODEL = "payment_propensity"
 
 def train_payment_model(inputs: ShopInputs, warehouse: Warehouse, before: date) -> None:
     """Learn from the orders created before a day how likely an order is to be paid."""
-    past = OrderHistory.of(inputs).orders.where(F.col("create_time") < instant_literal(before))
+    past = OrderHistory(inputs).orders().where(F.col("create_time") < instant_literal(before))
     model = propensity.train(past, inputs.table("user_info"))
     model.write().overwrite().save(warehouse.model_path(PAYMENT_MODEL))
 
 
 def score_payments(inputs: ShopInputs, warehouse: Warehouse, since: date) -> DataFrame:
     """Apply the saved payment model to the orders created on or after a day."""
-    recent = OrderHistory.of(inputs).orders.where(F.col("create_time") >= instant_literal(since))
+    recent = OrderHistory(inputs).orders().where(F.col("create_time") >= instant_literal(since))
     model = PipelineModel.load(warehouse.model_path(PAYMENT_MODEL))
     return propensity.score(model, recent, inputs.table("user_info"))

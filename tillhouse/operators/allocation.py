@@ -79,7 +79,7 @@ def allocate(pairs: DataFrame, lines_of_orders: OrderedGroups, resume: bool = Fa
     weighed = (
         allocatable(pairs)
         .withColumn("weight", list_amount("sku_price", "sku_num"))
-        .withColumn("share", proportional_share(final, weight, original))
+        .withColumn("share", proportional_share("final_total_amount", "weight", "original_total_amount"))
     )
     running = {f"_{name}": sum_before(value) for name, value in tallies().items()}
 

@@ -86,27 +86,25 @@ def open_envelopes(messages: DataFrame, *tables: str) -> DataFrame:
     if tables:
         candidates = open_envelopes(messages.where(may_mention(*tables)))
         return candidates.where(F.col("table_name").isin(*tables))
-    doc = F.col("doc")
     return evaluate_once(
         with_document(messages),
-        table_name=text_at(doc, "$.table"),
-        op=text_at(doc, "$.type"),
-        data=value_at(doc, "$.data"),
-        reason=F.when(doc.isNull(), "bad_json"),
+        table_name=text_at("doc.table"),
+        op=text_at("doc.type"),
+        data=value_at("doc.data"),
+        reason=F.when(F.col("doc").isNull(), "bad_json"),
     ).drop("doc")
 
 
 def rows_in(envelopes: DataFrame, feed: str) -> DataFrame:
     """The changed rows that opened envelopes hold, in the format of ``feed``."""
-    data = F.col("data")
     named = envelopes.where(F.col("table_name") != "")
     if feed == CANAL:
-        elements = F.posexplode(elements_of(data)).alias("pos", "data")
-        rows = named.select("seq", "arrived_at", "table_name", "op", elements).where(is_object(data))
+        elements = F.posexplode(elements_of("data")).alias("pos", "data")
+        rows = named.select("seq", "arrived_at", "table_name", "op", elements).where(is_object("data"))
     else:
-        rows = named.where(has_fields(data)).withColumn("pos", F.lit(0))
-    row_id = F.when(F.col("table_name") == "base_trademark", integer_at(data, "$.tm_id"))
-    return evaluate_once(rows, row_id=row_id.otherwise(integer_at(data, "$.id"))).select(*_CHANGED_ROW)
+        rows = named.where(has_fields("data")).withColumn("pos", F.lit(0))
+    row_id = F.when(F.col("table_name") == "base_trademark", integer_at("data.tm_id"))
+    return evaluate_once(rows, row_id=row_id.otherwise(integer_at("data.id"))).select(*_CHANGED_ROW)
 
 
 def changed_rows(db_changes: DataFrame, feed: str, *tables: str) -> DataFrame:
@@ -128,7 +126,7 @@ def typed_rows(changes: DataFrame, table: str, schema: StructType) -> DataFrame:
     key, *others = schema
     return changes.where(F.col("table_name") == table).select(
         F.col("row_id").alias(key.name),
-        *(typed_field(F.col("data"), field.name, field.dataType) for field in others),
+        *(typed_field("data", field) for field in others),
         *_PLACE,
         "op",
         F.when(F.col("row_id").isNull(), "no_id").alias("reason"),
@@ -184,11 +182,11 @@ def decode_with_verdicts(
     """
     envelopes = open_envelopes(messages)
     relevant = envelopes.where(F.col("reason").isNotNull() | (F.col("table_name") == table))
-    data, row = F.col("data"), F.col("row")
-    fields = F.struct("op", *(typed_field(data, field.name, field.dataType) for field in schema))
+    row = F.col("row")
+    fields = F.struct("op", *(typed_field("data", field) for field in schema))
     reason = F.coalesce(
         "reason",
-        F.when(~has_fields(data), "no_data")
+        F.when(~has_fields("data"), "no_data")
         .when(row[schema.names[0]].isNull(), "no_id")
         .when(row[time].isNull(), "no_time"),
     )
@@ -225,7 +223,7 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     Every message also yields one row without a field name, which counts the table's messages
     in the same pass.
     """
-    fields = F.array_append(F.map_entries(fields_of(F.col("data"))), F.lit(None))
+    fields = F.array_append(F.map_entries(fields_of("data")), F.lit(None))
     seen = (
         rows_in(open_envelopes(without_copies(messages)), MAXWELL)
         .select("table_name", "arrived_at", F.explode(fields).alias("field"))

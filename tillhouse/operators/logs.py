@@ -28,8 +28,7 @@ _DEVICE_DETAILS = ("uid", "ar", "ch", "vc")
 
 def split_logs(logs: DataFrame) -> DataFrame:
     """Add ``topic``: ``start`` with a start object, ``event`` without, else ``rejected``."""
-    doc = F.col("doc")
-    topic = F.when(doc.isNull(), REJECTED).when(is_object(doc, "$.start"), START_TOPIC)
+    topic = F.when(F.col("doc").isNull(), REJECTED).when(is_object("doc.start"), START_TOPIC)
     return with_document(logs).withColumn("topic", topic.otherwise(EVENT_TOPIC)).drop("doc")
 
 
@@ -39,21 +38,20 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     ``ts`` is the device's clock in epoch milliseconds and must lie in the years 1970 to 2099;
     ``event_time`` and ``dt`` are the same moment as a timestamp and a day.
     """
-    doc = F.col("doc")
     parsed = evaluate_once(
         with_document(logs),
-        mid=text_at(doc, "$.common.mid"),
-        ts=integer_at(doc, "$.ts"),
-        is_start=is_object(doc, "$.start"),
+        mid=text_at("doc.common.mid"),
+        ts=integer_at("doc.ts"),
+        is_start=is_object("doc.start"),
     )
     plausible = F.coalesce(F.col("ts").between(0, _END_OF_PLAUSIBLE_MILLIS - 1), F.lit(False))
     reason = (
-        F.when(doc.isNull(), "bad_json")
+        F.when(F.col("doc").isNull(), "bad_json")
         .when(F.coalesce("mid", F.lit("")) == "", "no_device")
         .when(~plausible, "bad_time")
     )
     event_time = F.when(plausible, F.timestamp_millis("ts"))
-    details = {name: text_at(doc, f"$.common.{name}") for name in _DEVICE_DETAILS}
+    details = {name: text_at(f"doc.common.{name}") for name in _DEVICE_DETAILS}
     derived = {"reason": reason, "event_time": event_time, "dt": day_of(event_time), **details}
     return parsed.withColumns(derived).drop("doc")
 

@@ -11,15 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from tillhouse.session import materialize
+from pyspark.sql.types import ArrayType
 
 MIN_HOT_ROWS_SETTING = "spark.tillhouse.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
 _MAX_HOT_KEYS = 1024
 _SLICES_PER_PARTITION = 4
-_MAX_CUTS = 8191
+_MAX_CUTS = _MAX_HOT_KEYS * _SLICES_PER_PARTITION
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -56,11 +55,12 @@ def min_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``key`` and sorted by ``order``, with the cut points of any hot keys."""
+    """Rows grouped by ``key`` and sorted by ``order``, and how to slice the hot keys, if any."""
 
     key: str
     order: Sequence[str]
-    cuts: DataFrame | None = None
+    hot_keys: Sequence[object] = ()
+    slice_number: Column | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
@@ -69,56 +69,54 @@ class OrderedGroups:
         This runs a job on the key column, so pass the cheapest DataFrame whose keys are
         distributed like those of the rows to aggregate.
         """
-        keyed = rows.where(F.col(key).isNotNull())
-        hot_keys, partition_rows = _hot_keys(keyed, key)
+        hot_keys, partition_rows = _hot_keys(rows.where(F.col(key).isNotNull()), key)
         if not hot_keys:
             return cls(key, order)
-        chosen = keyed.where(F.col(key).isin(hot_keys)).select(key, F.struct(*order).alias("cut"))
-        chosen = chosen.sample(min(1.0, _SLICES_PER_PARTITION / partition_rows), seed=1)
-        cuts = chosen.limit(_MAX_CUTS).groupBy(key).agg(F.collect_set("cut").alias("cuts"))
-        return cls(key, order, materialize(cuts.select(key, F.sort_array("cuts").alias("_cuts")), "cuts"))
+        position = F.struct(key, *order)
+        positions = rows.where(F.col(key).isin(hot_keys)).select(position.alias("cut"))
+        chosen = positions.sample(min(1.0, _SLICES_PER_PARTITION / partition_rows), seed=1)
+        return cls(key, order, hot_keys, _cuts_up_to(position, chosen.limit(_MAX_CUTS)))
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates to ``rows``."""
-        if self.cuts is None:
+        if not self.hot_keys:
             return rows.withColumns(self._windows(columns, [self.key]))
-        slice_keys = [self.key, "_slice"]
-        totals = (
-            self._sliced(rows, "inner")
-            .groupBy(*slice_keys)
-            .agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
-        )
-        starts = totals.select(
-            *slice_keys,
-            F.struct(
-                *(run.over(F.col(name), [self.key], ["_slice"]).alias(name) for name, run in columns.items())
-            ).alias("_start"),
+        is_hot, slice_keys = F.col(self.key).isin(*self.hot_keys), [self.key, "_slice"]
+        sliced = rows.withColumn("_slice", F.when(is_hot, self.slice_number))
+        totals = (run.aggregate(run.value).alias(name) for name, run in columns.items())
+        before = (
+            run.over(F.col(name), [self.key], ["_slice"]).alias(name) for name, run in columns.items()
         )
+        starts = sliced.where(is_hot).groupBy(*slice_keys).agg(*totals)
+        starts = starts.select(*slice_keys, F.struct(*before).alias("_start"))
 
         def whole(name: str, run: Running) -> Column:
             start, within = F.col("_start")[name], F.col(name)
-            return F.coalesce(run.combine(start, within), start, within)
+            return F.coalesce(run.combine(start, within), start, within).alias(name)
 
-        # There are at most twice _MAX_CUTS slices, which bounds the broadcast.
+        # The broadcast has one row per slice: at most _MAX_HOT_KEYS + _MAX_CUTS.
         return (
-            self._sliced(rows, "left")
-            .repartition(*slice_keys)
+            sliced.repartition(*slice_keys)
             .withColumns(self._windows(columns, slice_keys))
             .join(F.broadcast(starts), slice_keys, "left")
-            .select(*rows.columns, *(whole(name, run).alias(name) for name, run in columns.items()))
+            .select(*rows.columns, *(whole(name, run) for name, run in columns.items()))
         )
 
     def _windows(self, columns: dict[str, Running], keys: list[str]) -> dict[str, Column]:
         return {name: run.over(run.value, keys, self.order) for name, run in columns.items()}
 
-    def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add ``_slice``, the number of its key's cuts at or before a row, by binary search."""
-        rows = rows.join(F.broadcast(self.cuts), self.key, how).withColumn("_slice", F.lit(0))
-        for bit in reversed(range(_MAX_CUTS.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            passed = F.get("_cuts", further - 1) <= F.struct(*self.order)
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
+
+def _cuts_up_to(position: Column, chosen: DataFrame) -> Column:
+    """How many of the chosen cuts lie at or before a position, by binary search in a constant."""
+    listed = chosen.agg(F.to_json(F.collect_list("cut")), F.count("*"))
+    as_json, count = listed.first()
+    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(chosen.schema["cut"].dataType)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(max(count, 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _hot_keys(rows: DataFrame, key: str) -> tuple[list, float]:

@@ -1,5 +1,6 @@
 """The order history as the batch jobs and reports see it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -15,31 +16,36 @@ from tillhouse.sources.inputs import ShopInputs
 
 @dataclass(frozen=True)
 class OrderHistory:
-    """Orders and lines with each id once, and the sales that follow from them."""
+    """Delivered orders and lines with each id once, and the sales that follow from them."""
 
-    orders: DataFrame
-    delivered_lines: DataFrame
+    inputs: ShopInputs
+    chosen_orders: DataFrame | None = None
 
-    @classmethod
-    def of(cls, inputs: ShopInputs) -> "OrderHistory":
-        """All orders and lines that have been delivered."""
-        return cls(first_deliveries(inputs.table("order_info")), inputs.table("order_detail"))
+    def orders(self) -> DataFrame:
+        """Each order once."""
+        if self.chosen_orders is not None:
+            return self.chosen_orders
+        return first_deliveries(self.inputs.table("order_info"))
+
+    def lines(self) -> DataFrame:
+        """Each line once, with a numeric quantity."""
+        return allocation.with_numeric_quantity(first_deliveries(self.inputs.table("order_detail")))
+
+    def with_orders(self, change: Callable[[DataFrame], DataFrame]) -> "OrderHistory":
+        """The history with its orders narrowed down or described before they meet their lines."""
+        return replace(self, chosen_orders=change(self.orders()))
 
     def where(self, condition: Column) -> "OrderHistory":
         """Narrow the history to some orders, so that only their payments have to be split."""
-        return replace(self, orders=self.orders.where(condition))
+        return self.with_orders(lambda orders: orders.where(condition))
 
     def created_on(self, first: date, last: date | None = None) -> "OrderHistory":
         """Narrow the history to the orders of a day, or of an inclusive range of days."""
         return self.where(within_days("create_time", first, last))
 
-    def lines(self) -> DataFrame:
-        """Each line once, with a numeric quantity."""
-        return allocation.with_numeric_quantity(first_deliveries(self.delivered_lines))
-
     def pairs(self, how: str = "inner") -> DataFrame:
         """Each line beside its header; ``left`` also keeps the lines that have none."""
-        return allocation.pair_up(self.lines(), self.orders, how)
+        return allocation.pair_up(self.lines(), self.orders(), how)
 
     def sales(self, pairs: DataFrame | None = None) -> DataFrame:
         """The allocatable lines with their amounts, taking each order's lines by id.
@@ -55,4 +61,5 @@ class OrderHistory:
         return allocation.allocate(pairs, self._lines_of_orders(allocation.BY_ARRIVAL))
 
     def _lines_of_orders(self, order: tuple[str, ...]) -> OrderedGroups:
-        return OrderedGroups.measure(allocation.line_side(self.delivered_lines), "order_id", order)
+        delivered = allocation.line_side(self.inputs.table("order_detail"))
+        return OrderedGroups.measure(delivered, "order_id", order)

@@ -18,7 +18,7 @@ def trademark_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten brands with the most allocated revenue during the campaign."""
     inputs = ShopInputs(spark, data_dir)
     start, end = settings.CAMPAIGN_START, settings.CAMPAIGN_END
-    sales = OrderHistory.of(inputs).created_on(start.date(), end.date()).sales()
+    sales = OrderHistory(inputs).created_on(start.date(), end.date()).sales()
     stats = brands.brand_stats(Dimensions.exported(inputs).with_brand(sales))
     return brands.top_brands(stats, start, end, settings.TOP_BRANDS)
 
@@ -41,7 +41,7 @@ def stream_trademark_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def trademark_stat_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand table after its 5-second rows have been compacted into hours."""
     inputs, warehouse = ShopInputs(spark, data_dir), new_warehouse(spark)
-    sales = Dimensions.exported(inputs).with_brand(OrderHistory.of(inputs).sales())
+    sales = Dimensions.exported(inputs).with_brand(OrderHistory(inputs).sales())
     warehouse.brand_stats.append(brands.brand_stats(sales), INITIAL_LOAD)
     repairs.compact_brand_stats(warehouse)
     hours = warehouse.brand_stats.read()
@@ -69,4 +69,4 @@ def trademark_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _purchases(inputs: ShopInputs) -> DataFrame:
-    return Dimensions.exported(inputs).with_sku_columns(OrderHistory.of(inputs).pairs(), "tm_id")
+    return Dimensions.exported(inputs).with_sku_columns(OrderHistory(inputs).pairs(), "tm_id")

@@ -48,7 +48,7 @@ def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and channel, how many active users ordered, and for how much."""
-    orders = OrderHistory.of(ShopInputs(spark, data_dir)).orders
+    orders = OrderHistory(ShopInputs(spark, data_dir)).orders()
     return devices.conversion(_launches(spark, data_dir), orders)
 
 

@@ -96,10 +96,10 @@ def detail_sku_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the six lookups, how often it fails for a null or an unknown key."""
     inputs = ShopInputs(spark, data_dir)
-    history, skus = OrderHistory.of(inputs), SKU.exported(inputs)
+    history, skus = OrderHistory(inputs), SKU.exported(inputs)
     lookups = {
-        "order_province": (history.orders, "province_id", PROVINCE),
-        "order_user": (history.orders, "user_id", USER),
+        "order_province": (history.orders(), "province_id", PROVINCE),
+        "order_user": (history.orders(), "user_id", USER),
         "detail_sku": (history.lines(), "sku_id", SKU),
         "sku_trademark": (skus, "tm_id", TRADEMARK),
         "sku_category": (skus, "category3_id", CATEGORY),

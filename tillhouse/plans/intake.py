@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
-from tillhouse.jobs import batch, live
+from tillhouse.jobs import batch, live, serving
 from tillhouse.operators import changes, logs
 from tillhouse.operators.changes import CANAL, MAXWELL
 from tillhouse.operators.joins import union_all
@@ -71,7 +71,7 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current row after the feed's inserts, updates and deletes."""
-    return batch.mirrored_orders(run_batch(spark, data_dir, batch.mirror_orders))
+    return serving.current_orders(run_batch(spark, data_dir, batch.mirror_orders))
 
 
 def cdc_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

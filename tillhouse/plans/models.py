@@ -20,12 +20,12 @@ def payment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_orders_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected and the actual orders in each hour of the holdout's first week."""
-    return forecast.forecast_hours(_history(spark, data_dir).orders, HOLDOUT_START)
+    return forecast.forecast_hours(_history(spark, data_dir).orders(), HOLDOUT_START)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, frequency and amount at the export, and one of five segments."""
-    profiles = segments.buyer_profiles(_history(spark, data_dir).orders, EXPORT_DAY)
+    profiles = segments.buyer_profiles(_history(spark, data_dir).orders(), EXPORT_DAY)
     return segments.segment_buyers(profiles)
 
 
@@ -36,4 +36,4 @@ def sku_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> OrderHistory:
-    return OrderHistory.of(ShopInputs(spark, data_dir))
+    return OrderHistory(ShopInputs(spark, data_dir))

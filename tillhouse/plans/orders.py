@@ -68,7 +68,7 @@ def split_order_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skus_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of SKUs that share at least three orders, with their lift."""
-    return baskets.frequent_pairs(OrderHistory.of(ShopInputs(spark, data_dir)).lines())
+    return baskets.frequent_pairs(OrderHistory(ShopInputs(spark, data_dir)).lines())
 
 
 def activity_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +102,4 @@ def stream_hot_skus_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return OrderHistory.of(ShopInputs(spark, data_dir)).orders
+    return OrderHistory(ShopInputs(spark, data_dir)).orders()

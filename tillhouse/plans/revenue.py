@@ -16,20 +16,20 @@ from tillhouse.sources.inputs import ShopInputs
 
 def order_amount_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and allocated revenue of every day."""
-    sales = OrderHistory.of(ShopInputs(spark, data_dir)).sales()
+    sales = OrderHistory(ShopInputs(spark, data_dir)).sales()
     return revenue.daily_totals(sales).withColumnRenamed("amount", "sum_amount")
 
 
 def order_amount_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocated revenue of every hour."""
-    sales = OrderHistory.of(ShopInputs(spark, data_dir)).sales()
+    sales = OrderHistory(ShopInputs(spark, data_dir)).sales()
     return revenue.hourly_totals(sales).selectExpr("dt", "hr", "amount AS am")
 
 
 def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and allocated revenue of each province."""
     inputs = ShopInputs(spark, data_dir)
-    sales = Dimensions.exported(inputs).with_province(OrderHistory.of(inputs).sales())
+    sales = Dimensions.exported(inputs).with_province(OrderHistory(inputs).sales())
     return revenue.units_and_amount(sales, "province_name")
 
 
@@ -37,7 +37,7 @@ def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with the most revenue in each leaf category."""
     inputs = ShopInputs(spark, data_dir)
     dimensions = Dimensions.exported(inputs)
-    sales = dimensions.with_sku_columns(OrderHistory.of(inputs).sales(), "category3_id", "spu_id")
+    sales = dimensions.with_sku_columns(OrderHistory(inputs).sales(), "category3_id", "spu_id")
     best = revenue.top_products(sales, settings.TOP_PRODUCTS)
     return dimensions.with_spu_name(dimensions.with_category_name(best)).select(
         "category3_id", "rank_no", "category3_name", "spu_id", "spu_name", "sku_num", "amount"
@@ -48,7 +48,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue for every combination of province, age band, gender and brand."""
     inputs = ShopInputs(spark, data_dir)
     dimensions = Dimensions.exported(inputs)
-    sales = dimensions.with_sku_columns(OrderHistory.of(inputs).sales(), "tm_id")
+    sales = dimensions.with_sku_columns(OrderHistory(inputs).sales(), "tm_id")
     sales = dimensions.with_user(dimensions.with_province(sales), settings.LABELS)
     return revenue.cube(sales, ["province_name", "user_age_group", "user_gender"], "tm_id")
 
@@ -56,20 +56,20 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order totals on the holiday calendar, each beside the same weekday a week before."""
     inputs = ShopInputs(spark, data_dir)
-    return revenue.over_calendar(OrderHistory.of(inputs).orders, inputs.table("holiday_year"))
+    return revenue.over_calendar(OrderHistory(inputs).orders(), inputs.table("holiday_year"))
 
 
 def realtime_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report day's headline figures: active devices, new devices and revenue."""
     inputs = ShopInputs(spark, data_dir)
-    sales = OrderHistory.of(inputs).created_on(REPORT_DAY).sales()
+    sales = OrderHistory(inputs).created_on(REPORT_DAY).sales()
     return dashboard.headline(logs.launches(inputs.table("app_log")), sales, REPORT_DAY)
 
 
 def hourly_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active devices and revenue per hour, on the report day and the day before."""
     inputs = ShopInputs(spark, data_dir)
-    sales = OrderHistory.of(inputs).created_on(REPORT_DAY - timedelta(days=1), REPORT_DAY).sales()
+    sales = OrderHistory(inputs).created_on(REPORT_DAY - timedelta(days=1), REPORT_DAY).sales()
     device_days = devices.active_days(logs.launches(inputs.table("app_log")))
     return dashboard.compare_hours(device_days, sales, REPORT_DAY)
 

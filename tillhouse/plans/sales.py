@@ -46,14 +46,14 @@ def stream_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_wide_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the repair adds to, and changes in, the lines that a live ten-minute join leaves."""
     inputs, warehouse = ShopInputs(spark, data_dir), new_warehouse(spark)
-    warehouse.allocated_lines.replace(OrderHistory.of(inputs).sales_as_streamed(TEN_MINUTES))
+    warehouse.allocated_lines.replace(OrderHistory(inputs).sales_as_streamed(TEN_MINUTES))
     return repairs.backfill_allocated_lines(inputs, warehouse)
 
 
 def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose amounts do not add up."""
     history = _history(spark, data_dir)
-    return audits.amount_problems(history.orders, history.lines())
+    return audits.amount_problems(history.orders(), history.lines())
 
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def arrival_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> OrderHistory:
-    return OrderHistory.of(ShopInputs(spark, data_dir))
+    return OrderHistory(ShopInputs(spark, data_dir))

@@ -47,5 +47,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matching_lines(inputs: ShopInputs) -> DataFrame:
-    sold = allocatable(OrderHistory.of(inputs).created_on(settings.REPORT_DAY).pairs())
+    sold = allocatable(OrderHistory(inputs).created_on(settings.REPORT_DAY).pairs())
     return search.lines_matching(sold, settings.SALE_KEYWORD)

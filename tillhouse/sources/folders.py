@@ -37,7 +37,10 @@ class Folder:
         """The entries of the folder that Spark's readers would not skip as hidden."""
         if not self.exists():
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # The listing crosses from the JVM as one text, "{a,b}"; entry by entry it is too slow.
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._java("commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        entries = f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:] if listing else []
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def create(self) -> "Folder":
@@ -90,9 +93,12 @@ class Folder:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.uri} to {target.uri}")
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.{name}")
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _files(self):

@@ -7,12 +7,13 @@ and that writer's progress folder: with new progress, start a new table.
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import conform
+from tillhouse.schemas import conform, without
 from tillhouse.sources.folders import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -73,6 +74,14 @@ class Table(_Parquet):
         (received / str(batch_id)).merge_into(self.folder)
 
 
+class _Part(NamedTuple):
+    """A folder of a log: one batch, or a snapshot of all batches up to ``batch_id``."""
+
+    batch_id: int
+    revision: int
+    folder: Folder
+
+
 @dataclass(frozen=True)
 class BatchLog(_Parquet):
     """A table with one folder per micro-batch, which appears at once and never changes.
@@ -83,65 +92,57 @@ class BatchLog(_Parquet):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch together with its id, all or nothing. A stored id is left as it is."""
-        if not self.holds(batch_id):
+        if all(snapshot.batch_id < batch_id for snapshot in _parts(self._snapshots)):
             self.folder.add_rows(f"{_BATCH}{batch_id}", self._for_writing(rows), self.partition_by)
 
-    def holds(self, batch_id: int) -> bool:
-        """Whether a batch is stored, in its own folder or within a snapshot."""
-        in_snapshot = any(batch_id <= through for through in _batch_ids(self._snapshots))
-        return in_snapshot or (self.folder / f"{_BATCH}{batch_id}").exists()
-
     def next_batch_id(self) -> int:
         """The id for a write that does not come from a stream."""
-        return max([INITIAL_LOAD, *_batch_ids(self.folder), *_batch_ids(self._snapshots)]) + 1
+        return max([INITIAL_LOAD, *(part.batch_id for part in self._needed())]) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those with an id below ``before``."""
-        snapshot, batches = self._needed(before)
-        rows = self._scan(self.folder, _batch_folders(self.folder, batches))
-        if snapshot:
-            compacted = self._scan(self._snapshots, _batch_folders(self._snapshots, snapshot))
-            rows = compacted.unionByName(rows)
-        return rows
+        return self._read(self._needed(before))
 
     def stream(self, partitions: list[str] | None = None) -> DataFrame:
-        """Every batch as a stream, without the partition column, optionally for some partitions."""
+        """Every batch as a stream, without the partition column; optionally some partitions."""
         pattern = self.folder / f"{_BATCH}*"
         if self.partition_by:
             pattern /= f"{self.partition_by}={{{','.join(partitions or '*')}}}"
-        stored = StructType([f for f in self.schema if f.name != self.partition_by])
+        stored = without(self.schema, self.partition_by)
         return self.folder.spark.readStream.schema(stored).parquet(pattern.uri)
 
     def compact(self, merge: Merge) -> None:
-        """Replace all stored batches, in one atomic step, with a snapshot of ``merge(rows)``.
+        """Replace all that is stored, in one atomic step, with a snapshot of ``merge(rows)``.
 
         The writer and readers may carry on meanwhile, because no file is touched.
         """
-        _, batches = self._needed()
-        if batches:
-            merged = self._for_writing(merge(self.read(before=batches[-1] + 1)))
-            self._snapshots.add_rows(f"{_BATCH}{batches[-1]}", merged, self.partition_by)
+        if parts := self._needed():
+            name = f"{_BATCH}{parts[-1].batch_id}.{parts[-1].revision + 1}"
+            merged = self._for_writing(merge(self._read(parts)))
+            self._snapshots.add_rows(name, merged, self.partition_by)
 
     def superseded(self) -> list[str]:
         """Folders that neither reads nor a replay still need, for a retention policy to expire."""
-        last_id = self.next_batch_id() - 1
-        snapshot, _ = self._needed(before=last_id)
-        if not snapshot:
-            return []
-        batches = [found for found in _batch_ids(self.folder) if found <= snapshot[0]]
-        older = [found for found in _batch_ids(self._snapshots) if found < snapshot[0]]
-        folders = _batch_folders(self.folder, batches) + _batch_folders(self._snapshots, older)
-        return [folder.uri for folder in folders]
+        stored = _parts(self.folder) + _parts(self._snapshots)
+        needed = self._needed() + self._needed(before=self.next_batch_id() - 1)
+        return [part.folder.uri for part in stored if part not in needed]
 
     @property
     def _snapshots(self) -> Folder:
         return self.folder / "_snapshots"
 
-    def _needed(self, before: int | None = None) -> tuple[list[int], list[int]]:
+    def _needed(self, before: int | None = None) -> list[_Part]:
         """The latest snapshot, if there is one, and the batches that came after it."""
-        snapshot = _batch_ids(self._snapshots, before)[-1:]
-        batches = _batch_ids(self.folder, before)
-        return snapshot, [found for found in batches if not snapshot or found > snapshot[0]]
+        snapshots, batches = _parts(self._snapshots, before), _parts(self.folder, before)
+        if not snapshots:
+            return batches
+        return [snapshots[-1], *(b for b in batches if b.batch_id > snapshots[-1].batch_id)]
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        rows = self._scan(self.folder, [part.folder for part in parts if not part.revision])
+        if parts and parts[0].revision:
+            return self._scan(self._snapshots, [parts[0].folder]).unionByName(rows)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -158,21 +159,21 @@ class KeyedTable(BatchLog):
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, once."""
         self.append(self.merge(conform(rows, self.schema)), batch_id)
-        if len(self._needed()[1]) >= self.compact_every:
+        if sum(not part.revision for part in self._needed()) >= self.compact_every:
             self.compact(self.merge)
 
     def current(self, before: int | None = None) -> DataFrame:
         """One row per key, now or as it stood before a batch."""
-        snapshot, batches = self._needed(before)
-        stored = snapshot + batches
-        rows = self.read(before=stored[-1] + 1 if stored else INITIAL_LOAD)
-        return conform(self.merge(rows), self.schema) if len(stored) > 1 else rows
-
-
-def _batch_ids(folder: Folder, before: int | None = None) -> list[int]:
-    ids = sorted(int(name[len(_BATCH) :]) for name in folder.names() if name.startswith(_BATCH))
-    return [found for found in ids if before is None or found < before]
-
-
-def _batch_folders(folder: Folder, batch_ids: list[int]) -> list[Folder]:
-    return [folder / f"{_BATCH}{batch_id}" for batch_id in batch_ids]
+        parts = self._needed(before)
+        rows = self._read(parts)
+        return conform(self.merge(rows), self.schema) if len(parts) > 1 else rows
+
+
+def _parts(folder: Folder, before: int | None = None) -> list[_Part]:
+    """The folders named ``batch_id=<id>`` or ``batch_id=<id>.<revision>``, oldest first."""
+    parts = []
+    for name in folder.names():
+        batch_id, _, revision = name.removeprefix(_BATCH).partition(".")
+        if before is None or int(batch_id) < before:
+            parts.append(_Part(int(batch_id), int(revision or 0), folder / name))
+    return sorted(parts)

@@ -88,7 +88,8 @@ def payment_timeout_stage(
         known = batch.keep(known.groupBy("order_id").agg(*facts, F.bool_or("undecided").alias("undecided")))
         clock = known.agg(F.max("arrived_at")).scalar()
         expiry = F.col("insert.expire_time")
-        watched = F.col("undecided") & (F.col("insert.order_status") == UNPAID)
+        unpaid = F.col("insert.order_status") == UNPAID
+        watched = F.col("order_id").isNotNull() & F.col("undecided") & unpaid
         unsettled = known.where(watched & ~(F.col("settled_by") <= expiry).eqNullSafe(True))
         overdue = expiry + F.lit(grace) < clock
         batch.write(
@@ -105,22 +106,22 @@ def _payment_events(db_changes: DataFrame, grace: timedelta) -> DataFrame:
     An update settles an order if it was made by the expiry time and arrived within ``grace`` of
     it. ``settled_by`` is the earliest expiry time for which both hold.
     """
-    data, op = F.col("data"), F.col("op")
+    op = F.col("op")
     about_order = F.col("table_name") == "order_info"
-    status = text_at(data, "$.order_status")
+    status = text_at("data.order_status")
     insert = F.struct(
         "arrived_at",
         "seq",
         status.alias("order_status"),
-        integer_at(data, "$.user_id").alias("user_id"),
-        money_at(data, "$.final_total_amount").alias("final_total_amount"),
-        time_at(data, "$.expire_time").alias("expire_time"),
+        integer_at("data.user_id").alias("user_id"),
+        money_at("data.final_total_amount").alias("final_total_amount"),
+        time_at("data.expire_time").alias("expire_time"),
     )
-    made_at = time_at(data, "$.operate_time")
+    made_at = time_at("data.operate_time")
     settles = about_order & (op == changes.UPDATE) & status.isin(PAID, CANCELLED) & made_at.isNotNull()
     return changes.open_envelopes(changes.feed_of(db_changes, changes.MAXWELL)).select(
         "arrived_at",
-        F.when(about_order, integer_at(data, "$.id")).alias("order_id"),
+        F.when(about_order, integer_at("data.id")).alias("order_id"),
         F.when(about_order & (op == changes.INSERT_OPS[changes.MAXWELL]), insert).alias("insert"),
         F.when(settles, F.greatest(made_at, F.col("arrived_at") - F.lit(grace))).alias("settled_by"),
     )

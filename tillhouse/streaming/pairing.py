@@ -10,18 +10,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators import allocation
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.messages import as_rejects
+from tillhouse.operators.messages import as_rejects, encode
 from tillhouse.operators.running import OrderedGroups
 from tillhouse.operators.waiting import Wait
+from tillhouse.schemas import ORDER_WIDE
 from tillhouse.streaming.arrivals import TimedBatch, first_arrival_stage
 from tillhouse.streaming.progress import Progress
 from tillhouse.streaming.runtime import MicroBatch, Sink, Stage
 from tillhouse.warehouse import Warehouse
 
 ALLOCATION = "allocation"
+WIDE_TOPIC = "dws_order_wide"
 
 LATENESS = "10 minutes"
 """How far out of order a topic may deliver before a watermark drops its rows."""
@@ -32,6 +35,12 @@ Outputs = Callable[[DataFrame], Sequence[tuple[Sink, DataFrame]]]
 """Says for a batch of allocated lines which rows go to which sink."""
 
 
+def wide_messages(sales: DataFrame, schema: StructType = ORDER_WIDE) -> DataFrame:
+    """Allocated lines as messages. A pair arrives with the later of its two rows."""
+    timed = sales.withColumn("arrived_at", F.greatest("header_arrived_at", "line_arrived_at"))
+    return encode(timed, schema, WIDE_TOPIC, "order_detail_id")
+
+
 def with_lateness(rows: DataFrame, key: str, may_repeat: bool) -> DataFrame:
     """Put a watermark on a topic's rows, and drop the repeats of a transport that makes them."""
     timed = rows.withWatermark("arrived_at", LATENESS)

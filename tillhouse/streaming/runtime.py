@@ -103,6 +103,12 @@ class Job:
         self.layers = layers
         self.stages = {stage.progress.name: stage for layer in layers for stage in layer}
 
+    def only(self, *names: str) -> "Job":
+        """The named stages alone, for example to give them a Spark application of their own."""
+        if unknown := sorted(set(names) - set(self.stages)):
+            raise ValueError(f"Unknown stages {unknown}; the job has {list(self.stages)}")
+        return Job(*([s for s in layer if s.progress.name in names] for layer in self.layers))
+
     def start(self, interval: str = DEFAULT_INTERVAL) -> dict[str, StreamingQuery]:
         """Run all stages continuously. Each can be stopped, and started again, on its own."""
         return {name: stage.start(interval) for name, stage in self.stages.items()}
