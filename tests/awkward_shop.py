@@ -111,7 +111,7 @@ def _changes(random: Random) -> list[dict]:
     pick = random.choice
     midnight = 11 * DAY + 14 * HOUR
     moments = [midnight + offset for offset in (-HOUR, -5, -1, 0, 0, 1, 4, 5, 700, HOUR)]
-    events = [event for order_id in range(80, 130) for event in _order_events(random, order_id, pick(moments))]
+    events = [event for id in range(80, 130) for event in _order_events(random, id, pick(moments))]
     for _ in range(260):
         table, data = _dimension_change(random)
         op = pick(["insert", "insert", "update", "update", "delete", "bootstrap-insert", None])

@@ -7,7 +7,7 @@ import pytest
 
 from tests.awkward_shop import awkward_tables
 from tests.rows import land
-from tillhouse.operators.running import MIN_HOT_ROWS_SETTING
+from tillhouse.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from tillhouse.session import SHARED_FOLDER_SETTING, build_session, session_settings
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import ShopInputs

@@ -70,7 +70,8 @@ def raw_log(log_id, body, received=0.0) -> dict:
 
 
 def change(seq, table, op, data, arrived=0.0, topic="maxwell") -> dict:
-    body = json.dumps({"table": table, "type": op, "data": data})
+    committed = int(at(arrived - seq % 900).timestamp()) * (1000 if topic == "canal" else 1)
+    body = json.dumps({"table": table, "type": op, "ts": committed, "data": data})
     return raw_change(seq, body, arrived, topic)
 
 

@@ -23,12 +23,14 @@ from tillhouse.plans import (
 
 SQL_OF = {
     intake.log_intake_job: intake_sql.SPLIT_LOGS,
+    intake.sink_log_archive: intake_sql.ARCHIVED_LOGS,
     intake.log_quality_report: intake_sql.LOG_VERDICTS,
     intake.source_stream: intake_sql.RESUMED_MESSAGES,
     intake.json_decode: intake_sql.DECODED_ORDERS,
     intake.latest_by_key: intake_sql.CURRENT_ORDERS,
     intake.cdc_feed_reconcile: intake_sql.FEED_DIFFERENCES,
     intake.cdc_field_profile: intake_sql.FIELD_PROFILE,
+    intake.cdc_partition_lag: intake_sql.PARTITION_LAG,
     dimensions.dim_province: dimensions_sql.CURRENT_PROVINCES,
     dimensions.dim_user: dimensions_sql.CURRENT_USERS,
     dimensions.dim_trademark: dimensions_sql.CURRENT_BRANDS,
@@ -37,6 +39,7 @@ SQL_OF = {
     dimensions.dim_sku: dimensions_sql.CURRENT_SKUS,
     dimensions.spu_from_skus: dimensions_sql.DERIVED_PRODUCTS,
     dimensions.dim_user_history: dimensions_sql.USER_VERSIONS,
+    dimensions.dim_sku_history: dimensions_sql.SKU_VERSIONS,
     dimensions.detail_sku_as_of: dimensions_sql.LINES_WITH_SKU_VERSION,
     dimensions.dimension_miss_report: dimensions_sql.LOOKUP_MISSES,
     dimensions.dim_calendar: dimensions_sql.CALENDAR,
@@ -53,6 +56,7 @@ SQL_OF = {
     orders.order_info_job: orders_sql.DESCRIBED_ORDERS,
     orders.order_detail_job: orders_sql.DESCRIBED_LINES,
     orders.first_order_flag: orders_sql.FIRST_ORDER_FLAGS,
+    orders.user_status: orders_sql.USER_STATUS,
     orders.order_history_flag: orders_sql.FLAGS_AFTER_HISTORY,
     orders.first_order_repair: orders_sql.WRONG_FIRST_ORDERS,
     orders.first_order_revenue: orders_sql.FIRST_AND_REPEAT_TOTALS,
@@ -76,6 +80,7 @@ SQL_OF = {
     sales.join_loss_report: sales_sql.JOIN_LOSSES,
     revenue.order_amount_total: revenue_sql.DAILY_REVENUE,
     revenue.order_amount_hourly: revenue_sql.HOURLY_REVENUE,
+    revenue.revenue_by_outcome: revenue_sql.REVENUE_BY_OUTCOME,
     revenue.province_sales: revenue_sql.PROVINCE_SALES,
     revenue.category_top_products: revenue_sql.TOP_PRODUCTS,
     revenue.revenue_cube: revenue_sql.REVENUE_CUBE,

@@ -42,7 +42,8 @@ def test_a_hot_order_adds_up_to_the_cent(inputs, small_hot_keys):
     lines = [line(i * 7919 % 3001, price="0.07", sku_num=str(i % 4)) for i in range(3000)]
     hot = order(1, final="999.99", original=sum(row["order_price"] * int(row["sku_num"]) for row in lines))
     sales = history(inputs, [hot], lines).sales()
-    assert_rows(sales.selectExpr("sum(final_detail_amount)", "count_if(closes_order)"), [(money("999.99"), 1)])
+    totals = sales.selectExpr("sum(final_detail_amount)", "count_if(closes_order)")
+    assert_rows(totals, [(money("999.99"), 1)])
 
 
 def test_each_rejected_line_has_a_reason(inputs):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.rows import frame
 from tillhouse.operators.baskets import frequent_pairs
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.joins import as_of_join, lookup
 from tillhouse.operators.keyed import first_per_key
 from tillhouse.operators.running import OrderedGroups, max_before, min_after, sum_before
@@ -29,7 +30,7 @@ def test_running_aggregates_equal_brute_force(spark, small_hot_keys):
     ]
     table = frame(spark, "key long, place long, value long", rows)
     groups = OrderedGroups.measure(table, "key", ["place"])
-    assert sorted(groups.hot_keys) == [0, 1]
+    assert sorted(groups.hot.values) == [0, 1]
 
     def expected(key: int, place: int) -> tuple:
         before = [v for k, p, v in rows if k == key and p < place and v is not None]
@@ -53,7 +54,7 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 
 def test_even_keys_use_a_plain_window(spark):
     rows = spark.range(100_000).selectExpr("id % 50 AS key", "id")
-    assert not OrderedGroups.measure(rows, "key", ["id"]).hot_keys
+    assert not OrderedGroups.measure(rows, "key", ["id"]).hot
 
 
 def test_a_lookup_into_a_deduplicated_table_splits_its_hot_key(spark):
@@ -70,6 +71,16 @@ def test_a_lookup_into_a_deduplicated_table_splits_its_hot_key(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_lookup_deals_out_a_known_hot_key(spark):
+    rows, table = skewed(spark, 90_000), spark.range(2).selectExpr("id AS key", "'found' AS name")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        joined = lookup(rows, table, "key", hot=HotKeys.find(rows, "key"))
+        tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("name")))
+    _, sizes, found = zip(*tasks)
+    assert (sum(sizes), sum(found)) == (90_000, 30_001) and max(sizes) < 20_000
+
+
 def test_copies_are_reduced_before_the_shuffle(spark):
     plan = plan_of(first_per_key(skewed(spark, 100), ["key"], ["place"]))
     assert plan.index("Exchange") < plan.index("1, Partial")

@@ -177,7 +177,8 @@ def test_a_late_launch_moves_its_device_to_an_earlier_hour(inputs, warehouse, pr
 
 
 def test_a_late_log_merges_two_visits(inputs, warehouse, progress):
-    for logs in ([launch(1, "a", 0), launch(2, "a", HOUR)], [launch(3, "a", 1800, DAY), launch(4, "a", 3 * DAY)]):
+    an_hour_apart = [launch(1, "a", 0), launch(2, "a", HOUR)]
+    for logs in (an_hour_apart, [launch(3, "a", HOUR / 2, received=DAY), launch(4, "a", 3 * DAY)]):
         land(inputs.path, "app_log", logs)
         live.device_sessions(inputs, warehouse, progress).catch_up()
     closed, still_open = ("a", plain(0), plain(HOUR), 3), ("a", plain(3 * DAY), plain(3 * DAY), 1)
@@ -189,7 +190,7 @@ def test_brand_figures_follow_late_sales_and_survive_replays(spark, warehouse, p
     def sell(batch_id: int, amounts: dict[int, int]) -> list[int]:
         rows = [(0, at(1), tm, None, money(paid), at(batch_id * DAY)) for tm, paid in amounts.items()]
         sales = frame(spark, f"{BRAND_SALE.toDDL()}, arrived_at timestamp", rows)
-        messages = encode(sales, BRAND_SALE, pairing.WIDE_TOPIC, "order_detail_id")
+        messages = encode(sales, BRAND_SALE, pairing.WIDE_TOPIC)
         warehouse.topics(pairing.WIDE_TOPIC).publish(messages, batch_id)
         for job in (live.brand_revenue(warehouse, progress), live.brand_leaders(warehouse, progress)):
             forget_last_commit(job)

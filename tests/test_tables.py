@@ -51,6 +51,23 @@ def test_a_failed_write_leaves_nothing(spark, folder, rows, kind):
     assert_rows(table.read(), [("a", 1)])
 
 
+@pytest.mark.parametrize("kind", [Table, BatchLog])
+def test_a_job_that_lost_its_progress_is_refused_instead_of_ignored(folder, rows, kind):
+    table = kind(folder, SCHEMA)
+    table.append(rows(("a", 1)), 5)
+    with pytest.raises(ValueError, match="another progress folder"):
+        table.append(rows(("b", 1)), 0)
+
+
+def test_only_folders_made_as_disposable_can_be_discarded(folder, rows):
+    (folder / "foreign").create()
+    folder.add_folder("kept", rows().write.parquet)
+    folder.add_folder("temporary", rows().write.parquet, disposable=True)
+    for name in folder.names():
+        (folder / name).discard()
+    assert folder.names() == ["foreign", "kept"]
+
+
 def test_a_replay_completes_a_batch_that_was_half_moved(folder, rows, monkeypatch):
     table, batch, move = Table(folder, SCHEMA, "key"), [("a", 1), ("b", 2)], Folder._move_to
 
@@ -83,7 +100,7 @@ def test_compaction_keeps_totals_and_what_a_replay_needs(folder, rows):
     assert [Path(path).name for path in expired] == ["batch_id=0", "batch_id=1", "batch_id=3"]
     for path in expired:
         shutil.rmtree(path)
-    table.upsert(rows(("a", 1), ("a", 10)), 1)
+    table.upsert(rows(("a", 1), ("a", 10)), 3)
     assert_rows(table.read(), [("a", 44)])
     assert_rows(table.current(before=3), [("a", 33)])
     assert table.next_batch_id() == 4

@@ -62,11 +62,12 @@ def rebuild_products(inputs: ShopInputs, warehouse: Warehouse) -> None:
 
 def rebuild_user_history(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Rebuild every version of each user's level, birthday and gender."""
-    feed = changes.changed_rows(inputs.table("db_changes"), changes.MAXWELL, "user_info")
-    updates = changes.without_copies(changes.keyed_rows(feed, "user_info", schemas.USER_INFO))
-    with cached(updates):
-        tracked = schemas.USER_INFO.names[1:]
-        warehouse.user_history.replace(row_versions(inputs.table("user_info"), updates, tracked))
+    _rebuild_history(inputs, "user_info", warehouse.user_history)
+
+
+def rebuild_sku_history(inputs: ShopInputs, warehouse: Warehouse) -> None:
+    """Rebuild every version of each SKU's list price, brand and category."""
+    _rebuild_history(inputs, "sku_info", warehouse.sku_history)
 
 
 def rebuild_first_orders(inputs: ShopInputs, warehouse: Warehouse) -> None:
@@ -128,7 +129,7 @@ def publish_orders(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Publish each exported order, once, as a JSON message keyed by its id."""
     fields = schemas.without(schemas.ORDER_INFO, "arrived_at")
     encoded = messages.encode(
-        OrderHistory(inputs).orders(), fields, ORDER_TOPIC, "id", messages.WHOLE_SECONDS
+        OrderHistory(inputs).orders(), fields, ORDER_TOPIC, messages.WHOLE_SECONDS
     )
     warehouse.topics(ORDER_EXPORT).publish(encoded, INITIAL_LOAD)
 
@@ -160,6 +161,14 @@ def index_documents(inputs: ShopInputs, warehouse: Warehouse) -> None:
     warehouse.documents.upsert(inputs.table("search_docs"), warehouse.documents.next_batch_id())
 
 
+def _rebuild_history(inputs: ShopInputs, source: str, history: Table) -> None:
+    tracked = [name for name in schemas.INPUT_TABLES[source].names[1:] if name in history.schema.names]
+    fields = schemas.subset(schemas.INPUT_TABLES[source], "id", *tracked)
+    feed = changes.changed_rows(inputs.table("db_changes"), changes.MAXWELL, source)
+    with cached(changes.without_copies(changes.keyed_rows(feed, source, fields))) as updates:
+        history.replace(row_versions(inputs.table(source), updates, tracked))
+
+
 def _store_sales(sales: DataFrame, pairs: DataFrame, table: Table, warehouse: Warehouse) -> None:
     rejects = messages.as_rejects(with_rejection_reason(pairs), "order_detail_id", "line_arrived_at")
     side_by_side(

@@ -19,11 +19,15 @@ def train_payment_model(inputs: ShopInputs, warehouse: Warehouse, before: date)
     """Learn from the orders created before a day how likely an order is to be paid."""
     past = OrderHistory(inputs).orders().where(F.col("create_time") < instant_literal(before))
     model = propensity.train(past, inputs.table("user_info"))
-    model.write().overwrite().save(warehouse.model_path(PAYMENT_MODEL))
+    versions = warehouse.model_versions(PAYMENT_MODEL)
+    versions.add_folder(max(map(int, versions.names()), default=0) + 1, model.save)
 
 
 def score_payments(inputs: ShopInputs, warehouse: Warehouse, since: date) -> DataFrame:
-    """Apply the saved payment model to the orders created on or after a day."""
+    """Apply the latest saved payment model to the orders created on or after a day."""
     recent = OrderHistory(inputs).orders().where(F.col("create_time") >= instant_literal(since))
-    model = PipelineModel.load(warehouse.model_path(PAYMENT_MODEL))
+    versions = warehouse.model_versions(PAYMENT_MODEL)
+    if not versions.names():
+        raise FileNotFoundError(f"No model has been saved under {versions.uri}; train one first")
+    model = PipelineModel.load((versions / max(map(int, versions.names()))).uri)
     return propensity.score(model, recent, inputs.table("user_info"))

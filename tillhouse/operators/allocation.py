@@ -1,4 +1,4 @@
-"""Pairing order lines with their headers, and splitting each payment over the lines.
+"""Splitting each order's payment over its lines.
 
 A line's *weight* is its price times its quantity. It earns the order's final total in the
 proportion of its weight to the order's original total, rounded half up to cents. The first line
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import list_amount, proportional_share, quantity
 from tillhouse.functions.times import day_of
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import OrderedGroups, sum_before
 from tillhouse.schemas import MONEY
 
@@ -37,11 +36,6 @@ def line_side(lines: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed(_LINE_NAMES).drop("create_time", "seq", "pos")
 
 
-def pair_up(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Each line beside its header, however far apart they arrived."""
-    return lookup(line_side(lines), header_side(orders), "order_id", how)
-
-
 def with_rejection_reason(pairs: DataFrame) -> DataFrame:
     """Add ``reason``: why no amount can be allocated to a line, or null if one can."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import top_per_key
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 BLOCK_SKUS = 64
 
@@ -69,7 +69,7 @@ def _count_pairs(members: DataFrame, block_skus: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     ).withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
     # A fixed number of partitions, since Spark would size them before the pairs multiply the rows.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(members.sparkSession)
     meeting = ("order_id", "left", "right")
     return (
         placed.repartition(partitions, *meeting)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.people import UserLabels
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, referred_to
 from tillhouse.operators.keyed import first_per_key
 from tillhouse.sources.inputs import ShopInputs
 
@@ -74,6 +74,18 @@ class Dimensions:
         """The dimensions as of the database export."""
         return cls(lambda dimension: dimension.exported(inputs))
 
+    def narrowed_to(self, facts: DataFrame) -> "Dimensions":
+        """The same lookups, reading only the users, SKUs and products that some facts need."""
+
+        def read(dimension: Dimension) -> DataFrame:
+            table = self.read(dimension)
+            if dimension == SPU:
+                return referred_to(table, "id", read(SKU), "spu_id")
+            reference = {USER: "user_id", SKU: "sku_id"}.get(dimension)
+            return referred_to(table, "id", facts, reference) if reference else table
+
+        return Dimensions(read)
+
     def users(self, labels: UserLabels) -> DataFrame:
         """Users with age band and gender label. Ages change daily, so they are not stored."""
         labelled = {"age_group": labels.age_group(), "gender_name": labels.gender_name()}

@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.running import OrderedGroups, max_before
+from tillhouse.session import shuffle_partitions
 
+_SALTS_PER_PARTITION = 8
 _MORE_THAN_ANY_STAGE_HAS = 1 << 20
 
 
@@ -16,15 +19,34 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join rows, whose keys may be hot, to a table that holds each key once.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join rows, whose keys may be skewed, to a table that holds each key once.
 
-    Spark broadcasts the table if it finds it small, and otherwise splits skewed partitions. It
-    splits them only if both sides come straight from a shuffle, which a table that was just
+    Keys known to be ``hot`` are salted: their rows are dealt out over all partitions, and their
+    one table row is copied to each.
+
+    Otherwise Spark broadcasts the table if it finds it small, or else splits large partitions.
+    It splits them only if both sides come straight from a shuffle, which a table that was just
     deduplicated on the key does not. ``coalesce`` merges nothing here; it makes Spark forget
     that partitioning.
     """
-    return rows.join(table.coalesce(_MORE_THAN_ANY_STAGE_HAS), key, how)
+    if not hot:
+        return rows.join(table.coalesce(_MORE_THAN_ANY_STAGE_HAS), key, how)
+    salts = F.when(hot.holds_row(), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def referred_to(table: DataFrame, key: str, rows: DataFrame, reference: str) -> DataFrame:
+    """The part of a table that some rows refer to.
+
+    When the rows are few, as in a micro-batch, Spark broadcasts their keys and filters the table
+    as it reads it. A left or anti join straight onto a large table would shuffle all of it.
+    """
+    return table.join(rows.select(F.col(reference).alias(key)).distinct(), key, "left_semi")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

@@ -22,18 +22,20 @@ def json_body(fields: list[str], time_format: str = EXACT_TIMES) -> Column:
     return F.to_json(F.struct(*fields), options)
 
 
-def encode(
-    rows: DataFrame, schema: StructType, topic: str, key: str, time_format: str = EXACT_TIMES
-) -> DataFrame:
-    """One keyed message for each row, holding the fields of ``schema``."""
+def encode(rows: DataFrame, schema: StructType, topic: str, time_format: str = EXACT_TIMES) -> DataFrame:
+    """One message for each row, holding the fields of ``schema`` and keyed by the first."""
     body = json_body(schema.names, time_format)
-    return as_messages(rows, topic=F.lit(topic), key=F.col(key), body=body)
+    return as_messages(rows, topic=F.lit(topic), key=F.col(schema.names[0]), body=body)
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
-    """The rows that ``encode`` turned into messages, each with its ``arrived_at``."""
-    row = F.from_json("body", schema, {"timeZone": "UTC", "mode": "FAILFAST"})
-    return messages.select(row.alias("row"), "arrived_at").select("row.*", "arrived_at")
+    """The rows that ``encode`` turned into messages, each with its ``arrived_at``.
+
+    The first field is read from the key, so a plan that needs no other parses nothing.
+    """
+    key = F.col("key").cast(schema[0].dataType).alias(schema[0].name)
+    rest = F.from_json("body", schema[1:], {"timeZone": "UTC", "mode": "FAILFAST"})
+    return messages.withColumn("rest", rest).select(key, "rest.*", "arrived_at")
 
 
 def as_rejects(rows: DataFrame, source_id: str, arrived_at: str = "arrived_at") -> DataFrame:

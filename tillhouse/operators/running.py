@@ -13,13 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_HOT_ROWS_SETTING = "spark.tillhouse.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 20_000
+from tillhouse.operators.hot_keys import MAX_HOT_KEYS, HotKeys
 
-_MAX_HOT_KEYS = 1024
-_SLICES_PER_PARTITION = 4
-_MAX_CUTS = _MAX_HOT_KEYS * _SLICES_PER_PARTITION
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SLICES_PER_PARTITION = 8
+_MAX_CUTS = MAX_HOT_KEYS * _SLICES_PER_PARTITION
 
 
 @dataclass(frozen=True)
@@ -55,37 +52,33 @@ def min_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``key`` and sorted by ``order``, and how to slice the hot keys, if any."""
+    """Rows grouped by the key of ``hot`` and sorted by ``order``, and how to slice the hot keys."""
 
-    key: str
+    hot: HotKeys
     order: Sequence[str]
-    hot_keys: Sequence[object] = ()
     slice_number: Column | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
-        """Look for hot keys in a sample of ``rows`` and choose cut points for them.
-
-        This runs a job on the key column, so pass the cheapest DataFrame whose keys are
-        distributed like those of the rows to aggregate.
-        """
-        hot_keys, partition_rows = _hot_keys(rows.where(F.col(key).isNotNull()), key)
-        if not hot_keys:
-            return cls(key, order)
-        position = F.struct(key, *order)
-        positions = rows.where(F.col(key).isin(hot_keys)).select(position.alias("cut"))
-        chosen = positions.sample(min(1.0, _SLICES_PER_PARTITION / partition_rows), seed=1)
-        return cls(key, order, hot_keys, _cuts_up_to(position, chosen.limit(_MAX_CUTS)))
+    def measure(cls, rows: DataFrame, key: str | HotKeys, order: Sequence[str]) -> "OrderedGroups":
+        """Choose cut points for the hot keys, given or yet to be found, from a sample of ``rows``."""
+        hot = key if isinstance(key, HotKeys) else HotKeys.find(rows, key)
+        if not hot:
+            return cls(hot, order)
+        position = F.struct(hot.key, *order)
+        positions = rows.where(hot.holds_row()).select(position.alias("cut"))
+        chosen = positions.sample(min(1.0, _SLICES_PER_PARTITION / hot.threshold), seed=1)
+        return cls(hot, order, _cuts_up_to(position, chosen.limit(_MAX_CUTS)))
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates to ``rows``."""
-        if not self.hot_keys:
-            return rows.withColumns(self._windows(columns, [self.key]))
-        is_hot, slice_keys = F.col(self.key).isin(*self.hot_keys), [self.key, "_slice"]
+        key, is_hot = self.hot.key, self.hot.holds_row()
+        if not self.hot:
+            return rows.withColumns(self._windows(columns, [key]))
+        slice_keys = [key, "_slice"]
         sliced = rows.withColumn("_slice", F.when(is_hot, self.slice_number))
         totals = (run.aggregate(run.value).alias(name) for name, run in columns.items())
         before = (
-            run.over(F.col(name), [self.key], ["_slice"]).alias(name) for name, run in columns.items()
+            run.over(F.col(name), [key], ["_slice"]).alias(name) for name, run in columns.items()
         )
         starts = sliced.where(is_hot).groupBy(*slice_keys).agg(*totals)
         starts = starts.select(*slice_keys, F.struct(*before).alias("_start"))
@@ -94,7 +87,7 @@ class OrderedGroups:
             start, within = F.col("_start")[name], F.col(name)
             return F.coalesce(run.combine(start, within), start, within).alias(name)
 
-        # The broadcast has one row per slice: at most _MAX_HOT_KEYS + _MAX_CUTS.
+        # The broadcast has one row per slice: at most MAX_HOT_KEYS + _MAX_CUTS.
         return (
             sliced.repartition(*slice_keys)
             .withColumns(self._windows(columns, slice_keys))
@@ -117,16 +110,3 @@ def _cuts_up_to(position: Column, chosen: DataFrame) -> Column:
 
     steps = [1 << bit for bit in reversed(range(max(count, 1).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> tuple[list, float]:
-    """The keys with more rows than an average shuffle partition, and that number of rows."""
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    partitions = min(int(settings.get("spark.sql.shuffle.partitions")), _MAX_HOT_KEYS)
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    counts = rows.select(key).sample(rate, seed=0).rollup(key).count()
-    largest = counts.orderBy(F.desc("count")).limit(partitions + 1).collect()
-    estimates = {row[key]: row["count"] / rate for row in largest}
-    threshold = max(min_rows, estimates.pop(None, 0) / partitions)
-    return [value for value, estimate in estimates.items() if estimate >= threshold], threshold

@@ -3,11 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.functions.times import within_days
 from tillhouse.operators import allocation
+from tillhouse.operators.hot_keys import HotKeys
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import first_deliveries
 from tillhouse.operators.running import OrderedGroups
 from tillhouse.operators.waiting import Wait
@@ -45,7 +48,8 @@ class OrderHistory:
 
     def pairs(self, how: str = "inner") -> DataFrame:
         """Each line beside its header; ``left`` also keeps the lines that have none."""
-        return allocation.pair_up(self.lines(), self.orders(), how)
+        lines, headers = allocation.line_side(self.lines()), allocation.header_side(self.orders())
+        return lookup(lines, headers, "order_id", how, self._huge_orders)
 
     def sales(self, pairs: DataFrame | None = None) -> DataFrame:
         """The allocatable lines with their amounts, taking each order's lines by id.
@@ -60,6 +64,10 @@ class OrderHistory:
         pairs = self.pairs().where(wait.allows())
         return allocation.allocate(pairs, self._lines_of_orders(allocation.BY_ARRIVAL))
 
+    @cached_property
+    def _huge_orders(self) -> HotKeys:
+        return HotKeys.find(self.inputs.table("order_detail"), "order_id")
+
     def _lines_of_orders(self, order: tuple[str, ...]) -> OrderedGroups:
         delivered = allocation.line_side(self.inputs.table("order_detail"))
-        return OrderedGroups.measure(delivered, "order_id", order)
+        return OrderedGroups.measure(delivered, self._huge_orders, order)

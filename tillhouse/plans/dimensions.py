@@ -71,6 +71,11 @@ def dim_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch(spark, data_dir, batch.rebuild_user_history).user_history.read()
 
 
+def dim_sku_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each SKU's list price, brand and category, with the span for which it held."""
+    return run_batch(spark, data_dir, batch.rebuild_sku_history).sku_history.read()
+
+
 def detail_sku_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order line with the list price, brand and category that its SKU had just then."""
     inputs = ShopInputs(spark, data_dir)

@@ -34,6 +34,28 @@ def _updated(table: str, exported: str, fields: str) -> Block:
     )
 
 
+def _versions(table: str, columns: str, fields: str) -> str:
+    states = f"""states AS (
+    SELECT *, CASE WHEN present THEN json_array({columns}) END AS state
+    FROM (
+        SELECT id, {columns}, NULL::BIGINT AS seq, NULL::TIMESTAMP AS arrived_at, true AS present
+        FROM {table}
+        UNION ALL
+        SELECT row_id, {fields}, seq, arrived_at, op IS DISTINCT FROM 'delete'
+        FROM maxwell WHERE table_name = '{table}' AND row_id IS NOT NULL))"""
+    turns = """turns AS (
+    SELECT * FROM states
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY seq NULLS FIRST))"""
+    select = f"""
+    SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq NULLS FIRST)::INT AS version,
+        {columns}, seq AS from_seq, to_seq, arrived_at AS valid_from, valid_to
+    FROM (
+        SELECT *, lead(seq) OVER by_seq AS to_seq, lead(arrived_at) OVER by_seq AS valid_to
+        FROM turns WINDOW by_seq AS (PARTITION BY id ORDER BY seq NULLS FIRST))
+    WHERE present"""
+    return statement(select, CHANGED, (states, turns))
+
+
 def _misses(name: str, rows: str, key: str, known: str) -> str:
     missing = f"{key} NOT IN (SELECT id FROM ({known}) AS known(id) WHERE id IS NOT NULL)"
     return f"""
@@ -107,29 +129,12 @@ DERIVED_PRODUCTS = """
         max(tm_id) AS tm_id
     FROM sku_info GROUP BY spu_id"""
 
-USER_VERSIONS = statement(
-    """
-    SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq NULLS FIRST)::INT AS version,
-        user_level, birthday, gender, seq AS from_seq, to_seq, arrived_at AS valid_from, valid_to
-    FROM (
-        SELECT *, lead(seq) OVER by_seq AS to_seq, lead(arrived_at) OVER by_seq AS valid_to
-        FROM turns WINDOW by_seq AS (PARTITION BY id ORDER BY seq NULLS FIRST))
-    WHERE present""",
-    CHANGED,
-    (
-        f"""states AS (
-        SELECT *, CASE WHEN present THEN json_array(user_level, birthday, gender) END AS state
-        FROM (
-            SELECT id, user_level, birthday, gender, NULL::BIGINT AS seq,
-                NULL::TIMESTAMP AS arrived_at, true AS present
-            FROM user_info
-            UNION ALL
-            SELECT row_id, {_USER_FIELDS}, seq, arrived_at, op IS DISTINCT FROM 'delete'
-            FROM maxwell WHERE table_name = 'user_info' AND row_id IS NOT NULL))""",
-        """turns AS (
-        SELECT * FROM states
-        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY seq NULLS FIRST))""",
-    ),
+USER_VERSIONS = _versions("user_info", "user_level, birthday, gender", _USER_FIELDS)
+
+SKU_VERSIONS = _versions(
+    "sku_info",
+    "price, tm_id, category3_id",
+    f"{money('price')}, {integer('tm_id')}, {integer('category3_id')}",
 )
 
 LINES_WITH_SKU_VERSION = statement(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.jobs import batch, live, serving
-from tillhouse.operators import changes, logs
+from tillhouse.operators import changes, feed_health, logs
 from tillhouse.operators.changes import CANAL, MAXWELL
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import settings
@@ -25,6 +25,11 @@ def log_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sink_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw log as the intake's daily archive holds it."""
+    return run_stream(spark, data_dir, live.log_intake).log_archive.read()
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's unreadable, incomplete, repeated, late, early and good logs."""
     return logs.log_quality(ShopInputs(spark, data_dir).table("app_log"))
@@ -76,13 +81,18 @@ def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserted rows that one of the two feeds lost or repeated."""
-    return changes.reconcile_feeds(ShopInputs(spark, data_dir).table("db_changes"))
+    return feed_health.reconcile_feeds(ShopInputs(spark, data_dir).table("db_changes"))
 
 
 def cdc_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each table's messages carry on the one-row feed, to spot schema drift."""
     db_changes = ShopInputs(spark, data_dir).table("db_changes")
-    return changes.profile_fields(changes.feed_of(db_changes, MAXWELL))
+    return feed_health.profile_fields(changes.feed_of(db_changes, MAXWELL))
+
+
+def cdc_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each partition of the feeds ran behind the database, hour by hour."""
+    return feed_health.partition_lag(ShopInputs(spark, data_dir).table("db_changes"))
 
 
 def _routed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

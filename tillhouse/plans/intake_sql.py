@@ -21,6 +21,10 @@ SPLIT_LOGS = statement(
     LOGS,
 )
 
+ARCHIVED_LOGS = statement(
+    "SELECT log_id, received_at, body, received_at::DATE AS archive_day FROM logs", LOGS
+)
+
 LOG_VERDICTS = statement(
     """
     SELECT received_day, verdict, count(*) AS log_count
@@ -123,3 +127,15 @@ FIELD_PROFILE = statement(
     GROUP BY ALL""",
     CHANGED,
 )
+
+PARTITION_LAG = statement(
+    f"""
+    SELECT topic, partition_no, date_trunc('hour', arrived_at) AS hour_start,
+        count(*) AS message_count, count(*) FILTER (lag > 600000) AS stalled_count,
+        avg(lag) AS mean_lag_ms, max(lag) AS max_lag_ms
+    FROM (
+        SELECT *, try(epoch_ms(arrived_at) - {integer("ts", "doc")} * if(topic = 'maxwell', 1000, 1)) AS lag
+        FROM envelopes)
+    GROUP BY ALL""",
+    CHANGED,
+)

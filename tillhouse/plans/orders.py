@@ -30,6 +30,11 @@ def first_order_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch(spark, data_dir, batch.rebuild_first_orders).first_order_flags.read()
 
 
+def user_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status table that flagging the history leaves: one row for each user who has ordered."""
+    return run_batch(spark, data_dir, batch.rebuild_first_orders).user_status.read()
+
+
 def order_history_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's new orders with the first-order flags of a live job that knows the history."""
     return run_stream(spark, data_dir, live.first_orders).flagged_orders.read()

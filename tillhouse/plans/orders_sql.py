@@ -73,6 +73,11 @@ FIRST_ORDER_FLAGS = statement(
     FIRST_ORDERS,
 )
 
+USER_STATUS = statement(
+    "SELECT user_id, '1' AS if_consumed FROM headers JOIN flags ON id = order_id WHERE true_flag = '1'",
+    FIRST_ORDERS,
+)
+
 FLAGS_AFTER_HISTORY = statement(
     f"""
     SELECT id, user_id, create_time, in_history,

@@ -4,12 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import live, serving
+from tillhouse.jobs import batch, live, serving
 from tillhouse.operators import dashboard, devices, logs, revenue
 from tillhouse.operators.dimensions import Dimensions
 from tillhouse.operators.sales import OrderHistory
 from tillhouse.plans import settings
-from tillhouse.plans.runs import run_stream
+from tillhouse.plans.runs import run_batch, run_stream
 from tillhouse.plans.settings import REPORT_DAY
 from tillhouse.sources.inputs import ShopInputs
 
@@ -26,6 +26,12 @@ def order_amount_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.hourly_totals(sales).selectExpr("dt", "hr", "amount AS am")
 
 
+def revenue_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's allocated revenue by whether its orders have since been paid, refunded or dropped."""
+    current = serving.current_orders(run_batch(spark, data_dir, batch.mirror_orders))
+    return revenue.net_totals(OrderHistory(ShopInputs(spark, data_dir)).sales(), current)
+
+
 def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and allocated revenue of each province."""
     inputs = ShopInputs(spark, data_dir)

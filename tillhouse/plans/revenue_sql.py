@@ -1,5 +1,6 @@
 """The results of the revenue queries, stated in DuckDB SQL."""
 
+from tillhouse.plans.intake_sql import CURRENT_ORDERS
 from tillhouse.plans.shared_sql import (
     HOLIDAY_OF_DT,
     LOGS,
@@ -42,6 +43,16 @@ HOURLY_REVENUE = statement(
     f"SELECT dt, strftime(create_time, '%H') AS hr, {_AMOUNT} AS am FROM sales GROUP BY ALL", SALES
 )
 
+REVENUE_BY_OUTCOME = statement(
+    f"""
+    SELECT dt, CASE WHEN c.id IS NULL THEN 'deleted' WHEN c.order_status IN ('1002', '1004') THEN 'paid'
+            WHEN c.order_status IN ('1005', '1006') THEN 'refunded'
+            WHEN c.order_status = '1003' THEN 'cancelled' ELSE 'open' END AS outcome,
+        count(DISTINCT order_id) AS order_count, {_AMOUNT} AS amount
+    FROM sales LEFT JOIN ({CURRENT_ORDERS}) c ON c.id = order_id GROUP BY ALL""",
+    SALES,
+)
+
 PROVINCE_SALES = statement(
     f"""
     SELECT province_name, {_UNITS}, {_AMOUNT} AS amount

@@ -248,11 +248,7 @@ CALENDAR = record(
     holiday_id=LONG,
 )
 DERIVED_PRODUCT = record(spu_id=LONG, spu_name=TEXT, description=TEXT, category3_id=LONG, tm_id=LONG)
-USER_VERSION = record(
-    record(id=LONG, version=INT),
-    without(USER_INFO, "id"),
-    from_seq=LONG,
-    to_seq=LONG,
-    valid_from=TIME,
-    valid_to=TIME,
-)
+_VERSION = record(id=LONG, version=INT)
+_SPAN = record(from_seq=LONG, to_seq=LONG, valid_from=TIME, valid_to=TIME)
+USER_VERSION = record(_VERSION, subset(USER_INFO, "user_level", "birthday", "gender"), _SPAN)
+SKU_VERSION = record(_VERSION, subset(SKU_INFO, "price", "tm_id", "category3_id"), _SPAN)

@@ -1,10 +1,14 @@
 """Paths on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# The temporary folders that this process has made. Nothing else can be discarded.
+_DISPOSABLE: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -17,7 +21,7 @@ class Folder:
     spark: SparkSession
     uri: str
 
-    def __truediv__(self, name: str) -> "Folder":
+    def __truediv__(self, name: object) -> "Folder":
         return Folder(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     @property
@@ -33,6 +37,10 @@ class Folder:
         """Whether the location is a single file."""
         return self._files.isFile(self._path)
 
+    def is_local(self) -> bool:
+        """Whether the location is reached through the machine's own file system."""
+        return self._files.getScheme() == "file"
+
     def names(self) -> list[str]:
         """The entries of the folder that Spark's readers would not skip as hidden."""
         if not self.exists():
@@ -58,21 +66,28 @@ class Folder:
             output.close()
         draft._move_to(self / f"{uuid.uuid4().hex}.txt")
 
-    def add_rows(self, name: str, rows: DataFrame, partition_by: str | None = None) -> bool:
-        """Write rows to the subfolder ``name``, all or nothing, unless it is there already.
+    def add_folder(self, name: object, write: Callable[[str], None], disposable: bool = False) -> None:
+        """Make the subfolder ``name``, all or nothing, unless it is there already.
 
-        Returns whether this call made the subfolder. A partitioned write of no rows makes none.
+        ``write`` is given a hidden path to fill. If it writes no files, no subfolder appears.
         """
-        target = self / name
+        target, draft = self / name, self._draft()
         if target.exists():
-            return False
-        draft = self._draft()
-        rows.write.parquet(draft.uri, partitionBy=partition_by)
-        if not draft.names():
-            draft.remove()
-            return False
-        draft._move_to(target)
-        return True
+            return
+        try:
+            write(draft.uri)
+            if draft.names():
+                draft._move_to(target)
+                if disposable:
+                    _DISPOSABLE.add(target.uri)
+        finally:
+            self._files.delete(draft._path, True)
+
+    def discard(self) -> None:
+        """Delete the folder if this process added it as disposable; otherwise leave it."""
+        if self.uri in _DISPOSABLE:
+            self._files.delete(self._path, True)
+            _DISPOSABLE.remove(self.uri)
 
     def merge_into(self, target: "Folder") -> None:
         """Move the folder's files to the same places under ``target``. Safe to repeat."""
@@ -82,10 +97,6 @@ class Folder:
             else:
                 (self / name)._move_to(target / name)
 
-    def remove(self) -> None:
-        """Delete a folder that the caller itself made during this run."""
-        self._files.delete(self._path, True)
-
     def _draft(self) -> "Folder":
         return self / f"_draft-{uuid.uuid4().hex}"
 

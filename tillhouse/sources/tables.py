@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,11 +29,24 @@ class _Parquet:
     folder: Folder
     schema: StructType
     partition_by: str | None = None
+    rebalance: bool = True
 
-    def _for_writing(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file, and spreads a large one over tasks."""
         rows = conform(rows, self.schema)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows.write
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        return rows.write.partitionBy(self.partition_by)
+
+    def _refuse_if_behind(self, batch_id: int, stored: list[int]) -> None:
+        """Only the last batch is ever replayed, so an older id means that progress was lost."""
+        if INITIAL_LOAD < batch_id < max(stored, default=batch_id):
+            raise ValueError(
+                f"{self.folder.uri} already holds batch {max(stored)} but was given batch {batch_id}: "
+                "it belongs to a job with another progress folder"
+            )
 
     def _scan(self, root: Folder, parts: list[Folder]) -> DataFrame:
         spark = root.spark
@@ -53,15 +66,14 @@ class Table(_Parquet):
         return self._scan(self.folder, [self.folder] if self.folder.exists() else [])
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, or the whole table if it has none."""
-        writer = self._for_writing(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.uri, mode="overwrite", partitionBy=self.partition_by)
+        """Replace the partitions that occur in ``rows``, or all of a table without partitions."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.uri, mode="overwrite")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Replace one partition, even with no rows."""
-        rows = self._for_writing(rows.withColumn(self.partition_by, F.lit(value)))
         partition = self.folder / f"{self.partition_by}={value}"
-        rows.drop(self.partition_by).write.parquet(partition.uri, mode="overwrite")
+        Table(partition, without(self.schema, self.partition_by)).replace(rows.hint("rebalance"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch exactly once.
@@ -70,8 +82,12 @@ class Table(_Parquet):
         finds that folder and moves only what is left in it.
         """
         received = self.folder / "_received"
-        received.add_rows(str(batch_id), self._for_writing(rows), self.partition_by)
-        (received / str(batch_id)).merge_into(self.folder)
+        earlier = sorted(map(int, received.names()))
+        self._refuse_if_behind(batch_id, earlier)
+        received.add_folder(batch_id, self._writer(rows).parquet, disposable=True)
+        (received / batch_id).merge_into(self.folder)
+        for done in earlier[:-1]:
+            (received / done).discard()
 
 
 class _Part(NamedTuple):
@@ -92,8 +108,10 @@ class BatchLog(_Parquet):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch together with its id, all or nothing. A stored id is left as it is."""
-        if all(snapshot.batch_id < batch_id for snapshot in _parts(self._snapshots)):
-            self.folder.add_rows(f"{_BATCH}{batch_id}", self._for_writing(rows), self.partition_by)
+        stored = [part.batch_id for part in self._needed()]
+        self._refuse_if_behind(batch_id, stored)
+        if all(earlier < batch_id for earlier in stored):
+            self.folder.add_folder(f"{_BATCH}{batch_id}", self._writer(rows).parquet)
 
     def next_batch_id(self) -> int:
         """The id for a write that does not come from a stream."""
@@ -118,8 +136,7 @@ class BatchLog(_Parquet):
         """
         if parts := self._needed():
             name = f"{_BATCH}{parts[-1].batch_id}.{parts[-1].revision + 1}"
-            merged = self._for_writing(merge(self._read(parts)))
-            self._snapshots.add_rows(name, merged, self.partition_by)
+            self._snapshots.add_folder(name, self._writer(merge(self._read(parts))).parquet)
 
     def superseded(self) -> list[str]:
         """Folders that neither reads nor a replay still need, for a retention policy to expire."""

@@ -43,7 +43,8 @@ class FileTopics:
     exactly_once = True
 
     def __init__(self, folder: Folder) -> None:
-        self.log = BatchLog(folder, record(MESSAGE, channel=TEXT), "channel")
+        # Without a shuffle, consumers get as many files to read in parallel as the producer had tasks.
+        self.log = BatchLog(folder, record(MESSAGE, channel=TEXT), "channel", rebalance=False)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send each message to the topic that it names."""

@@ -11,7 +11,7 @@ from tillhouse.operators.allocation import with_numeric_quantity
 from tillhouse.operators.changes import keyed_rows, typed_rows
 from tillhouse.operators.dimensions import SKU, Dimensions
 from tillhouse.operators.history import with_sku_as_of
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, referred_to, union_all
 from tillhouse.operators.messages import as_rejects, decode, encode
 from tillhouse.sources.tables import INITIAL_LOAD
 from tillhouse.streaming.arrivals import first_arrival_stage
@@ -43,9 +43,10 @@ def order_stage(
 
     def process(batch: MicroBatch, arrived: DataFrame) -> None:
         undated = arrived.withColumn("reason", F.when(F.col("create_time").isNull(), "no_time"))
-        flagged = order_rules.with_time_parts(_flagged(arrived, warehouse, batch))
-        finished = batch.keep(dimensions.with_user(dimensions.with_province(flagged), labels))
-        messages = encode(finished, schemas.ENRICHED_ORDER, ORDER_TOPIC, "id")
+        flagged = order_rules.with_time_parts(_flagged(arrived, _earlier_buyers(arrived, warehouse, batch)))
+        needed = dimensions.narrowed_to(arrived)
+        finished = batch.keep(needed.with_user(needed.with_province(flagged), labels))
+        messages = encode(finished, schemas.ENRICHED_ORDER, ORDER_TOPIC)
         batch.write(
             (warehouse.live_user_status.upsert, _new_buyers(finished)),
             (warehouse.order_index.append, finished),
@@ -61,8 +62,8 @@ def first_order_stage(orders: DataFrame, warehouse: Warehouse, progress: Progres
     status = warehouse.live_user_status
 
     def process(batch: MicroBatch, arrived: DataFrame) -> None:
-        history = status.read(before=batch.id).where("in_history")
-        flagged = lookup(_flagged(arrived, warehouse, batch), history, "user_id")
+        buyers = _earlier_buyers(arrived, warehouse, batch)
+        flagged = lookup(_flagged(arrived, buyers), buyers.where("in_history"), "user_id")
         flagged = batch.keep(flagged.fillna({"in_history": False}))
         batch.write((status.upsert, _new_buyers(flagged)), (warehouse.flagged_orders.append, flagged))
 
@@ -76,8 +77,8 @@ def line_stage(
     """Add product, brand and category, as they stand at each batch, and pass the lines on."""
 
     def process(batch: MicroBatch, arrived: DataFrame) -> None:
-        described = dimensions.with_product(with_numeric_quantity(arrived))
-        messages = encode(described, schemas.ENRICHED_LINE, LINE_TOPIC, "id")
+        described = dimensions.narrowed_to(arrived).with_product(with_numeric_quantity(arrived))
+        messages = encode(described, schemas.ENRICHED_LINE, LINE_TOPIC)
         warehouse.topics(LINE_TOPIC).publish(messages, batch.id)
 
     return first_arrival_stage(progress / LINE_TOPIC, [only(lines, schemas.LINE)], process)
@@ -94,9 +95,9 @@ def line_brand_stage(changes: DataFrame, warehouse: Warehouse, progress: Progres
     versions = keyed_rows(changes, SKU.source, SKU.source_schema).withColumn("once", F.col("seq"))
 
     def process(batch: MicroBatch, new_lines: DataFrame, new_versions: DataFrame) -> None:
-        before = skus.read(before=batch.id)
+        before = referred_to(skus.read(before=batch.id), "id", new_lines, "sku_id")
         branded = with_sku_as_of(new_lines, before, new_versions, "arrived_at", ["tm_id"])
-        messages = encode(with_numeric_quantity(branded), schemas.BRANDED_LINE, LINE_TOPIC, "id")
+        messages = encode(with_numeric_quantity(branded), schemas.BRANDED_LINE, LINE_TOPIC)
         batch.write((skus.upsert, new_versions), (warehouse.topics(LINE_TOPIC).publish, messages))
 
     return first_arrival_stage(
@@ -128,9 +129,12 @@ def only(stream: DataFrame, schema: StructType) -> DataFrame:
     return stream.select(*(name for name in stream.columns if name in wanted))
 
 
-def _flagged(arrived: DataFrame, warehouse: Warehouse, batch: MicroBatch) -> DataFrame:
-    """Flags against the status before this batch, so that a replay gives the same flags."""
-    buyers = warehouse.live_user_status.read(before=batch.id)
+def _earlier_buyers(arrived: DataFrame, warehouse: Warehouse, batch: MicroBatch) -> DataFrame:
+    """The status of the orders' users before this batch, so that a replay gives the same flags."""
+    return referred_to(warehouse.live_user_status.read(before=batch.id), "user_id", arrived, "user_id")
+
+
+def _flagged(arrived: DataFrame, buyers: DataFrame) -> DataFrame:
     return order_rules.flag_first_orders(order_rules.dated(arrived), order_rules.arrival_order(), buyers)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators import allocation
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.messages import as_rejects, encode
 from tillhouse.operators.running import OrderedGroups
@@ -38,7 +39,7 @@ Outputs = Callable[[DataFrame], Sequence[tuple[Sink, DataFrame]]]
 def wide_messages(sales: DataFrame, schema: StructType = ORDER_WIDE) -> DataFrame:
     """Allocated lines as messages. A pair arrives with the later of its two rows."""
     timed = sales.withColumn("arrived_at", F.greatest("header_arrived_at", "line_arrived_at"))
-    return encode(timed, schema, WIDE_TOPIC, "order_detail_id")
+    return encode(timed, schema, WIDE_TOPIC)
 
 
 def with_lateness(rows: DataFrame, key: str, may_repeat: bool) -> DataFrame:
@@ -82,13 +83,14 @@ class Meeting:
     headers: DataFrame
     pairs: DataFrame
     lone_lines: DataFrame
+    huge_orders: HotKeys
 
 
 class WaitingRoom:
     """Holds headers for the length of their wait, and lines until they have met their header.
 
     Each header keeps ``tallies``, sums over the lines that it has met. The join is an ordinary
-    one within the micro-batch, so Spark can split an order that has very many lines.
+    one within the micro-batch, so an order with very many lines can be spread over tasks.
     """
 
     def __init__(self, progress: Progress, wait: Wait, tallies: Mapping[str, Column]) -> None:
@@ -102,9 +104,11 @@ class WaitingRoom:
         zeros = {name: F.lit(0).cast(_TALLY) for name in self._tallies}
         headers = self._headers.added_to(allocation.header_side(orders).withColumns(zeros), batch.id)
         details = self._lines.added_to(allocation.line_side(lines), batch.id)
-        joined = batch.keep(lookup(details, headers, "order_id"))
+        huge_orders = HotKeys.find(details, "order_id")
+        joined = batch.keep(lookup(details, headers, "order_id", hot=huge_orders))
         paired = self._wait.allows().eqNullSafe(True)
-        return Meeting(headers, joined.where(paired), joined.where(~paired).select(*details.columns))
+        lone_lines = joined.where(~paired).select(*details.columns)
+        return Meeting(headers, joined.where(paired), lone_lines, huge_orders)
 
     def tallied(self, headers: DataFrame, counted: DataFrame) -> DataFrame:
         """The headers with the ``counted`` pairs added to their tallies."""
@@ -146,7 +150,7 @@ def allocation_stage(
 
     def process(batch: TimedBatch, new_orders: DataFrame, new_lines: DataFrame) -> None:
         meeting = room.meet(batch, new_orders, new_lines)
-        groups = OrderedGroups.measure(meeting.pairs, "order_id", allocation.BY_ARRIVAL)
+        groups = OrderedGroups.measure(meeting.pairs, meeting.huge_orders, allocation.BY_ARRIVAL)
         allocated = batch.keep(allocation.allocate(meeting.pairs, groups, resume=True))
         checked = allocation.with_rejection_reason(meeting.pairs.drop(*allocation.tallies()))
         rejects = as_rejects(checked, "order_detail_id", "line_arrived_at")

@@ -23,22 +23,18 @@ class Carry:
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._written: set[int] = set()
 
     def added_to(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``rows``, and whatever the batch before ``batch_id`` left."""
-        left = self._folder / str(batch_id - 1)
+        left = self._folder / (batch_id - 1)
         if not left.exists():
             return rows
         return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(left.uri))
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
         """Leave rows for the next batch, and drop those of this run that no replay can need."""
-        if self._folder.add_rows(str(batch_id), rows.hint("rebalance")):
-            self._written.add(batch_id)
-        for outdated in [written for written in self._written if written < batch_id - 1]:
-            (self._folder / str(outdated)).remove()
-            self._written.remove(outdated)
+        self._folder.add_folder(batch_id, rows.hint("rebalance").write.parquet, disposable=True)
+        (self._folder / (batch_id - 2)).discard()
 
 
 @dataclass(frozen=True)

@@ -24,8 +24,15 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a local file system, the default manager starts several shell commands for every rename.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTING = threading.Lock()
 
 
@@ -72,16 +79,19 @@ class Stage:
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
+        # A query copies the session's settings when it starts.
+        with _STARTING, session_settings(self.stream.sparkSession, self._unset_defaults()):
+            return writer.start()
+
+    def _unset_defaults(self) -> dict[str, str]:
         spark = self.stream.sparkSession
         defaults = {
             **_STREAM_DEFAULTS,
+            **(_LOCAL_DEFAULTS if self.progress.checkpoint.is_local() else {}),
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             **self.settings,
         }
-        with _STARTING:
-            unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-            with session_settings(spark, unset):
-                return writer.start()
+        return {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stream with state. The work on a micro-batch

@@ -40,6 +40,7 @@ class Warehouse:
         self.calendar = Table(dim / "calendar", schemas.CALENDAR, "year")
         self.derived_products = Table(dim / "derived_products", schemas.DERIVED_PRODUCT)
         self.user_history = Table(dim / "user_history", schemas.USER_VERSION)
+        self.sku_history = Table(dim / "sku_history", schemas.SKU_VERSION)
 
         # Cleaned facts.
         self.dau_index = Table(dwd / "dau_index", schemas.DEVICE_DAY, "dt")
@@ -122,9 +123,9 @@ class Warehouse:
         """Lookups into the live dimensions."""
         return Dimensions(lambda dimension: self.dimension(dimension).current().drop("seq"))
 
-    def model_path(self, name: str) -> str:
-        """Where a trained model is saved."""
-        return (self.root / "models" / name).uri
+    def model_versions(self, name: str) -> Folder:
+        """Where the versions of a trained model are saved, each under its number."""
+        return self.root / "models" / name
 
 
 def _latest(*keys: str, version: str) -> Merge:
