@@ -73,6 +73,7 @@ SQL_OF = {
     sales.order_wide_rebuild: sales_sql.REBUILT_WIDE_ROWS,
     sales.order_wide_job: sales_sql.WINDOWED_WIDE_ROWS,
     sales.order_wide_buffered_job: sales_sql.BUFFERED_WIDE_ROWS,
+    sales.stream_order_join: sales_sql.PAIRS_IN_WINDOW,
     sales.stream_payment_allocation: sales_sql.LINES_ALLOCATED_LIVE,
     sales.stream_unmatched_orders: sales_sql.UNMATCHED_ROWS,
     sales.order_wide_backfill: sales_sql.REPAIRED_LINES,
@@ -121,6 +122,7 @@ STREAMED = [
     orders.stream_sliding_window,
     sales.order_wide_job,
     sales.order_wide_buffered_job,
+    sales.stream_order_join,
     sales.stream_payment_allocation,
     sales.stream_unmatched_orders,
     revenue.stream_running_revenue,

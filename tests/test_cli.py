@@ -9,7 +9,7 @@ from tests.rows import HOUR, land, launch, line, order
 from tillhouse import cli
 from tillhouse.jobs import serving
 from tillhouse.operators.dimensions import ALL_DIMENSIONS
-from tillhouse.plans.settings import REPORT_DAY
+from tillhouse.plans.settings import LABELS, REPORT_DAY
 
 
 @pytest.fixture
@@ -34,6 +34,18 @@ def test_jobs_feed_the_dashboard(spark, run, inputs, warehouse, tmp_path, capsys
     assert_rows(spark.read.parquet(f"{tmp_path}/page").select("order_detail_id", "total"), [(2, 2)])
     run(f"serve headline {output} --day 2024-06-18")
     assert "100.00" in capsys.readouterr().out
+    assert_rows(serving.sales_map(warehouse), [(None, 2, 100)])
+    facets = serving.sales_by_buyer(warehouse, LABELS, REPORT_DAY, "MAX")
+    assert_rows(facets, [("age", None, 1, 1.0), ("gender", None, 1, 1.0)])
+
+
+def test_indexed_documents_can_be_paged(spark, run, inputs, warehouse, tmp_path):
+    film = {"name": "Red Sea", "actor_list": [{"name": "Ann"}]}
+    land(inputs.path, "search_docs", [film | {"id": i, "put_seq": i, "score": i / 2} for i in range(5)])
+    output = f"--warehouse {warehouse.root.uri}"
+    run(f"batch index-documents --input {inputs.path} {output}")
+    run(f"serve find-documents {output} --text red --actor Ann --offset 1 --size 2 --save {tmp_path}/page")
+    assert_rows(spark.read.parquet(f"{tmp_path}/page").select("rank_no", "id"), [(2, 3), (3, 2)])
 
 
 @pytest.mark.parametrize(

@@ -33,6 +33,7 @@ from tillhouse.schemas import BRAND_SALE, ENRICHED_ORDER
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.streaming import devices, pairing
 from tillhouse.streaming.arrivals import distinct_stage, first_arrival_stage
+from tillhouse.streaming.interval_join import with_lateness
 from tillhouse.streaming.orders import ORDER_TOPIC
 from tillhouse.streaming.runtime import Job, sink_stage
 
@@ -84,7 +85,7 @@ def test_repeats_of_an_at_least_once_topic_are_dropped(inputs, progress):
     passed = []
     for ids in ([1, 1], [1, 2]):
         land(inputs.path, "order_info", [order(id) for id in ids])
-        stream = pairing.with_lateness(inputs.stream("order_info"), "id", may_repeat=True).select("id")
+        stream = with_lateness(inputs.stream("order_info"), "id", may_repeat=True).select("id")
         Job([sink_stage(progress, stream, lambda rows, _: passed.extend(rows_of(rows)))]).catch_up()
     assert passed == [(1,), (2,)]
 

@@ -87,7 +87,7 @@ _OPTIONS = {
     "direction": {"choices": tuple(DIRECTIONS)},
     **dict.fromkeys(("day", "before", "since"), _DAY),
     **dict.fromkeys(("start", "end"), _MOMENT),
-    **dict.fromkeys(("page", "size", "offset"), {"type": int}),
+    **dict.fromkeys(("page", "size", "offset", "shards", "connections"), {"type": int}),
     **dict.fromkeys(("years", "ids"), {"type": int, "nargs": "+"}),
 }
 
@@ -113,7 +113,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         "inputs": lambda path: ShopInputs(spark, path, given.get("files_per_batch")),
         "warehouse": lambda path: Warehouse(spark, path, given.get("kafka")),
         "progress": lambda path: Progress(Folder(spark, path), options.remember_hours),
-        "database": lambda url: Database(spark, url),
+        "database": lambda url: Database(spark, url, dict(pair.split("=", 1) for pair in options.jdbc)),
     }
     arguments = {
         name: handles[name](given.get(name)) if name in handles else given[name]
@@ -145,10 +145,12 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in signature.parameters.items():
         if name == "spark":
             continue
-        option = {"flag": f"--{name}", **_OPTIONS.get(name, {})}
+        option = {"flag": f"--{name.replace('_', '-')}", **_OPTIONS.get(name, {})}
         if parameter.default is not parameter.empty:
             option["default"] = parameter.default
         command.add_argument(option.pop("flag"), dest=name, required="default" not in option, **option)
+    if "database" in signature.parameters:
+        command.add_argument("--jdbc", nargs="+", default=[], metavar="KEY=VALUE", help="connection settings")
     if signature.return_annotation is DataFrame:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
@@ -167,6 +169,12 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between live batches")
     command.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     command.add_argument("--kafka", metavar="SERVERS", help="keep the topics between jobs on Kafka")
+    command.add_argument(
+        "--max-delay",
+        type=int,
+        metavar="SECONDS",
+        help="promise that rows reach every stage this soon after arriving, so quiet streams need not wait",
+    )
     command.add_argument(
         "--remember-hours",
         type=lambda hours: timedelta(hours=float(hours)),
@@ -181,4 +189,6 @@ def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None
         job.finish()
     else:
         job.start(options.interval)
+        while options.max_delay and not spark.streams.awaitAnyTermination(options.max_delay):
+            job.advance_clock(datetime.now(UTC) - timedelta(seconds=options.max_delay))
         spark.streams.awaitAnyTermination()

@@ -10,13 +10,15 @@ from tillhouse import schemas
 from tillhouse.functions.people import UserLabels
 from tillhouse.operators import calendar, changes, devices, logs, messages, orders, sketches
 from tillhouse.operators.allocation import with_rejection_reason
+from tillhouse.operators.brands import brand_stats
 from tillhouse.operators.dimensions import ALL_DIMENSIONS, Dimensions, products_from_skus
 from tillhouse.operators.history import row_versions
 from tillhouse.operators.sales import OrderHistory
+from tillhouse.operators.waiting import TEN_MINUTES, Wait
 from tillhouse.session import cached, side_by_side
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.sources.tables import INITIAL_LOAD, Table
-from tillhouse.streaming.orders import ORDER_TOPIC
+from tillhouse.streaming.orders import ORDER_TOPIC, load_user_status
 from tillhouse.streaming.pairing import WIDE_TOPIC, wide_messages
 from tillhouse.warehouse import Warehouse
 
@@ -99,6 +101,11 @@ def allocate_payments(inputs: ShopInputs, warehouse: Warehouse) -> None:
         _store_sales(history.sales(pairs), pairs, warehouse.allocated_lines, warehouse)
 
 
+def replay_live_allocation(inputs: ShopInputs, warehouse: Warehouse, wait: Wait = TEN_MINUTES) -> None:
+    """Rebuild the allocated lines just as a live join with a given wait would have stored them."""
+    warehouse.allocated_lines.replace(OrderHistory(inputs).sales_as_streamed(wait))
+
+
 def rebuild_order_wide(inputs: ShopInputs, warehouse: Warehouse, labels: UserLabels) -> None:
     """Rebuild the wide table from all history, and quarantine the lines that get no amount.
 
@@ -119,6 +126,17 @@ def rebuild_order_wide(inputs: ShopInputs, warehouse: Warehouse, labels: UserLab
         _store_sales(wide, pairs, warehouse.order_wide, warehouse)
 
 
+def load_brand_stats(inputs: ShopInputs, warehouse: Warehouse) -> None:
+    """Add the revenue of all past sales to the brand table, once, per 5-second window."""
+    sales = Dimensions.exported(inputs).with_brand(OrderHistory(inputs).sales())
+    warehouse.brand_stats.append(brand_stats(sales), INITIAL_LOAD)
+
+
+def load_order_history(inputs: ShopInputs, warehouse: Warehouse) -> None:
+    """Tell the live jobs, before their first run, which users have ordered already."""
+    load_user_status(inputs.table("order_info"), warehouse)
+
+
 def publish_sales(inputs: ShopInputs, warehouse: Warehouse) -> None:
     """Publish all past sales with their brands, once, for the brand jobs to start from."""
     sales = Dimensions.exported(inputs).with_brand(OrderHistory(inputs).sales())

@@ -20,6 +20,7 @@ from tillhouse.operators.waiting import SLIDING_WINDOW, TEN_MINUTES, Wait
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.streaming import devices, intake, monitors, orders, pairing, revenue
 from tillhouse.streaming.dimensions import dimension_stage, load_dimensions
+from tillhouse.streaming.interval_join import interval_join_stage, with_lateness
 from tillhouse.streaming.orders import LINE_TOPIC, ORDER_TOPIC, only, topic_rows
 from tillhouse.streaming.pairing import WIDE_TOPIC, wide_messages
 from tillhouse.streaming.progress import Progress
@@ -127,9 +128,24 @@ def buffered_join(
     wait: Wait = TEN_MINUTES,
 ) -> Job:
     """Describe headers and lines, and store them as wide rows without splitting the payments."""
+    headers = topic_rows(warehouse, ORDER_TOPIC, schemas.ENRICHED_ORDER)
+    lines = topic_rows(warehouse, LINE_TOPIC, schemas.ENRICHED_LINE)
+    joined = pairing.join_stage(headers, lines, wait, warehouse, progress)
+    return Job(_prepared_orders(inputs, warehouse, progress, labels), [joined])
+
+
+def interval_join(
+    inputs: ShopInputs,
+    warehouse: Warehouse,
+    progress: Progress,
+    labels: UserLabels,
+    wait: Wait = TEN_MINUTES,
+    shards: int = 4,
+) -> Job:
+    """Like the buffered join, with the waiting rows in the state store; for shops without huge orders."""
     headers = _distinct_topic_rows(warehouse, ORDER_TOPIC, schemas.ENRICHED_ORDER)
     lines = _distinct_topic_rows(warehouse, LINE_TOPIC, schemas.ENRICHED_LINE)
-    joined = pairing.join_stage(headers, lines, wait, warehouse, progress)
+    joined = interval_join_stage(headers, lines, wait, shards, warehouse, progress)
     return Job(_prepared_orders(inputs, warehouse, progress, labels), [joined])
 
 
@@ -234,7 +250,7 @@ def whole_warehouse(
     """Run every layer, from app logs and the one-row feed to the tables that dashboards read.
 
     The stages are linked only by topics and tables, so each can stop and restart on its own.
-    To count users of earlier orders as returners, call ``load_user_status`` before the first run.
+    To count users of earlier orders as returners, run the batch job ``load_order_history`` first.
     """
     load_dimensions(ALL_DIMENSIONS, inputs, warehouse)
 
@@ -267,7 +283,7 @@ def _published_sales(warehouse: Warehouse) -> DataFrame:
 
 def _distinct_topic_rows(warehouse: Warehouse, topic: str, schema: StructType) -> DataFrame:
     may_repeat = not warehouse.topics(topic).exactly_once
-    return pairing.with_lateness(topic_rows(warehouse, topic, schema), schema.names[0], may_repeat)
+    return with_lateness(topic_rows(warehouse, topic, schema), schema.names[0], may_repeat)
 
 
 def _prepared_orders(

@@ -37,7 +37,10 @@ def hourly_chart(
 
 
 def top_brands(warehouse: Warehouse, start: datetime, end: datetime, size: int = 10) -> DataFrame:
-    """The brands with the most revenue from ``start`` to ``end``, both included."""
+    """The brands with the most revenue from ``start`` to ``end``, both included.
+
+    On days that have been compacted, a whole hour counts if its start lies in that range.
+    """
     return brands.top_brands(warehouse.brand_stats.read(), start, end, size)
 
 
@@ -112,6 +115,4 @@ def daily_overview(warehouse: Warehouse) -> DataFrame:
 
 
 def _sold_lines(warehouse: Warehouse, day: date, keyword: str) -> DataFrame:
-    lines = warehouse.order_wide.read().where(F.col("dt") == day)
-    columns = ("order_detail_id", "order_id", "user_id", "sku_id", "sku_price", "sku_name", "dt")
-    return search.lines_matching(lines.select(*columns), keyword)
+    return search.lines_matching(warehouse.order_wide.read().where(F.col("dt") == day), keyword)

@@ -81,8 +81,8 @@ class Dimensions:
             table = self.read(dimension)
             if dimension == SPU:
                 return referred_to(table, "id", read(SKU), "spu_id")
-            reference = {USER: "user_id", SKU: "sku_id"}.get(dimension)
-            return referred_to(table, "id", facts, reference) if reference else table
+            foreign_key = {USER: "user_id", SKU: "sku_id"}.get(dimension)
+            return referred_to(table, "id", facts, foreign_key) if foreign_key else table
 
         return Dimensions(read)
 

@@ -40,13 +40,13 @@ def lookup(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def referred_to(table: DataFrame, key: str, rows: DataFrame, reference: str) -> DataFrame:
+def referred_to(table: DataFrame, key: str, rows: DataFrame, foreign_key: str) -> DataFrame:
     """The part of a table that some rows refer to.
 
     When the rows are few, as in a micro-batch, Spark broadcasts their keys and filters the table
     as it reads it. A left or anti join straight onto a large table would shuffle all of it.
     """
-    return table.join(rows.select(F.col(reference).alias(key)).distinct(), key, "left_semi")
+    return table.join(rows.select(F.col(foreign_key).alias(key)).distinct(), key, "left_semi")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

@@ -58,16 +58,21 @@ def highlight_documents(documents: DataFrame, text: str) -> DataFrame:
 
 def lines_matching(lines: DataFrame, keyword: str) -> DataFrame:
     """The lines whose SKU name holds a keyword in any case; all lines for an empty keyword."""
+    lines = lines.select("order_detail_id", "order_id", "user_id", "sku_id", "sku_price", "sku_name", "dt")
     return lines.where(F.lower("sku_name").contains(F.lower(F.lit(keyword)))) if keyword else lines
 
 
 def page_of_lines(
     matches: DataFrame, dimensions: Dimensions, labels: UserLabels, page: int, size: int
 ) -> DataFrame:
-    """One page of matching lines by id, from page 1, with their buyers and the ``total`` found."""
+    """One page of matching lines by id, from page 1, with their buyers and the ``total`` found.
+
+    ``matches`` is read more than once, so it should come from a stored table.
+    """
     if page < 1:
         raise ValueError("Pages are counted from 1")
     lines = top_rows(matches, ["order_detail_id"], size, offset=(page - 1) * size)
+    dimensions = dimensions.narrowed_to(lines)
     buyers = dimensions.read(USER).select(
         F.col("id").alias("user_id"),
         labels.gender_name().alias("user_gender"),

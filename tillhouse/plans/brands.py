@@ -7,9 +7,8 @@ from tillhouse.operators import brands, sketches
 from tillhouse.operators.dimensions import Dimensions
 from tillhouse.operators.sales import OrderHistory
 from tillhouse.plans import settings
-from tillhouse.plans.runs import new_warehouse, progress_of, run_batch, run_stream, run_unpaced
+from tillhouse.plans.runs import progress_of, run_batch, run_stream, run_unpaced
 from tillhouse.sources.inputs import ShopInputs
-from tillhouse.sources.tables import INITIAL_LOAD
 
 _BRAND = ("trademark_id", "trademark_name")
 
@@ -40,9 +39,7 @@ def stream_trademark_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trademark_stat_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand table after its 5-second rows have been compacted into hours."""
-    inputs, warehouse = ShopInputs(spark, data_dir), new_warehouse(spark)
-    sales = Dimensions.exported(inputs).with_brand(OrderHistory(inputs).sales())
-    warehouse.brand_stats.append(brands.brand_stats(sales), INITIAL_LOAD)
+    warehouse = run_batch(spark, data_dir, batch.load_brand_stats)
     repairs.compact_brand_stats(warehouse)
     hours = warehouse.brand_stats.read()
     return hours.selectExpr("stat_time AS hour_start", *_BRAND, "window_count", "amount")

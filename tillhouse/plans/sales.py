@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import batch, live, repairs
 from tillhouse.operators import audits, sketches
 from tillhouse.operators.sales import OrderHistory
-from tillhouse.operators.waiting import TEN_MINUTES
+from tillhouse.operators.waiting import SLIDING_WINDOW
 from tillhouse.plans import settings
-from tillhouse.plans.runs import new_warehouse, run_batch, run_stream
+from tillhouse.plans.runs import run_batch, run_stream
 from tillhouse.sources.inputs import ShopInputs
 
 
@@ -32,6 +32,12 @@ def order_wide_buffered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream(spark, data_dir, live.buffered_join, settings.LABELS).joined_lines.read()
 
 
+def stream_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide rows, without amounts, of the state-store join with a 20-second window."""
+    warehouse = run_stream(spark, data_dir, live.interval_join, settings.LABELS, SLIDING_WINDOW)
+    return warehouse.joined_lines.read()
+
+
 def stream_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's part of its order's payment, as split live with a ten-minute wait."""
     warehouse = run_stream(spark, data_dir, live.payment_allocation)
@@ -45,9 +51,8 @@ def stream_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_wide_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the repair adds to, and changes in, the lines that a live ten-minute join leaves."""
-    inputs, warehouse = ShopInputs(spark, data_dir), new_warehouse(spark)
-    warehouse.allocated_lines.replace(OrderHistory(inputs).sales_as_streamed(TEN_MINUTES))
-    return repairs.backfill_allocated_lines(inputs, warehouse)
+    warehouse = run_batch(spark, data_dir, batch.replay_live_allocation)
+    return repairs.backfill_allocated_lines(ShopInputs(spark, data_dir), warehouse)
 
 
 def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:

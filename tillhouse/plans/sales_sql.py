@@ -22,7 +22,8 @@ _LIST_AMOUNT = total("order_price::DECIMAL(26, 2) * sku_num", "order_price >= 0"
 
 _BUFFERED = (*PAIRS, f"buffered AS (SELECT * FROM pairs WHERE {IN_BUFFER})")
 _STREAMED = (*_BUFFERED, allocated("streamed", "buffered", BY_ARRIVAL))
-_WINDOWED = (*PAIRS, allocated("windowed", f"(SELECT * FROM pairs WHERE {IN_WINDOW})", BY_ARRIVAL))
+_NEARBY = (*PAIRS, f"nearby AS (SELECT * FROM pairs WHERE {IN_WINDOW})")
+_WINDOWED = (*_NEARBY, allocated("windowed", "nearby", BY_ARRIVAL))
 
 
 def _wide(lines: str, flag: str, block: Block, amount: str = "final_detail_amount,") -> str:
@@ -46,6 +47,8 @@ WINDOWED_WIDE_ROWS = _wide("windowed", "live_flag", _WINDOWED)
 
 BUFFERED_WIDE_ROWS = _wide("buffered", "live_flag", _BUFFERED, amount="")
 
+PAIRS_IN_WINDOW = _wide("nearby", "live_flag", _NEARBY, amount="")
+
 UNMATCHED_ROWS = statement(
     """
     SELECT 'header' AS side, id, id AS order_id, arrived_at FROM headers

@@ -10,6 +10,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.sales import OrderHistory
 from tillhouse.plans import settings
 from tillhouse.plans.settings import ACTOR, LABELS, TITLE_WORDS
+from tillhouse.session import materialize
 from tillhouse.sources.inputs import ShopInputs
 
 
@@ -33,7 +34,8 @@ def sale_detail_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of the report day's sold lines that match the keyword, with their buyers."""
     inputs = ShopInputs(spark, data_dir)
     page = (settings.SALE_PAGE, settings.SALE_PAGE_SIZE)
-    return search.page_of_lines(_matching_lines(inputs), Dimensions.exported(inputs), LABELS, *page)
+    matches = materialize(_matching_lines(inputs), "matches")
+    return search.page_of_lines(matches, Dimensions.exported(inputs), LABELS, *page)
 
 
 def sale_detail_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ LINE = record(
 )
 PRICED_LINE = without(LINE, "sku_name", "create_time")
 ORDER_DETAIL = record(LINE, source_type=TEXT, arrived_at=TIME)
-# Names and contact details are left undeclared, so that no job can read or store them.
+# Names and contact details are left undeclared, so that no dimension can hold them.
 USER_INFO = record(id=LONG, user_level=TEXT, birthday=DAY, gender=TEXT)
 SKU_INFO = record(
     id=LONG,

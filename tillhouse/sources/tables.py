@@ -108,9 +108,9 @@ class BatchLog(_Parquet):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch together with its id, all or nothing. A stored id is left as it is."""
-        stored = [part.batch_id for part in self._needed()]
-        self._refuse_if_behind(batch_id, stored)
-        if all(earlier < batch_id for earlier in stored):
+        parts = self._needed()
+        self._refuse_if_behind(batch_id, [part.batch_id for part in parts])
+        if not any(part.revision and batch_id <= part.batch_id for part in parts):
             self.folder.add_folder(f"{_BATCH}{batch_id}", self._writer(rows).parquet)
 
     def next_batch_id(self) -> int:

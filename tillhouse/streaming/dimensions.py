@@ -38,7 +38,7 @@ def dimension_stage(
     Every kind of change, a delete included, writes the row that it carries, so old facts always
     find their dimension. The greatest ``seq`` wins, which makes order and repeats irrelevant and
     leaves the stage without state. Of a change without an id only the declared fields are
-    quarantined, which keeps personal details out of the warehouse.
+    quarantined, which keeps personal details out of the quarantine too.
     """
     source = (dimension.source, dimension.source_schema)
 

@@ -1,0 +1,51 @@
+"""Joining the header stream with the line stream in Spark's state store.
+
+Each row is written to the state once, however long it waits, which suits long waits with short
+micro-batches. An order's lines can be spread only over a fixed number of partitions.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.allocation import header_side, line_side
+from tillhouse.operators.waiting import Wait
+from tillhouse.streaming.progress import Progress
+from tillhouse.streaming.runtime import MicroBatch, Stage
+from tillhouse.warehouse import Warehouse
+
+LATENESS = "10 minutes"
+"""How far out of order a topic may deliver before a watermark drops its rows."""
+
+
+def with_lateness(rows: DataFrame, key: str, may_repeat: bool) -> DataFrame:
+    """Put a watermark on a topic's rows, and drop the repeats of a transport that makes them."""
+    timed = rows.withWatermark("arrived_at", LATENESS)
+    return timed.dropDuplicatesWithinWatermark([key]) if may_repeat else timed
+
+
+def join_within(orders: DataFrame, lines: DataFrame, wait: Wait, shards: int) -> DataFrame:
+    """Pair two streams that have watermarks on ``arrived_at``. Spark frees rows whose wait is over.
+
+    An order's lines are dealt out to ``shards`` state partitions, each with a copy of the header.
+    """
+    headers = header_side(orders).withColumnRenamed("order_id", "header_id")
+    headers = headers.withColumn("header_shard", F.explode(F.lit(list(range(shards)))))
+    details = line_side(lines).withColumn("line_shard", F.pmod(F.hash("order_detail_id"), F.lit(shards)))
+    reach = f"INTERVAL {wait.longest_gap} SECONDS"
+    nearby = F.expr(
+        f"""order_id = header_id AND line_shard = header_shard
+        AND line_arrived_at >= header_arrived_at - {reach} AND line_arrived_at <= header_arrived_at + {reach}
+        """
+    )
+    return details.join(headers, nearby & wait.allows()).drop("header_id", "header_shard", "line_shard")
+
+
+def interval_join_stage(
+    orders: DataFrame, lines: DataFrame, wait: Wait, shards: int, warehouse: Warehouse, progress: Progress
+) -> Stage:
+    """Store each line that meets its header in time as a wide row, without checking amounts."""
+
+    def process(batch: MicroBatch, pairs: DataFrame) -> None:
+        warehouse.joined_lines.append(batch.keep(pairs), batch.id)
+
+    return Stage(progress / "interval_join", join_within(orders, lines, wait, shards), process)

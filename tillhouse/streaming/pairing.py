@@ -1,8 +1,8 @@
-"""Stages that join the header stream with the line stream.
+"""Stages that join the header stream with the line stream, with the waiting rows in a table.
 
-``interval_join`` is Spark's stream-stream join, and serves where only the pairs are needed.
-Splitting a payment also needs sums that travel with the waiting header, and finding the rows
-that stay alone needs to know when the input ends. Those stages use a ``WaitingRoom``.
+Unlike Spark's stream-stream join, a ``WaitingRoom`` keeps sums with each waiting header, can be
+emptied when the input ends, and spreads an order with very many lines over the whole cluster.
+In exchange it rewrites the waiting rows in every micro-batch.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,15 +21,12 @@ from tillhouse.operators.waiting import Wait
 from tillhouse.schemas import ORDER_WIDE
 from tillhouse.streaming.arrivals import TimedBatch, first_arrival_stage
 from tillhouse.streaming.progress import Progress
-from tillhouse.streaming.runtime import MicroBatch, Sink, Stage
+from tillhouse.streaming.runtime import Sink, Stage
 from tillhouse.warehouse import Warehouse
 
 ALLOCATION = "allocation"
 WIDE_TOPIC = "dws_order_wide"
 
-LATENESS = "10 minutes"
-"""How far out of order a topic may deliver before a watermark drops its rows."""
-
 _TALLY = "decimal(38,2)"
 
 Outputs = Callable[[DataFrame], Sequence[tuple[Sink, DataFrame]]]
@@ -42,40 +39,6 @@ def wide_messages(sales: DataFrame, schema: StructType = ORDER_WIDE) -> DataFram
     return encode(timed, schema, WIDE_TOPIC)
 
 
-def with_lateness(rows: DataFrame, key: str, may_repeat: bool) -> DataFrame:
-    """Put a watermark on a topic's rows, and drop the repeats of a transport that makes them."""
-    timed = rows.withWatermark("arrived_at", LATENESS)
-    return timed.dropDuplicatesWithinWatermark([key]) if may_repeat else timed
-
-
-def interval_join(orders: DataFrame, lines: DataFrame, wait: Wait, shards: int = 4) -> DataFrame:
-    """Pair two streams that have watermarks on ``arrived_at``. Spark frees rows whose wait is over.
-
-    An order's lines are dealt out to ``shards`` state partitions, each with a copy of the header.
-    """
-    headers = allocation.header_side(orders).withColumnRenamed("order_id", "header_id")
-    headers = headers.withColumn("header_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    details = allocation.line_side(lines)
-    details = details.withColumn("line_shard", F.pmod(F.hash("order_detail_id"), F.lit(shards)))
-    reach = f"INTERVAL {wait.longest_gap} SECONDS"
-    condition = F.expr(
-        "order_id = header_id AND line_shard = header_shard AND "
-        f"line_arrived_at >= header_arrived_at - {reach} AND line_arrived_at <= header_arrived_at + {reach}"
-    )
-    return details.join(headers, condition & wait.allows()).drop("header_id", "header_shard", "line_shard")
-
-
-def join_stage(
-    orders: DataFrame, lines: DataFrame, wait: Wait, warehouse: Warehouse, progress: Progress
-) -> Stage:
-    """Store each line that meets its header in time as a wide row, without checking amounts."""
-
-    def process(batch: MicroBatch, pairs: DataFrame) -> None:
-        warehouse.joined_lines.append(batch.keep(pairs), batch.id)
-
-    return Stage(progress / "joined_lines", interval_join(orders, lines, wait), process)
-
-
 @dataclass(frozen=True)
 class Meeting:
     """The headers and lines present in a micro-batch, whether new or waiting."""
@@ -134,6 +97,23 @@ class WaitingRoom:
         return self._wait.is_over(f"{side}_arrived_at", batch.clock)
 
 
+def join_stage(
+    orders: DataFrame, lines: DataFrame, wait: Wait, warehouse: Warehouse, progress: Progress
+) -> Stage:
+    """Store each line that meets its header in time as a wide row, without checking amounts."""
+    progress /= "joined_lines"
+    room = WaitingRoom(progress, wait, tallies={})
+
+    def process(batch: TimedBatch, new_orders: DataFrame, new_lines: DataFrame) -> None:
+        meeting = room.meet(batch, new_orders, new_lines)
+        batch.write(
+            (warehouse.joined_lines.append, meeting.pairs),
+            *room.staying(batch, meeting.headers, meeting.lone_lines),
+        )
+
+    return first_arrival_stage(progress, [orders, lines], process)
+
+
 def allocation_stage(
     orders: DataFrame,
     lines: DataFrame,
