@@ -45,6 +45,7 @@ def test_every_line_is_either_allocated_or_quarantined(spark, awkward_dir, wareh
     allocated = warehouse.allocated_lines.read().select("order_detail_id")
     rejected = warehouse.batch_rejects("allocated_lines").read().select("source_id")
     assert_rows(allocated.union(rejected), rows_of(inputs.table("order_detail").select("id").distinct()))
+    assert_rows(serving.rows_set_aside(warehouse).selectExpr("sum(row_count)"), [(rejected.count(),)])
 
 
 def test_inputs_that_differ_from_their_schema_are_refused(spark, inputs):

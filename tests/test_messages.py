@@ -11,7 +11,7 @@ from tests.rows import at, frame, plain
 from tillhouse.plans import intake, intake_sql
 from tillhouse.plans.shared_sql import ORDERS, statement
 from tillhouse.schemas import MESSAGE
-from tillhouse.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
+from tillhouse.sources.kafka import as_raw_input, from_kafka_records, reader_options, to_kafka_records
 from tillhouse.streaming.runtime import Job, sink_stage
 
 
@@ -81,7 +81,16 @@ def test_messages_survive_the_layout_of_kafka_records(spark):
     assert_rows(foreign.select("arrived_at", "seq"), [(plain(9), 77)] * 2)
 
 
-def test_kafka_consumers_can_start_from_saved_offsets(spark):
-    options = KafkaTopics(spark, "broker.invalid").reader_options("a", group="g", offsets={"a": {0: 5}})
+def test_kafka_records_become_raw_inputs_with_distinct_positions(spark):
+    columns = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    records = frame(spark, columns, [("cdc", 0, 1, at(0), "岚".encode()), ("cdc", 1, 1, at(1), None)])
+    changes = as_raw_input(records, "db_changes", {"cdc": "canal"})
+    assert_rows(changes, [(65536, "canal", 0, plain(0), "岚"), (65537, "canal", 1, plain(1), None)])
+    logs = as_raw_input(records, "app_log", {"cdc": "app_log"})
+    assert_rows(logs, [(65536, plain(0), "岚"), (65537, plain(1), None)])
+
+
+def test_kafka_consumers_can_start_from_saved_offsets():
+    options = reader_options("broker.invalid", ["a"], offsets={"a": {0: 5}}, group="g")
     assert json.loads(options["startingOffsets"]) == {"a": {"0": 5}}
-    assert (options["subscribe"], options["kafka.group.id"]) == ("a", "g")
+    assert (options["subscribe"], options["groupIdPrefix"]) == ("a", "g")

@@ -111,6 +111,7 @@ def test_routing_ignores_a_copy_that_comes_batches_later(inputs, warehouse, prog
         job.catch_up()
     assert_rows(warehouse.topics("maxwell_route").read().select("seq"), [(1,), (2,)])
     assert_rows(warehouse.quarantine("maxwell_route").read().select("body"), [("heartbeat",)])
+    assert_rows(serving.rows_set_aside(warehouse), [("maxwell_route", START.date(), "bad_json", 1)])
 
 
 def test_consumers_keep_separate_progress(inputs, warehouse, progress):
@@ -175,6 +176,7 @@ def test_a_late_launch_moves_its_device_to_an_earlier_hour(inputs, warehouse, pr
     assert step(launch(3, "a", HOUR), launch(4, "c", -DAY, received=HOUR)) == [("10", 1)]
     assert step(launch(5, "a", -HOUR, received=DAY - HOUR)) == [("09", 1)]
     assert_rows(warehouse.late_logs(devices.HOURLY_DEVICES).current(), [(START.date(), 1)])
+    assert_rows(serving.rows_set_aside(warehouse), [("hourly_devices", START.date(), "too_late", 1)])
 
 
 def test_a_late_log_merges_two_visits(inputs, warehouse, progress):

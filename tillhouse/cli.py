@@ -31,6 +31,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.sources.jdbc import Database
+from tillhouse.sources.kafka import KafkaInputs
 from tillhouse.streaming.progress import Progress
 from tillhouse.streaming.runtime import DEFAULT_INTERVAL, Job
 from tillhouse.warehouse import Warehouse
@@ -57,12 +58,18 @@ def _dimension(name: str) -> Dimension:
     return ALL_DIMENSIONS[[dimension.name for dimension in ALL_DIMENSIONS].index(name)]
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _positions(text: str) -> dict[int, int]:
-    return dict(map(int, pair.split("=")) for pair in text.split(",") if pair)
+    return dict(map(int, _pair(pair)) for pair in text.split(",") if pair)
 
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _MOMENT = {"type": datetime.fromisoformat, "help": "an ISO time, UTC unless it has an offset"}
+_PAIRS = {"type": _pair, "nargs": "+", "default": (), "metavar": "KEY=VALUE"}
 _INPUT = {"flag": "--input", "metavar": "FOLDER", "help": "where the shop's tables are"}
 
 # How each parameter is given. One that is not listed is a text, with a flag of its own name.
@@ -70,6 +77,7 @@ _OPTIONS = {
     "inputs": _INPUT,
     "data_dir": _INPUT,
     "warehouse": {"metavar": "FOLDER", "help": "where the jobs keep their tables and topics"},
+    "source": {"metavar": "FOLDER", "help": "the warehouse that publishes the sales (default: the same)"},
     "progress": {"metavar": "FOLDER", "help": "where this job keeps what it needs to resume"},
     "database": {"metavar": "JDBC_URL"},
     "labels": {
@@ -110,10 +118,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     given = vars(options)
     handles = {
         "spark": lambda _: spark,
-        "inputs": lambda path: ShopInputs(spark, path, given.get("files_per_batch")),
+        "inputs": lambda path: _inputs(spark, path, given),
         "warehouse": lambda path: Warehouse(spark, path, given.get("kafka")),
+        "source": lambda path: path and Warehouse(spark, path, given.get("kafka")),
         "progress": lambda path: Progress(Folder(spark, path), options.remember_hours),
-        "database": lambda url: Database(spark, url, dict(pair.split("=", 1) for pair in options.jdbc)),
+        "database": lambda url: Database(spark, url, dict(options.jdbc)),
     }
     arguments = {
         name: handles[name](given.get(name)) if name in handles else given[name]
@@ -134,6 +143,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run(build_session(), options)
 
 
+def _inputs(spark: SparkSession, path: str, given: dict) -> ShopInputs:
+    if not given.get("kafka_inputs"):
+        return ShopInputs(spark, path, given.get("files_per_batch"))
+    if not given["kafka"]:
+        raise ValueError("--kafka-inputs needs --kafka")
+    return KafkaInputs(spark, path, servers=given["kafka"], topics=dict(given["kafka_inputs"]))
+
+
 def _public_functions(module: ModuleType) -> list[Callable]:
     own = (f for f in vars(module).values() if inspect.isfunction(f) and f.__module__ == module.__name__)
     return [function for function in own if not function.__name__.startswith("_")]
@@ -150,7 +167,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             option["default"] = parameter.default
         command.add_argument(option.pop("flag"), dest=name, required="default" not in option, **option)
     if "database" in signature.parameters:
-        command.add_argument("--jdbc", nargs="+", default=[], metavar="KEY=VALUE", help="connection settings")
+        command.add_argument("--jdbc", **_PAIRS, help="connection settings")
     if signature.return_annotation is DataFrame:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
@@ -169,6 +186,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between live batches")
     command.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     command.add_argument("--kafka", metavar="SERVERS", help="keep the topics between jobs on Kafka")
+    command.add_argument("--kafka-inputs", **_PAIRS, help="the Kafka topics of app_log, maxwell or canal")
     command.add_argument(
         "--max-delay",
         type=int,

@@ -165,14 +165,14 @@ def unmatched_orders(
     return Job([pairing.unmatched_stage(headers, lines, wait, warehouse, progress)])
 
 
-def brand_revenue(warehouse: Warehouse, progress: Progress) -> Job:
-    """Sum the published sales per brand and 5-second window."""
-    return Job([revenue.brand_stats_stage(_published_sales(warehouse), warehouse, progress)])
+def brand_revenue(warehouse: Warehouse, progress: Progress, source: Warehouse | None = None) -> Job:
+    """Sum the sales that this warehouse, or another, publishes per brand and 5-second window."""
+    return Job([revenue.brand_stats_stage(_published_sales(source or warehouse), warehouse, progress)])
 
 
-def brand_leaders(warehouse: Warehouse, progress: Progress) -> Job:
+def brand_leaders(warehouse: Warehouse, progress: Progress, source: Warehouse | None = None) -> Job:
     """Keep each hour's three best-selling brands from the published sales."""
-    return Job([revenue.brand_leaders_stage(_published_sales(warehouse), warehouse, progress)])
+    return Job([revenue.brand_leaders_stage(_published_sales(source or warehouse), warehouse, progress)])
 
 
 def running_revenue(inputs: ShopInputs, warehouse: Warehouse, progress: Progress) -> Job:
@@ -246,8 +246,9 @@ def whole_warehouse(
     progress: Progress,
     labels: UserLabels,
     wait: Wait = TEN_MINUTES,
+    feed: str = MAXWELL,
 ) -> Job:
-    """Run every layer, from app logs and the one-row feed to the tables that dashboards read.
+    """Run every layer, from app logs and a change feed to the tables that dashboards read.
 
     The stages are linked only by topics and tables, so each can stop and restart on its own.
     To count users of earlier orders as returners, run the batch job ``load_order_history`` first.
@@ -255,13 +256,13 @@ def whole_warehouse(
     load_dimensions(ALL_DIMENSIONS, inputs, warehouse)
 
     def changes(*tables: str) -> DataFrame:
-        return intake.routed_changes(warehouse, MAXWELL, *tables)
+        return intake.routed_changes(warehouse, feed, *tables)
 
     headers, lines = (keyed_rows(changes(name), name, schema) for name, schema in _ORDER_TABLES.items())
     return Job(
         [
             *log_intake(inputs, warehouse, progress).stages.values(),
-            *routing(inputs, warehouse, progress, MAXWELL).stages.values(),
+            *routing(inputs, warehouse, progress, feed).stages.values(),
         ],
         [
             *devices.dau_index_stages(intake.logs_of_topics(warehouse, START_TOPIC), warehouse, progress),

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.people import UserLabels
+from tillhouse.functions.times import day_of
 from tillhouse.operators import brands, dashboard, revenue, search
 from tillhouse.operators.changes import DELETE
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.orders import YES
+from tillhouse.streaming.intake import LOG_SPLIT
 from tillhouse.warehouse import Warehouse
 
 
@@ -114,5 +116,22 @@ def daily_overview(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def rows_set_aside(warehouse: Warehouse) -> DataFrame:
+    """How many rows each job has quarantined or found too late, per day of arrival and reason."""
+
+    def rejected(job: str) -> DataFrame:
+        rejects = warehouse.quarantine(job).read()
+        return rejects.select(F.lit(job), day_of("arrived_at"), "reason", F.lit(1))
+
+    def late(job: str) -> DataFrame:
+        counts = warehouse.late_logs(job).read()
+        return counts.select(F.lit(job), "received_day", F.lit("too_late"), "log_count")
+
+    jobs = (warehouse.root / "quarantine").names() or [LOG_SPLIT]
+    parts = [*map(rejected, jobs), *map(late, (warehouse.root / "late_logs").names())]
+    rows = union_all(part.toDF("job", "dt", "reason", "row_count") for part in parts)
+    return rows.groupBy("job", "dt", "reason").agg(F.sum("row_count").alias("row_count"))
+
+
 def _sold_lines(warehouse: Warehouse, day: date, keyword: str) -> DataFrame:
     return search.lines_matching(warehouse.order_wide.read().where(F.col("dt") == day), keyword)

@@ -52,7 +52,10 @@ def with_cohort(device_days: DataFrame) -> DataFrame:
 
 
 def new_device_counts(device_days: DataFrame) -> DataFrame:
-    """For each active day, the devices first seen on it and all devices seen so far."""
+    """For each active day, the devices first seen on it and all devices seen so far.
+
+    The running total is over one row per day, so the calendar bounds its window.
+    """
     daily = with_cohort(device_days).groupBy("dt").agg(F.count_if("is_new").alias("new_mid"))
     return daily.withColumn("total_mid", F.sum("new_mid").over(Window.orderBy("dt")))
 

@@ -1,25 +1,21 @@
-"""Message topics that link the jobs, on shared storage or on Kafka.
+"""Message topics that link the jobs.
 
 A message has the columns of ``schemas.MESSAGE``. ``arrived_at`` is when its content first reached
 the warehouse and is kept from hop to hop. ``seq`` and ``pos`` place it in the feed it came from.
 """
 
 import hashlib
-import json
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import MESSAGE, TEXT, conform, record
+from tillhouse.schemas import MESSAGE, TEXT, record
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import BatchLog
 
 _PLAIN_NAME = "[a-z0-9_]{1,100}"
-_HEADERS = ("arrived_at", "seq", "pos", "op")
 
 
 class Topics(Protocol):
@@ -62,81 +58,5 @@ class FileTopics:
         return self.log.read().drop("channel")
 
 
-@dataclass(frozen=True)
-class KafkaTopics:
-    """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path.
-
-    Delivery is at least once: a replayed batch is sent again.
-    """
-
-    spark: SparkSession
-    servers: str
-    exactly_once = False
-
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send each message to the topic that it names."""
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
-
-    def subscribe(self, *topics: str, **start: object) -> DataFrame:
-        """The messages of some topics as a stream; ``start`` is as for ``reader_options``."""
-        reader = self.spark.readStream.format("kafka")
-        return from_kafka_records(reader.options(**self.reader_options(*topics, **start)).load())
-
-    def reader_options(
-        self,
-        *topics: str,
-        group: str | None = None,
-        offsets: str | Mapping[str, Mapping[int, int]] = "earliest",
-    ) -> dict[str, str]:
-        """Options for Spark's Kafka source.
-
-        A consumer without progress starts at ``offsets``: ``earliest``, ``latest``, or the first
-        offset to read for each topic and partition.
-        """
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(topics),
-            "startingOffsets": offsets if isinstance(offsets, str) else json.dumps(offsets),
-            "includeHeaders": "true",
-        }
-        return {**options, "kafka.group.id": group} if group else options
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the layout of Spark's Kafka sink, with their metadata as headers."""
-    flat = messages.withColumn("arrived_at", F.unix_micros("arrived_at"))
-    headers = (
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in _HEADERS
-    )
-    return flat.select(
-        "topic", "key", F.col("body").alias("value"), F.array(*headers).alias("headers")
-    )
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Records of Spark's Kafka source as messages.
-
-    Records of other producers have no headers; their broker time and offset stand in.
-    """
-
-    def header(name: str) -> Column:
-        found = F.filter("headers", lambda entry: entry["key"] == name)
-        return F.get(found, 0)["value"].cast("string")
-
-    arrived_at = F.timestamp_micros(header("arrived_at").try_cast("long"))
-    messages = records.withColumns(
-        {
-            "body": F.col("value"),
-            "arrived_at": F.coalesce(arrived_at, F.col("timestamp")),
-            "seq": F.coalesce(header("seq").try_cast("long"), F.col("offset")),
-            "pos": header("pos").try_cast("int"),
-            "op": header("op"),
-        }
-    )
-    return conform(messages, MESSAGE)
-
-
 def _channel(topic: str) -> str:
     return topic if re.fullmatch(_PLAIN_NAME, topic) else hashlib.sha256(topic.encode()).hexdigest()

@@ -10,8 +10,9 @@ from tillhouse.operators.keyed import latest_per_key
 from tillhouse.operators.search import current_documents
 from tillhouse.schemas import FLAG, LONG, TEXT, record
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.kafka import KafkaTopics
 from tillhouse.sources.tables import BatchLog, KeyedTable, Merge, Table
-from tillhouse.sources.topics import FileTopics, KafkaTopics, Topics
+from tillhouse.sources.topics import FileTopics, Topics
 
 
 class Warehouse:
