@@ -62,6 +62,40 @@ def test_the_newest_slot_waits_for_a_later_row_or_a_heartbeat(inputs, progress):
     assert sorted(released) == [(1, plain(2)), (2, plain(5)), (3, plain(-DAY))]
 
 
+def test_keys_are_remembered_when_only_one_of_two_streams_has_news(inputs, progress):
+    released = {"order_info": [], "order_detail": []}
+
+    def process(batch, *arrivals):
+        for name, rows in zip(released, arrivals):
+            collector(released[name])(batch, rows)
+
+    steps = [
+        {"order_info": [order(1)], "order_detail": [line(1)]},
+        {"order_detail": [line(1, arrived=10), line(2, arrived=10)]},
+        {"order_info": [order(1, 20), order(2, 20)]},
+        {"order_info": [order(2, 30)], "order_detail": [line(2, arrived=30)]},
+    ]
+    for step in steps:
+        for name, rows in step.items():
+            land(inputs.path, name, rows)
+        job = Job([first_arrival_stage(progress, [inputs.stream(name) for name in released], process)])
+        job.advance_clock(None)
+        job.catch_up()
+    assert released["order_info"] == [(1, plain(0)), (2, plain(20))]
+    assert released["order_detail"] == [(1, plain(0)), (2, plain(10))]
+
+
+def test_lines_wait_while_the_header_stream_lags(inputs, warehouse, progress):
+    land(inputs.path, "order_info", [order(9, -HOUR)])
+    land(inputs.path, "order_detail", [line(1), line(2, 2, arrived=DAY)])
+    job = live.unmatched_orders(inputs, warehouse, progress)
+    job.catch_up()
+    assert_rows(warehouse.unmatched_rows.read(), [])
+    land(inputs.path, "order_info", [order(1, 600)])
+    job.finish()
+    assert_rows(warehouse.unmatched_rows.read().select("side", "id"), [("header", 9), ("line", 2)])
+
+
 def test_a_paced_backlog_is_finished_and_leaves_few_carried_batches(inputs, progress):
     released = []
     for step in range(4):

@@ -130,7 +130,7 @@ def buffered_join(
     """Describe headers and lines, and store them as wide rows without splitting the payments."""
     headers = topic_rows(warehouse, ORDER_TOPIC, schemas.ENRICHED_ORDER)
     lines = topic_rows(warehouse, LINE_TOPIC, schemas.ENRICHED_LINE)
-    joined = pairing.join_stage(headers, lines, wait, warehouse, progress)
+    joined = pairing.join_stage(headers, lines, wait, warehouse, progress, warehouse.topics_may_repeat)
     return Job(_prepared_orders(inputs, warehouse, progress, labels), [joined])
 
 
@@ -283,8 +283,7 @@ def _published_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def _distinct_topic_rows(warehouse: Warehouse, topic: str, schema: StructType) -> DataFrame:
-    may_repeat = not warehouse.topics(topic).exactly_once
-    return with_lateness(topic_rows(warehouse, topic, schema), schema.names[0], may_repeat)
+    return with_lateness(topic_rows(warehouse, topic, schema), schema.names[0], warehouse.topics_may_repeat)
 
 
 def _prepared_orders(
@@ -305,7 +304,9 @@ def _wide_stage(warehouse: Warehouse, progress: Progress, wait: Wait) -> Stage:
 
     headers = topic_rows(warehouse, ORDER_TOPIC, schemas.ENRICHED_ORDER)
     lines = topic_rows(warehouse, LINE_TOPIC, schemas.ENRICHED_LINE)
-    return pairing.allocation_stage(headers, lines, wait, outputs, warehouse, progress)
+    return pairing.allocation_stage(
+        headers, lines, wait, outputs, warehouse, progress, warehouse.topics_may_repeat
+    )
 
 
 def _allocated_lines_stage(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import HotKeys
+from tillhouse.operators.hot_keys import MAX_HOT_KEYS, HotKeys
 from tillhouse.operators.running import OrderedGroups, max_before
 from tillhouse.session import shuffle_partitions
 
@@ -34,7 +34,8 @@ def lookup(
     """
     if not hot:
         return rows.join(table.coalesce(_MORE_THAN_ANY_STAGE_HAS), key, how)
-    salts = F.when(hot.holds_row(), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    hot_salts = _SALTS_PER_PARTITION * min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    salts = F.when(hot.holds_row(), hot_salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

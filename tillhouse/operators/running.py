@@ -77,9 +77,7 @@ class OrderedGroups:
         slice_keys = [key, "_slice"]
         sliced = rows.withColumn("_slice", F.when(is_hot, self.slice_number))
         totals = (run.aggregate(run.value).alias(name) for name, run in columns.items())
-        before = (
-            run.over(F.col(name), [key], ["_slice"]).alias(name) for name, run in columns.items()
-        )
+        before = (run.over(F.col(name), [key], ["_slice"]).alias(name) for name, run in columns.items())
         starts = sliced.where(is_hot).groupBy(*slice_keys).agg(*totals)
         starts = starts.select(*slice_keys, F.struct(*before).alias("_start"))
 

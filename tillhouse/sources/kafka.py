@@ -62,7 +62,6 @@ class KafkaTopics:
 
     spark: SparkSession
     servers: str
-    exactly_once = False
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send each message to the topic that it names."""

@@ -21,8 +21,6 @@ _PLAIN_NAME = "[a-z0-9_]{1,100}"
 class Topics(Protocol):
     """What a job needs from a message transport."""
 
-    exactly_once: bool
-
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send each message to the topic that it names."""
 
@@ -36,8 +34,6 @@ class FileTopics:
     A batch appears in all its topics at once, and consumers read only the topics they ask for.
     """
 
-    exactly_once = True
-
     def __init__(self, folder: Folder) -> None:
         # Without a shuffle, consumers get as many files to read in parallel as the producer had tasks.
         self.log = BatchLog(folder, record(MESSAGE, channel=TEXT), "channel", rebalance=False)

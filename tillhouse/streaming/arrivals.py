@@ -62,19 +62,23 @@ def first_arrival_stage(
     process: Callable[..., None],
     keys: Sequence[str] = ("id",),
     one_source: bool = False,
+    may_repeat: bool = True,
 ) -> Stage:
     """A stage that calls ``process(batch, *rows)`` with the first arrivals of each stream.
 
     The streams must deliver in order of arrival. Rows are held back until their 5-second slot is
-    over in every stream, so ``process`` sees each slot whole and in order. ``one_source`` says
-    that the streams are cut from the same source, so a row of any of them moves time for all.
-    Rows that come out of order are processed late; they are not dropped.
+    over in every stream, so ``process`` sees each slot whole and in order. Rows that come out of
+    order are processed late; they are not dropped.
+
+    ``one_source`` says that the streams are cut from the same source, so a row of any of them moves
+    time for all. Without ``may_repeat``, each key is trusted to come once, and no state is kept.
     """
     open_slot = progress.carry("open_slot")
     heartbeats = progress.heartbeats().withColumn("lane", F.lit(_HEARTBEAT))
 
     def process_whole_slots(batch: MicroBatch, marked: DataFrame) -> None:
-        per_key = _per_key(open_slot.added_to(marked, batch.id), streams, keys)
+        present = open_slot.added_to(marked, batch.id)
+        per_key = _per_key(present, streams, keys) if may_repeat else present
         sightings = batch.cleanup.enter_context(cached(per_key))
         clock = _read_clock(sightings, len(streams), one_source)
         timed = TimedBatch(batch.spark, batch.id, batch.cleanup, clock)
@@ -86,54 +90,50 @@ def first_arrival_stage(
         recent = sightings.where(F.col("latest") >= timed.clock)
         timed.carrying(open_slot)(recent.withColumn("is_new", F.col("is_new") & ~due), batch.id)
 
-    marked = union_all([_marked(streams, keys, progress.remember_for), heartbeats])
-    return Stage(progress, marked, process_whole_slots, "update")
+    if may_repeat:
+        rows = _marked(streams, keys, progress.remember_for)
+    else:
+        rows = _in_lanes(streams, keys).withColumn("is_new", F.lit(True))
+    return Stage(progress, union_all([rows, heartbeats]), process_whole_slots, "update")
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add ``batch_time``, which identifies the micro-batch. Spark restores it on a replay."""
+    """Add ``batch_time``, which tells micro-batches apart. Spark restores it on a replay.
+
+    Stages that also order batches by it need a clock that is not set back across a restart.
+    """
     return stream.withColumn("batch_time", F.current_timestamp())
 
 
-def all_in_this_batch(batch_time: Column) -> Column:
-    """In an aggregate in update mode: whether a group's rows all came with this micro-batch.
+def _in_lanes(streams: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The streams as one. Each row says from which ``lane`` it came, and is kept as ``row_<lane>``."""
 
-    A group is emitted only when this batch has rows for it, so if they share one batch time, it
-    is this batch's.
-    """
-    return F.min(batch_time) == F.max(batch_time)
-
-
-def _marked(
-    streams: Sequence[DataFrame], keys: Sequence[str], remember_for: timedelta | None
-) -> DataFrame:
-    """All rows of the streams, each stream in its own lane, and a mark for every new key."""
-    rows, seen = [], []
-    for lane, stream in enumerate(streams):
-        keyed = [F.lit(lane).alias("lane"), *keys]
-        order = [
-            F.col(name) if name in stream.columns else F.lit(0).alias(name) for name in _ARRIVAL_ORDER
-        ]
-        rows.append(
-            stream.select(
-                *keyed,
-                F.struct(*stream.columns).alias(f"row_{lane}"),
-                F.struct(*order).alias("earliest"),
-                F.col("arrived_at").alias("latest"),
-            )
+    def sightings(lane: int, stream: DataFrame) -> DataFrame:
+        order = (name if name in stream.columns else F.lit(0).alias(name) for name in _ARRIVAL_ORDER)
+        return stream.select(
+            F.lit(lane).alias("lane"),
+            *keys,
+            F.struct(*stream.columns).alias(f"row_{lane}"),
+            F.struct(*order).alias("earliest"),
+            F.col("arrived_at").alias("latest"),
         )
-        seen.append(stream.select(*keyed, "arrived_at"))
-    marks = _new_keys(seen, ["lane", *keys], remember_for).withColumn("is_new", F.lit(True))
-    return union_all([*rows, marks])
+
+    return union_all(sightings(lane, stream) for lane, stream in enumerate(streams))
 
 
-def _new_keys(seen: list[DataFrame], keys: list[str], remember_for: timedelta | None) -> DataFrame:
+def _marked(streams: Sequence[DataFrame], keys: Sequence[str], remember_for: timedelta | None) -> DataFrame:
+    """The streams in lanes, and a further row with ``is_new`` for every key not seen before."""
+    lane_keys = ["lane", *keys]
+    seen = [stream.selectExpr(f"{lane} AS lane", *keys, "arrived_at") for lane, stream in enumerate(streams)]
     if remember_for:
         delay = f"{remember_for.total_seconds()} seconds"
-        recent = union_all([lane.withWatermark("arrived_at", delay) for lane in seen])
-        return recent.dropDuplicatesWithinWatermark(keys).select(*keys)
-    is_new = all_in_this_batch(F.col("batch_time")).alias("is_new")
-    return with_batch_time(union_all(seen)).groupBy(*keys).agg(is_new).where("is_new")
+        recent = union_all(lane.withWatermark("arrived_at", delay) for lane in seen)
+        marks = recent.dropDuplicatesWithinWatermark(lane_keys).selectExpr(*lane_keys, "true AS is_new")
+    else:
+        # A key is emitted only when this batch has it, so if it has one batch time, that is now.
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        marks = with_batch_time(union_all(seen)).groupBy(*lane_keys).agg(is_new).where("is_new")
+    return union_all([_in_lanes(streams, keys), marks])
 
 
 def _per_key(marked: DataFrame, streams: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -98,7 +98,12 @@ class WaitingRoom:
 
 
 def join_stage(
-    orders: DataFrame, lines: DataFrame, wait: Wait, warehouse: Warehouse, progress: Progress
+    orders: DataFrame,
+    lines: DataFrame,
+    wait: Wait,
+    warehouse: Warehouse,
+    progress: Progress,
+    may_repeat: bool = True,
 ) -> Stage:
     """Store each line that meets its header in time as a wide row, without checking amounts."""
     progress /= "joined_lines"
@@ -111,7 +116,7 @@ def join_stage(
             *room.staying(batch, meeting.headers, meeting.lone_lines),
         )
 
-    return first_arrival_stage(progress, [orders, lines], process)
+    return first_arrival_stage(progress, [orders, lines], process, may_repeat=may_repeat)
 
 
 def allocation_stage(
@@ -121,6 +126,7 @@ def allocation_stage(
     outputs: Outputs,
     warehouse: Warehouse,
     progress: Progress,
+    may_repeat: bool = True,
 ) -> Stage:
     """Pair the streams and split each payment over its lines in the order of their arrival.
 
@@ -140,7 +146,7 @@ def allocation_stage(
             *room.staying(batch, room.tallied(meeting.headers, allocated), meeting.lone_lines),
         )
 
-    return first_arrival_stage(progress / ALLOCATION, [orders, lines], process)
+    return first_arrival_stage(progress / ALLOCATION, [orders, lines], process, may_repeat=may_repeat)
 
 
 def unmatched_stage(

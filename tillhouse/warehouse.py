@@ -92,6 +92,11 @@ class Warehouse:
         )
         self.payment_alerts = Table(ads / "payment_alerts", schemas.PAYMENT_ALERT)
 
+    @property
+    def topics_may_repeat(self) -> bool:
+        """Whether a consumer can be given a message twice, as on Kafka after a replay."""
+        return self.kafka_servers is not None
+
     def topics(self, producer: str) -> Topics:
         """The topics to which a job publishes."""
         if self.kafka_servers:
