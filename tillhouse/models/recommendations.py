@@ -13,9 +13,9 @@ from tillhouse.operators.running import OrderedGroups, sum_before
 from tillhouse.session import materialize
 
 # A SKU's mix of tastes starts from the overall mix, with the weight of this many buyers.
-_PRIOR_BUYERS = 15.0
+_PRIOR_BUYERS = 15
 # A long history is scaled down to the weight of this many purchases, so it can still change sides.
-_DECISIVE_PURCHASES = 20.0
+_DECISIVE_PURCHASES = 20
 
 
 def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16, passes: int = 8) -> DataFrame:
@@ -49,27 +49,26 @@ def fit_tastes(bought: DataFrame, tastes: int, passes: int) -> DataFrame:
 
 def _refine(users: DataFrame, bought: DataFrame, weights: list[str]) -> DataFrame:
     """Weigh each user's tastes anew by the tastes of the other buyers of their SKUs."""
-    totals = users.agg(*(F.sum(F.col(name) * F.col("purchases")) for name in weights)).first()
-    masses = [1.0 + (mass or 0.0) for mass in totals]
-    overall = {name: mass / sum(masses) for name, mass in zip(weights, masses)}
-    weighted = lookup(bought, users, "user_id")
-    skus = weighted.groupBy("sku_id").agg(*(F.sum(name).alias(f"sku_{name}") for name in weights))
 
-    def evidence(name: str) -> Column:
-        others = F.greatest(F.col(f"sku_{name}") - F.col(name), F.lit(0.0))
-        return F.sum(F.log(others / overall[name] + _PRIOR_BUYERS)).alias(name)
+    def each(template: str) -> list[Column]:
+        return [F.expr(template.format(taste=name)) for name in weights]
 
-    scored = (
+    masses = users.agg(*each("1 + coalesce(sum({taste} * purchases), 0)")).first()
+    overall = {f"overall_{name}": F.lit(mass / sum(masses)) for name, mass in zip(weights, masses)}
+    weighted = lookup(bought, users, "user_id")
+    skus = weighted.groupBy("sku_id").agg(*each("sum({taste}) AS sku_{taste}"))
+    other_buyers = "greatest(sku_{taste} - {taste}, 0) / overall_{taste}"
+    damping = f"least(1, {_DECISIVE_PURCHASES} / purchases)"
+    return (
         lookup(weighted, skus, "sku_id")
+        .withColumns(overall)
         .groupBy("user_id", "purchases")
-        .agg(*(evidence(name) for name in weights))
+        .agg(*each(f"sum(ln({other_buyers} + {_PRIOR_BUYERS})) * {damping} AS {{taste}}"))
         .withColumn("best", F.array_max(F.array(*weights)))
+        .select("user_id", "purchases", *each("exp({taste} - best) AS {taste}"))
+        .withColumn("all_odds", F.expr(" + ".join(weights)))
+        .select("user_id", "purchases", *each("{taste} / all_odds AS {taste}"))
     )
-    damping = F.least(F.lit(1.0), _DECISIVE_PURCHASES / F.col("purchases"))
-    odds = scored.withColumns({name: F.exp((F.col(name) - F.col("best")) * damping) for name in weights})
-    odds = odds.withColumn("all_odds", F.expr(" + ".join(weights)))
-    shares = ((F.col(name) / F.col("all_odds")).alias(name) for name in weights)
-    return odds.select("user_id", "purchases", *shares)
 
 
 def _rank_skus(bought: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
