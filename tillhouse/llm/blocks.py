@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import owners, pack, run_offsets, run_starts, unpack
-from tillhouse.llm.tasks import map_groups, ship_library, store, text_bytes
+from tillhouse.llm.tables import store
+from tillhouse.llm.tasks import map_groups, ship_library, text_bytes
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import shuffle_partitions
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import lists, offsets_of, pack, ranges, row_sums, run_offsets, unpack
 from tillhouse.llm.blocks import Blocks, CountOf, version
 from tillhouse.llm.shingles import least_overlap, shingle_sets, signatures
-from tillhouse.llm.tasks import map_groups, store
+from tillhouse.llm.tables import store
+from tillhouse.llm.tasks import map_groups
 from tillhouse.llm.tiles import tiled
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -70,9 +71,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     Of rows that share an id one stays. Rows without an id link with nothing, so they all stay.
     """
     groups = near_duplicate_groups(docs, width, percent)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    row = F.struct(*(docs[place] for place in range(len(docs.columns))))
-    single = kept.groupBy("doc_id").agg(F.min_by(row, version()).alias("row")).select("row.*")
+    rows = docs.select("doc_id", version().alias("version"), F.struct("*").alias("row"))
+    kept = rows.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    single = kept.groupBy("doc_id").agg(F.min_by("row", "version").alias("row")).select("row.*")
     return single.union(docs.where(F.col("doc_id").isNull()))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners, pack
-from tillhouse.llm.byte_bpe import encoder, share_tokenizer, valid_text
+from tillhouse.llm.byte_bpe import encoder, share_tokenizer
 from tillhouse.llm.packing_plan import Run, plan_runs
-from tillhouse.llm.tasks import map_batches, sliced, store, text_bytes
+from tillhouse.llm.tables import store
+from tillhouse.llm.tasks import map_batches, sliced, text_bytes, valid_text
 
 ID_BYTES = 4
 

@@ -3,18 +3,46 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import as_completions, with_leaks
+from tillhouse.llm.embedding_dedup import embedding_groups
 from tillhouse.llm.jaccard_join import near_duplicate_groups
+from tillhouse.llm.language_model import LanguageModel
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.quality import quality_scores
 from tillhouse.llm.substring_dedup import with_repeats_removed
+from tillhouse.llm.tables import read_table
 from tillhouse.llm.tasks import text_bytes
 from tillhouse.llm.token_counts import longest_prefix_within, prefix_token_counts, tokens_in_prefix
 
 CONTEXT_TOKENS = 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93 or more."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), within="label")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. A third of the labels is held out, to measure the classifier on."""
+    held_out = _in_fold(1, 3)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return quality_scores(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, and the evidence on the clearest one."""
+    items = as_completions(read_table(spark, data_dir, "benchmark"))
+    evidence = ("question_overlap", "answer_overlap", "score", "item_id")
+    clearest = F.array_max(F.transform("leaks", lambda leak: F.struct(*(leak[name].alias(name) for name in evidence))))
+    marked = with_leaks(read_table(spark, data_dir, "documents").select("doc_id", "text"), items)
+    return marked.withColumn("clearest", clearest).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        *(f"clearest.{name}" for name in reversed(evidence)),
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +68,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus, a seventh of which is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
     n_bytes = F.length(text_bytes()).cast("long")

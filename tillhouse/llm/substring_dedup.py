@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_values import evaluate_once
 from tillhouse.llm.arrays import lists, mix, offsets_of, owners, pack, ranges, row_sums, run_offsets, run_starts, unpack
 from tillhouse.llm.blocks import Blocks, CountOf, version
 from tillhouse.llm.suffix_buckets import segments, suffix_buckets
-from tillhouse.llm.tasks import map_groups, per_text, store
+from tillhouse.llm.tables import store
+from tillhouse.llm.tasks import map_groups, per_text
 
 _SPANS = "array<struct<start: long, end: long>>"
 # A row with content is a piece of text that is yet to be judged. One without is a repeated span.
@@ -64,6 +66,19 @@ def with_repeats_removed(docs: DataFrame, length: int = 200, whole_characters: b
     )
 
 
+def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The rows, with all their columns, with repeated strings cut from ``text`` in whole characters.
+
+    A document of which only white space is left after a cut goes. Other texts, even null, stay as they are.
+    """
+    without_text = F.struct("*").withField("text", F.lit(None).cast("string"))
+    rows = with_repeats_removed(docs.select("doc_id", "text", without_text.alias("row")), length, whole_characters=True)
+    untouched, kept = F.size("removed_spans") == 0, F.col("kept_bytes").cast("string")
+    rows = evaluate_once(rows, rest=F.when(untouched, F.col("text")).otherwise(kept))
+    rows = rows.where(untouched | F.col("rest").rlike(r"\S"))
+    return rows.select(F.col("row").withField("text", F.col("rest")).alias("row")).select("row.*")
+
+
 def _spans(blocks: Blocks, length: int, grams: Sequence[int], crowd: int) -> DataFrame:
     """Byte ranges, which may overlap, that together cover the repeats."""
     gram, *longer_grams = grams

@@ -15,29 +15,20 @@ from pyspark.sql import functions as F
 
 import tillhouse
 from tillhouse.llm.arrays import run_offsets, unpack
-from tillhouse.session import materialize, session_settings
 
 SLICE_BYTES = 1 << 20
 
-_STORE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.block.size": str(16 << 20),
-}
-
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write a step's result to the shared folder, and let Spark free the shuffles that led to it."""
-    with session_settings(rows.sparkSession, _STORE_SETTINGS):
-        return materialize(rows, purpose)
-
 
 def text_bytes(text: Column | str = "text") -> Column:
     """A text as UTF-8 bytes; none for null."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
 
 
+def valid_text(text: str = "text") -> Column:
+    """A text in which bytes that are not UTF-8 have become replacement characters."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive whole texts: about ``size`` bytes at a time, plus the text that crosses the mark."""
     starts = unpack(texts)[1][:-1]

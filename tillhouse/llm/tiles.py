@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import store
+from tillhouse.llm.tables import store
 
 
 def tiled(

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import lists, offsets_of, row_sums, unpack
-from tillhouse.llm.byte_bpe import WHITE_SPACE, WordMemo, share_tokenizer, valid_text
-from tillhouse.llm.tasks import map_texts
+from tillhouse.llm.byte_bpe import WHITE_SPACE, WordMemo, share_tokenizer
+from tillhouse.llm.tasks import map_texts, valid_text
 
 # The pieces of the split pattern that fall apart when their last letter is cut off.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -98,16 +98,20 @@ class _PrefixProgramme:
         return array("i", map(int.__sub__, counts[1:], counts)).tobytes()
 
     def _extend(self, counts: list[int], text: str) -> None:
-        first = len(counts)
-        for piece, _ in self._split(text):
-            self._extend_by_piece(counts, piece)
+        """Count piece by piece, then correct the prefixes that the split pattern would cut otherwise."""
+        corrections, spaces_start, before_spaces = {}, None, 0
+        for piece, (start, end) in self._split(text):
+            # The last of several spaces goes with what follows it, unless the text ends there.
+            if spaces_start is not None and text[start] in WHITE_SPACE:
+                run = [before_spaces]
+                self._extend_by_piece(run, self._split(text[spaces_start : start + 1])[0][0])
+                corrections[len(counts) - 1 + len(text[start].encode())] = run[-1]
             if piece in _LONG_CONTRACTIONS:
-                counts[-2] = counts[-4] + 2
-        # The last of several spaces belongs to the next piece, unless the text ends there.
-        if len(text) > 2 and text[1] in WHITE_SPACE:
-            spaces = [counts[first - 1]]
-            self._extend_by_piece(spaces, self._split(text[: len(text) - len(text.lstrip(WHITE_SPACE))])[0][0])
-            counts[first : first + len(spaces) - 1] = spaces[1:]
+                corrections[len(counts) + 1] = counts[-1] + 2
+            spaces_start, before_spaces = start if text[end - 1] in WHITE_SPACE else None, counts[-1]
+            self._extend_by_piece(counts, piece)
+        for place, count in corrections.items():
+            counts[place] = count
 
     def _extend_by_piece(self, counts: list[int], piece: str) -> None:
         """Each new byte starts as a token and takes in what ends before it, merge by merge."""
