@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import HOUR_SECONDS, day_of, floor_time, hour_number, instant_literal
 from tillhouse.operators.orders import dated
 
+# A weighted median takes whole numbers. The last week weighs this much, and none less than 1.
+_FULL_WEIGHT = 1_000_000
 
-def forecast_hours(orders: DataFrame, start: date, days: int = 7, history_weeks: int = 8) -> DataFrame:
-    """Forecast each hour from ``start`` on, from earlier orders only, beside the actual count.
+
+def forecast_hours(orders: DataFrame, start: date, days: int = 7, half_life_weeks: float = 8) -> DataFrame:
+    """Forecast each hour from ``start`` on, from all earlier orders, beside the actual count.
 
     A forecast is the weekday's usual volume times the hour's usual share of a day. The volume is
-    the median over that weekday in the last ``history_weeks``, so a sale day does not distort it.
-    Days without orders count as 0 from the first order of that period on.
+    the median over that weekday, so a sale day does not distort it. A week's weight halves every
+    ``half_life_weeks``. Days without orders count as 0, unless their whole week has none: the shop
+    was not trading then.
     """
     calendar = {"week_day": F.dayofweek(day_of("hour_start")), "hour": hour_number("hour_start")}
     hourly = (
@@ -22,21 +26,26 @@ def forecast_hours(orders: DataFrame, start: date, days: int = 7, history_weeks:
         .groupBy(floor_time("create_time", HOUR_SECONDS).alias("hour_start"))
         .agg(F.count("*").alias("actual_orders"))
     )
-    past = hourly.withColumns({**calendar, "dt": day_of("hour_start")}).where(
-        (F.col("dt") >= start - timedelta(weeks=history_weeks)) & (F.col("dt") < start)
-    )
-    orders_in = F.sum("actual_orders")
-    shares = past.groupBy("hour").agg(orders_in.alias("orders"))
-    shares = shares.select("hour", (F.col("orders") / past.agg(orders_in).scalar()).alias("share"))
-    past_days = past.agg(F.sequence(F.min("dt"), F.lit(start - timedelta(days=1))).alias("days"))
+    eve = F.lit(start - timedelta(days=1))
+    past = hourly.withColumns({**calendar, "dt": day_of("hour_start")}).where(F.col("dt") <= eve)
+    past = past.withColumn("weeks_ago", (F.datediff(eve, "dt") / 7).cast("int"))
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, F.col("weeks_ago") / half_life_weeks)), F.lit(1))
+    weighted = F.sum(F.col("actual_orders") * weight.cast("double"))
+    shares = past.groupBy("hour").agg(weighted.alias("orders"))
+    shares = shares.select("hour", (F.col("orders") / past.agg(weighted).scalar()).alias("share"))
+    week_end = F.date_sub(eve, F.col("weeks_ago") * 7)
     daily = (
-        past_days.select(F.explode("days").alias("dt"))
-        .join(past, "dt", "left")
-        .groupBy("dt")
-        .agg(F.coalesce(orders_in, F.lit(0)).alias("orders"))
+        past.select("weeks_ago")
+        .distinct()
+        .select("weeks_ago", F.explode(F.sequence(F.date_sub(week_end, 6), week_end)).alias("dt"))
+        .join(past, ["weeks_ago", "dt"], "left")
+        .groupBy("weeks_ago", "dt")
+        .agg(F.coalesce(F.sum("actual_orders"), F.lit(0)).alias("orders"))
+        .where(F.col("dt") >= past.agg(F.min("dt")).scalar())
     )
-    volumes = daily.groupBy(F.dayofweek("dt").alias("week_day")).agg(F.median("orders").alias("volume"))
-    volume = F.coalesce("volume", daily.agg(F.median("orders")).scalar())
+    median = F.percentile("orders", 0.5, weight)
+    volumes = daily.groupBy(F.dayofweek("dt").alias("week_day")).agg(median.alias("volume"))
+    volume = F.coalesce("volume", daily.agg(median).scalar())
 
     hours = orders.sparkSession.range(24 * days, numPartitions=1)
     hour_start = F.timestamp_seconds(F.unix_seconds(instant_literal(start)) + F.col("id") * HOUR_SECONDS)

@@ -14,18 +14,19 @@ from tillhouse.session import materialize
 
 # A SKU's mix of tastes starts from the overall mix, with the weight of this many buyers.
 _PRIOR_BUYERS = 15
-# A long history is scaled down to the weight of this many purchases, so it can still change sides.
-_DECISIVE_PURCHASES = 20
 
 
-def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16, passes: int = 8) -> DataFrame:
+def recommend(
+    purchases: DataFrame, count: int = 10, tastes: int = 16, passes: int = 8, evidence: float = 25
+) -> DataFrame:
     """For each user in ``purchases``, the best ``count`` SKUs that they have not bought.
 
     A user who owns *n* SKUs finds them among the first *n* + ``count`` of their taste's ranking,
-    so looking that far is exact for the heaviest buyer too.
+    so looking that far is exact for the heaviest buyer too. Every purchase counts, but the weight of
+    a user's history approaches that of ``evidence`` purchases, so that it can still change sides.
     """
     bought = materialize(purchases.select("user_id", "sku_id").dropna().distinct(), "purchases")
-    users = fit_tastes(bought, tastes, passes)
+    users = fit_tastes(bought, tastes, passes, evidence)
     places = F.explode(F.sequence(F.lit(1), F.col("purchases") + count)).alias("place")
     candidates = (
         users.select("user_id", "taste", places)
@@ -35,19 +36,19 @@ def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16, passes: i
     return top_per_key(candidates, ["user_id"], ["place"], count).select("user_id", "rank_no", "sku_id")
 
 
-def fit_tastes(bought: DataFrame, tastes: int, passes: int) -> DataFrame:
+def fit_tastes(bought: DataFrame, tastes: int, passes: int, evidence: float) -> DataFrame:
     """Each user's most likely ``taste`` and number of ``purchases``, from distinct purchases."""
     weights = [f"taste_{taste}" for taste in range(tastes)]
     drawn = F.pmod(F.xxhash64("user_id"), F.lit(tastes))
     users = bought.groupBy("user_id").agg(F.count("*").alias("purchases"))
     users = users.withColumns({name: (drawn == i).cast("double") for i, name in enumerate(weights)})
     for _ in range(passes):
-        users = materialize(_refine(users, bought, weights), "tastes")
+        users = materialize(_refine(users, bought, weights, evidence), "tastes")
     likeliest = F.array_position(F.array(*weights), F.array_max(F.array(*weights))) - 1
     return users.select("user_id", "purchases", likeliest.alias("taste"))
 
 
-def _refine(users: DataFrame, bought: DataFrame, weights: list[str]) -> DataFrame:
+def _refine(users: DataFrame, bought: DataFrame, weights: list[str], evidence: float) -> DataFrame:
     """Weigh each user's tastes anew by the tastes of the other buyers of their SKUs."""
 
     def each(template: str) -> list[Column]:
@@ -58,7 +59,7 @@ def _refine(users: DataFrame, bought: DataFrame, weights: list[str]) -> DataFram
     weighted = lookup(bought, users, "user_id")
     skus = weighted.groupBy("sku_id").agg(*each("sum({taste}) AS sku_{taste}"))
     other_buyers = "greatest(sku_{taste} - {taste}, 0) / overall_{taste}"
-    damping = f"least(1, {_DECISIVE_PURCHASES} / purchases)"
+    damping = f"tanh(purchases / {evidence}D) * {evidence}D / purchases"
     return (
         lookup(weighted, skus, "sku_id")
         .withColumns(overall)
