@@ -3,18 +3,19 @@
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import offsets_of, pack, ranges, unpack
+from tillhouse.llm.arrays import offsets_of, pack, unpack
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -25,9 +26,11 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Each call of a memo scans all that it remembers, so it should be given this much text at a time.
+MEMO_SLICE_BYTES = 4 << 20
+
 _REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -58,51 +61,61 @@ class WordMemo:
     crosses these borders, and nothing beyond them changes a word's tokens.
     """
 
-    def __init__(self, function: Callable[[list[bytes]], list[bytes]]):
-        self._function, self._known, self._bytes = function, {}, 0
+    def __init__(self, function: Callable[[pa.Array], pa.Array]):
+        self._function = function
+        self._words = self._answers = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text the rows of its words, one after the other, and the offsets of the texts."""
         data, offsets = unpack(texts)
         borders = _word_borders(data, offsets)
         encoded = pack(data, borders).dictionary_encode()
-        values, starts = unpack(self._answers(encoded.dictionary.to_numpy(zero_copy_only=False)), np.int32)
-        codes = encoded.indices.to_numpy()
-        lengths = np.diff(starts)[codes]
-        return values[ranges(starts[codes], lengths)], offsets_of(lengths)[np.searchsorted(borders, offsets)]
-
-    def _answers(self, words: np.ndarray) -> pa.Array:
-        if self._bytes > _REMEMBERED_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        answers = self._function(new)
-        known.update(zip(new, answers))
-        self._bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, answers))
-        return pa.array(list(map(known.__getitem__, words)), pa.binary())
+        values, starts = unpack(self._recall(encoded.dictionary).take(encoded.indices), np.int32)
+        return values, starts[np.searchsorted(borders, offsets)]
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        # Hashing the few words that are asked for is cheaper than hashing all that are known.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places, known = np.full(len(words), -1), np.flatnonzero(asked >= 0)
+        places[asked[known]] = known
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._answers = pa.concat_arrays([self._answers, self._function(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        answers = self._answers.take(places)
+        if self._words.nbytes + self._answers.nbytes > _REMEMBERED_BYTES:
+            self._words, self._answers = words, answers
+        return answers
 
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> WordMemo:
     """The token ids that the ``tokenizers`` library gives texts, without added special tokens."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A byte-level vocabulary spells each byte as one character.
     token_bytes = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        calls = [list(map(bytes.decode, some)) for some in batched(words, _WORDS_PER_CALL)]
-        encodings = (
-            tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False)[0] for call in calls
-        )
-        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(one.ids, np.int32) for one in encodings)])
-        offsets = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, words))))
-        return pack(ids, offsets).to_numpy(zero_copy_only=False).tolist()
+    def encode(words: pa.Array) -> pa.Array:
+        ids = array("i")
+        for text in running_text(words):
+            ids.extend(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ids = np.asarray(ids)
+        return pack(ids, np.searchsorted(offsets_of(token_bytes[ids]), unpack(words)[1]))
 
     return WordMemo(encode)
 
 
+def running_text(words: pa.Array) -> list[str]:
+    """Words joined a few hundred at a time, except where two would not stay apart."""
+    data, offsets = unpack(words)
+    would_merge = np.setdiff1d(offsets, _word_borders(data, offsets[:1]), assume_unique=True)
+    return pack(data, np.union1d(offsets[::_WORDS_PER_CALL], would_merge)).cast(pa.string()).to_pylist()
+
+
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_space = (data == 32) | (data - np.uint8(9) < 5)
     is_border = np.zeros(len(data) + 1, bool)

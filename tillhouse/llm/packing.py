@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners, pack
-from tillhouse.llm.byte_bpe import encoder, share_tokenizer
+from tillhouse.llm.byte_bpe import MEMO_SLICE_BYTES, encoder, share_tokenizer
 from tillhouse.llm.packing_plan import Run, plan_runs
 from tillhouse.llm.tables import store
 from tillhouse.llm.tasks import map_batches, sliced, text_bytes, valid_text
@@ -84,7 +84,7 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, window: int, end_id
         seen[length] += 1
         return seen[length] - 1
 
-    for batch in sliced(batches):
+    for batch in sliced(batches, MEMO_SLICE_BYTES):
         ids, offsets = encoder(definition)(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         first_piece = offsets_of(-(-doc_tokens // window))

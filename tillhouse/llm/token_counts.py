@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import lists, offsets_of, row_sums, unpack
-from tillhouse.llm.byte_bpe import WHITE_SPACE, WordMemo, share_tokenizer
+from tillhouse.llm.byte_bpe import MEMO_SLICE_BYTES, WHITE_SPACE, WordMemo, share_tokenizer
 from tillhouse.llm.tasks import map_texts, valid_text
 
 # The pieces of the split pattern that fall apart when their last letter is cut off.
@@ -47,7 +47,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFr
         return {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "prefix_tokens": per_character}
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return map_texts(texts, count, "doc_id long, n_bytes long, prefix_tokens array<int>")
+    return map_texts(texts, count, "doc_id long, n_bytes long, prefix_tokens array<int>", MEMO_SLICE_BYTES)
 
 
 def tokens_in_prefix(characters: Column | int | None = None, counts: str = "prefix_tokens") -> Column:
@@ -66,7 +66,7 @@ def longest_prefix_within(budget: Column | int, counts: str = "prefix_tokens") -
 @lru_cache(maxsize=1)
 def _counter(definition: str) -> WordMemo:
     programme = _PrefixProgramme(json.loads(definition))
-    return WordMemo(lambda words: [programme.steps(word.decode()) for word in words])
+    return WordMemo(lambda words: pa.array(map(programme.steps, words.cast(pa.string()).to_pylist()), pa.binary()))
 
 
 class _PrefixProgramme:
