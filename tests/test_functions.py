@@ -24,8 +24,8 @@ def evaluate(spark, kind: str, expected: dict, column) -> None:
 
 
 def test_only_one_complete_standard_object_is_readable(spark):
-    good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"\\u0061": 1}']
-    bad = [*BROKEN_BODIES, '{"a":1,}', '{"a":NaN}', '{"a":1}]', '{"a":1},2', '{"a":1,"a":2}', "null"]
+    good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"\\u0061": 1}', '{"a":1,"a":2}']
+    bad = [*BROKEN_BODIES, '{"a":1,}', '{"a":NaN}', '{"a":1}]', '{"a":1},2', "null"]
     bodies = frame(spark, "body string", [(body,) for body in good + bad])
     readable = json_values.with_document(bodies).where("doc IS NOT NULL")
     assert [body for (body,) in rows_of(readable.select("body"))] == good

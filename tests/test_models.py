@@ -63,6 +63,13 @@ def test_the_forecast_ignores_a_sale_day_and_the_future(spark):
     assert {row[1:] for row in rows_of(forecast_hours(orders, date(2020, 1, 1)))} == {(0, 0)}
 
 
+def test_the_forecast_uses_old_orders_and_survives_a_stray_ancient_one(spark):
+    for days in ([*range(-17, 4)] * 2 + [-19_000], [*range(-199, -171)] * 2):
+        orders = table_of(spark, "order_info", [order(i, created=day * DAY) for i, day in enumerate(days)])
+        week = rows_of(forecast_hours(orders, HOLDOUT.date()))
+        assert all(expected == (2 if hour.hour == 10 else 0) for hour, _, expected in week)
+
+
 def test_segments_explain_most_of_the_variance(spark, sample):
     segmented = models.buyer_segments(spark, sample)
     profiles = """

@@ -6,6 +6,8 @@ Fields are then read one by one, so an unreadable field is null and spoils no ot
 The readers take a dotted path whose first part is a ``VARIANT`` column, as in ``doc.common.mid``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -17,7 +19,9 @@ _NUMBER = rf"{_INTEGER}(\.[0-9]+)?([eE][+-]?[0-9]{{1,3}})?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 
-_END_OF_BODY = "tillhouse:end-of-body"
+# A variant holds a number as a double if it has an exponent or more than 38 digits.
+_MAY_BE_INEXACT = r"[:,\[]\s*-?(?:[0-9.]++[eE]|[0-9.]{39})"
+_UP_TO_NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]++)'''
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -34,15 +38,33 @@ def with_document(rows: DataFrame) -> DataFrame:
     """Add ``doc``: the parsed ``body`` if it is exactly one standard JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. The body is therefore parsed as the
-    first element of an array, and counts only if the second element is the one put there.
-    An object that repeats a field name is ambiguous and counts as unreadable.
+    first element of an array, and counts only if the second element is the one put there: the
+    body's own digest, which no body can hold.
+
+    Of fields that repeat a name the last counts. Spark has only a session setting for that, and
+    reads it whenever it plans the query, so the setting stays on.
     """
-    frame = f"""try_parse_json(concat('[', body, ',"{_END_OF_BODY}"]'))"""
-    doc = f"""
-        CASE WHEN try_variant_get(frame, '$[1]', 'string') = '{_END_OF_BODY}'
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    frame = """try_parse_json(concat('[', body, ',"', seal, '"]'))"""
+    doc = """
+        CASE WHEN try_variant_get(frame, '$[1]', 'string') = seal
             AND try_variant_get(frame, '$[0]', 'struct<>') IS NOT NULL
         THEN try_variant_get(frame, '$[0]', 'variant') END"""
-    return evaluate_once(evaluate_once(rows, frame=F.expr(frame)), doc=F.expr(doc)).drop("frame")
+    framed = evaluate_once(rows.withColumn("seal", _seal()), frame=F.expr(frame))
+    return evaluate_once(framed, doc=F.expr(doc)).drop("seal", "frame")
+
+
+def exact_json(value: str, find: Callable[[Column], Column]) -> Column:
+    """A ``value`` from a readable ``body`` as JSON text in which no number has changed.
+
+    The rare body with a number that a variant would round is parsed again, with its numbers
+    disguised as strings. ``find`` then picks the value from that document.
+    """
+    body, opening = F.col("body"), F.concat(F.lit('"'), _seal())
+    disguised = F.regexp_replace(body, F.lit(_UP_TO_NEXT_NUMBER), F.concat(F.lit("$1"), opening, F.lit('$2"')))
+    text = F.to_json(find(F.try_parse_json(disguised)))
+    as_sent = F.regexp_replace(text, F.concat(opening, F.lit('([^"]*)"')), F.lit("$1"))
+    return F.when(body.rlike(_MAY_BE_INEXACT), as_sent).otherwise(F.to_json(value))
 
 
 def may_mention(*words: str) -> Column:
@@ -117,6 +139,10 @@ def typed_field(path: str, field: StructField) -> Column:
     return _READERS[field.dataType](f"{path}.{field.name}").alias(field.name)
 
 
+def _seal() -> Column:
+    return F.sha1("body")
+
+
 def _get(path: str, kind: str) -> str:
     column, dot, rest = path.partition(".")
     return f"try_variant_get({column}, '${dot}{rest}', '{kind}')"

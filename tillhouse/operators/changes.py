@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.json_values import (
     elements_of,
     evaluate_once,
+    exact_json,
     has_fields,
     integer_at,
     is_object,
@@ -25,7 +26,7 @@ from tillhouse.functions.json_values import (
 )
 from tillhouse.functions.times import instant_literal
 from tillhouse.operators.keyed import first_per_key
-from tillhouse.operators.messages import as_messages
+from tillhouse.operators.messages import as_messages, as_rejects
 
 MAXWELL = "maxwell"
 CANAL = "canal"
@@ -94,16 +95,25 @@ def open_envelopes(messages: DataFrame, *tables: str) -> DataFrame:
     ).drop("doc")
 
 
-def rows_in(envelopes: DataFrame, feed: str) -> DataFrame:
-    """The changed rows that opened envelopes hold, in the format of ``feed``."""
+def rows_in(envelopes: DataFrame, feed: str, *more: str) -> DataFrame:
+    """The changed rows that opened envelopes hold, in the format of ``feed``, with ``more`` columns."""
     named = envelopes.where(F.col("table_name") != "")
     if feed == CANAL:
         elements = F.posexplode(elements_of("data")).alias("pos", "data")
-        rows = named.select("seq", "arrived_at", "table_name", "op", elements).where(is_object("data"))
+        rows = named.select("seq", "arrived_at", "table_name", "op", *more, elements).where(is_object("data"))
     else:
         rows = named.where(has_fields("data")).withColumn("pos", F.lit(0))
     row_id = F.when(F.col("table_name") == "base_trademark", integer_at("data.tm_id"))
-    return evaluate_once(rows, row_id=row_id.otherwise(integer_at("data.id"))).select(*_CHANGED_ROW)
+    return evaluate_once(rows, row_id=row_id.otherwise(integer_at("data.id"))).select(*_CHANGED_ROW, *more)
+
+
+def rowless(envelopes: DataFrame, table: str) -> DataFrame:
+    """Quarantine records of a table's one-row messages that hold no row.
+
+    The body is left out, since its earlier values can be personal details.
+    """
+    empty = envelopes.where((F.col("table_name") == table) & ~has_fields("data"))
+    return as_rejects(empty.select("seq", "arrived_at", "op", F.lit("no_data").alias("reason")), "seq")
 
 
 def changed_rows(db_changes: DataFrame, feed: str, *tables: str) -> DataFrame:
@@ -152,11 +162,17 @@ def route(envelopes: DataFrame, feed: str) -> DataFrame:
     table, forwarded = F.col("table_name"), F.col("op") == INSERT_OPS[feed]
     if feed == MAXWELL:
         forwarded = (forwarded & table.isin(*ORDER_TABLES)) | table.isin(*DIMENSION_TABLES)
+
+    def row_of(doc: Column) -> Column:
+        if feed == CANAL:
+            return F.get(F.try_variant_get(doc, "$.data", "array<variant>"), "pos")
+        return F.try_variant_get(doc, "$.data", "variant")
+
     return as_messages(
-        rows_in(envelopes, feed).where(forwarded),
+        rows_in(envelopes, feed, "body").where(forwarded),
         topic=F.concat(F.lit(ROUTED_PREFIX), table),
         key=F.col("row_id"),
-        body=F.to_json("data"),
+        body=exact_json("data", row_of),
     )
 
 
