@@ -1,27 +1,22 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same input folder."""
 
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.schemas import INPUT_TABLES
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement with each input table of the folder as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -47,9 +42,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; once the result has been collected, the plan that ran."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

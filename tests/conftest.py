@@ -4,9 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_shop import awkward_tables
+from tests.compare import plan_of
 from tests.rows import land
+from tillhouse.operators.dimensions import ALL_DIMENSIONS
 from tillhouse.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from tillhouse.session import SHARED_FOLDER_SETTING, build_session, session_settings
 from tillhouse.sources.folders import Folder
@@ -26,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "1000",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -37,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample shop at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,3 +76,24 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def progress(spark, tmp_path) -> Progress:
     return Progress(Folder(spark, str(tmp_path / "progress")))
+
+
+@pytest.fixture
+def shop(inputs) -> ShopInputs:
+    """Inputs whose dimension tables exist but are empty."""
+    for dimension in ALL_DIMENSIONS:
+        land(inputs.path, dimension.source, [])
+    return inputs
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

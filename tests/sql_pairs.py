@@ -13,6 +13,8 @@ from tillhouse.plans import (
     intake_sql,
     orders,
     orders_sql,
+    privacy,
+    privacy_sql,
     revenue,
     revenue_sql,
     sales,
@@ -43,6 +45,7 @@ SQL_OF = {
     dimensions.detail_sku_as_of: dimensions_sql.LINES_WITH_SKU_VERSION,
     dimensions.dimension_miss_report: dimensions_sql.LOOKUP_MISSES,
     dimensions.dim_calendar: dimensions_sql.CALENDAR,
+    dimensions.calendar_from_orders: dimensions_sql.CALENDAR_IN_USE,
     devices.dau_job: devices_sql.FIRST_LAUNCHES_TO_ARRIVE,
     devices.dau_first_visit: devices_sql.EARLIEST_LAUNCHES,
     devices.dau_total: devices_sql.DAILY_DEVICES,
@@ -53,6 +56,9 @@ SQL_OF = {
     devices.channel_conversion: devices_sql.CONVERSION,
     devices.stream_dau: devices_sql.HOURLY_DEVICES_ON_TIME,
     devices.stream_device_sessions: devices_sql.SESSIONS,
+    devices.page_funnel: devices_sql.PAGE_FUNNEL,
+    privacy.user_erasure_job: privacy_sql.ERASED_AND_LEFT,
+    orders.order_lifecycle_job: orders_sql.ORDER_MILESTONES,
     orders.order_info_job: orders_sql.DESCRIBED_ORDERS,
     orders.order_detail_job: orders_sql.DESCRIBED_LINES,
     orders.first_order_flag: orders_sql.FIRST_ORDER_FLAGS,
@@ -118,6 +124,7 @@ STREAMED = [
     orders.order_info_job,
     orders.order_detail_job,
     orders.order_history_flag,
+    orders.order_lifecycle_job,
     orders.stream_payment_timeouts,
     orders.stream_sliding_window,
     sales.order_wide_job,

@@ -10,6 +10,7 @@ from tillhouse import cli
 from tillhouse.jobs import serving
 from tillhouse.operators.dimensions import ALL_DIMENSIONS
 from tillhouse.plans.settings import LABELS, REPORT_DAY
+from tillhouse.sources.kafka import Kafka
 
 
 @pytest.fixture
@@ -45,7 +46,8 @@ def test_indexed_documents_can_be_paged(spark, run, inputs, warehouse, tmp_path)
     output = f"--warehouse {warehouse.root.uri}"
     run(f"batch index-documents --input {inputs.path} {output}")
     run(f"serve find-documents {output} --text red --actor Ann --offset 1 --size 2 --save {tmp_path}/page")
-    assert_rows(spark.read.parquet(f"{tmp_path}/page").select("rank_no", "id"), [(2, 3), (3, 2)])
+    page = spark.read.parquet(f"{tmp_path}/page").select("rank_no", "id", "highlight")
+    assert_rows(page, [(2, 3, "<em>Red</em> Sea"), (3, 2, "<em>Red</em> Sea")])
 
 
 @pytest.mark.parametrize(
@@ -68,6 +70,21 @@ def test_saved_positions_are_read_per_partition():
     assert options.positions == {0: 5, 2: 9}
 
 
+def test_kafka_options_reach_the_inputs_and_the_topics(run, monkeypatch):
+    asked = []
+
+    def record(kafka, topics):
+        asked.append(kafka)
+        raise ConnectionError
+
+    monkeypatch.setattr(Kafka, "reader_options", record)
+    options = """--kafka broker.invalid --kafka-group g --kafka-offsets '{"a": {"0": 5}}' --records-per-batch 9"""
+    for job in ("log-intake --input i --kafka-inputs app_log=a", "brand-revenue"):
+        with pytest.raises(ConnectionError):
+            run(f"stream {job} --warehouse w --progress p {options}")
+    assert asked == [Kafka("broker.invalid", "g", {"a": {"0": 5}}, 9)] * 2
+
+
 def test_the_library_refuses_an_unknown_metric(warehouse):
     with pytest.raises(ValueError, match="visits"):
         serving.compare_hours(warehouse, REPORT_DAY, ["visits"])

@@ -11,7 +11,7 @@ from tests.rows import at, frame, plain
 from tillhouse.plans import intake, intake_sql
 from tillhouse.plans.shared_sql import ORDERS, statement
 from tillhouse.schemas import MESSAGE
-from tillhouse.sources.kafka import as_raw_input, from_kafka_records, reader_options, to_kafka_records
+from tillhouse.sources.kafka import Kafka, as_raw_input, from_kafka_records, to_kafka_records
 from tillhouse.streaming.runtime import Job, sink_stage
 
 
@@ -91,6 +91,8 @@ def test_kafka_records_become_raw_inputs_with_distinct_positions(spark):
 
 
 def test_kafka_consumers_can_start_from_saved_offsets():
-    options = reader_options("broker.invalid", ["a"], offsets={"a": {0: 5}}, group="g")
+    kafka = Kafka("broker.invalid", group="g", offsets={"a": {0: 5}, "b": {0: 6}}, records_per_batch=9)
+    options = kafka.reader_options(["a"])
+    assert (options["maxOffsetsPerTrigger"], kafka.reader_options(["c"])["startingOffsets"]) == ("9", "earliest")
     assert json.loads(options["startingOffsets"]) == {"a": {"0": 5}}
     assert (options["subscribe"], options["groupIdPrefix"]) == ("a", "g")

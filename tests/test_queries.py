@@ -22,10 +22,10 @@ def name_of(query) -> str:
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=name_of)
-def test_on_the_sample_shop(spark, test_data, query):
+def test_on_the_sample_shop(spark, test_data, written_plans, query):
     data_dir = str(test_data / "sf0.001")
     result = query(spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", "".join([*written_plans, plan_of(result)]))
     assert_matches_sql(result, SQL_OF[query], data_dir)
 
 

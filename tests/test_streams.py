@@ -2,9 +2,6 @@
 
 import json
 from dataclasses import replace
-from datetime import timedelta
-
-import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import (
@@ -25,7 +22,7 @@ from tests.rows import (
     raw_log,
 )
 from tillhouse.jobs import live, serving
-from tillhouse.operators.dimensions import ALL_DIMENSIONS, USER
+from tillhouse.operators.dimensions import USER
 from tillhouse.operators.messages import decode, encode
 from tillhouse.plans.revenue_sql import DAILY_OVERVIEW
 from tillhouse.plans.settings import LABELS
@@ -33,17 +30,8 @@ from tillhouse.schemas import BRAND_SALE, ENRICHED_ORDER
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.streaming import devices, pairing
 from tillhouse.streaming.arrivals import distinct_stage, first_arrival_stage
-from tillhouse.streaming.interval_join import with_lateness
 from tillhouse.streaming.orders import ORDER_TOPIC
-from tillhouse.streaming.runtime import Job, sink_stage
-
-
-@pytest.fixture
-def shop(inputs) -> ShopInputs:
-    """Inputs whose dimension tables exist but are empty."""
-    for dimension in ALL_DIMENSIONS:
-        land(inputs.path, dimension.source, [])
-    return inputs
+from tillhouse.streaming.runtime import Job
 
 
 def collector(into: list):
@@ -106,22 +94,13 @@ def test_a_paced_backlog_is_finished_and_leaves_few_carried_batches(inputs, prog
     assert (progress.folder / "carry" / "open_slot").names() == ["2", "3"]
 
 
-def test_keys_can_be_forgotten_to_bound_the_state(inputs, progress):
-    passed = []
-    forgetful = replace(progress, remember_for=timedelta(hours=1))
-    for id, arrived in [(1, 0), (1, 60), (2, DAY), (2, DAY + 1), (1, DAY + 2)]:
-        land(inputs.path, "order_info", [order(id, arrived)])
-        Job([distinct_stage(forgetful, inputs.stream("order_info"), ["id"], collector(passed))]).catch_up()
-    assert passed == [(1, plain(0)), (2, plain(DAY)), (1, plain(DAY + 2))]
-
-
-def test_repeats_of_an_at_least_once_topic_are_dropped(inputs, progress):
+def test_a_repeat_a_month_later_is_ignored_and_a_first_delivery_a_month_late_counts(inputs, progress):
     passed = []
-    for ids in ([1, 1], [1, 2]):
-        land(inputs.path, "order_info", [order(id) for id in ids])
-        stream = with_lateness(inputs.stream("order_info"), "id", may_repeat=True).select("id")
-        Job([sink_stage(progress, stream, lambda rows, _: passed.extend(rows_of(rows)))]).catch_up()
-    assert passed == [(1,), (2,)]
+    for id, arrived in [(1, 0), (1, 60), (900_000, 30 * DAY), (1, 30 * DAY), (2, 1), (2, 2)]:
+        land(inputs.path, "order_info", [order(id, arrived)] * 2)
+        Job([distinct_stage(progress, inputs.stream("order_info"), ["id"], collector(passed))]).catch_up()
+    assert passed == [(1, plain(0)), (900_000, plain(30 * DAY)), (2, plain(1))]
+    assert not (progress.checkpoint / "state").exists()
 
 
 def test_unusable_logs_are_archived_and_quarantined(inputs, warehouse, progress):
@@ -193,7 +172,7 @@ def test_an_order_is_split_as_lines_arrive_and_then_released(spark, inputs, ware
     assert step([order(1), order(2, 10)], early) == thirds
     late = [line(7, arrived=600), line(21, None, 605)]
     assert step([order(3, 605)], late) == [(7, money("33.34")), *thirds]
-    waiting = spark.read.parquet(f"{progress.folder.uri}/{pairing.ALLOCATION}/carry/headers/1")
+    waiting = spark.read.parquet(f"{progress.folder.uri}/{pairing.ALLOCATION}/tables/waiting_headers/batch_id=1")
     assert_rows(waiting.select("order_id"), [(2,)])
     rejects = warehouse.quarantine(pairing.ALLOCATION).read()
     assert_rows(rejects.select("source_id", "reason"), [(4, "bad_price")])
@@ -219,8 +198,7 @@ def test_a_late_log_merges_two_visits(inputs, warehouse, progress):
         land(inputs.path, "app_log", logs)
         live.device_sessions(inputs, warehouse, progress).catch_up()
     closed, still_open = ("a", plain(0), plain(HOUR), 3), ("a", plain(3 * DAY), plain(3 * DAY), 1)
-    assert_rows(warehouse.closed_sessions.read(), [closed])
-    assert_rows(devices.all_sessions(warehouse, progress), [closed, still_open])
+    assert_rows(serving.device_sessions(warehouse), [closed, still_open])
 
 
 def test_brand_figures_follow_late_sales_and_survive_replays(spark, warehouse, progress):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
 from tests.rows import frame
+from tillhouse.operators.key_ranges import in_ranges_of
 from tillhouse.schemas import LONG, TEXT, record
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import BatchLog, KeyedTable, Table
+from tillhouse.sources.tables import INITIAL_LOAD, BatchLog, KeyedTable, Table
 
 SCHEMA = record(key=TEXT, amount=LONG)
 
@@ -93,14 +94,48 @@ def test_replacing_leaves_other_partitions_alone(folder, rows):
 
 
 def test_compaction_keeps_totals_and_what_a_replay_needs(folder, rows):
-    table = KeyedTable(folder, SCHEMA, merge=add_up, compact_every=2)
+    table = KeyedTable(folder, SCHEMA, merge=add_up, fan_in=2)
     for batch_id in range(4):
         table.upsert(rows(("a", 1), ("a", 10)), batch_id)
     expired = table.superseded()
-    assert [Path(path).name for path in expired] == ["batch_id=0", "batch_id=1", "batch_id=3"]
+    assert [Path(path).name for path in expired] == ["batch_id=0", "batch_id=1", "batch_id=3", "batch_id=3.1.2"]
     for path in expired:
         shutil.rmtree(path)
     table.upsert(rows(("a", 1), ("a", 10)), 3)
     assert_rows(table.read(), [("a", 44)])
     assert_rows(table.current(before=3), [("a", 33)])
     assert table.next_batch_id() == 4
+
+
+def test_empty_batches_write_nothing(folder, rows):
+    table = KeyedTable(folder, SCHEMA, merge=add_up, fan_in=2)
+    for batch_id in range(3):
+        table.upsert(rows(), batch_id)
+        Table(folder / "_plain", SCHEMA).append(rows(), batch_id)
+    assert not list(Path(folder.uri).rglob("*.parquet"))
+
+
+def test_small_batches_are_merged_with_each_other_and_never_with_the_bulk(folder, rows):
+    table = KeyedTable(folder, SCHEMA, merge=add_up, fan_in=3, disposable=True)
+    table.append(rows(("a", 100)), INITIAL_LOAD)
+    for batch_id in range(13):
+        table.upsert(rows(("a", 1)), batch_id)
+        assert_rows(table.current(before=batch_id), [("a", 100 + batch_id)])
+    assert [part.name[9:] for part in table.folders()] == ["-1", "8.2.0", "11.1.9", "12"]
+    assert len(folder.names()) == 5
+
+
+def test_a_lookup_reads_only_the_files_that_can_hold_its_keys(spark, folder):
+    table = KeyedTable(folder, record(id=LONG), merge=lambda rows: rows.distinct(), sort_by="id")
+    for batch_id in range(5):
+        table.upsert(spark.range(batch_id * 10_000, (batch_id + 1) * 10_000), batch_id)
+    found = table.matching(frame(spark, "id long", [(7,), (40_007,), (None,)]))
+    assert sorted(found.collect()) == [(7,), (40_007,)]
+    ranges = ",".join(f"And(GreaterThanOrEqual(id,{key}),LessThanOrEqual(id,{key}))" for key in (7, 40_007))
+    assert f"Or({ranges})" in plan_of(found)
+
+
+@pytest.mark.parametrize("key", ["xxhash64(id)", "date_from_unix_date(int(id * 7 - 99))", "timestamp_seconds(id * id)"])
+def test_key_ranges_hold_every_key_however_scattered(spark, key):
+    keys = spark.range(5000).selectExpr(f"{key} AS key")
+    assert keys.where(in_ranges_of(keys, "key")).count() == 5000

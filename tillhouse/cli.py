@@ -2,14 +2,15 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.people import UserLabels
-from tillhouse.jobs import batch, exports, live, repairs, serving, training
+from tillhouse.jobs import batch, exports, live, repairs, serving, training, upkeep
 from tillhouse.operators.changes import CANAL, MAXWELL
 from tillhouse.operators.dashboard import HOURLY_METRICS
 from tillhouse.operators.dimensions import ALL_DIMENSIONS, Dimension
@@ -23,6 +24,7 @@ from tillhouse.plans import (
     intake,
     models,
     orders,
+    privacy,
     revenue,
     sales,
     search,
@@ -31,23 +33,23 @@ from tillhouse.session import build_session
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.sources.jdbc import Database
-from tillhouse.sources.kafka import KafkaInputs
+from tillhouse.sources.kafka import Kafka, KafkaInputs
 from tillhouse.streaming.progress import Progress
 from tillhouse.streaming.runtime import DEFAULT_INTERVAL, Job
 from tillhouse.warehouse import Warehouse
 
-_PLANS = (intake, dimensions, devices, orders, sales, revenue, brands, search, databases, models)
+_PLANS = (intake, dimensions, devices, orders, sales, revenue, brands, search, databases, models, privacy)
 
 _GROUPS = {
     "stream": ("run a streaming job", (live,)),
-    "batch": ("rebuild, repair, export or train", (batch, repairs, exports, training)),
+    "batch": ("rebuild, repair, maintain, export or train", (batch, repairs, upkeep, exports, training)),
     "serve": ("answer a dashboard's question from the warehouse", (serving,)),
     "query": ("run a ready-made query straight from the inputs", _PLANS),
 }
 
 
 def _labels(day: str) -> UserLabels:
-    return UserLabels(datetime.now(UTC).date() if day == "today" else date.fromisoformat(day))
+    return UserLabels(date.fromisoformat(day))
 
 
 def _wait(text: str) -> Wait:
@@ -83,19 +85,20 @@ _OPTIONS = {
     "labels": {
         "flag": "--ages-at",
         "type": _labels,
-        "default": "today",
+        "default": UserLabels(),
         "metavar": "YYYY-MM-DD",
-        "help": "the day on which users' ages are taken (default: today)",
+        "help": "the day on which users' ages are taken (default: that of each order)",
     },
     "wait": {"type": _wait, "help": "seconds that rows wait for each other, or 'window'"},
     "dimensions": {"type": _dimension, "nargs": "+", "metavar": "DIM_NAME"},
     "positions": {"type": _positions, "default": "", "metavar": "PARTITION=SEQ,..."},
+    "min_share": {"type": float},
     "feed": {"choices": (MAXWELL, CANAL)},
     "metrics": {"choices": HOURLY_METRICS, "nargs": "+"},
     "direction": {"choices": tuple(DIRECTIONS)},
-    **dict.fromkeys(("day", "before", "since"), _DAY),
-    **dict.fromkeys(("start", "end"), _MOMENT),
-    **dict.fromkeys(("page", "size", "offset", "shards", "connections"), {"type": int}),
+    **dict.fromkeys(("day", "before", "since", "first_open_day"), _DAY),
+    **dict.fromkeys(("start", "end", "read_before"), _MOMENT),
+    **dict.fromkeys(("page", "size", "offset", "connections"), {"type": int}),
     **dict.fromkeys(("years", "ids"), {"type": int, "nargs": "+"}),
 }
 
@@ -119,9 +122,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     handles = {
         "spark": lambda _: spark,
         "inputs": lambda path: _inputs(spark, path, given),
-        "warehouse": lambda path: Warehouse(spark, path, given.get("kafka")),
-        "source": lambda path: path and Warehouse(spark, path, given.get("kafka")),
-        "progress": lambda path: Progress(Folder(spark, path), options.remember_hours),
+        "warehouse": lambda path: Warehouse(spark, path, _kafka(given)),
+        "source": lambda path: path and Warehouse(spark, path, _kafka(given)),
+        "progress": lambda path: Progress(Folder(spark, path)),
         "database": lambda url: Database(spark, url, dict(options.jdbc)),
     }
     arguments = {
@@ -148,7 +151,12 @@ def _inputs(spark: SparkSession, path: str, given: dict) -> ShopInputs:
         return ShopInputs(spark, path, given.get("files_per_batch"))
     if not given["kafka"]:
         raise ValueError("--kafka-inputs needs --kafka")
-    return KafkaInputs(spark, path, servers=given["kafka"], topics=dict(given["kafka_inputs"]))
+    return KafkaInputs(spark, path, kafka=_kafka(given), topics=dict(given["kafka_inputs"]))
+
+
+def _kafka(given: dict) -> Kafka | None:
+    options = ("kafka", "kafka_group", "kafka_offsets", "records_per_batch")
+    return Kafka(*map(given.get, options)) if given.get("kafka") else None
 
 
 def _public_functions(module: ModuleType) -> list[Callable]:
@@ -187,26 +195,31 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     command.add_argument("--kafka", metavar="SERVERS", help="keep the topics between jobs on Kafka")
     command.add_argument("--kafka-inputs", **_PAIRS, help="the Kafka topics of app_log, maxwell or canal")
+    command.add_argument("--kafka-group", metavar="NAME", help="the name under which the job consumes")
+    command.add_argument(
+        "--kafka-offsets",
+        type=lambda text: text if text in ("earliest", "latest") else json.loads(text),
+        default="earliest",
+        help='where a job without progress starts: earliest, latest or {"topic": {"partition": offset}}',
+    )
+    command.add_argument("--records-per-batch", type=int, help="work off a backlog on Kafka in steps")
     command.add_argument(
         "--max-delay",
         type=int,
         metavar="SECONDS",
-        help="promise that rows reach every stage this soon after arriving, so quiet streams need not wait",
-    )
-    command.add_argument(
-        "--remember-hours",
-        type=lambda hours: timedelta(hours=float(hours)),
-        help="forget delivered keys after this long (default: never)",
+        help="promise that rows land this soon after arriving, so quiet streams need not wait",
     )
 
 
 def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
+    if options.stages and options.max_delay:
+        raise ValueError("--max-delay needs all stages in one application, to see when they have caught up")
     if options.mode == "catch-up":
         job.catch_up()
     elif options.mode == "finish":
         job.finish()
     else:
-        job.start(options.interval)
+        running, paced = job.start(options.interval), bool(options.files_per_batch or options.records_per_batch)
         while options.max_delay and not spark.streams.awaitAnyTermination(options.max_delay):
-            job.advance_clock(datetime.now(UTC) - timedelta(seconds=options.max_delay))
+            job.keep_time(running, timedelta(seconds=options.max_delay), paced)
         spark.streams.awaitAnyTermination()

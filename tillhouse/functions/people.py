@@ -6,18 +6,20 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import day_of
+
 DAYS_PER_YEAR = 365
 
 
 @dataclass(frozen=True)
 class UserLabels:
-    """How users are labelled on the day ``as_of``.
+    """How users are labelled: on the day ``as_of``, or without one on the day of each order.
 
     The defaults are the bounds and wording of the shop's dashboards. They put age 20 in the
     middle band, and give every gender code but ``M`` the female label.
     """
 
-    as_of: date
+    as_of: date | None = None
     young_below: int = 20
     senior_above: int = 30
     young: str = "20岁及以下"
@@ -26,13 +28,17 @@ class UserLabels:
     male: str = "男"
     female: str = "女"
 
-    def age(self, birthday: str = "birthday") -> Column:
-        """Whole 365-day years since a birthday, truncated towards zero."""
-        return (F.datediff(F.lit(self.as_of), birthday) / DAYS_PER_YEAR).cast("int")
+    def age(self, birthday: str = "birthday", day: Column | None = None) -> Column:
+        """Whole 365-day years since a birthday, truncated towards zero: on ``as_of``, ``day`` or today."""
+        if self.as_of:
+            day = F.lit(self.as_of)
+        elif day is None:
+            day = day_of(F.current_timestamp())
+        return (F.datediff(day, birthday) / DAYS_PER_YEAR).cast("int")
 
-    def age_group(self, birthday: str = "birthday") -> Column:
+    def age_group(self, birthday: str = "birthday", day: Column | None = None) -> Column:
         """The age band; null without a birthday."""
-        age = self.age(birthday)
+        age = self.age(birthday, day)
         return (
             F.when(age < self.young_below, self.young)
             .when(age > self.senior_above, self.senior)

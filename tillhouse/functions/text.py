@@ -16,13 +16,13 @@ def tokens(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.lower(token))
 
 
-def matching_tokens(text: Column, query: str) -> Column:
+def matching_tokens(text: Column, query: Column | str) -> Column:
     """The tokens of a text that also occur in the query, repeats included."""
     wanted = _query_tokens(query)
     return F.filter(tokens(text), lambda token: F.array_contains(wanted, token))
 
 
-def mark_tokens(text: Column, query: str, opening: str = "<em>", closing: str = "</em>") -> Column:
+def mark_tokens(text: Column, query: Column | str, opening: str = "<em>", closing: str = "</em>") -> Column:
     """The text with each token of the query wrapped in marks, and nothing else changed."""
     wanted = _query_tokens(query)
 
@@ -34,7 +34,7 @@ def mark_tokens(text: Column, query: str, opening: str = "<em>", closing: str =
     return F.array_join(F.transform(pieces, marked), "")
 
 
-def _query_tokens(query: str) -> Column:
+def _query_tokens(query: Column | str) -> Column:
     """The same as ``tokens``, but without a lambda, so that Catalyst folds it to a constant."""
     found = F.regexp_extract_all(F.lit(query), F.lit(_TOKEN), 0)
     return F.split(F.lower(F.array_join(found, " ")), " ")

@@ -50,9 +50,15 @@ def sketch_devices(inputs: ShopInputs, warehouse: Warehouse) -> None:
     warehouse.device_sketches.replace(sketches.daily_device_sketches(launches))
 
 
-def rebuild_calendar(inputs: ShopInputs, warehouse: Warehouse, years: Sequence[int]) -> None:
-    """Rebuild whole years of the calendar with their holidays, leaving other years as they are."""
-    listed = inputs.spark.range(1).select(F.explode(F.lit(sorted(set(years)))).alias("year"))
+def rebuild_calendar(inputs: ShopInputs, warehouse: Warehouse, years: Sequence[int] = ()) -> None:
+    """Rebuild whole years of the calendar with their holidays, leaving other years as they are.
+
+    Without ``years``, they are all that an order or a holiday range refers to.
+    """
+    if years:
+        listed = inputs.spark.range(1).select(F.explode(F.lit(sorted(set(years)))).alias("year"))
+    else:
+        listed = calendar.years_in_use(OrderHistory(inputs).orders(), inputs.table("holiday_year"))
     days = calendar.describe_days(calendar.days_of_years(listed))
     warehouse.calendar.replace(calendar.tag_holidays(days, inputs.table("holiday_year")))
 
@@ -90,7 +96,7 @@ def rebuild_status_log(inputs: ShopInputs, warehouse: Warehouse, day: date | Non
 
 def rebuild_payments(inputs: ShopInputs, warehouse: Warehouse, day: date) -> None:
     """Rebuild a day's payment records from the paid orders created or changed on it."""
-    payments = orders.payments_of_day(OrderHistory(inputs).orders(), day)
+    payments = orders.payments(OrderHistory(inputs).where(orders.paid_on(day)).orders())
     warehouse.payments.replace_partition(day, payments)
 
 

@@ -4,23 +4,25 @@ Building a job starts nothing: call ``start``, ``catch_up`` or ``finish`` on the
 again with the same three locations, a job resumes where it stopped.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.people import UserLabels
 from tillhouse.operators.allocation import with_numeric_quantity
 from tillhouse.operators.brands import brand_stats
-from tillhouse.operators.changes import CANAL, MAXWELL, changed_rows, inserted_rows, keyed_rows
+from tillhouse.operators.changes import CANAL, MAXWELL, inserted_rows, keyed_rows
 from tillhouse.operators.dimensions import ALL_DIMENSIONS, SKU, TRADEMARK, Dimension, Dimensions
+from tillhouse.operators.lifecycle import milestones
 from tillhouse.operators.logs import START_TOPIC
+from tillhouse.operators.sales import OrderHistory
 from tillhouse.operators.waiting import SLIDING_WINDOW, TEN_MINUTES, Wait
 from tillhouse.sources.inputs import ShopInputs
+from tillhouse.sources.tables import INITIAL_LOAD
 from tillhouse.streaming import devices, intake, monitors, orders, pairing, revenue
-from tillhouse.streaming.dimensions import dimension_stage, load_dimensions
-from tillhouse.streaming.interval_join import interval_join_stage, with_lateness
+from tillhouse.streaming.dimensions import dimension_stage, feed_dimensions_stage, load_dimensions
 from tillhouse.streaming.orders import LINE_TOPIC, ORDER_TOPIC, only, topic_rows
 from tillhouse.streaming.pairing import WIDE_TOPIC, wide_messages
 from tillhouse.streaming.progress import Progress
@@ -57,6 +59,11 @@ def routing(inputs: ShopInputs, warehouse: Warehouse, progress: Progress, feed:
     return Job([intake.routing_stage(inputs.stream("db_changes"), feed, warehouse, progress)])
 
 
+def change_archive(inputs: ShopInputs, warehouse: Warehouse, progress: Progress) -> Job:
+    """Keep every change message once, by day, for consumers that read at their own pace."""
+    return Job([intake.change_archive_stage(inputs.stream("db_changes"), warehouse, progress)])
+
+
 def feed_consumer(
     inputs: ShopInputs,
     warehouse: Warehouse,
@@ -78,12 +85,7 @@ def dimension_updates(
 ) -> Job:
     """Load dimensions from the export, and keep them current from the one-row change feed."""
     load_dimensions(dimensions, inputs, warehouse)
-
-    def stage(dimension: Dimension) -> Stage:
-        changes = changed_rows(inputs.stream("db_changes"), MAXWELL, dimension.source)
-        return dimension_stage(changes, dimension, warehouse, progress)
-
-    return Job([stage(dimension) for dimension in dimensions])
+    return Job([feed_dimensions_stage(inputs.stream("db_changes"), dimensions, warehouse, progress)])
 
 
 def order_headers(
@@ -108,6 +110,13 @@ def first_orders(inputs: ShopInputs, warehouse: Warehouse, progress: Progress) -
     return Job([orders.first_order_stage(stream, warehouse, progress)])
 
 
+def order_lifecycle(inputs: ShopInputs, warehouse: Warehouse, progress: Progress) -> Job:
+    """Keep one row per order with the times at which it was paid, cancelled, completed and refunded."""
+    exported = OrderHistory(inputs).orders().withColumns({"seq": F.lit(None), "op": F.lit(None)})
+    warehouse.order_lifecycle.append(milestones(exported), INITIAL_LOAD)
+    return Job([orders.lifecycle_stage(inputs.stream("db_changes"), warehouse, progress)])
+
+
 def order_wide(
     inputs: ShopInputs,
     warehouse: Warehouse,
@@ -134,21 +143,6 @@ def buffered_join(
     return Job(_prepared_orders(inputs, warehouse, progress, labels), [joined])
 
 
-def interval_join(
-    inputs: ShopInputs,
-    warehouse: Warehouse,
-    progress: Progress,
-    labels: UserLabels,
-    wait: Wait = TEN_MINUTES,
-    shards: int = 4,
-) -> Job:
-    """Like the buffered join, with the waiting rows in the state store; for shops without huge orders."""
-    headers = _distinct_topic_rows(warehouse, ORDER_TOPIC, schemas.ENRICHED_ORDER)
-    lines = _distinct_topic_rows(warehouse, LINE_TOPIC, schemas.ENRICHED_LINE)
-    joined = interval_join_stage(headers, lines, wait, shards, warehouse, progress)
-    return Job(_prepared_orders(inputs, warehouse, progress, labels), [joined])
-
-
 def payment_allocation(
     inputs: ShopInputs, warehouse: Warehouse, progress: Progress, wait: Wait = TEN_MINUTES
 ) -> Job:
@@ -157,6 +151,18 @@ def payment_allocation(
     return Job([_allocated_lines_stage(headers, lines, wait, warehouse, progress)])
 
 
+def dashboard_tables(inputs: ShopInputs, warehouse: Warehouse, progress: Progress, wait: Wait = TEN_MINUTES) -> Job:
+    """Keep just what the dashboard reads current: the device index, allocated lines and brand sums."""
+
+    def outputs(lines: DataFrame):
+        sales = Dimensions.exported(inputs).narrowed_to(lines).with_brand(lines)
+        return [(warehouse.allocated_lines.append, lines), (warehouse.brand_stats.append, brand_stats(sales))]
+
+    headers, lines = inputs.stream("order_info"), inputs.stream("order_detail")
+    allocation = _allocated_lines_stage(headers, lines, wait, warehouse, progress, outputs)
+    return Job([*dau_index(inputs, warehouse, progress).stages.values(), allocation])
+
+
 def unmatched_orders(
     inputs: ShopInputs, warehouse: Warehouse, progress: Progress, wait: Wait = TEN_MINUTES
 ) -> Job:
@@ -167,12 +173,12 @@ def unmatched_orders(
 
 def brand_revenue(warehouse: Warehouse, progress: Progress, source: Warehouse | None = None) -> Job:
     """Sum the sales that this warehouse, or another, publishes per brand and 5-second window."""
-    return Job([revenue.brand_stats_stage(_published_sales(source or warehouse), warehouse, progress)])
+    return _brand_job(revenue.brand_stats_stage, warehouse, progress, source or warehouse)
 
 
 def brand_leaders(warehouse: Warehouse, progress: Progress, source: Warehouse | None = None) -> Job:
     """Keep each hour's three best-selling brands from the published sales."""
-    return Job([revenue.brand_leaders_stage(_published_sales(source or warehouse), warehouse, progress)])
+    return _brand_job(revenue.brand_leaders_stage, warehouse, progress, source or warehouse)
 
 
 def running_revenue(inputs: ShopInputs, warehouse: Warehouse, progress: Progress) -> Job:
@@ -278,12 +284,9 @@ def whole_warehouse(
     )
 
 
-def _published_sales(warehouse: Warehouse) -> DataFrame:
-    return _distinct_topic_rows(warehouse, WIDE_TOPIC, schemas.BRAND_SALE)
-
-
-def _distinct_topic_rows(warehouse: Warehouse, topic: str, schema: StructType) -> DataFrame:
-    return with_lateness(topic_rows(warehouse, topic, schema), schema.names[0], warehouse.topics_may_repeat)
+def _brand_job(stage: Callable[..., Stage], warehouse: Warehouse, progress: Progress, source: Warehouse) -> Job:
+    sales = topic_rows(source, WIDE_TOPIC, schemas.BRAND_SALE)
+    return Job([stage(sales, warehouse, progress, source.topics_may_repeat)])
 
 
 def _prepared_orders(
@@ -310,13 +313,18 @@ def _wide_stage(warehouse: Warehouse, progress: Progress, wait: Wait) -> Stage:
 
 
 def _allocated_lines_stage(
-    headers: DataFrame, lines: DataFrame, wait: Wait, warehouse: Warehouse, progress: Progress
+    headers: DataFrame,
+    lines: DataFrame,
+    wait: Wait,
+    warehouse: Warehouse,
+    progress: Progress,
+    outputs: pairing.Outputs | None = None,
 ) -> Stage:
     return pairing.allocation_stage(
         only(headers, schemas.ORDER_TOTALS),
         with_numeric_quantity(only(lines, schemas.PRICED_LINE)),
         wait,
-        lambda allocated: [(warehouse.allocated_lines.append, allocated)],
+        outputs or (lambda allocated: [(warehouse.allocated_lines.append, allocated)]),
         warehouse,
         progress,
     )

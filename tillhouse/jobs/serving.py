@@ -11,7 +11,8 @@ from tillhouse.functions.people import UserLabels
 from tillhouse.functions.times import day_of
 from tillhouse.operators import brands, dashboard, revenue, search
 from tillhouse.operators.changes import DELETE
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.dimensions import TRADEMARK
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.orders import YES
 from tillhouse.streaming.intake import LOG_SPLIT
 from tillhouse.warehouse import Warehouse
@@ -19,14 +20,19 @@ from tillhouse.warehouse import Warehouse
 
 def headline(warehouse: Warehouse, day: date) -> DataFrame:
     """A day's active devices, new devices and revenue."""
-    return dashboard.headline(warehouse.dau_index.read(), warehouse.order_wide.read(), day)
+    return dashboard.headline(warehouse.dau_index.read(), warehouse.sales(), day)
+
+
+def day_figures(warehouse: Warehouse, day: date, metrics: Sequence[str] = dashboard.HOURLY_METRICS) -> DataFrame:
+    """A day's active devices or revenue, in total and per hour. Only that day's files are read."""
+    return dashboard.day_figures(warehouse.dau_index.read(), warehouse.sales(), day, metrics)
 
 
 def compare_hours(
     warehouse: Warehouse, day: date, metrics: Sequence[str] = dashboard.HOURLY_METRICS
 ) -> DataFrame:
     """Active devices or revenue per hour, on a day and the day before."""
-    index, sales = warehouse.dau_index.read(), warehouse.order_wide.read()
+    index, sales = warehouse.dau_index.read(), warehouse.sales()
     return dashboard.compare_hours(index, sales, day, metrics)
 
 
@@ -41,9 +47,13 @@ def hourly_chart(
 def top_brands(warehouse: Warehouse, start: datetime, end: datetime, size: int = 10) -> DataFrame:
     """The brands with the most revenue from ``start`` to ``end``, both included.
 
-    On days that have been compacted, a whole hour counts if its start lies in that range.
+    On days that have been compacted, a whole hour counts if its start lies in that range. Brands
+    have their present names if the warehouse keeps the brand table, else one that their sales had.
     """
-    return brands.top_brands(warehouse.brand_stats.read(), start, end, size)
+    best = brands.top_brands(warehouse.brand_stats.read(), start, end, size)
+    present = warehouse.dimensions().read(TRADEMARK).selectExpr("id AS trademark_id", "struct(tm_name) AS brand")
+    name = F.when(F.col("brand").isNull(), F.col("trademark_name")).otherwise(F.col("brand.tm_name"))
+    return lookup(best, present, "trademark_id").withColumn("trademark_name", name).select(*best.columns).sort("rank_no")
 
 
 def sales_map(warehouse: Warehouse) -> DataFrame:
@@ -71,6 +81,16 @@ def current_orders(warehouse: Warehouse) -> DataFrame:
     return warehouse.order_mirror.current().where(~F.col("op").eqNullSafe(DELETE)).drop("op")
 
 
+def order_milestones(warehouse: Warehouse) -> DataFrame:
+    """Each order's latest status, and when it was paid, cancelled, completed and refunded."""
+    return warehouse.order_lifecycle.current().drop("seq")
+
+
+def device_sessions(warehouse: Warehouse) -> DataFrame:
+    """Each device's visits so far, those still open included."""
+    return warehouse.device_sessions.current().drop("weight")
+
+
 def get_documents(warehouse: Warehouse, ids: DataFrame | Sequence[int]) -> DataFrame:
     """The indexed documents with the given ids."""
     return search.fetch_documents(warehouse.documents.current(), ids)
@@ -84,7 +104,7 @@ def find_documents(
     offset: int = 0,
     size: int = 20,
 ) -> DataFrame:
-    """One page, by score, of the indexed documents with a word of the text and the actor."""
+    """One page, by score, of the indexed documents with the actor and a word of the text, which is marked."""
     documents = warehouse.documents.current()
     return search.search_documents(documents, text, actor, direction, offset, size)
 

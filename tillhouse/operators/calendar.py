@@ -5,9 +5,19 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import day_of
+
 # The days that the shop's calendar flags as workdays, counted from Sunday as 1.
 FRIDAY_AND_SATURDAY = (6, 7)
 
+PLAUSIBLE_YEARS = (1970, 2099)
+
+
+def years_in_use(orders: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each plausible ``year`` in which an order was created or that has a holiday range."""
+    years = orders.select(F.year(day_of("create_time")).alias("year")).union(holidays.select("year_id"))
+    return years.where(F.col("year").between(*PLAUSIBLE_YEARS)).distinct()
+
 
 def days_of_years(years: DataFrame) -> DataFrame:
     """Every day, as ``dt``, of each ``year``."""

@@ -46,28 +46,25 @@ def compare_hours(
     device_days: DataFrame, sales: DataFrame, day: date, metrics: Sequence[str] = HOURLY_METRICS
 ) -> DataFrame:
     """The metrics for each hour with data, on a day (``today``) and the one before (``yesterday``)."""
-    if not metrics or not set(metrics) <= set(HOURLY_METRICS):
-        raise ValueError(f"Expected metrics among {HOURLY_METRICS}, got {metrics!r}")
-    contributions = {
-        DAU: device_days.select("dt", "hr", F.lit(1).alias("value")),
-        ORDER_AMOUNT: sales.select(
-            "dt", hour_of("create_time").alias("hr"), F.col("final_detail_amount").alias("value")
-        ),
-    }
-    chosen = [
-        rows.withColumn("metric", F.lit(metric))
-        for metric, rows in contributions.items()
-        if metric in metrics
-    ]
     period = F.when(F.col("dt") == day, "today").otherwise("yesterday")
     return (
-        union_all(chosen)
+        _contributions(device_days, sales, metrics)
         .where(F.col("dt").between(day - timedelta(days=1), day))
         .groupBy("metric", period.alias("period"), "hr")
         .agg(total("value").alias("value"))
     )
 
 
+def day_figures(
+    device_days: DataFrame, sales: DataFrame, day: date, metrics: Sequence[str] = HOURLY_METRICS
+) -> DataFrame:
+    """The metrics for each hour of a day with data, and with a null ``hr`` their totals, 0 without data."""
+    rows = _contributions(device_days, sales, metrics).where(F.col("dt") == day)
+    twice = rows.withColumn("hr", F.explode(F.array("hr", F.lit(None))))
+    every_metric = sales.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(metrics))).alias("metric"))
+    return union_all([twice, every_metric]).groupBy("metric", "hr").agg(total("value").alias("value"))
+
+
 def fill_hours(compared: DataFrame, metrics: Sequence[str] = HOURLY_METRICS) -> DataFrame:
     """The result of ``compare_hours`` as a chart needs it: all 24 hours, both days side by side."""
     every_hour = compared.sparkSession.range(24, numPartitions=1).select(
@@ -78,3 +75,14 @@ def fill_hours(compared: DataFrame, metrics: Sequence[str] = HOURLY_METRICS) ->
         for period in ("today", "yesterday")
     ]
     return union_all([compared, every_hour]).groupBy("metric", "hr").agg(*sides)
+
+
+def _contributions(device_days: DataFrame, sales: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    if not metrics or not set(metrics) <= set(HOURLY_METRICS):
+        raise ValueError(f"Expected metrics among {HOURLY_METRICS}, got {metrics!r}")
+    rows = {
+        DAU: device_days.select("dt", "hr", F.lit(1)),
+        ORDER_AMOUNT: sales.select("dt", hour_of("create_time"), "final_detail_amount"),
+    }
+    chosen = (metric for metric in rows if metric in metrics)
+    return union_all(rows[metric].toDF("dt", "hr", "value").withColumn("metric", F.lit(metric)) for metric in chosen)

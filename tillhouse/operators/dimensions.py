@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.people import UserLabels
+from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import lookup, referred_to
 from tillhouse.operators.keyed import first_per_key
 from tillhouse.sources.inputs import ShopInputs
@@ -77,6 +79,7 @@ class Dimensions:
     def narrowed_to(self, facts: DataFrame) -> "Dimensions":
         """The same lookups, reading only the users, SKUs and products that some facts need."""
 
+        @cache
         def read(dimension: Dimension) -> DataFrame:
             table = self.read(dimension)
             if dimension == SPU:
@@ -103,12 +106,13 @@ class Dimensions:
         prefixed = provinces.toDF(*(f"province_{name}" for name in provinces.columns))
         return lookup(orders, prefixed, "province_id")
 
-    def with_user(self, orders: DataFrame, labels: UserLabels) -> DataFrame:
-        """Add ``user_age_group`` and ``user_gender`` for ``user_id``."""
-        users = self.users(labels).selectExpr(
-            "id AS user_id", "age_group AS user_age_group", "gender_name AS user_gender"
+    def with_user(self, orders: DataFrame, labels: UserLabels, day: Column | None = None) -> DataFrame:
+        """Add ``user_age_group`` and ``user_gender`` for ``user_id``. ``day`` is by default that of creation."""
+        users = self.read(USER).select(
+            F.col("id").alias("user_id"), "birthday", labels.gender_name().alias("user_gender")
         )
-        return lookup(orders, users, "user_id")
+        age_group = labels.age_group(day=day_of("create_time") if day is None else day)
+        return lookup(orders, users, "user_id").withColumn("user_age_group", age_group).drop("birthday")
 
     def with_product(self, lines: DataFrame) -> DataFrame:
         """Add the ids and names of the product, brand and category of ``sku_id``."""

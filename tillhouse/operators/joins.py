@@ -1,12 +1,13 @@
 """Ways to combine tables that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import MAX_HOT_KEYS, HotKeys
+from tillhouse.operators.key_ranges import in_ranges_of
 from tillhouse.operators.running import OrderedGroups, max_before
 from tillhouse.session import shuffle_partitions
 
@@ -41,13 +42,18 @@ def lookup(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def referred_to(table: DataFrame, key: str, rows: DataFrame, foreign_key: str) -> DataFrame:
-    """The part of a table that some rows refer to.
+def referred_to(
+    table: DataFrame, key: str, rows: DataFrame, foreign_key: str | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """The part of a table that some rows refer to, by an integer, day or instant, and columns ``also``.
 
-    When the rows are few, as in a micro-batch, Spark broadcasts their keys and filters the table
-    as it reads it. A left or anti join straight onto a large table would shuffle all of it.
+    The ranges of their keys are pushed into the scan, so a table that is stored in the order of its
+    key is read only where it can hold them. When the rows are few, as in a micro-batch, Spark then
+    broadcasts their keys. A left or anti join straight onto a large table would shuffle all of it.
+    This runs a job on the rows, and the result reads them again.
     """
-    return table.join(rows.select(F.col(foreign_key).alias(key)).distinct(), key, "left_semi")
+    keys = rows.select(F.col(foreign_key or key).alias(key), *also)
+    return table.where(in_ranges_of(keys, key)).join(keys.distinct(), keys.columns, "left_semi")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

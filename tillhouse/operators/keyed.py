@@ -43,3 +43,14 @@ def top_rows(rows: DataFrame, order: Order, count: int, offset: int = 0) -> Data
     best = rows.orderBy(*order).limit(offset + count)
     numbered = best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
     return numbered.where(F.col("rank_no") > offset)
+
+
+def net_rows(changes: DataFrame) -> DataFrame:
+    """Add up rows with a ``weight`` of 1 for adding and -1 for withdrawing; those that cancel go."""
+    others = [name for name in changes.columns if name != "weight"]
+    return changes.groupBy(*others).agg(F.sum("weight").alias("weight")).where("weight != 0")
+
+
+def as_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Rows in the form that ``net_rows`` adds up."""
+    return added.withColumn("weight", F.lit(1)).unionByName(withdrawn.withColumn("weight", F.lit(-1)))

@@ -52,6 +52,7 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     )
     event_time = F.when(plausible, F.timestamp_millis("ts"))
     details = {name: text_at(f"doc.common.{name}") for name in _DEVICE_DETAILS}
+    details["page_id"] = text_at("doc.page.page_id")
     derived = {"reason": reason, "event_time": event_time, "dt": day_of(event_time), **details}
     return parsed.withColumns(derived).drop("doc")
 

@@ -127,10 +127,14 @@ def status_log(orders: DataFrame) -> DataFrame:
     )
 
 
-def payments_of_day(orders: DataFrame, day: date) -> DataFrame:
-    """A payment record for each paid order that was created or changed on a day."""
-    touched = within_days("create_time", day) | within_days("operate_time", day)
-    return orders.where((F.col("order_status") == PAID) & touched).select(
+def paid_on(day: date) -> Column:
+    """Whether an order is paid, and was created or changed on a day."""
+    return (F.col("order_status") == PAID) & (within_days("create_time", day) | within_days("operate_time", day))
+
+
+def payments(paid_orders: DataFrame) -> DataFrame:
+    """A payment record for each order."""
+    return paid_orders.select(
         F.col("id").alias("order_id"),
         "user_id",
         "out_trade_no",

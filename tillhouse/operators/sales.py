@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from tillhouse.functions.times import within_days
 from tillhouse.operators import allocation
 from tillhouse.operators.hot_keys import HotKeys
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, referred_to
 from tillhouse.operators.keyed import first_deliveries
 from tillhouse.operators.running import OrderedGroups
 from tillhouse.operators.waiting import Wait
@@ -23,6 +23,7 @@ class OrderHistory:
 
     inputs: ShopInputs
     chosen_orders: DataFrame | None = None
+    candidates: DataFrame | None = None
 
     def orders(self) -> DataFrame:
         """Each order once."""
@@ -31,19 +32,26 @@ class OrderHistory:
         return first_deliveries(self.inputs.table("order_info"))
 
     def lines(self) -> DataFrame:
-        """Each line once, with a numeric quantity."""
-        return allocation.with_numeric_quantity(first_deliveries(self.inputs.table("order_detail")))
+        """Each line once, with a numeric quantity. Once narrowed, at least those of the chosen orders."""
+        return allocation.with_numeric_quantity(first_deliveries(self._line_deliveries))
 
     def with_orders(self, change: Callable[[DataFrame], DataFrame]) -> "OrderHistory":
-        """The history with its orders narrowed down or described before they meet their lines."""
+        """The history with its orders described before they meet their lines."""
         return replace(self, chosen_orders=change(self.orders()))
 
     def where(self, condition: Column) -> "OrderHistory":
-        """Narrow the history to some orders, so that only their payments have to be split."""
-        return self.with_orders(lambda orders: orders.where(condition))
+        """The history of the orders that meet a condition, without shuffling that of the others.
+
+        The first delivery of an id counts, and a repeat can differ from it. So the ids with any
+        matching delivery are found first, and all deliveries of just those ids are deduplicated.
+        """
+        delivered = self.inputs.table("order_info")
+        candidates = delivered.where(condition)
+        orders = first_deliveries(referred_to(delivered, "id", candidates)).where(condition)
+        return OrderHistory(self.inputs, orders, candidates)
 
     def created_on(self, first: date, last: date | None = None) -> "OrderHistory":
-        """Narrow the history to the orders of a day, or of an inclusive range of days."""
+        """The history of the orders of a day, or of an inclusive range of days."""
         return self.where(within_days("create_time", first, last))
 
     def pairs(self, how: str = "inner") -> DataFrame:
@@ -64,10 +72,19 @@ class OrderHistory:
         pairs = self.pairs().where(wait.allows())
         return allocation.allocate(pairs, self._lines_of_orders(allocation.BY_ARRIVAL))
 
+    @cached_property
+    def _candidate_lines(self) -> DataFrame:
+        delivered = self.inputs.table("order_detail")
+        return delivered if self.candidates is None else referred_to(delivered, "order_id", self.candidates, "id")
+
+    @cached_property
+    def _line_deliveries(self) -> DataFrame:
+        delivered = self.inputs.table("order_detail")
+        return delivered if self.candidates is None else referred_to(delivered, "id", self._candidate_lines)
+
     @cached_property
     def _huge_orders(self) -> HotKeys:
-        return HotKeys.find(self.inputs.table("order_detail"), "order_id")
+        return HotKeys.find(self._candidate_lines, "order_id")
 
     def _lines_of_orders(self, order: tuple[str, ...]) -> OrderedGroups:
-        delivered = allocation.line_side(self.inputs.table("order_detail"))
-        return OrderedGroups.measure(delivered, self._huge_orders, order)
+        return OrderedGroups.measure(allocation.line_side(self._candidate_lines), self._huge_orders, order)

@@ -10,6 +10,8 @@ from tillhouse.functions.text import mark_tokens, matching_tokens
 from tillhouse.operators.dimensions import USER, Dimensions
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import latest_per_key, top_rows
+from tillhouse.operators.running import OrderedGroups, sum_before
+from tillhouse.session import materialize
 
 DIRECTIONS = {"desc": F.desc_nulls_last, "asc": F.asc_nulls_last}
 
@@ -37,13 +39,48 @@ def search_documents(
     """One page of the documents that share a title word with ``text`` and list ``actor``.
 
     They are sorted by their stored score, not by relevance; those without a score come last.
+    ``highlight`` is the title with the words of ``text`` marked.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"Expected a direction among {tuple(DIRECTIONS)}, got {direction!r}")
     has_actor = F.array_contains(F.col("actor_list.name"), actor)
     matches = documents.where(has_actor & (F.size(matching_tokens(F.col("name"), text)) > 0))
     order = [DIRECTIONS[direction]("score"), "id"]
-    return top_rows(matches.select("id", "name", "score"), order, size, offset)
+    page = top_rows(matches.select("id", "name", "score"), order, size, offset)
+    return page.withColumn("highlight", mark_tokens(F.col("name"), text))
+
+
+def search_in_bulk(documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """All pages of many searches like ``search_documents``, in one pass over the documents.
+
+    A request has a unique ``request_id``, ``text``, ``actor``, ``direction`` and ``page_size``. Each
+    of its matches gets ``rank_no``, ``page_no``, ``highlight`` and their ``total``. A request that
+    matches much of the index is ranked by several tasks.
+    """
+    actors = F.explode(F.array_distinct("actor_list.name")).alias("actor")
+    name, text, score = F.col("name"), F.col("text"), F.col("score")
+    refusal = F.raise_error(f"Expected a direction among {tuple(DIRECTIONS)}")
+    sign = F.when(F.col("direction") == "desc", -1).when(F.col("direction") == "asc", 1).otherwise(refusal)
+    order = {
+        "unscored": score.isNull(),
+        "not_a_number": sign * F.isnan(score).cast("int"),
+        "signed_score": sign * F.nanvl(score, F.lit(0.0)) + 0.0,
+    }
+    matches = documents.select("id", name, score, actors).join(requests, "actor")
+    matches = matches.where(F.size(matching_tokens(name, text)) > 0).withColumns(order)
+    highlight = mark_tokens(name, text).alias("highlight")
+    matches = materialize(matches.select("request_id", "page_size", "id", score, highlight, *order), "matches")
+    rankings = OrderedGroups.measure(matches, "request_id", [*order, "id"])
+    ranked = rankings.with_running(matches, ahead=sum_before(F.lit(1))).fillna({"ahead": 0})
+    return lookup(ranked, matches.groupBy("request_id").count(), "request_id", hot=rankings.hot).selectExpr(
+        "request_id",
+        "int(ahead + 1) AS rank_no",
+        "int(ahead div page_size + 1) AS page_no",
+        "count AS total",
+        "id",
+        "score",
+        "highlight",
+    )
 
 
 def highlight_documents(documents: DataFrame, text: str) -> DataFrame:
@@ -76,7 +113,7 @@ def page_of_lines(
     buyers = dimensions.read(USER).select(
         F.col("id").alias("user_id"),
         labels.gender_name().alias("user_gender"),
-        labels.age().alias("user_age"),
+        "birthday",
         "user_level",
     )
     described = dimensions.with_sku_columns(lookup(lines, buyers, "user_id"), "tm_id")
@@ -86,7 +123,7 @@ def page_of_lines(
         "user_id",
         "sku_id",
         "user_gender",
-        "user_age",
+        labels.age(day=F.col("dt")).alias("user_age"),
         "user_level",
         "sku_price",
         "sku_name",
@@ -98,7 +135,7 @@ def page_of_lines(
 
 def buyer_facets(matches: DataFrame, dimensions: Dimensions, labels: UserLabels) -> DataFrame:
     """The number and share of all matching lines by the buyers' age band and gender."""
-    buyers = dimensions.with_user(matches.groupBy("user_id").count(), labels)
+    buyers = dimensions.with_user(matches.groupBy("user_id", "dt").count(), labels, F.col("dt"))
     facets = (
         buyers.withColumnsRenamed({"user_age_group": "age", "user_gender": "gender"})
         .unpivot("count", ["age", "gender"], "facet", "name")

@@ -20,11 +20,6 @@ class Wait:
     seconds: int
     whole_slots: bool = False
 
-    @property
-    def longest_gap(self) -> int:
-        """A bound on the seconds between the arrivals of a pair."""
-        return self.seconds + (SLOT_SECONDS if self.whole_slots else 0)
-
     def allows(self) -> Column:
         """Whether the header and the line of a pair arrived close enough together."""
         gap = self._start("header_arrived_at") - self._start("line_arrived_at")

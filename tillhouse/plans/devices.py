@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import batch, live
-from tillhouse.operators import devices, graphs, logs, sketches
+from tillhouse.jobs import batch, live, serving
+from tillhouse.operators import devices, graphs, logs, sketches, visits
 from tillhouse.operators.sales import OrderHistory
 from tillhouse.plans import settings
-from tillhouse.plans.runs import progress_of, run_batch, run_stream
+from tillhouse.plans.runs import run_batch, run_stream
 from tillhouse.sources.inputs import ShopInputs
-from tillhouse.streaming.devices import all_sessions
 
 
 def dau_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +69,12 @@ def stream_dau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's visits on the live log stream, whether closed or still open."""
-    warehouse = run_stream(spark, data_dir, live.device_sessions)
-    return all_sessions(warehouse, progress_of(warehouse))
+    return serving.device_sessions(run_stream(spark, data_dir, live.device_sessions))
+
+
+def page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's visits and devices that reach each page, and those that get there in order from home."""
+    return visits.page_funnel(logs.usable_logs(ShopInputs(spark, data_dir).table("app_log")))
 
 
 def _launches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,29 @@ SESSIONS = statement(
         FROM (SELECT DISTINCT mid, event_time FROM usable_logs WHERE {_ON_TIME}))""",
     ),
 )
+
+PAGE_FUNNEL = statement(
+    """
+    SELECT began::DATE AS dt, step_no, page_id, count(saw) AS visits, count(DISTINCT mid) FILTER (saw) AS devices,
+        count(got_at) AS funnel_visits, count(DISTINCT mid) FILTER (got_at IS NOT NULL) AS funnel_devices
+    FROM (SELECT DISTINCT mid, began, steps.* FROM in_visits, steps)
+    LEFT JOIN (SELECT DISTINCT mid, began, step_no, true AS saw FROM page_views) USING (mid, began, step_no)
+    LEFT JOIN reached USING (mid, began, step_no)
+    GROUP BY ALL""",
+    LOGS,
+    (
+        """steps AS (
+        SELECT unnest([1, 2, 3, 4, 5]) AS step_no, unnest(['home', 'search', 'product', 'cart', 'checkout']) AS page_id)""",
+        """in_visits AS (
+        SELECT *, max(event_time) FILTER (pause IS NULL OR pause > 1800000) OVER (PARTITION BY mid ORDER BY ts) AS began
+        FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) AS pause FROM usable_logs))""",
+        """page_views AS (
+        SELECT mid, began, step_no, ts FROM in_visits JOIN steps ON page_id = (doc ->> '$.page.page_id')
+        WHERE NOT is_start)""",
+        """reached AS (
+        SELECT mid, began, step_no, min(ts) AS got_at FROM page_views WHERE step_no = 1 GROUP BY ALL
+        UNION ALL
+        SELECT mid, began, v.step_no, min(ts) FROM reached r JOIN page_views v USING (mid, began)
+        WHERE v.step_no = r.step_no + 1 AND ts > got_at GROUP BY ALL)""",
+    ),
+)

@@ -61,6 +61,11 @@ def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch(spark, data_dir, batch.rebuild_calendar, settings.CALENDAR_YEARS).calendar.read()
 
 
+def calendar_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of every year that the orders or the holiday ranges refer to."""
+    return run_batch(spark, data_dir, batch.rebuild_calendar).calendar.read()
+
+
 def spu_from_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products as derived from their SKUs."""
     return run_batch(spark, data_dir, batch.rebuild_products).derived_products.read()

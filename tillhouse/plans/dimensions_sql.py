@@ -116,13 +116,22 @@ CURRENT_SKUS = statement(
     ),
 )
 
-CALENDAR = f"""
+_CALENDAR_COLUMNS = f"""
     SELECT strftime(dt, '%Y%m%d')::INT AS date_id, week(dt)::INT AS week_id,
         dayofweek(dt)::INT + 1 AS week_day, day(dt)::INT AS day, month(dt)::INT AS month,
         quarter(dt)::INT AS quarter, year(dt)::INT AS year,
-        (dayname(dt) IN ('Friday', 'Saturday'))::INT AS is_workday, {HOLIDAY_OF_DT} AS holiday_id
+        (dayname(dt) IN ('Friday', 'Saturday'))::INT AS is_workday, {HOLIDAY_OF_DT} AS holiday_id"""
+
+CALENDAR = f"""{_CALENDAR_COLUMNS}
     FROM generate_series(DATE '2021-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS days(dt)"""
 
+CALENDAR_IN_USE = statement(
+    f"""{_CALENDAR_COLUMNS}
+    FROM generate_series(DATE '1970-01-01', DATE '2099-12-31', INTERVAL 1 DAY) AS days(dt)
+    WHERE year(dt) IN (SELECT year(create_time) FROM headers UNION SELECT year_id FROM holiday_year)""",
+    ORDERS,
+)
+
 DERIVED_PRODUCTS = """
     SELECT spu_id, regexp_extract(max(sku_name), '(?s)^.{8}[^ ]* ') AS spu_name,
         '共' || count(*) || '个sku' AS description, max(category3_id) AS category3_id,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.jobs import batch, live
+from tillhouse.jobs import batch, live, serving
 from tillhouse.operators import baskets, graphs, messages, orders, promotions, sketches
 from tillhouse.operators.changes import CANAL, first_inserts
 from tillhouse.operators.sales import OrderHistory
@@ -66,6 +66,11 @@ def payments_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.payments.read().drop("dt")
 
 
+def order_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the times at which it was paid, cancelled, completed and refunded."""
+    return serving.order_milestones(run_stream(spark, data_dir, live.order_lifecycle))
+
+
 def split_order_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the order that it was ultimately split from."""
     return graphs.order_families(_orders(spark, data_dir))

@@ -216,3 +216,23 @@ EXACT_SKU_TRAFFIC = f"""
         count(*) AS sku_rows
     FROM (SELECT arrived_at::DATE AS arrival_day, sku_id FROM {in_utc("order_detail", "arrived_at")})
     WHERE sku_id IS NOT NULL GROUP BY arrival_day, sku_id"""
+
+ORDER_MILESTONES = statement(
+    f"""
+    SELECT order_id, arg_max_null(create_time, seq) AS create_time, arg_max_null(order_status, seq) AS order_status,
+        arg_max(op = 'delete', seq) AS deleted,
+        min(operate_time) FILTER (states.order_status = '1002') AS paid_time,
+        min(operate_time) FILTER (states.order_status = '1003') AS cancelled_time,
+        min(operate_time) FILTER (states.order_status = '1004') AS done_time,
+        min(operate_time) FILTER (states.order_status = '1005') AS refunding_time,
+        min(operate_time) FILTER (states.order_status = '1006') AS refunded_time
+    FROM (
+        SELECT id AS order_id, -1e30::HUGEINT AS seq, 'export' AS op, {ORDER_COLUMNS} FROM headers
+        UNION ALL
+        SELECT row_id, seq, op, {ORDER_FIELDS} FROM maxwell
+        WHERE table_name = 'order_info' AND row_id IS NOT NULL
+            AND op IN ('insert', 'bootstrap-insert', 'update', 'delete')) AS states
+    GROUP BY order_id""",
+    ORDERS,
+    CHANGED,
+)

@@ -87,7 +87,7 @@ def hourly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's running order count and amount after every 5-second slot."""
-    return run_stream(spark, data_dir, live.running_revenue).running_revenue.read()
+    return run_stream(spark, data_dir, live.running_revenue).running_revenue.current()
 
 
 def canal_to_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

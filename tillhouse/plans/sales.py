@@ -33,8 +33,8 @@ def order_wide_buffered_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide rows, without amounts, of the state-store join with a 20-second window."""
-    warehouse = run_stream(spark, data_dir, live.interval_join, settings.LABELS, SLIDING_WINDOW)
+    """The wide rows, without amounts, of the live join with a 20-second window."""
+    warehouse = run_stream(spark, data_dir, live.buffered_join, settings.LABELS, SLIDING_WINDOW)
     return warehouse.joined_lines.read()
 
 

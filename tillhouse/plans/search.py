@@ -20,7 +20,7 @@ def doc_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def page(direction: str, size: int) -> DataFrame:
         found = search.search_documents(documents, TITLE_WORDS, ACTOR, direction, size=size)
-        return found.select(F.lit(direction).alias("direction"), "*")
+        return found.select(F.lit(direction).alias("direction"), "*").drop("highlight")
 
     return union_all(page(*request) for request in settings.DOCUMENT_PAGE_SIZES.items())
 

@@ -137,11 +137,25 @@ ACTIVITY_ORDER = record(id=LONG, activity_id=LONG, order_id=LONG, create_time=TI
 # What jobs pass to each other, and what they set aside.
 
 MESSAGE = record(topic=TEXT, key=TEXT, body=TEXT, arrived_at=TIME, seq=LONG, pos=INT, op=TEXT)
+ARCHIVED_CHANGE = record(DB_CHANGES, dt=DAY)
+READ_MARK = record(log=TEXT, consumer=TEXT, read_before=TIME)
 REJECT = record(source_id=LONG, arrived_at=TIME, body=TEXT, reason=TEXT)
 
 # Orders.
 
 ORDER_CHANGE = record(record(seq=LONG, op=TEXT), ORDER)
+ORDER_STATE = subset(ORDER, "id", "create_time", "order_status", "operate_time")
+ORDER_LIFECYCLE = record(
+    order_id=LONG,
+    create_time=TIME,
+    order_status=TEXT,
+    deleted=FLAG,
+    paid_time=TIME,
+    cancelled_time=TIME,
+    done_time=TIME,
+    refunding_time=TIME,
+    refunded_time=TIME,
+)
 USER_STATUS = record(user_id=LONG, if_consumed=TEXT)
 FLAGGED_ORDER = record(
     id=LONG, user_id=LONG, create_time=TIME, in_history=FLAG, if_first_order=TEXT

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_NAMES: set[str] = set()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,7 +67,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
         root = _process_folder().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    _SCRATCH_NAMES.add(name)
+    return f"{root.rstrip('/')}/{name}"
+
+
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a folder that ``scratch_path`` made for this process alone."""
+    steps = path.split("/")
+    return ".." not in steps and not _SCRATCH_NAMES.isdisjoint(steps)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,7 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-# The temporary folders that this process has made. Nothing else can be discarded.
+from tillhouse.session import is_scratch
+
+# The temporary folders that this process has made. Only they and its scratch files can be discarded.
 _DISPOSABLE: set[str] = set()
 
 
@@ -51,6 +53,10 @@ class Folder:
         entries = f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:] if listing else []
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this location."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> "Folder":
         """Make sure that the folder exists."""
         self._files.mkdirs(self._path)
@@ -66,17 +72,16 @@ class Folder:
             output.close()
         draft._move_to(self / f"{uuid.uuid4().hex}.txt")
 
-    def add_folder(self, name: object, write: Callable[[str], None], disposable: bool = False) -> None:
+    def add_folder(self, name: object, write: Callable[[str], bool | None], disposable: bool = False) -> None:
         """Make the subfolder ``name``, all or nothing, unless it is there already.
 
-        ``write`` is given a hidden path to fill. If it writes no files, no subfolder appears.
+        ``write`` is given a hidden path to fill. If it writes no files or returns False, none appears.
         """
         target, draft = self / name, self._draft()
         if target.exists():
             return
         try:
-            write(draft.uri)
-            if draft.names():
+            if write(draft.uri) is not False and draft.names():
                 draft._move_to(target)
                 if disposable:
                     _DISPOSABLE.add(target.uri)
@@ -84,10 +89,10 @@ class Folder:
             self._files.delete(draft._path, True)
 
     def discard(self) -> None:
-        """Delete the folder if this process added it as disposable; otherwise leave it."""
-        if self.uri in _DISPOSABLE:
+        """Delete what this process added as disposable or wrote as scratch. Leave anything else."""
+        if self.uri in _DISPOSABLE or is_scratch(self.uri):
             self._files.delete(self._path, True)
-            _DISPOSABLE.remove(self.uri)
+            _DISPOSABLE.discard(self.uri)
 
     def merge_into(self, target: "Folder") -> None:
         """Move the folder's files to the same places under ``target``. Safe to repeat."""
@@ -114,3 +119,10 @@ class Folder:
     @cached_property
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def discard_all(places: list[Folder]) -> list[str]:
+    """Discard what this process may, and list what is still there."""
+    for place in places:
+        place.discard()
+    return [place.uri for place in places if place.exists()]

@@ -21,17 +21,34 @@ _PARTITION_BITS = 16
 _SOURCES_OF = {"app_log": ("app_log",), "db_changes": ("maxwell", "canal")}
 
 
-def reader_options(
-    servers: str, topics: Sequence[str], offsets: Offsets = "earliest", group: str | None = None
-) -> dict[str, str]:
-    """Options for Spark's Kafka source. ``offsets`` apply only to a stage that has no progress yet."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
-        "startingOffsets": offsets if isinstance(offsets, str) else json.dumps(offsets),
-        "includeHeaders": "true",
-    }
-    return {**options, "groupIdPrefix": group} if group else options
+@dataclass(frozen=True)
+class Kafka:
+    """A cluster, and how the jobs read from it.
+
+    ``group`` names the consumer. ``offsets`` apply only to a stage that has no progress yet, and must
+    name all partitions of its topics or none. ``records_per_batch`` works off a backlog in steps.
+    """
+
+    servers: str
+    group: str | None = None
+    offsets: Offsets = "earliest"
+    records_per_batch: int | None = None
+
+    def reader_options(self, topics: Sequence[str]) -> dict[str, str]:
+        """Options for Spark's Kafka source."""
+        start = self.offsets
+        if not isinstance(start, str):
+            own = {topic: start[topic] for topic in topics if topic in start}
+            start = json.dumps(own) if own else "earliest"
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(topics),
+            "startingOffsets": start,
+            "includeHeaders": "true",
+            "groupIdPrefix": self.group,
+            "maxOffsetsPerTrigger": self.records_per_batch,
+        }
+        return {name: str(value) for name, value in options.items() if value}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -42,17 +59,15 @@ class KafkaInputs(ShopInputs):
     should be stamped with the broker's append time, which then is the time of arrival.
     """
 
-    servers: str
+    kafka: Kafka
     topics: Mapping[str, str] = field(default_factory=dict)
-    offsets: Offsets = "earliest"
-    group: str | None = None
 
     def stream(self, name: str) -> DataFrame:
         """The table's rows as a stream, from Kafka if it has a topic there."""
         sources = {self.topics[s]: s for s in _SOURCES_OF.get(name, ()) if s in self.topics}
         if not sources:
             return super().stream(name)
-        options = reader_options(self.servers, list(sources), self.offsets, self.group)
+        options = self.kafka.reader_options(list(sources))
         return as_raw_input(self.spark.readStream.load(format="kafka", **options), name, sources)
 
 
@@ -61,16 +76,16 @@ class KafkaTopics:
     """The topics between jobs on Kafka. Delivery is at least once: a replayed batch is sent again."""
 
     spark: SparkSession
-    servers: str
+    kafka: Kafka
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send each message to the topic that it names."""
         writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        writer.option("kafka.bootstrap.servers", self.kafka.servers).save()
 
     def subscribe(self, *topics: str) -> DataFrame:
         """The messages of some topics as a stream."""
-        options = reader_options(self.servers, topics)
+        options = self.kafka.reader_options(topics)
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
 

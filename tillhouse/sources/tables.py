@@ -3,24 +3,33 @@
 Spark replays a micro-batch, under the same id, if it stopped before recording that the batch
 was done. Each table therefore stores a batch id at most once. A table belongs to one writer
 and that writer's progress folder: with new progress, start a new table.
+
+Merging and rewriting never depend on deleting. Reads skip what has been superseded, ``tidy``
+deletes what of it this process made, and lists the rest for the storage's retention policy.
 """
 
-from collections.abc import Callable
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from math import ceil, inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import conform, without
-from tillhouse.sources.folders import Folder
+from tillhouse.operators.joins import referred_to, union_all
+from tillhouse.schemas import DAY, conform, without
+from tillhouse.sources.folders import Folder, discard_all
 
 Merge = Callable[[DataFrame], DataFrame]
 
 INITIAL_LOAD = -1
 """The batch id of what a table holds before its stream starts."""
 
+FILE_BYTES = 128 << 20
+
 _BATCH = "batch_id="
 
 
@@ -40,6 +49,16 @@ class _Parquet:
             rows = rows.hint("rebalance", self.partition_by)
         return rows.write.partitionBy(self.partition_by)
 
+    def _unless_empty(self, rows: DataFrame) -> Callable[[str], bool]:
+        """A writer for ``add_folder``. Without partitions, Spark writes a file even for no rows."""
+
+        def write(path: str) -> bool:
+            self._writer(rows).parquet(path)
+            draft = Folder(self.folder.spark, path)
+            return bool(self.partition_by) or len(draft.names()) > 1 or not self._scan(draft, [draft]).isEmpty()
+
+        return write
+
     def _refuse_if_behind(self, batch_id: int, stored: list[int]) -> None:
         """Only the last batch is ever replayed, so an older id means that progress was lost."""
         if INITIAL_LOAD < batch_id < max(stored, default=batch_id):
@@ -63,17 +82,32 @@ class Table(_Parquet):
 
     def read(self) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
-        return self._scan(self.folder, [self.folder] if self.folder.exists() else [])
+        if not self._rewrites():
+            return self._scan(self.folder, [self.folder] if self.folder.exists() else [])
+        replaced = self._replaced()
+
+        def live(partition: Folder) -> list[Folder]:
+            gone = replaced.get(partition.name)
+            return [partition / name for name in partition.names() if name not in gone] if gone else [partition]
+
+        return union_all(
+            self._scan(root, [path for name in root.names() for path in live(root / name)]) for root in self._roots()
+        )
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, or all of a table without partitions."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.uri, mode="overwrite")
+        if self._rewrites():
+            self._supersede(self._writer(rows))
+        else:
+            self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, mode="overwrite")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Replace one partition, even with no rows."""
-        partition = self.folder / f"{self.partition_by}={value}"
-        Table(partition, without(self.schema, self.partition_by)).replace(rows.hint("rebalance"))
+        if self._rewrites():
+            self._supersede(self._writer(rows.withColumn(self.partition_by, F.lit(value))), [str(value)])
+        else:
+            partition = self.folder / f"{self.partition_by}={value}"
+            Table(partition, without(self.schema, self.partition_by)).replace(rows.hint("rebalance"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch exactly once.
@@ -84,17 +118,97 @@ class Table(_Parquet):
         received = self.folder / "_received"
         earlier = sorted(map(int, received.names()))
         self._refuse_if_behind(batch_id, earlier)
-        received.add_folder(batch_id, self._writer(rows).parquet, disposable=True)
+        received.add_folder(batch_id, self._unless_empty(rows), disposable=True)
         (received / batch_id).merge_into(self.folder)
         for done in earlier[:-1]:
             (received / done).discard()
 
+    @property
+    def is_daily(self) -> bool:
+        """Whether the table has a folder per day."""
+        return bool(self.partition_by) and self.schema[self.partition_by].dataType == DAY
+
+    def by_day(self) -> DataFrame:
+        """The rows of a daily table, with their day as ``dt``."""
+        return self.read().withColumn("dt", F.col(self.partition_by))
+
+    def files(self) -> dict[str, list[Folder]]:
+        """The files that hold the rows of each partition, by its value as text."""
+        replaced, found = self._replaced(), defaultdict(list)
+        for partition in (root / name for root in self._roots() for name in root.names()):
+            for name in set(partition.names()) - replaced.get(partition.name, set()):
+                found[_value(partition.name)].append(partition / name)
+        return dict(found)
+
+    def rewrite(self, values: Collection[object], change: Merge) -> None:
+        """Replace the rows of some partitions with ``change`` of them, in one atomic step."""
+        if values:
+            rows = self.read().where(F.col(self.partition_by).isin(*values))
+            self._supersede(self._writer(change(rows)), list(map(str, values)))
+
+    def merge_small_files(self, below: object, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the partitions below a value that have twice the files that their size calls for."""
+        value = F.col(self.partition_by).cast("string")
+        while True:
+            closed = {name: files for name, files in self.files().items() if name < str(below) and len(files) > 1}
+            needed = {name: ceil(sum(map(Folder.size, files)) / file_bytes) for name, files in closed.items()}
+            needed = {name: count for name, count in needed.items() if len(closed[name]) >= 2 * count}
+            if not needed:
+                return
+            counts = F.map_from_arrays(F.lit(list(needed)), F.lit(list(needed.values())))
+            file = F.pmod(F.xxhash64(*self.schema.names), counts[value])
+            rows = self.read().where(value.isin(*needed)).repartition(sum(needed.values()), value, file)
+            self._supersede(rows.write.partitionBy(self.partition_by), needed)
+
+    def tidy(self) -> list[str]:
+        """Complete the rewrites whose old files are gone or can be discarded, and list what is left.
+
+        Until then, other tools that read the table's folder see the rows from before the rewrite.
+        """
+        left = []
+        for partition, names in self._replaced().items():
+            for folder in (root / partition for root in self._roots()):
+                left += discard_all([folder / name for name in names.intersection(folder.names())])
+        if left:
+            return left
+        for rewrite in self._rewrites():
+            (rewrite / "rows").merge_into(self.folder)
+        return discard_all(self._rewrites())
+
+    def _supersede(self, writer: DataFrameWriter, values: Collection[str] = ()) -> None:
+        """Store new files for some partitions, and for all that they fall in, with the names of the old."""
+
+        def write(path: str) -> None:
+            draft = Folder(self.folder.spark, path)
+            writer.parquet((draft / "rows").uri)
+            touched = {*values, *map(_value, (draft / "rows").names())}
+            old = (f"{self.partition_by}={value}/{file.name}\n" for value in touched for file in files.get(value, ()))
+            (draft / "replaces").add_text("".join(old))
+
+        files = self.files()
+        (self.folder / "_rewrites").add_folder(uuid.uuid4().hex, write, disposable=True)
+
+    def _rewrites(self) -> list[Folder]:
+        return [self.folder / "_rewrites" / name for name in (self.folder / "_rewrites").names()]
+
+    def _roots(self) -> list[Folder]:
+        return [self.folder, *(rewrite / "rows" for rewrite in self._rewrites())]
+
+    def _replaced(self) -> dict[str, set[str]]:
+        """For each partition folder, the names of its files that rewrites have replaced."""
+        lists, replaced = [(rewrite / "replaces").uri for rewrite in self._rewrites()], defaultdict(set)
+        for (path,) in self.folder.spark.read.text(lists).collect() if lists else ():
+            partition, _, name = path.partition("/")
+            replaced[partition].add(name)
+        return dict(replaced)
+
 
 class _Part(NamedTuple):
-    """A folder of a log: one batch, or a snapshot of all batches up to ``batch_id``."""
+    """A folder of a log: one batch, or a snapshot of the batches from ``first`` to ``batch_id``."""
 
     batch_id: int
     revision: int
+    first: float
     folder: Folder
 
 
@@ -103,15 +217,19 @@ class BatchLog(_Parquet):
     """A table with one folder per micro-batch, which appears at once and never changes.
 
     Readers and downstream streams thus see whole batches only, and a job can ask what the
-    table held before a given batch.
+    table held before a given batch. ``looks_back`` says that its own writer does, so that view
+    must be kept for a replay of the last batch.
     """
 
+    looks_back: bool = field(default=True, kw_only=True)
+    disposable: bool = field(default=False, kw_only=True)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch together with its id, all or nothing. A stored id is left as it is."""
         parts = self._needed()
         self._refuse_if_behind(batch_id, [part.batch_id for part in parts])
         if not any(part.revision and batch_id <= part.batch_id for part in parts):
-            self.folder.add_folder(f"{_BATCH}{batch_id}", self._writer(rows).parquet)
+            self.folder.add_folder(f"{_BATCH}{batch_id}", self._unless_empty(rows), self.disposable)
 
     def next_batch_id(self) -> int:
         """The id for a write that does not come from a stream."""
@@ -135,30 +253,47 @@ class BatchLog(_Parquet):
         The writer and readers may carry on meanwhile, because no file is touched.
         """
         if parts := self._needed():
-            name = f"{_BATCH}{parts[-1].batch_id}.{parts[-1].revision + 1}"
-            self._snapshots.add_folder(name, self._writer(merge(self._read(parts))).parquet)
+            self._snapshot(parts, merge)
+
+    def folders(self) -> list[Folder]:
+        """The folders that hold the table's rows, oldest first."""
+        return [part.folder for part in self._needed()]
 
     def superseded(self) -> list[str]:
         """Folders that neither reads nor a replay still need, for a retention policy to expire."""
-        stored = _parts(self.folder) + _parts(self._snapshots)
-        needed = self._needed() + self._needed(before=self.next_batch_id() - 1)
-        return [part.folder.uri for part in stored if part not in needed]
+        needed = self._needed() + (self._needed(before=self.next_batch_id() - 1) if self.looks_back else [])
+        return [part.folder.uri for part in self._stored() if part not in needed]
+
+    def tidy(self) -> list[str]:
+        """Discard what can be of the ``superseded`` folders, and list the rest."""
+        return discard_all([Folder(self.folder.spark, uri) for uri in self.superseded()])
 
     @property
     def _snapshots(self) -> Folder:
         return self.folder / "_snapshots"
 
+    def _snapshot(self, parts: list[_Part], merge: Merge) -> None:
+        revision = max(part.revision for part in parts) + 1
+        first = "" if parts[0] == self._needed()[0] else f".{parts[0].first}"
+        write = self._writer(merge(self._read(parts))).parquet
+        self._snapshots.add_folder(f"{_BATCH}{parts[-1].batch_id}.{revision}{first}", write, self.disposable)
+
+    def _stored(self) -> list[_Part]:
+        return _parts(self.folder) + _parts(self._snapshots)
+
     def _needed(self, before: int | None = None) -> list[_Part]:
-        """The latest snapshot, if there is one, and the batches that came after it."""
-        snapshots, batches = _parts(self._snapshots, before), _parts(self.folder, before)
-        if not snapshots:
-            return batches
-        return [snapshots[-1], *(b for b in batches if b.batch_id > snapshots[-1].batch_id)]
+        """The parts that hold each batch once, in its latest revision."""
+        needed, bound = [], inf if before is None else before
+        for part in sorted(self._stored(), key=lambda part: part[:2], reverse=True):
+            if part.batch_id < bound:
+                needed.append(part)
+                bound = part.first
+        return needed[::-1]
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         rows = self._scan(self.folder, [part.folder for part in parts if not part.revision])
-        if parts and parts[0].revision:
-            return self._scan(self._snapshots, [parts[0].folder]).unionByName(rows)
+        if snapshots := [part.folder for part in parts if part.revision]:
+            return self._scan(self._snapshots, snapshots).unionByName(rows)
         return rows
 
 
@@ -166,18 +301,24 @@ class BatchLog(_Parquet):
 class KeyedTable(BatchLog):
     """A table with one row per key, kept as a log that ``merge`` reduces when it is read.
 
-    A write costs as much as its batch, not as the table. Every ``compact_every`` batches the log
-    is reduced to a snapshot, so that reads do not slow down with the table's age.
+    A write costs as much as its batch, not as the table. So that reads need not open a folder for
+    every batch, each ``fan_in`` small folders of one generation are merged, as long as they make a
+    single file. Anything larger is left to ``compact_if_worthwhile``, outside the stream.
+
+    Files are in the order of ``sort_by``, so ``matching`` reads only those that can hold its keys.
     """
 
     merge: Merge = field(kw_only=True)
-    compact_every: int = field(default=30, kw_only=True)
+    sort_by: str | None = field(default=None, kw_only=True)
+    fan_in: int = field(default=8, kw_only=True)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, once."""
         self.append(self.merge(conform(rows, self.schema)), batch_id)
-        if sum(not part.revision for part in self._needed()) >= self.compact_every:
-            self.compact(self.merge)
+        if self.disposable and self._mergeable():
+            self.tidy()
+        while parts := self._mergeable():
+            self._snapshot(parts, lambda some: self.merge(some).repartition(1))
 
     def current(self, before: int | None = None) -> DataFrame:
         """One row per key, now or as it stood before a batch."""
@@ -185,12 +326,52 @@ class KeyedTable(BatchLog):
         rows = self._read(parts)
         return conform(self.merge(rows), self.schema) if len(parts) > 1 else rows
 
+    def matching(self, rows: DataFrame, *also: str, before: int | None = None) -> DataFrame:
+        """The ``current`` rows that equal one of some rows in ``sort_by`` and the columns ``also``."""
+        table = self.current(before)
+        return table if self.is_blank(before) else referred_to(table, self.sort_by, rows, also=also)
+
+    def by_day(self) -> DataFrame:
+        """The ``current`` rows with a null ``dt``, for reports that cover daily tables too."""
+        return self.current().withColumn("dt", F.lit(None).cast(DAY))
+
+    def is_blank(self, before: int | None = None) -> bool:
+        """Whether nothing has been written, at all or before a batch."""
+        return not self._needed(before)
+
+    def rewrite(self, change: Merge) -> None:
+        """Replace the table with one sorted snapshot of ``change`` of its current rows."""
+
+        def snapshot(rows: DataFrame) -> DataFrame:
+            rows = change(self.merge(rows))
+            return rows.repartitionByRange(self.sort_by) if self.sort_by else rows
+
+        self.compact(snapshot)
 
-def _parts(folder: Folder, before: int | None = None) -> list[_Part]:
-    """The folders named ``batch_id=<id>`` or ``batch_id=<id>.<revision>``, oldest first."""
+    def compact_if_worthwhile(self, min_share: float = 0.0) -> None:
+        """Make the table one snapshot if its changes are more than ``min_share`` of the last one's size."""
+        sizes = [folder.size() for folder in self.folders()]
+        if sum(sizes[1:]) > min_share * sum(sizes[:1]):
+            self.rewrite(lambda rows: rows)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows)
+
+    def _mergeable(self) -> list[_Part]:
+        parts = [part for part in self._needed()[-self.fan_in :] if part.batch_id != INITIAL_LOAD]
+        alike = len(parts) == self.fan_in and len({part.revision for part in parts}) == 1
+        return parts if alike and sum(part.folder.size() for part in parts) <= FILE_BYTES else []
+
+
+def _parts(folder: Folder) -> list[_Part]:
+    """The folders named ``batch_id=<id>``, with ``.<revision>`` and perhaps ``.<first>`` if merged."""
     parts = []
     for name in folder.names():
-        batch_id, _, revision = name.removeprefix(_BATCH).partition(".")
-        if before is None or int(batch_id) < before:
-            parts.append(_Part(int(batch_id), int(revision or 0), folder / name))
-    return sorted(parts)
+        batch_id, *merged = map(int, name.removeprefix(_BATCH).split("."))
+        revision, first = (*merged, -inf)[:2] if merged else (0, batch_id)
+        parts.append(_Part(batch_id, revision, first, folder / name))
+    return parts
+
+
+def _value(partition: str) -> str:
+    return partition.partition("=")[2]

@@ -6,11 +6,13 @@ the warehouse and is kept from hop to hop. ``seq`` and ``pos`` place it in the f
 
 import hashlib
 import re
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import instant_literal
 from tillhouse.schemas import MESSAGE, TEXT, record
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import BatchLog
@@ -53,6 +55,13 @@ class FileTopics:
         """Everything published so far."""
         return self.log.read().drop("channel")
 
+    def batches_before(self, moment: datetime) -> list[Folder]:
+        """The batches whose messages all arrived before a moment, except the last, which guards against a replay."""
+        batch = F.regexp_extract(F.input_file_name(), ".*/(batch_id=[^/]+)/", 1)
+        later = self.log.read().where(F.col("arrived_at") >= instant_literal(moment))
+        unread = {name for (name,) in later.select(batch).distinct().collect()}
+        return [folder for folder in self.log.folders()[:-1] if folder.name not in unread]
+
 
 def _channel(topic: str) -> str:
     return topic if re.fullmatch(_PLAIN_NAME, topic) else hashlib.sha256(topic.encode()).hexdigest()

@@ -1,23 +1,25 @@
 """Stages whose results do not depend on where micro-batches begin and end.
 
-``dropDuplicates`` keeps an arbitrary row among those of one micro-batch, and shuffles every copy
-of a hot key to one task. Here the state store holds only the keys, and marks each key in the
-micro-batch that first has it. The earliest row of a marked key is then picked with an ordinary
-aggregate. Both steps combine rows before they shuffle.
+``dropDuplicates`` keeps an arbitrary row among those of one micro-batch, shuffles every copy of a
+hot key to one task, and either holds all keys in the state store for ever or drops late rows. Here
+the earliest row of each key is picked with an aggregate, and the keys of earlier batches are in a
+table, of which a batch reads only the ranges around its own. However late a row comes, it counts
+if it is the first of its key and is ignored if not.
 
 Streams need the column ``arrived_at``. ``seq`` and ``pos`` break ties where they exist.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import slot_start
 from tillhouse.operators.joins import union_all
-from tillhouse.session import cached
+from tillhouse.operators.keyed import first_per_key
+from tillhouse.session import cached, side_by_side
 from tillhouse.streaming.progress import END_OF_INPUT, Carry, Progress
 from tillhouse.streaming.runtime import MicroBatch, Sink, Stage
 
@@ -30,30 +32,55 @@ class TimedBatch(MicroBatch):
     """A micro-batch with which every row that arrived before ``clock`` has been released."""
 
     clock_micros: int
+    previous_micros: int
 
     @property
     def clock(self) -> Column:
         """The clock as a timestamp. It is always the start of a slot."""
         return F.timestamp_micros(F.lit(self.clock_micros))
 
+    @property
+    def previous_clock(self) -> Column:
+        """The clock of the batch before."""
+        return F.timestamp_micros(F.lit(self.previous_micros))
+
     def carrying(self, carry: Carry) -> Sink:
         """A sink for rows that wait for the next batch. After the end of input, none do."""
         return carry.leave if self.clock_micros < END_OF_INPUT else lambda rows, batch_id: None
 
 
+class SeenKeys:
+    """The keys that a stage has processed. The first column is an integer, a day or an instant."""
+
+    def __init__(self, progress: Progress, keys: StructType) -> None:
+        self._names = keys.names
+        self._table = progress.table("seen", keys, lambda rows: rows, sort_by=keys.names[0])
+
+    def process_new(self, batch: MicroBatch, rows: DataFrame, process: Callable[[DataFrame], None]) -> None:
+        """Process those of some cached rows, one per key, whose key no earlier batch has had."""
+        if not self._table.is_blank(before=batch.id):
+            seen = self._table.matching(rows, *self._names[1:], before=batch.id)
+            rows = batch.keep(rows.join(seen, self._names, "left_anti").select(*rows.columns))
+        side_by_side(batch.spark, lambda: process(rows), lambda: self._table.upsert(rows, batch.id))
+
+
 def distinct_stage(
     progress: Progress,
     stream: DataFrame,
     keys: Sequence[str],
     process: Callable[[MicroBatch, DataFrame], None],
+    may_repeat: bool = True,
 ) -> Stage:
-    """A stage that processes each key once, at once, for streams whose repeats are exact copies."""
+    """A stage that processes the first arrival of each key at once, without waiting for its slot to end."""
+    if not may_repeat:
+        return Stage(progress, stream, process)
+    seen = SeenKeys(progress, stream.select(*keys).schema)
+    order = [name for name in _ARRIVAL_ORDER if name in stream.columns]
 
-    def process_new(batch: MicroBatch, marked: DataFrame) -> None:
-        sightings = batch.keep(_per_key(marked, [stream], keys))
-        process(batch, sightings.where("is_new").select("row_0.*"))
+    def process_new(batch: MicroBatch, rows: DataFrame) -> None:
+        seen.process_new(batch, batch.keep(first_per_key(rows, keys, order)), lambda new: process(batch, new))
 
-    return Stage(progress, _marked([stream], keys, progress.remember_for), process_new, "update")
+    return Stage(progress, stream, process_new)
 
 
 def first_arrival_stage(
@@ -71,38 +98,32 @@ def first_arrival_stage(
     order are processed late; they are not dropped.
 
     ``one_source`` says that the streams are cut from the same source, so a row of any of them moves
-    time for all. Without ``may_repeat``, each key is trusted to come once, and no state is kept.
+    time for all. Without ``may_repeat``, each key is trusted to come once, and none is remembered.
     """
     open_slot = progress.carry("open_slot")
     heartbeats = progress.heartbeats().withColumn("lane", F.lit(_HEARTBEAT))
+    lanes = _in_lanes(streams, keys)
+    seen = SeenKeys(progress, lanes.select(*keys, "lane").schema)
 
-    def process_whole_slots(batch: MicroBatch, marked: DataFrame) -> None:
-        present = open_slot.added_to(marked, batch.id)
-        per_key = _per_key(present, streams, keys) if may_repeat else present
-        sightings = batch.cleanup.enter_context(cached(per_key))
-        clock = _read_clock(sightings, len(streams), one_source)
-        timed = TimedBatch(batch.spark, batch.id, batch.cleanup, clock)
-        due = F.col("earliest.arrived_at") < timed.clock
-        released = sightings.where(F.col("is_new") & due)
-        lanes = range(len(streams))
-        process(timed, *(released.where(F.col("lane") == i).select(f"row_{i}.*") for i in lanes))
-        # Repeats in the open slot are carried too: they tell the next batch how far time has got.
-        recent = sightings.where(F.col("latest") >= timed.clock)
-        timed.carrying(open_slot)(recent.withColumn("is_new", F.col("is_new") & ~due), batch.id)
-
-    if may_repeat:
-        rows = _marked(streams, keys, progress.remember_for)
-    else:
-        rows = _in_lanes(streams, keys).withColumn("is_new", F.lit(True))
-    return Stage(progress, union_all([rows, heartbeats]), process_whole_slots, "update")
+    def process_whole_slots(batch: MicroBatch, rows: DataFrame) -> None:
+        present = open_slot.added_to(rows.withColumn("carried_at", F.lit(-END_OF_INPUT)), batch.id)
+        sightings = batch.cleanup.enter_context(cached(_per_key(present, streams, keys) if may_repeat else present))
+        timed = TimedBatch(batch.spark, batch.id, batch.cleanup, *_read_clocks(sightings, len(streams), one_source))
+        due = sightings.where(F.col("earliest.arrived_at") < timed.clock)
 
+        def release(new: DataFrame) -> None:
+            process(timed, *(new.where(F.col("lane") == i).select(f"row_{i}.*") for i in range(len(streams))))
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add ``batch_time``, which tells micro-batches apart. Spark restores it on a replay.
+        # Repeats in the open slot are carried too: they tell the next batch how far time has got.
+        recent = sightings.where(F.col("latest") >= timed.clock)
+        recent = recent.withColumn("carried_at", F.lit(timed.clock_micros).cast("long"))
+        side_by_side(
+            batch.spark,
+            lambda: seen.process_new(batch, due, release) if may_repeat else release(due),
+            lambda: timed.carrying(open_slot)(recent, batch.id),
+        )
 
-    Stages that also order batches by it need a clock that is not set back across a restart.
-    """
-    return stream.withColumn("batch_time", F.current_timestamp())
+    return Stage(progress, union_all([lanes, heartbeats]), process_whole_slots)
 
 
 def _in_lanes(streams: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -121,35 +142,19 @@ def _in_lanes(streams: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return union_all(sightings(lane, stream) for lane, stream in enumerate(streams))
 
 
-def _marked(streams: Sequence[DataFrame], keys: Sequence[str], remember_for: timedelta | None) -> DataFrame:
-    """The streams in lanes, and a further row with ``is_new`` for every key not seen before."""
-    lane_keys = ["lane", *keys]
-    seen = [stream.selectExpr(f"{lane} AS lane", *keys, "arrived_at") for lane, stream in enumerate(streams)]
-    if remember_for:
-        delay = f"{remember_for.total_seconds()} seconds"
-        recent = union_all(lane.withWatermark("arrived_at", delay) for lane in seen)
-        marks = recent.dropDuplicatesWithinWatermark(lane_keys).selectExpr(*lane_keys, "true AS is_new")
-    else:
-        # A key is emitted only when this batch has it, so if it has one batch time, that is now.
-        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        marks = with_batch_time(union_all(seen)).groupBy(*lane_keys).agg(is_new).where("is_new")
-    return union_all([_in_lanes(streams, keys), marks])
-
-
-def _per_key(marked: DataFrame, streams: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    return marked.groupBy("lane", *keys).agg(
+def _per_key(sightings: DataFrame, streams: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    return sightings.groupBy("lane", *keys).agg(
         *(F.min_by(f"row_{lane}", "earliest").alias(f"row_{lane}") for lane in range(len(streams))),
         F.min("earliest").alias("earliest"),
-        F.max("latest").alias("latest"),
-        F.bool_or("is_new").alias("is_new"),
+        *(F.max(name).alias(name) for name in ("latest", "carried_at")),
     )
 
 
-def _read_clock(sightings: DataFrame, lanes: int, one_source: bool) -> int:
-    """The start of the slot in which rows may still arrive, in epoch microseconds."""
+def _read_clocks(sightings: DataFrame, lanes: int, one_source: bool) -> tuple[int, int]:
+    """The start of the slot in which rows may still arrive, now and a batch ago, in epoch microseconds."""
     latest = F.max("latest")
     micros = F.when(F.unix_micros(latest) < END_OF_INPUT, F.unix_micros(slot_start(latest)))
-    reached = dict(sightings.groupBy("lane").agg(micros.otherwise(END_OF_INPUT)).collect())
-    unknown = -END_OF_INPUT
+    per_lane = sightings.groupBy("lane").agg(micros.otherwise(END_OF_INPUT), F.max("carried_at")).collect()
+    reached, unknown = {lane: now for lane, now, _ in per_lane}, -END_OF_INPUT
     by_rows = (max if one_source else min)(reached.get(lane, unknown) for lane in range(lanes))
-    return max(by_rows, reached.get(_HEARTBEAT, unknown))
+    return max(by_rows, reached.get(_HEARTBEAT, unknown)), max([unknown, *(before for *_, before in per_lane)])

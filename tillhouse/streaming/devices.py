@@ -5,24 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of, hour_label, hour_number
+from tillhouse.functions.times import day_of, hour_of
 from tillhouse.operators import logs as app_logs
+from tillhouse.operators.keyed import as_changes
 from tillhouse.operators.logs import LATE_AFTER
 from tillhouse.operators.messages import as_rejects
-from tillhouse.streaming.arrivals import first_arrival_stage, with_batch_time
+from tillhouse.operators.visits import SESSION_GAP, merge_sessions
+from tillhouse.schemas import DEVICE_DAY, DEVICE_SESSION, subset
+from tillhouse.streaming.arrivals import SeenKeys, first_arrival_stage
 from tillhouse.streaming.progress import Progress
-from tillhouse.streaming.runtime import MicroBatch, Sink, Stage, sink_stage
+from tillhouse.streaming.runtime import MicroBatch, Stage, sink_stage
 from tillhouse.warehouse import Warehouse
 
 DAU_INDEX = "dau_index"
 HOURLY_DEVICES = "hourly_devices"
 SESSIONS = "device_sessions"
 
-SESSION_GAP = timedelta(minutes=30)
-
-# How far behind the newest log an on-time log may be delivered before the watermark drops it.
-_DISORDER = timedelta(hours=1)
-
 
 def dau_index_stages(logs: DataFrame, warehouse: Warehouse, progress: Progress) -> list[Stage]:
     """Index each device's first launch to arrive for each day, and quarantine unusable logs."""
@@ -43,32 +41,30 @@ def hourly_devices_stage(
 ) -> Stage:
     """Count devices by the hour of their first launch, correcting for launches that come late.
 
-    For each device and day, the state records in which micro-batch each hour was first seen.
-    That gives the device's first hour now and before this batch, and so the corrections: one
-    more in the new hour, one less in the old. The watermark frees days that cannot change.
+    A table holds each device's first hour of each day. Comparing a batch with its days there gives
+    the corrections: one more in the new hour, one less in the old. Whether a launch is too late
+    depends on its own two times only, so the order in which files land changes nothing.
     """
-    launches = app_logs.launches(logs)
-    hours = range(24)
-    first_seen = [F.min(F.when(F.col("hour") == hour, F.col("batch_time"))) for hour in hours]
-    this_batch = F.max("batch_time")
-    moves = (
-        with_batch_time(_on_time(launches, late_after))
-        .withColumn("hour", hour_number("event_time"))
-        .groupBy(F.window("event_time", "1 day"), "mid")
-        .agg(
-            F.coalesce(*(F.when(first_seen[h].isNotNull(), h) for h in hours)).alias("new_hour"),
-            F.coalesce(*(F.when(first_seen[h] < this_batch, h) for h in hours)).alias("old_hour"),
+    progress /= HOURLY_DEVICES
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("dt", "mid").agg(F.min("hr").alias("hr"))
+
+    first_hours = progress.table("first_hours", subset(DEVICE_DAY, "dt", "mid", "hr"), earliest, "dt")
+
+    def process(batch: MicroBatch, launches: DataFrame) -> None:
+        launches, is_late = batch.keep(launches), app_logs.is_late(late_after)
+        hours = launches.where(~is_late).select("dt", "mid", hour_of("event_time").alias("hr"))
+        stored = first_hours.matching(hours, "mid", before=batch.id).withColumnRenamed("hr", "old_hr")
+        moved = batch.keep(earliest(hours).join(stored, ["dt", "mid"], "left").where("old_hr IS NULL OR hr < old_hr"))
+        corrections = moved.selectExpr("dt", "stack(2, hr, 1, old_hr, -1) AS (hr, dau)").where("hr IS NOT NULL")
+        batch.write(
+            (first_hours.upsert, moved),
+            (warehouse.hourly_devices.upsert, corrections),
+            (warehouse.late_logs(HOURLY_DEVICES).upsert, _counted(launches.where(is_late))),
         )
-        .where(~F.col("new_hour").eqNullSafe(F.col("old_hour")))
-    )
-    steps = (
-        F.struct(hour_label(F.col(hour)).alias("hr"), F.lit(step).alias("dau"))
-        for hour, step in (("new_hour", 1), ("old_hour", -1))
-    )
-    corrections = moves.select(day_of("window.start").alias("dt"), F.inline(F.array(*steps)))
-    stream = _with_late_logs(corrections.where(F.col("hr").isNotNull()), launches, late_after)
-    process = _store(warehouse.hourly_devices.upsert, warehouse.late_logs(HOURLY_DEVICES).upsert)
-    return Stage(progress / HOURLY_DEVICES, stream, process, "update")
+
+    return Stage(progress, app_logs.launches(logs).select("dt", "mid", "event_time", "received_at"), process)
 
 
 def session_stage(
@@ -78,70 +74,31 @@ def session_stage(
     gap: timedelta = SESSION_GAP,
     late_after: timedelta = LATE_AFTER,
 ) -> Stage:
-    """Group each device's logs into visits, and store each visit once no log can join it."""
-    usable = app_logs.usable_logs(logs)
-    sessions = (
-        _on_time(usable, late_after)
-        .dropDuplicates(["mid", "event_time"])
-        .groupBy("mid", F.session_window("event_time", f"{gap.total_seconds()} seconds"))
-        .count()
-    )
-    settings = {
-        # A busy device's logs are merged into partial sessions before they are shuffled.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    }
-    stream = _with_late_logs(_as_sessions(sessions, gap), usable, late_after)
-    process = _store(warehouse.closed_sessions.append, warehouse.late_logs(SESSIONS).upsert)
-    return Stage(progress / SESSIONS, stream, process, settings=settings)
-
-
-def all_sessions(warehouse: Warehouse, progress: Progress, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The stored visits and those still open in the stage's state, as of its last micro-batch."""
-    progress /= SESSIONS
-    last_batch = progress.last_batch_id()
-    if last_batch is None:
-        return warehouse.closed_sessions.read(before=0)
-    reader = warehouse.spark.read.format("statestore").option("batchId", last_batch)
-    still_open = _as_sessions(reader.load(progress.checkpoint.uri).select("value.*"), gap)
-    return warehouse.closed_sessions.read(before=last_batch + 1).unionByName(still_open)
-
-
-def _as_sessions(windows: DataFrame, gap: timedelta) -> DataFrame:
-    return windows.select(
-        "mid",
-        F.col("session_window.start").alias("session_start"),
-        (F.col("session_window.end") - F.lit(gap)).alias("session_end"),
-        F.col("count").alias("log_count"),
-    )
-
-
-def _delay(late_after: timedelta) -> str:
-    return f"{(late_after + _DISORDER).total_seconds()} seconds"
-
-
-def _on_time(logs: DataFrame, late_after: timedelta) -> DataFrame:
-    counted = logs.where(~app_logs.is_late(late_after)).select("mid", "event_time")
-    return counted.withWatermark("event_time", _delay(late_after))
+    """Keep the table of each device's visits current, those still open included.
 
+    New logs are merged with the stored visits that they can reach, which are withdrawn and written
+    anew. So a log joins, or bridges, its visits whenever its file lands.
+    """
+    progress /= SESSIONS
+    usable = app_logs.usable_logs(logs).select("event_time", "mid", "received_at")
+    seen, sessions = SeenKeys(progress, usable.schema[:2]), warehouse.device_sessions
 
-def _with_late_logs(results: DataFrame, logs: DataFrame, late_after: timedelta) -> DataFrame:
-    """Add a row with a ``received_day`` for every log that came too late.
+    def process(batch: MicroBatch, rows: DataFrame) -> None:
+        def extend_visits(new: DataFrame) -> None:
+            time, reach = F.col("event_time"), F.lit(gap)
+            since = F.timestamp_micros(F.lit(new.agg(F.unix_micros(F.min(time) - reach)).first()[0]))
+            spans = new.groupBy("mid").agg((F.min(time) - reach).alias("since"), (F.max(time) + reach).alias("until"))
+            nearby = spans.join(sessions.current(before=batch.id).where(F.col("session_end") >= since), "mid")
+            nearby = nearby.where("session_end >= since AND session_start <= until").select(*DEVICE_SESSION.names)
+            merged = merge_sessions(batch.keep(nearby).union(new.select("mid", time, time, F.lit(1))), gap)
+            sessions.upsert(as_changes(merged, nearby), batch.id)
 
-    This also adds a watermark on the collector's clock. Spark goes by the slowest watermark of a
-    query, so a device whose clock runs ahead cannot make the logs of others look late.
-    """
-    received = logs.withWatermark("received_at", _delay(late_after))
-    late = received.where(app_logs.is_late(late_after))
-    days = late.select(day_of("received_at").alias("received_day"))
-    return results.unionByName(days, allowMissingColumns=True)
+        rows, is_late = batch.keep(rows), app_logs.is_late(late_after)
+        warehouse.late_logs(SESSIONS).upsert(_counted(rows.where(is_late)), batch.id)
+        seen.process_new(batch, batch.keep(rows.where(~is_late).drop("received_at").distinct()), extend_visits)
 
+    return Stage(progress, usable, process)
 
-def _store(results: Sink, late_counts: Sink):
-    def process(batch: MicroBatch, rows: DataFrame) -> None:
-        rows = batch.keep(rows)
-        is_late = F.col("received_day").isNotNull()
-        late = rows.where(is_late).withColumn("log_count", F.lit(1))
-        batch.write((results, rows.where(~is_late)), (late_counts, late))
 
-    return process
+def _counted(late_logs: DataFrame) -> DataFrame:
+    return late_logs.select(day_of("received_at").alias("received_day"), F.lit(1).alias("log_count"))

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import keyed_rows, typed_rows
+from tillhouse.operators.changes import MAXWELL, feed_of, keyed_rows, open_envelopes, rowless, rows_in, typed_rows
 from tillhouse.operators.dimensions import Dimension
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.messages import as_rejects
 from tillhouse.schemas import LONG
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import ShopInputs
 from tillhouse.sources.tables import INITIAL_LOAD
 from tillhouse.streaming.progress import Progress
-from tillhouse.streaming.runtime import MicroBatch, Stage
+from tillhouse.streaming.runtime import MicroBatch, Sink, Stage
 from tillhouse.warehouse import Warehouse
 
 
@@ -40,13 +42,37 @@ def dimension_stage(
     leaves the stage without state. Of a change without an id only the declared fields are
     quarantined, which keeps personal details out of the quarantine too.
     """
-    source = (dimension.source, dimension.source_schema)
 
     def process(batch: MicroBatch, rows: DataFrame) -> None:
-        rows = batch.keep(rows)
-        batch.write(
-            (warehouse.dimension(dimension).upsert, dimension.with_id(keyed_rows(rows, *source))),
-            (warehouse.quarantine(dimension.name).append, as_rejects(typed_rows(rows, *source), "seq")),
-        )
+        batch.write(*_outputs(batch.keep(rows), dimension, warehouse))
 
     return Stage(progress / dimension.name, changes, process)
+
+
+def feed_dimensions_stage(
+    db_changes: DataFrame, dimensions: Sequence[Dimension], warehouse: Warehouse, progress: Progress
+) -> Stage:
+    """Like ``dimension_stage`` for several dimensions, from the one-row feed, which is parsed once.
+
+    Messages about a dimension that hold no row at all are quarantined too.
+    """
+
+    def process(batch: MicroBatch, envelopes: DataFrame) -> None:
+        envelopes = batch.keep(envelopes)
+        changes = rows_in(envelopes, MAXWELL)
+        outputs = (_outputs(changes, one, warehouse, rowless(envelopes, one.source)) for one in dimensions)
+        batch.write(*chain.from_iterable(outputs))
+
+    envelopes = open_envelopes(feed_of(db_changes, MAXWELL), *(one.source for one in dimensions))
+    return Stage(progress / "-".join(sorted(one.name for one in dimensions)), envelopes.drop("body"), process)
+
+
+def _outputs(
+    changes: DataFrame, dimension: Dimension, warehouse: Warehouse, *more_rejects: DataFrame
+) -> list[tuple[Sink, DataFrame]]:
+    source = (dimension.source, dimension.source_schema)
+    rejects = union_all([as_rejects(typed_rows(changes, *source), "seq"), *more_rejects])
+    return [
+        (warehouse.dimension(dimension).upsert, dimension.with_id(keyed_rows(changes, *source))),
+        (warehouse.quarantine(dimension.name).append, rejects),
+    ]

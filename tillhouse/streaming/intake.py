@@ -87,3 +87,12 @@ def consumer_stage(
         warehouse.inbox(consumer).append(messages, batch.id)
 
     return distinct_stage(progress / f"consumer_{consumer}", unread, ["seq"], process)
+
+
+def change_archive_stage(db_changes: DataFrame, warehouse: Warehouse, progress: Progress) -> Stage:
+    """Keep each message of all feeds once, under the day on which it arrived."""
+
+    def process(batch: MicroBatch, messages: DataFrame) -> None:
+        warehouse.changes.append(messages.withColumn("dt", day_of("arrived_at")), batch.id)
+
+    return distinct_stage(progress / "change_archive", db_changes, ["seq", "topic"], process)

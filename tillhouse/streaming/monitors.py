@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import integer_at, money_at, text_at, time_at
 from tillhouse.operators import changes
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.orders import CANCELLED, PAID, UNPAID
 from tillhouse.operators.sketches import add_sku_traffic
-from tillhouse.streaming.arrivals import TimedBatch, first_arrival_stage, with_batch_time
+from tillhouse.streaming.arrivals import TimedBatch, first_arrival_stage
+from tillhouse.streaming.deadlines import watch_deadlines
 from tillhouse.streaming.progress import Progress
 from tillhouse.streaming.runtime import MicroBatch, Stage
 from tillhouse.warehouse import Warehouse
@@ -65,39 +67,34 @@ def payment_timeout_stage(
 ) -> Stage:
     """Raise an alert for each new order that is neither paid nor cancelled by its expiry time.
 
-    News of a payment may take ``grace`` to arrive, and may even overtake the order. The state
-    store therefore joins each order's insert with its best settlement, whenever they come. Only
-    unsettled orders are carried until the feed's clock passes their deadline.
+    News of a payment may take ``grace`` to arrive, and may even overtake the order. A table
+    therefore holds each order's insert and its best settlement, whenever they come. Unsettled
+    orders are watched until the feed's clock passes their deadline.
     """
     progress /= "payment_timeouts"
-    watch_list = progress.carry("watch_list")
-    facts = [
-        F.min("insert").alias("insert"),
-        F.min("settled_by").alias("settled_by"),
-        F.max("arrived_at").alias("arrived_at"),
-    ]
-    inserted = F.min(F.when(F.col("insert").isNotNull(), F.col("batch_time")))
-    orders = (
-        with_batch_time(_payment_events(db_changes, grace))
-        .groupBy("order_id")
-        .agg(*facts, (inserted == F.max("batch_time")).alias("undecided"))
-    )
+    events = _payment_events(db_changes, grace)
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))
 
-    def process(batch: MicroBatch, touched: DataFrame) -> None:
-        known = watch_list.added_to(touched, batch.id)
-        known = batch.keep(known.groupBy("order_id").agg(*facts, F.bool_or("undecided").alias("undecided")))
-        clock = known.agg(F.max("arrived_at")).scalar()
-        expiry = F.col("insert.expire_time")
-        unpaid = F.col("insert.order_status") == UNPAID
-        watched = F.col("order_id").isNotNull() & F.col("undecided") & unpaid
-        unsettled = known.where(watched & ~(F.col("settled_by") <= expiry).eqNullSafe(True))
-        overdue = expiry + F.lit(grace) < clock
+    known = progress.table("payments", events.drop("arrived_at").schema, combined, "order_id")
+
+    def process(batch: MicroBatch, rows: DataFrame) -> None:
+        rows = batch.keep(rows)
+        clock = F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0]))
+        news = rows.where(F.col("order_id").isNotNull()).drop("arrived_at")
+        earlier = known.matching(news, before=batch.id).withColumn("inserted_as", F.col("insert.seq"))
+        touched = batch.keep(combined(union_all([news, earlier])))
+        settled = (F.col("settled_by") <= F.col("insert.expire_time")).eqNullSafe(True)
+        watched = F.col("inserted_as").isNull() & (F.col("insert.order_status") == UNPAID)
+        added = touched.where(watched).select("order_id", "insert.*")
+        overdue, alerts = F.col("expire_time") < clock - F.lit(grace), warehouse.payment_alerts.append
         batch.write(
-            (warehouse.payment_alerts.append, unsettled.where(overdue).select("order_id", "insert.*")),
-            (watch_list.leave, unsettled.where(~overdue)),
+            (known.upsert, news),
+            *watch_deadlines(batch, progress, added, touched.where(settled), ["order_id"], overdue, alerts),
         )
 
-    return Stage(progress, orders, process, "update")
+    return Stage(progress, events, process)
 
 
 def _payment_events(db_changes: DataFrame, grace: timedelta) -> DataFrame:

@@ -6,15 +6,25 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.people import UserLabels
+from tillhouse.operators import lifecycle
 from tillhouse.operators import orders as order_rules
 from tillhouse.operators.allocation import with_numeric_quantity
-from tillhouse.operators.changes import keyed_rows, typed_rows
+from tillhouse.operators.changes import (
+    MAXWELL,
+    ROW_OPS,
+    feed_of,
+    keyed_rows,
+    open_envelopes,
+    rowless,
+    rows_in,
+    typed_rows,
+)
 from tillhouse.operators.dimensions import SKU, Dimensions
 from tillhouse.operators.history import with_sku_as_of
 from tillhouse.operators.joins import lookup, referred_to, union_all
 from tillhouse.operators.messages import as_rejects, decode, encode
 from tillhouse.sources.tables import INITIAL_LOAD
-from tillhouse.streaming.arrivals import first_arrival_stage
+from tillhouse.streaming.arrivals import distinct_stage, first_arrival_stage
 from tillhouse.streaming.progress import Progress
 from tillhouse.streaming.runtime import MicroBatch, Stage, sink_stage
 from tillhouse.warehouse import Warehouse
@@ -24,6 +34,7 @@ ORDER_TOPIC = "dwd_order_info"
 LINE_TOPIC = "dwd_order_detail"
 
 KEYLESS_ROWS = "keyless_rows"
+LIFECYCLE = "order_lifecycle"
 
 
 def load_user_status(history: DataFrame, warehouse: Warehouse) -> None:
@@ -81,7 +92,7 @@ def line_stage(
         messages = encode(described, schemas.ENRICHED_LINE, LINE_TOPIC)
         warehouse.topics(LINE_TOPIC).publish(messages, batch.id)
 
-    return first_arrival_stage(progress / LINE_TOPIC, [only(lines, schemas.LINE)], process)
+    return distinct_stage(progress / LINE_TOPIC, only(lines, schemas.LINE), ["id"], process)
 
 
 def line_brand_stage(changes: DataFrame, warehouse: Warehouse, progress: Progress) -> Stage:
@@ -105,6 +116,22 @@ def line_brand_stage(changes: DataFrame, warehouse: Warehouse, progress: Progres
     )
 
 
+def lifecycle_stage(db_changes: DataFrame, warehouse: Warehouse, progress: Progress) -> Stage:
+    """Merge every change of an order into its row of milestones. Order and repeats do not matter."""
+    table = "order_info"
+
+    def process(batch: MicroBatch, envelopes: DataFrame) -> None:
+        envelopes = batch.keep(envelopes)
+        states = typed_rows(rows_in(envelopes, MAXWELL), table, schemas.ORDER_STATE)
+        batch.write(
+            (warehouse.order_lifecycle.upsert, lifecycle.milestones(states.where(F.col("reason").isNull()))),
+            (warehouse.quarantine(LIFECYCLE).append, as_rejects(states, "seq").union(rowless(envelopes, table))),
+        )
+
+    envelopes = open_envelopes(feed_of(db_changes, MAXWELL), table).where(F.col("op").isin(*ROW_OPS))
+    return Stage(progress / LIFECYCLE, envelopes.drop("body"), process)
+
+
 def keyless_rows_stage(
     changes: DataFrame, tables: dict[str, StructType], warehouse: Warehouse, progress: Progress
 ) -> Stage:
@@ -131,7 +158,7 @@ def only(stream: DataFrame, schema: StructType) -> DataFrame:
 
 def _earlier_buyers(arrived: DataFrame, warehouse: Warehouse, batch: MicroBatch) -> DataFrame:
     """The status of the orders' users before this batch, so that a replay gives the same flags."""
-    return referred_to(warehouse.live_user_status.read(before=batch.id), "user_id", arrived, "user_id")
+    return warehouse.live_user_status.matching(arrived, before=batch.id)
 
 
 def _flagged(arrived: DataFrame, buyers: DataFrame) -> DataFrame:

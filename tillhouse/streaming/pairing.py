@@ -1,8 +1,7 @@
 """Stages that join the header stream with the line stream, with the waiting rows in a table.
 
-Unlike Spark's stream-stream join, a ``WaitingRoom`` keeps sums with each waiting header, can be
-emptied when the input ends, and spreads an order with very many lines over the whole cluster.
-In exchange it rewrites the waiting rows in every micro-batch.
+Unlike Spark's stream-stream join, a ``WaitingRoom`` has no watermark that drops rows, keeps sums
+with each waiting header, and spreads an order with very many lines over the whole cluster.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,12 +14,15 @@ from pyspark.sql.types import StructType
 from tillhouse.operators import allocation
 from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keyed import latest_per_key
 from tillhouse.operators.messages import as_rejects, encode
 from tillhouse.operators.running import OrderedGroups
 from tillhouse.operators.waiting import Wait
-from tillhouse.schemas import ORDER_WIDE
+from tillhouse.schemas import ORDER_WIDE, UNMATCHED_ROW
+from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming.arrivals import TimedBatch, first_arrival_stage
-from tillhouse.streaming.progress import Progress
+from tillhouse.streaming.deadlines import watch_deadlines
+from tillhouse.streaming.progress import END_OF_INPUT, Progress
 from tillhouse.streaming.runtime import Sink, Stage
 from tillhouse.warehouse import Warehouse
 
@@ -41,7 +43,10 @@ def wide_messages(sales: DataFrame, schema: StructType = ORDER_WIDE) -> DataFram
 
 @dataclass(frozen=True)
 class Meeting:
-    """The headers and lines present in a micro-batch, whether new or waiting."""
+    """A micro-batch's new rows, together with the waiting rows of the same orders.
+
+    ``headers`` and ``lone_lines`` have ``is_new``.
+    """
 
     headers: DataFrame
     pairs: DataFrame
@@ -50,51 +55,73 @@ class Meeting:
 
 
 class WaitingRoom:
-    """Holds headers for the length of their wait, and lines until they have met their header.
+    """Holds headers, and the lines that have not met theirs, in two tables sorted by order.
+
+    A batch writes its new rows once and reads only those of its own orders, so its cost does not
+    depend on the length of the wait. Each header keeps ``tallies``, sums over the lines that it has
+    met, of which the first counts them. It is written again when they change.
 
-    Each header keeps ``tallies``, sums over the lines that it has met. The join is an ordinary
-    one within the micro-batch, so an order with very many lines can be spread over tasks.
+    With ``release``, rows are dropped once their wait is over by the stage's clock. Without it they
+    stay, so that a pair is found however far out of order one of its rows is delivered.
     """
 
-    def __init__(self, progress: Progress, wait: Wait, tallies: Mapping[str, Column]) -> None:
+    def __init__(self, progress: Progress, wait: Wait, tallies: Mapping[str, Column], release: bool) -> None:
+        self._progress = progress
         self._wait = wait
         self._tallies = tallies
-        self._headers = progress.carry("headers")
-        self._lines = progress.carry("lines")
+        self._release = release
 
     def meet(self, batch: TimedBatch, orders: DataFrame, lines: DataFrame) -> Meeting:
         """Pair the new and the waiting rows. The pairs show the tallies from before this batch."""
         zeros = {name: F.lit(0).cast(_TALLY) for name in self._tallies}
-        headers = self._headers.added_to(allocation.header_side(orders).withColumns(zeros), batch.id)
-        details = self._lines.added_to(allocation.line_side(lines), batch.id)
+        new_headers = self._admitted(batch, allocation.header_side(orders).withColumns(zeros), "header")
+        new_lines = self._admitted(batch, allocation.line_side(lines), "line")
+        # A header is new only once, so no waiting line is fetched twice.
+        headers = self._with_waiting(batch, new_headers, "header", new_lines)
+        details = self._with_waiting(batch, new_lines, "line", new_headers)
         huge_orders = HotKeys.find(details, "order_id")
-        joined = batch.keep(lookup(details, headers, "order_id", hot=huge_orders))
+        joined = batch.keep(lookup(details, headers.drop("is_new"), "order_id", hot=huge_orders))
         paired = self._wait.allows().eqNullSafe(True)
-        lone_lines = joined.where(~paired).select(*details.columns)
-        return Meeting(headers, joined.where(paired), lone_lines, huge_orders)
-
-    def tallied(self, headers: DataFrame, counted: DataFrame) -> DataFrame:
-        """The headers with the ``counted`` pairs added to their tallies."""
-        sums = (F.sum(value).alias(f"more_{name}") for name, value in self._tallies.items())
-        totals = {
-            name: (F.col(name) + F.coalesce(f"more_{name}", F.lit(0))).cast(_TALLY)
-            for name in self._tallies
-        }
-        more = counted.groupBy("order_id").agg(*sums)
-        return headers.join(more, "order_id", "left").withColumns(totals).select(*headers.columns)
+        return Meeting(headers, joined.where(paired), joined.where(~paired).select(*details.columns), huge_orders)
 
     def staying(
-        self, batch: TimedBatch, headers: DataFrame, lines: DataFrame
+        self, batch: TimedBatch, meeting: Meeting, counted: DataFrame | None = None
     ) -> list[tuple[Sink, DataFrame]]:
-        """The outputs that keep the rows whose wait is not over for the next batch."""
-        return [
-            (batch.carrying(self._headers), headers.where(~self.wait_is_over(batch, "header"))),
-            (batch.carrying(self._lines), lines.where(~self.wait_is_over(batch, "line"))),
-        ]
-
-    def wait_is_over(self, batch: TimedBatch, side: str) -> Column:
-        """Whether a ``header`` or a ``line`` can meet nobody after this batch."""
-        return self._wait.is_over(f"{side}_arrived_at", batch.clock)
+        """The outputs that store the new waiting rows, and add the ``counted`` pairs to the tallies."""
+        if self._release and batch.clock_micros >= END_OF_INPUT:
+            return []
+        headers = meeting.headers.where("is_new") if counted is None else self._tallied(meeting.headers, counted)
+        lines = meeting.lone_lines.where("is_new AND order_id IS NOT NULL")
+        stored = {"header": headers.drop("is_new"), "line": lines.drop("is_new")}
+        return [(self._table(side, rows, batch.clock).upsert, rows) for side, rows in stored.items()]
+
+    def _admitted(self, batch: TimedBatch, rows: DataFrame, side: str) -> DataFrame:
+        """A row that is delivered out of order starts to wait only then."""
+        return rows.withColumn(f"{side}_waits_from", F.greatest(f"{side}_arrived_at", batch.previous_clock))
+
+    def _with_waiting(self, batch: TimedBatch, new: DataFrame, side: str, partners: DataFrame) -> DataFrame:
+        table, marked = self._table(side, new, batch.previous_clock), new.withColumn("is_new", F.lit(True))
+        if table.is_blank(before=batch.id):
+            return marked
+        waiting = table.matching(partners, before=batch.id).where(self._stays(side, batch.previous_clock))
+        return batch.keep(marked.unionByName(waiting.withColumn("is_new", F.lit(False))))
+
+    def _tallied(self, headers: DataFrame, counted: DataFrame) -> DataFrame:
+        sums = F.struct(*(F.sum(value).alias(name) for name, value in self._tallies.items())).alias("more")
+        totals = {name: (F.col(name) + F.coalesce(f"more.{name}", F.lit(0))).cast(_TALLY) for name in self._tallies}
+        changed = headers.join(counted.groupBy("order_id").agg(sums), "order_id", "left")
+        return changed.where("is_new OR more IS NOT NULL").withColumns(totals).select(*headers.columns)
+
+    def _table(self, side: str, rows: DataFrame, clock: Column) -> KeyedTable:
+        def merge(stored: DataFrame) -> DataFrame:
+            stored = stored.where(self._stays(side, clock))
+            rewritten = side == "header" and self._tallies
+            return latest_per_key(stored, ["order_id"], next(iter(self._tallies))) if rewritten else stored
+
+        return self._progress.table(f"waiting_{side}s", rows.schema, merge, "order_id")
+
+    def _stays(self, side: str, clock: Column) -> Column:
+        return ~self._wait.is_over(f"{side}_waits_from", clock) if self._release else F.lit(True)
 
 
 def join_stage(
@@ -107,14 +134,11 @@ def join_stage(
 ) -> Stage:
     """Store each line that meets its header in time as a wide row, without checking amounts."""
     progress /= "joined_lines"
-    room = WaitingRoom(progress, wait, tallies={})
+    room = WaitingRoom(progress, wait, tallies={}, release=False)
 
     def process(batch: TimedBatch, new_orders: DataFrame, new_lines: DataFrame) -> None:
         meeting = room.meet(batch, new_orders, new_lines)
-        batch.write(
-            (warehouse.joined_lines.append, meeting.pairs),
-            *room.staying(batch, meeting.headers, meeting.lone_lines),
-        )
+        batch.write((warehouse.joined_lines.append, meeting.pairs), *room.staying(batch, meeting))
 
     return first_arrival_stage(progress, [orders, lines], process, may_repeat=may_repeat)
 
@@ -132,7 +156,7 @@ def allocation_stage(
 
     Pairs that cannot be allocated are quarantined. An order's sums are freed with its header.
     """
-    room = WaitingRoom(progress / ALLOCATION, wait, allocation.tallies())
+    room = WaitingRoom(progress / ALLOCATION, wait, allocation.tallies(), release=True)
 
     def process(batch: TimedBatch, new_orders: DataFrame, new_lines: DataFrame) -> None:
         meeting = room.meet(batch, new_orders, new_lines)
@@ -143,7 +167,7 @@ def allocation_stage(
         batch.write(
             *outputs(allocated),
             (warehouse.quarantine(ALLOCATION).append, rejects),
-            *room.staying(batch, room.tallied(meeting.headers, allocated), meeting.lone_lines),
+            *room.staying(batch, meeting, allocated),
         )
 
     return first_arrival_stage(progress / ALLOCATION, [orders, lines], process, may_repeat=may_repeat)
@@ -154,25 +178,20 @@ def unmatched_stage(
 ) -> Stage:
     """Store the headers and lines whose wait ends without a partner, for later repair."""
     progress /= "unmatched_rows"
-    room = WaitingRoom(progress, wait, {"partners": F.lit(1)})
+    room = WaitingRoom(progress, wait, tallies={}, release=True)
 
-    def process(batch: TimedBatch, new_orders: DataFrame, new_lines: DataFrame) -> None:
-        def given_up(rows: DataFrame, side: str, key: str) -> DataFrame:
-            return rows.where(room.wait_is_over(batch, side)).select(
-                F.lit(side).alias("side"),
-                F.col(key).alias("id"),
-                "order_id",
-                F.col(f"{side}_arrived_at").alias("arrived_at"),
-            )
+    def both_sides(headers: DataFrame, lines: DataFrame) -> DataFrame:
+        headers = headers.selectExpr("'header'", "order_id AS id", "order_id", "header_arrived_at")
+        lines = lines.selectExpr("'line'", "order_detail_id", "order_id", "line_arrived_at")
+        return headers.union(lines).toDF(*UNMATCHED_ROW.names)
 
+    def process(batch: TimedBatch, new_orders: DataFrame, new_lines: DataFrame) -> None:
         meeting = room.meet(batch, new_orders, new_lines)
-        headers = room.tallied(meeting.headers, meeting.pairs)
-        unmatched = given_up(headers.where("partners = 0"), "header", "order_id").union(
-            given_up(meeting.lone_lines, "line", "order_detail_id")
-        )
+        added = both_sides(meeting.headers.where("is_new"), meeting.lone_lines.where("is_new"))
+        paired, is_over = both_sides(meeting.pairs, meeting.pairs), wait.is_over("arrived_at", batch.clock)
         batch.write(
-            (warehouse.unmatched_rows.append, unmatched),
-            *room.staying(batch, headers, meeting.lone_lines),
+            *watch_deadlines(batch, progress, added, paired, ["id", "side"], is_over, warehouse.unmatched_rows.append),
+            *room.staying(batch, meeting),
         )
 
     headers = orders.select("id", "create_time", "arrived_at")

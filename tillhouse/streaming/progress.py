@@ -1,12 +1,14 @@
 """What a streaming stage keeps in order to resume after a stop."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import KeyedTable, Merge
 
 END_OF_INPUT = 2**62
 """A clock reading, in epoch microseconds, that lies after every arrival."""
@@ -15,10 +17,9 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class Carry:
-    """Rows that one micro-batch leaves for the next, such as lines that wait for a header.
+    """The few rows that one micro-batch leaves for the next, such as those of an unfinished slot.
 
     They are kept as Parquet under the batch's id, so a replayed batch starts from the same rows.
-    Unlike rows in the state store, they can be joined and split like any other DataFrame.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -39,18 +40,12 @@ class Carry:
 
 @dataclass(frozen=True)
 class Progress:
-    """A shared folder for the checkpoints of a job, or with ``/ name`` of one of its stages.
-
-    Stages remember the keys that they have seen, in order to ignore repeated deliveries. By
-    default they never forget. ``remember_for`` bounds that state: rows delivered again after a
-    longer time count again, and rows that far out of order are dropped.
-    """
+    """A shared folder for the checkpoints of a job, or with ``/ name`` of one of its stages."""
 
     folder: Folder
-    remember_for: timedelta | None = None
 
     def __truediv__(self, name: str) -> "Progress":
-        return replace(self, folder=self.folder / name)
+        return Progress(self.folder / name)
 
     @property
     def name(self) -> str:
@@ -59,7 +54,7 @@ class Progress:
 
     @property
     def checkpoint(self) -> Folder:
-        """The location of Spark's offsets and state."""
+        """The location of Spark's offsets."""
         return self.folder / "checkpoint"
 
     def last_batch_id(self) -> int | None:
@@ -70,6 +65,14 @@ class Progress:
         """A place for rows that pass from one micro-batch to the next."""
         return Carry(self.folder / "carry" / name)
 
+    def table(self, name: str, schema: StructType, merge: Merge, sort_by: str) -> KeyedTable:
+        """A table in which the stage remembers something for any length of time.
+
+        Unlike Spark's state store it has no fixed number of partitions and is never loaded: a batch
+        reads only the files that can hold its keys, and can be joined to it like any DataFrame.
+        """
+        return KeyedTable(self.folder / "tables" / name, schema, merge=merge, sort_by=sort_by, disposable=True)
+
     def advance_clock(self, moment: datetime | None) -> None:
         """Promise that every row arriving before ``moment`` has been delivered; all, for None."""
         micros = END_OF_INPUT if moment is None else (moment - _EPOCH) // timedelta(microseconds=1)

@@ -6,27 +6,30 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import HOUR_SECONDS, day_of, floor_time, slot_start
 from tillhouse.operators import brands
 from tillhouse.operators.orders import payable
-from tillhouse.streaming.arrivals import first_arrival_stage
+from tillhouse.streaming.arrivals import distinct_stage
 from tillhouse.streaming.progress import Progress
 from tillhouse.streaming.runtime import MicroBatch, Stage
 from tillhouse.warehouse import Warehouse
 
+_SALE_KEY = ["order_detail_id"]
 
-def brand_stats_stage(sales: DataFrame, warehouse: Warehouse, progress: Progress) -> Stage:
+
+def brand_stats_stage(sales: DataFrame, warehouse: Warehouse, progress: Progress, may_repeat: bool = False) -> Stage:
     """Store each micro-batch's revenue per brand and 5-second window.
 
     A late sale becomes a further row for its window, which readers add up. The stage therefore
-    needs no state and no watermark, and loses nothing however late it comes.
+    needs no watermark, and loses nothing however late it comes. If the transport ``may_repeat``
+    a sale, only its first delivery counts.
     """
 
     def process(batch: MicroBatch, rows: DataFrame) -> None:
         warehouse.brand_stats.append(brands.brand_stats(rows), batch.id)
 
-    return Stage(progress / "brand_stats", sales, process)
+    return distinct_stage(progress / "brand_stats", sales, _SALE_KEY, process, may_repeat)
 
 
 def brand_leaders_stage(
-    sales: DataFrame, warehouse: Warehouse, progress: Progress, count: int = 3
+    sales: DataFrame, warehouse: Warehouse, progress: Progress, may_repeat: bool = False, count: int = 3
 ) -> Stage:
     """Keep each hour's board of best-selling brands, ranking anew only the hours that changed."""
 
@@ -34,17 +37,18 @@ def brand_leaders_stage(
         hour = floor_time("stat_time", HOUR_SECONDS).alias("hour_start")
         increments = batch.keep(brands.add_up(brands.brand_stats(rows), hour))
         warehouse.brand_hours.upsert(increments, batch.id)
-        changed = warehouse.brand_hours.current().join(increments, "hour_start", "left_semi")
+        changed = warehouse.brand_hours.matching(increments)
         boards = brands.leaders(changed, "hour_start", count).withColumn("version", F.lit(batch.id))
         warehouse.brand_leaders.upsert(boards, batch.id)
 
-    return Stage(progress / "brand_leaders", sales, process)
+    return distinct_stage(progress / "brand_leaders", sales, _SALE_KEY, process, may_repeat)
 
 
 def running_revenue_stage(orders: DataFrame, warehouse: Warehouse, progress: Progress) -> Stage:
     """Keep each day's order count and amount, and record how they stood after every slot.
 
     Orders are summed per slot first, so a day's running sum is over slots, not over orders.
+    No order waits for its slot to end: the row of a slot that goes on is written again.
     """
     so_far = Window.partitionBy("dt").orderBy("slot_start")
 
@@ -60,7 +64,7 @@ def running_revenue_stage(orders: DataFrame, warehouse: Warehouse, progress: Pro
             for name in ("orders", "amount")
         }
         running = batch.keep(slots.join(before, "dt", "left").withColumns(totals))
-        batch.write((warehouse.running_revenue.append, running), (warehouse.day_revenue.upsert, running))
+        batch.write((warehouse.running_revenue.upsert, running), (warehouse.day_revenue.upsert, running))
 
     amounts = orders.select("id", "arrived_at", "create_time", "final_total_amount")
-    return first_arrival_stage(progress / "running_revenue", [amounts], process)
+    return distinct_stage(progress / "running_revenue", amounts, ["id"], process)

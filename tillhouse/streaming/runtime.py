@@ -1,11 +1,12 @@
 """Starting and stopping the streaming queries that make up a job."""
 
 import threading
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +20,7 @@ Sink = Callable[[DataFrame, int], None]
 """Takes the rows of a micro-batch and its id, and must tolerate being given them again."""
 
 # These apply to a stream unless the session has its own value.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_STREAM_DEFAULTS = {"spark.sql.streaming.noDataProgressEventInterval": "1s"}
 # On a local file system, the default manager starts several shell commands for every rename.
 _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -34,6 +28,8 @@ _LOCAL_DEFAULTS = {
     ),
 }
 _STARTING = threading.Lock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
@@ -57,17 +53,11 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class Stage:
-    """One streaming query: a stream, and what to do with each micro-batch of it.
-
-    If the stream has state, ``process`` must compute all its rows, also on a replay, because
-    that is what commits the state. ``MicroBatch.keep`` does so.
-    """
+    """One streaming query: a stream, and what to do with each micro-batch of it."""
 
     progress: Progress
     stream: DataFrame
     process: Callable[[MicroBatch, DataFrame], None]
-    output_mode: str = "append"
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``; without one, until the present input is done."""
@@ -75,7 +65,6 @@ class Stage:
         writer = (
             self.stream.writeStream.queryName(f"{self.progress.name}-{uuid.uuid4().hex[:8]}")
             .option("checkpointLocation", self.progress.checkpoint.uri)
-            .outputMode(self.output_mode)
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
@@ -85,24 +74,21 @@ class Stage:
 
     def _unset_defaults(self) -> dict[str, str]:
         spark = self.stream.sparkSession
-        defaults = {
-            **_STREAM_DEFAULTS,
-            **(_LOCAL_DEFAULTS if self.progress.checkpoint.is_local() else {}),
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            **self.settings,
-        }
+        defaults = {**_STREAM_DEFAULTS, **(_LOCAL_DEFAULTS if self.progress.checkpoint.is_local() else {})}
         return {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stream with state. The work on a micro-batch
-        # is ordinary batch work, which needs it to size broadcasts and split skewed joins.
+        # The work on a micro-batch is ordinary batch work. It needs adaptive execution, and as many
+        # partitions as the cluster calls for now, not as when the stream first started.
         spark = rows.sparkSession
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), ExitStack() as cleanup:
+        partitions = self.stream.sparkSession.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+        settings = {"spark.sql.adaptive.enabled": "true", _PARTITIONS: str(partitions)}
+        with session_settings(spark, settings), ExitStack() as cleanup:
             self.process(MicroBatch(spark, batch_id, cleanup), rows)
 
 
 def sink_stage(progress: Progress, stream: DataFrame, sink: Sink) -> Stage:
-    """A stage that hands a stream without state to one sink."""
+    """A stage that hands a stream to one sink."""
     return Stage(progress, stream, lambda batch, rows: sink(rows, batch.id))
 
 
@@ -143,8 +129,35 @@ class Job:
         for stage in self.stages.values():
             stage.progress.advance_clock(moment)
 
+    def keep_time(self, running: Mapping[str, StreamingQuery], max_delay: timedelta, paced: bool = False) -> None:
+        """Advance the clocks of running stages, given that input lands within ``max_delay`` of arriving.
+
+        A layer gets the promise only once it has read all that the layers before it made of that
+        input. So during a backlog no waiting row expires while its partner is still upstream.
+        ``paced`` says that a micro-batch may leave some of the present input for the next.
+        """
+        moment = datetime.now(UTC) - max_delay
+        for layer in self.layers:
+            queries = [running[stage.progress.name] for stage in layer]
+            _await_present_input(queries, paced)
+            Job(layer).advance_clock(moment)
+            _await_present_input(queries, paced)
+
     def finish(self) -> None:
         """Work off an input that is complete, and release everything that still waits."""
         self.catch_up()
         self.advance_clock(None)
         self.catch_up()
+
+
+def _await_present_input(queries: Sequence[StreamingQuery], paced: bool) -> None:
+    """Wait until each query has completed a trigger that began after now; if paced, an idle one."""
+    now = datetime.now(UTC)
+    for query in queries:
+        while True:
+            last = query.lastProgress
+            if last and datetime.fromisoformat(last.timestamp) > now and not (paced and last.numInputRows):
+                break
+            if not query.isActive:
+                raise query.exception() or RuntimeError(f"{query.name} has stopped")
+            time.sleep(_POLL_SECONDS)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators import brands
-from tillhouse.operators.dimensions import Dimension, Dimensions
-from tillhouse.operators.keyed import latest_per_key
+from tillhouse.operators import brands, lifecycle
+from tillhouse.operators.dimensions import ALL_DIMENSIONS, SKU, USER, Dimension, Dimensions
+from tillhouse.operators.keyed import latest_per_key, net_rows
 from tillhouse.operators.search import current_documents
 from tillhouse.schemas import FLAG, LONG, TEXT, record
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.kafka import KafkaTopics
+from tillhouse.sources.kafka import Kafka, KafkaTopics
 from tillhouse.sources.tables import BatchLog, KeyedTable, Merge, Table
 from tillhouse.sources.topics import FileTopics, Topics
 
@@ -18,24 +18,32 @@ from tillhouse.sources.topics import FileTopics, Topics
 class Warehouse:
     """The tables and topics under one path. Each appears when a job first writes to it.
 
-    With ``kafka_servers``, the topics between the jobs are on Kafka instead.
+    With ``kafka``, the topics between the jobs are on Kafka instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, kafka_servers: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, kafka: Kafka | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        self.kafka_servers = kafka_servers
+        self.kafka = kafka
         ods, dim, dwd, dws, ads = (self.root / name for name in ("ods", "dim", "dwd", "dws", "ads"))
 
         # Raw data, as it came.
         self.log_archive = Table(ods / "log_archive", schemas.ARCHIVED_LOG, "archive_day")
+        self.changes = Table(ods / "changes", schemas.ARCHIVED_CHANGE, "dt")
+        self.read_marks = KeyedTable(
+            ods / "read_marks", schemas.READ_MARK, merge=_latest("log", "consumer", version="read_before")
+        )
         self.order_changes = Table(ods / "order_changes", schemas.ORDER_CHANGE)
         self.order_mirror = KeyedTable(
             ods / "order_mirror",
             record(schemas.ORDER, last_seq=LONG, op=TEXT),
             merge=_latest("id", version="last_seq"),
+            sort_by="id",
+            looks_back=False,
+        )
+        self.documents = KeyedTable(
+            ods / "documents", schemas.SEARCH_DOCS, merge=current_documents, sort_by="id", looks_back=False
         )
-        self.documents = KeyedTable(ods / "documents", schemas.SEARCH_DOCS, merge=current_documents)
 
         # Dimensions other than the six that ``dimension`` returns.
         self.calendar = Table(dim / "calendar", schemas.CALENDAR, "year")
@@ -45,7 +53,9 @@ class Warehouse:
 
         # Cleaned facts.
         self.dau_index = Table(dwd / "dau_index", schemas.DEVICE_DAY, "dt")
-        self.closed_sessions = BatchLog(dwd / "closed_sessions", schemas.DEVICE_SESSION)
+        self.device_sessions = KeyedTable(
+            dwd / "device_sessions", record(schemas.DEVICE_SESSION, weight=LONG), merge=net_rows, sort_by="session_end"
+        )
         self.order_index = Table(dwd / "order_index", schemas.ENRICHED_ORDER, "create_date")
         self.flagged_orders = Table(dwd / "flagged_orders", schemas.FLAGGED_ORDER)
         self.first_order_flags = Table(dwd / "first_order_flags", schemas.FIRST_ORDER_FLAG)
@@ -54,6 +64,14 @@ class Warehouse:
             dwd / "live_user_status",
             record(schemas.USER_STATUS, in_history=FLAG),
             merge=_latest("user_id", version="in_history"),
+            sort_by="user_id",
+        )
+        self.order_lifecycle = KeyedTable(
+            dwd / "order_lifecycle",
+            record(schemas.ORDER_LIFECYCLE, seq=LONG),
+            merge=lifecycle.combine,
+            sort_by="order_id",
+            looks_back=False,
         )
         self.order_status_log = Table(dwd / "order_status_log", schemas.ORDER_STATUS_LOG, "dt")
         self.payments = Table(dwd / "payments", schemas.PAYMENT, "dt")
@@ -70,11 +88,19 @@ class Warehouse:
             ads / "brand_hours",
             schemas.BRAND_HOUR,
             merge=lambda rows: brands.add_up(rows, "hour_start"),
+            sort_by="hour_start",
+            looks_back=False,
         )
         self.brand_leaders = KeyedTable(
             ads / "brand_leaders", schemas.BRAND_LEADER, merge=_newest_board
         )
-        self.running_revenue = Table(ads / "running_revenue", schemas.RUNNING_REVENUE, "dt")
+        self.running_revenue = KeyedTable(
+            ads / "running_revenue",
+            schemas.RUNNING_REVENUE,
+            merge=_latest("dt", "slot_start", version="orders_so_far"),
+            sort_by="dt",
+            looks_back=False,
+        )
         self.day_revenue = KeyedTable(
             ads / "day_revenue",
             schemas.RUNNING_REVENUE,
@@ -95,12 +121,12 @@ class Warehouse:
     @property
     def topics_may_repeat(self) -> bool:
         """Whether a consumer can be given a message twice, as on Kafka after a replay."""
-        return self.kafka_servers is not None
+        return self.kafka is not None
 
     def topics(self, producer: str) -> Topics:
         """The topics to which a job publishes."""
-        if self.kafka_servers:
-            return KafkaTopics(self.spark, self.kafka_servers)
+        if self.kafka:
+            return KafkaTopics(self.spark, self.kafka)
         return FileTopics(self.root / "topics" / producer)
 
     def quarantine(self, job: str) -> Table:
@@ -122,13 +148,31 @@ class Warehouse:
 
     def dimension(self, dimension: Dimension) -> KeyedTable:
         """A live dimension. ``seq`` is the change that wrote a row, null for an exported row."""
-        schema = record(dimension.schema, seq=LONG)
-        return KeyedTable(self.root / "dim" / dimension.name, schema, merge=_latest("id", version="seq"))
+        return KeyedTable(
+            self.root / "dim" / dimension.name,
+            record(dimension.schema, seq=LONG),
+            merge=_latest("id", version="seq"),
+            sort_by="id",
+            looks_back=dimension == SKU,
+        )
 
     def dimensions(self) -> Dimensions:
         """Lookups into the live dimensions."""
         return Dimensions(lambda dimension: self.dimension(dimension).current().drop("seq"))
 
+    def tables(self) -> dict[str, Table | BatchLog]:
+        """The tables of all layers that have been written, by name."""
+        known = [*vars(self).values(), *map(self.dimension, ALL_DIMENSIONS)]
+        return {one.folder.name: one for one in known if isinstance(one, Table | BatchLog) and one.folder.exists()}
+
+    def erasable_tables(self) -> list[Table | KeyedTable]:
+        """The tables from which a user can be erased."""
+        return [self.dimension(USER), self.log_archive, self.dau_index, self.order_wide]
+
+    def sales(self) -> DataFrame:
+        """The stored lines with their amounts: the wide table or, where no job fills that, the narrow one."""
+        return (self.order_wide if self.order_wide.folder.exists() else self.allocated_lines).read()
+
     def model_versions(self, name: str) -> Folder:
         """Where the versions of a trained model are saved, each under its number."""
         return self.root / "models" / name
