@@ -69,14 +69,16 @@ def with_repeats_removed(docs: DataFrame, length: int = 200, whole_characters: b
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """The rows, with all their columns, with repeated strings cut from ``text`` in whole characters.
 
-    A document of which only white space is left after a cut goes. Other texts, even null, stay as they are.
+    After a cut, a column ``n_chars`` is brought up to date, and a document of which only white space
+    is left goes. Rows with nothing to cut, even null and empty ones, stay exactly as they are.
     """
-    without_text = F.struct("*").withField("text", F.lit(None).cast("string"))
-    rows = with_repeats_removed(docs.select("doc_id", "text", without_text.alias("row")), length, whole_characters=True)
-    untouched, kept = F.size("removed_spans") == 0, F.col("kept_bytes").cast("string")
-    rows = evaluate_once(rows, rest=F.when(untouched, F.col("text")).otherwise(kept))
-    rows = rows.where(untouched | F.col("rest").rlike(r"\S"))
-    return rows.select(F.col("row").withField("text", F.col("rest")).alias("row")).select("row.*")
+    without_text = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    rows = with_repeats_removed(docs.select("doc_id", "text", without_text), length, whole_characters=True)
+    rows = evaluate_once(rows, rest=F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string")))
+    untouched, row = F.size("removed_spans") == 0, F.col("row").withField("text", F.col("rest"))
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("rest")))
+    return rows.where(untouched | F.col("rest").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def _spans(blocks: Blocks, length: int, grams: Sequence[int], crowd: int) -> DataFrame:
