@@ -32,9 +32,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 200 bytes that still occur twice, and bring ``n_chars`` up to date."""
-    cut = remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+    """Cut every 200 bytes that still occur twice, and drop the documents that this empties."""
+    return remove_repeats(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
