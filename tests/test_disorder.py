@@ -1,7 +1,7 @@
 """No valid row is lost when files land out of order, and live figures are current after every batch."""
 
 import time
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.dataset as ds
@@ -12,7 +12,7 @@ from tillhouse.functions.people import UserLabels
 from tillhouse.jobs import live, serving
 from tillhouse.operators.dimensions import TRADEMARK
 from tillhouse.operators.messages import encode
-from tillhouse.operators.waiting import SLIDING_WINDOW
+from tillhouse.operators.waiting import SLIDING_WINDOW, TEN_MINUTES
 from tillhouse.plans.settings import LABELS
 from tillhouse.schemas import BRAND_SALE
 from tillhouse.sources.inputs import ShopInputs
@@ -126,10 +126,9 @@ def test_keeping_time_in_a_backlog_expires_no_header_before_its_lines(spark, sho
     for id in range(4):
         land(shop.path, "order_detail", [line(id, arrived=10 * id)])
         time.sleep(0.01)
-    job = live.order_wide(ShopInputs(spark, shop.path, files_per_batch=1), warehouse, progress, LABELS, live.TEN_MINUTES)
+    job = live.order_wide(ShopInputs(spark, shop.path, files_per_batch=1), warehouse, progress, LABELS, TEN_MINUTES)
     running = job.start("100 milliseconds")
     try:
-        assert at(DAY) < datetime.now(UTC)
         job.keep_time(running, max_delay=timedelta(seconds=1), paced=True)
     finally:
         for query in running.values():

@@ -106,7 +106,8 @@ def test_only_messages_that_every_consumer_has_read_are_retired(inputs, own_ware
 def test_erasure_leaves_no_copy_and_touches_no_other_day(spark, shop, own_warehouse, progress):
     land(shop.path, "user_info", [{"id": 7}, {"id": 8}])
     land(shop.path, "db_changes", [change(1, "user_info", "delete", {"id": 7})])
-    land(shop.path, "app_log", [launch(1, "a", 0, uid="007"), launch(2, "b", DAY, uid="8"), launch(3, "c", DAY, uid=" 7")])
+    logs = [launch(1, "a", 0, uid="007"), launch(2, "b", DAY, uid="8"), launch(3, "c", DAY, uid=" 7")]
+    land(shop.path, "app_log", logs)
     live.dimension_updates(shop, own_warehouse, progress, [USER]).catch_up()
     live.log_intake(shop, own_warehouse, progress).only("log_archive").catch_up()
     batch.rebuild_dau_index(shop, own_warehouse)

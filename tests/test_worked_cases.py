@@ -30,7 +30,8 @@ def answer(spark, shop):
 
 def test_text_after_an_object_is_rejected_and_a_repeated_name_is_not(answer):
     body = launch(0, "forger", 0)["body"]
-    forged = [f'{body},"{marker}"] junk' for marker in ("tillhouse:end-of-body", hashlib.sha1(body.encode()).hexdigest())]
+    markers = ("tillhouse:end-of-body", hashlib.sha1(body.encode()).hexdigest())
+    forged = [f'{body},"{marker}"] junk' for marker in markers]
     repeated = body.replace('"mid": "forger"', '"md": "a", "mid": "first", "md": "b", "mid": "last"')
     logs = [raw_log(id, text) for id, text in enumerate([*forged, repeated])]
     topics = answer(intake.log_intake_job, app_log=logs).select("log_id", "topic")
@@ -95,7 +96,8 @@ def test_payment_timeouts(answer):
 
 
 def test_sliding_windows(answer):
-    flow = answer(orders.stream_sliding_window, order_detail=[line(1), line(1, arrived=9), line(2, 1, 4.9), line(3, 2, 15)])
+    lines = [line(1), line(1, arrived=9), line(2, 1, 4.9), line(3, 2, 15)]
+    flow = answer(orders.stream_sliding_window, order_detail=lines)
     counts = {-15: (2, 1), -10: (2, 1), -5: (2, 1), 0: (3, 2), 5: (1, 1), 10: (1, 1), 15: (1, 1)}
     assert_rows(flow, [(plain(start), plain(start + 20), *figures) for start, figures in counts.items()])
 
@@ -126,7 +128,9 @@ def test_the_cube_counts_an_order_once_across_its_brands(answer):
 
 def test_revenue_on_the_holiday_calendar(answer):
     headers = [order(1, final=5), order(2, final=-1), order(3, final=7, created=7 * DAY), order(3, 9, final=8)]
-    holidays = [{"year_id": 2024, "holiday_id": id, "start_date_id": 20240618, "end_date_id": 20240615 + id} for id in (3, 4)]
+    holidays = [
+        {"year_id": 2024, "holiday_id": id, "start_date_id": 20240618, "end_date_id": 20240615 + id} for id in (3, 4)
+    ]
     days = answer(revenue.holiday_revenue, order_info=headers, holiday_year=holidays)
     quiet = [(week_day, 0, 0, 0, None) for week_day in (5, 6, 7, 1, 2)]
     assert_rows(days.drop("dt"), [(3, 3, 1, 5, None), (4, 4, 0, 0, None), *quiet, (3, 0, 1, 7, 5)])
@@ -149,14 +153,16 @@ def test_reconciling_the_feeds(answer):
 
 def test_partition_lag(answer):
     # Each of these changes was committed as many seconds before its arrival as its position says.
-    feeds = [change(600, "t", "x", {}), change(603, "t", "x", {}), raw_change(3, None), change(1, "t", "x", [], topic="canal")]
+    feeds = [change(600, "t", "x", {}), change(603, "t", "x", {}), raw_change(3, None)]
+    feeds += [change(1, "t", "x", [], topic="canal")]
     expected = [("maxwell", 0, plain(0), 3, 1, 601_500, 603_000), ("canal", 1, plain(0), 1, 0, 1000, 1000)]
     assert_rows(answer(intake.cdc_partition_lag, db_changes=feeds * 2), expected)
 
 
 def test_revenue_by_what_became_of_the_orders(answer):
     headers = [order(id, final=id, original=10, order_status="1002") for id in (1, 2, 4, 8)]
-    feed = [change(1, "order_info", "update", {"id": 2, "order_status": "1006"}), change(2, "order_info", "delete", {"id": 4})]
+    feed = [change(1, "order_info", "update", {"id": 2, "order_status": "1006"})]
+    feed += [change(2, "order_info", "delete", {"id": 4})]
     lines = [line(id, id) for id in (1, 2, 4, 8)]
     outcomes = answer(revenue.revenue_by_outcome, order_info=headers, order_detail=lines, db_changes=feed)
     assert_rows(outcomes.drop("dt"), [("paid", 2, 9), ("refunded", 1, 2), ("deleted", 1, 4)])
@@ -166,4 +172,5 @@ def test_versions_of_a_sku(answer):
     changes = [(1, "update", 5), (2, "update", 6), (3, "delete", 6), (4, "insert", 6)]
     feed = [change(seq, "sku_info", op, {"id": 1, "price": price}, seq) for seq, op, price in changes]
     history = answer(dimensions.dim_sku_history, sku_info=[{"id": 1, "price": Decimal(5)}], db_changes=feed)
-    assert_rows(history.select("version", "price", "from_seq", "to_seq"), [(1, 5, None, 2), (2, 6, 2, 3), (3, 6, 4, None)])
+    expected = [(1, 5, None, 2), (2, 6, 2, 3), (3, 6, 4, None)]
+    assert_rows(history.select("version", "price", "from_seq", "to_seq"), expected)

@@ -53,7 +53,8 @@ def top_brands(warehouse: Warehouse, start: datetime, end: datetime, size: int =
     best = brands.top_brands(warehouse.brand_stats.read(), start, end, size)
     present = warehouse.dimensions().read(TRADEMARK).selectExpr("id AS trademark_id", "struct(tm_name) AS brand")
     name = F.when(F.col("brand").isNull(), F.col("trademark_name")).otherwise(F.col("brand.tm_name"))
-    return lookup(best, present, "trademark_id").withColumn("trademark_name", name).select(*best.columns).sort("rank_no")
+    named = lookup(best, present, "trademark_id").withColumn("trademark_name", name)
+    return named.select(*best.columns).sort("rank_no")
 
 
 def sales_map(warehouse: Warehouse) -> DataFrame:

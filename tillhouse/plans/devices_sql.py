@@ -113,7 +113,8 @@ PAGE_FUNNEL = statement(
     LOGS,
     (
         """steps AS (
-        SELECT unnest([1, 2, 3, 4, 5]) AS step_no, unnest(['home', 'search', 'product', 'cart', 'checkout']) AS page_id)""",
+        SELECT unnest([1, 2, 3, 4, 5]) AS step_no,
+            unnest(['home', 'search', 'product', 'cart', 'checkout']) AS page_id)""",
         """in_visits AS (
         SELECT *, max(event_time) FILTER (pause IS NULL OR pause > 1800000) OVER (PARTITION BY mid ORDER BY ts) AS began
         FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) AS pause FROM usable_logs))""",

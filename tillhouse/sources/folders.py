@@ -63,14 +63,19 @@ class Folder:
         return self
 
     def add_text(self, text: str) -> None:
-        """Add a new file to the folder; readers see all of it or nothing."""
-        draft = self._draft()
+        """Add a new text file to the folder."""
+        self.add_file(text.encode(), "txt")
+
+    def add_file(self, content: bytes, extension: str) -> "Folder":
+        """Add a file under a new name; readers see all of it or nothing."""
+        draft, target = self._draft(), self / f"{uuid.uuid4().hex}.{extension}"
         output = self._files.create(draft._path)
         try:
-            output.write(text.encode())
+            output.write(content)
         finally:
             output.close()
-        draft._move_to(self / f"{uuid.uuid4().hex}.txt")
+        draft._move_to(target)
+        return target
 
     def add_folder(self, name: object, write: Callable[[str], bool | None], disposable: bool = False) -> None:
         """Make the subfolder ``name``, all or nothing, unless it is there already.
