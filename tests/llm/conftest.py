@@ -1,8 +1,13 @@
-"""Settings for the tests of the training-data operators."""
+"""Fixtures for the tests of the training-data operators."""
+
+import os
+from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 from tillhouse.llm.blocks import BLOCK_BYTES_SETTING
+from tillhouse.llm.byte_bpe import DEFAULT_TOKENIZER, TOKENIZER_FOLDER_VARIABLE
 from tillhouse.session import session_settings
 
 
@@ -11,3 +16,10 @@ def small_blocks(spark):
     """Deals even a small corpus into dozens of blocks."""
     with session_settings(spark, {BLOCK_BYTES_SETTING: "4000"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def encode():
+    """A text's ids, straight from the tokenizer library."""
+    tokenizer = Tokenizer.from_file(str(Path(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_TOKENIZER)))
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

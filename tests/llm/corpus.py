@@ -45,6 +45,13 @@ def prose(seed: object, words: int, vocabulary: int = 5000) -> str:
     return " ".join(word + chance.choices(["", ",", ".", ".\n"], [20, 1, 1, 1])[0] for word in drawn)
 
 
+def junk(seed: int, size: int) -> str:
+    """Prose spoiled on purpose, in one of three ways."""
+    words = prose(seed, size).split()
+    spoiled = [word.upper() + "!!" for word in words], [word + "###" for word in words], sorted(words[:4] * size)
+    return " ".join(spoiled[seed % 3])
+
+
 def edited(text: str, seed: object, edits: int) -> str:
     """A text with a few of its words replaced."""
     chance, words = random.Random(str(seed)), text.split(" ")

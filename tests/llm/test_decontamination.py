@@ -29,7 +29,7 @@ def test_block_max_wand_returns_all_entries_above_the_threshold(entries, thresho
     numbers = index.term_numbers(term)
     hits = index.search(query[numbers >= 0], numbers[numbers >= 0], threshold)
     scores = asked @ impacts.T
-    assert sorted(row[:2] for row in rows_of(hits)) == list(map(tuple, np.argwhere(scores >= threshold - 1e-9).tolist()))
+    assert sorted(list(row[:2]) for row in rows_of(hits)) == np.argwhere(scores >= threshold - 1e-9).tolist()
     assert hits["score"].to_numpy() == pytest.approx(scores[hits["query"].to_numpy(), hits["entry"].to_numpy()])
 
 
@@ -53,7 +53,8 @@ def test_impacts_are_shares_of_the_bm25_score(spark):
 def test_planted_items_are_found_wherever_they_stand(spark, index_words):
     items = [(item, prose(("question", item), 12 + 3 * item), prose(("answer", item), 6)) for item in range(40)]
     planted = [
-        f"{prose(doc, doc * 5)} {items[doc % 40][1]} {items[doc % 40][2]} {prose(-doc, doc % 7 * 20)}" for doc in range(120)
+        f"{prose(doc, doc * 5)} {items[doc % 40][1]} {items[doc % 40][2]} {prose(-doc, doc % 7 * 20)}"
+        for doc in range(120)
     ]
     clean = [prose(("clean", doc), 300) for doc in range(100)]
     marked = with_leaks(documents(spark, planted + clean), table(spark, items, ITEMS), index_words=index_words)
@@ -74,7 +75,7 @@ def test_disguised_partial_and_odd_cases(spark):
         "": [],
         None: [],
     }
-    marked = with_leaks(with_clashing_columns(documents(spark, cases)), with_clashing_columns(table(spark, items, ITEMS)))
+    marked = with_leaks(*map(with_clashing_columns, (documents(spark, cases), table(spark, items, ITEMS))))
     found = marked.selectExpr("doc_id", "arrays_zip(leaks.item_id, leaks.answer_overlap)")
     assert_rows(found, list(enumerate(map(tuple, cases.values()))))
 

@@ -25,7 +25,8 @@ def test_links_match_all_pairs(spark, size, settings):
     chance = np.random.default_rng(size)
     # A third of the vectors lie around one centre, and many pairs lie close to the threshold.
     centres = chance.normal(size=(80, size))[np.maximum(chance.integers(-40, 80, 600), 0)]
-    matrix = (centres + chance.normal(size=centres.shape) * chance.uniform(0, 0.45, (600, 1))) * chance.uniform(1, 9, (600, 1))
+    matrix = centres + chance.normal(size=centres.shape) * chance.uniform(0, 0.45, (600, 1))
+    matrix *= chance.uniform(1, 9, (600, 1))
     matrix[500:] = matrix[chance.integers(0, 20, 100)]
     labels = chance.integers(0, 2, 600)
     vectors = table(spark, zip(range(600), matrix.tolist(), labels.tolist()), VECTORS)
@@ -38,7 +39,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(odd)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1), (None, [1.0, 2.0], 1)]
+    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1)]
+    rows += [(31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1), (None, [1.0, 2.0], 1)]
     groups = embedding_groups(with_clashing_columns(table(spark, rows, VECTORS)), within="label")
     assert_rows(groups, [*alone, (30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)])
 

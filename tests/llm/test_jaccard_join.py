@@ -68,7 +68,8 @@ def test_barely_similar_sets_share_a_signature(percent):
 def test_empty_short_tied_and_very_long_texts(spark):
     long = prose("long", 200_000)
     tie = ["a b c d e f g", "A  b\tc\nd\ve\ff\rg h", "a b c d e f g x y"]
-    texts = [None, None, "", "", " \n", "one two", " ONE two ", "one two three", "É", "é", *tie, long, edited(long, 0, 900)]
+    texts = [None, None, "", "", " \n", "one two", " ONE two ", "one two three", "É", "é"]
+    texts += [*tie, long, edited(long, 0, 900)]
     expected = by_all_pairs(texts)
     assert [component for *_, component in expected] == [0, 1, 2, 3, 4, 5, 5, 7, 8, 9, 10, 10, 12, 13, 13]
     assert_rows(near_duplicate_groups(with_clashing_columns(documents(spark, texts))), expected)

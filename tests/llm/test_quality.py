@@ -5,19 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import documents, prose, table, with_clashing_columns
+from tests.llm.corpus import documents, junk, prose, table, with_clashing_columns
 from tillhouse.llm.quality import STATISTICS, QualityModel, keep_good_documents, quality_scores, text_statistics
 
 LABELS = "doc_id long, quality int"
 
 
-def junk(seed, size):
-    """Prose spoiled on purpose, in one of three ways."""
-    words = prose(seed, size).split()
-    spoiled = [word.upper() + "!!" for word in words], [word + "###" for word in words], sorted(words[:4] * size)
-    return " ".join(spoiled[seed % 3])
-
-
 def labelled_texts():
     return [(junk if seed % 4 == 0 else prose)(seed, 10 + seed * 13 % 500) for seed in range(240)]
 
@@ -38,7 +31,8 @@ def test_scores_are_posteriors_of_the_shrunk_gaussians(spark):
     points, covariances = np.vstack(classes), [np.cov(own.T, bias=True) for own in classes]
     densities = []
     for own, covariance in zip(classes, covariances):
-        shrunk = 0.8 * (0.7 * covariance + 0.3 * np.mean(covariances, axis=0)) + 0.2 * np.diag(points.var(axis=0) + 1e-4)
+        shrunk = 0.8 * (0.7 * covariance + 0.3 * np.mean(covariances, axis=0))
+        shrunk += 0.2 * np.diag(points.var(axis=0) + 1e-4)
         gaps = points - own.mean(axis=0)
         distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(shrunk), gaps)
         densities.append((len(own) + 1) * np.exp(-distances / 2) / np.linalg.det(shrunk) ** 0.5)

@@ -63,7 +63,8 @@ def test_cutting_keeps_whole_characters_and_all_columns(spark):
     docs = with_clashing_columns(table(spark, rows))
     cut = remove_repeats(docs, 8)
     assert cut.columns == docs.columns
-    assert_rows(cut.select("doc_id", "text", "rest"), [(*row, "rest") for row in [(1, "one !"), (2, "two:?"), *rows[3:]]])
+    expected = [(1, "one !"), (2, "two:?"), *rows[3:]]
+    assert_rows(cut.select("doc_id", "text", "rest"), [(*row, "rest") for row in expected])
 
 
 def test_no_documents(spark):

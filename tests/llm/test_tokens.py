@@ -9,11 +9,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
-from tillhouse.llm.byte_bpe import DEFAULT_TOKENIZER, TOKENIZER_FOLDER_VARIABLE, WHITE_SPACE
+from tillhouse.llm.byte_bpe import TOKENIZER_FOLDER_VARIABLE, WHITE_SPACE
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.packing_plan import plan_runs, solve_repeats
 from tillhouse.llm.token_counts import longest_prefix_within, prefix_token_counts, tokens_in_prefix
@@ -30,12 +29,6 @@ def awkward_texts(count):
     return ["".join(chance.choices(FRAGMENTS, k=chance.randrange(25))) for _ in range(count)]
 
 
-@pytest.fixture(scope="module")
-def encode():
-    tokenizer = Tokenizer.from_file(str(Path(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_TOKENIZER)))
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 def test_every_prefix_has_the_count_that_encoding_it_gives(spark, encode):
     texts = [*awkward_texts(2500), prose(0, 150)]
     expected = [

@@ -82,13 +82,18 @@ def test_schemas_are_checked_at_any_depth(spark):
     row = {"properties": {"n": {"type": ["integer", "null"], "minimum": 1, "maximum": 5}}, "required": ["n"]}
     schema = {
         "type": "object",
-        "properties": {"rows": {"type": "array", "items": row}, "mode": {"enum": ["a", 1, None]}, "x": {"type": "number"}},
+        "properties": {
+            "rows": {"type": "array", "items": row},
+            "mode": {"enum": ["a", 1, None]},
+            "x": {"type": "number"},
+        },
         "additionalProperties": False,
     }
     cases = {
         '{"rows": [{"n": 1}, {"n": 5.0, "more": 0}, {"n": null}], "mode": null, "x": 2}': (),
-        '{"rows": [{"n": 0}, {"n": 6}, {}]}': ("above_maximum $.rows[1].n", "below_minimum $.rows[0].n", "missing $.rows[2].n"),
-        '{"rows": [{"n": 1.5}], "mode": "1", "y": 1}': ("not_in_enum $.mode", "unexpected $.y", "wrong_type $.rows[0].n"),
+        '{"rows": [{"n": 0}, {"n": 6}]}': ("above_maximum $.rows[1].n", "below_minimum $.rows[0].n"),
+        '{"rows": [{"n": 1.5}, {}]}': ("missing $.rows[1].n", "wrong_type $.rows[0].n"),
+        '{"mode": "1", "y": 1}': ("not_in_enum $.mode", "unexpected $.y"),
         '{"rows": {}, "x": null}': ("wrong_type $.rows", "wrong_type $.x"),
         "[]": ("wrong_type $",),
     }

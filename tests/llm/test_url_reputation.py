@@ -27,7 +27,8 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     rows = [*enumerate(cases), (None, None), (None, None)]
-    judged = judge_urls(with_clashing_columns(table(spark, rows, PAGES)), table(spark, [], OUTCOMES), rule_table(spark, rules))
+    pages = with_clashing_columns(table(spark, rows, PAGES))
+    judged = judge_urls(pages, table(spark, [], OUTCOMES), rule_table(spark, rules))
     assert_rows(judged.select(*judged.columns[:5]), [(page, *cases[url]) for page, url in rows])
 
 

@@ -79,7 +79,7 @@ class Blocks:
         32 bits of a key travel to its shard, so about one count in ten thousand includes another
         key's. A count is never too low, and it is the same in every block.
         """
-        ship_library(self.texts.sparkSession.sparkContext)
+        ship_library(self.texts.sparkSession)
         shards = self.count
 
         def ask(block, texts, notes):

@@ -7,6 +7,7 @@ not matter, and each Han character is a word. The corpus is only scanned, never
 """
 
 from dataclasses import dataclass
+from functools import cache
 from math import ceil
 from string import punctuation
 
@@ -23,7 +24,8 @@ from tillhouse.llm.tables import store
 from tillhouse.llm.tasks import per_text, valid_text
 from tillhouse.llm.words import Words, as_strings, ngram_hashes, split_words
 
-_LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
+_EVIDENCE = ("score", "question_overlap", "answer_overlap")
+_LEAKS = f"array<struct<item_id: long, {', '.join(f'{name}: double' for name in _EVIDENCE)}>>"
 _WITHOUT_PUNCTUATION = np.array([32 if chr(byte) in punctuation else byte for byte in range(256)], np.uint8)
 
 
@@ -117,7 +119,8 @@ class _Benchmark:
     @classmethod
     def of(cls, items: pa.Table, postings: pa.Table, rule: LeakRule) -> "_Benchmark":
         item = pc.index_in(postings["item"], items["item"].combine_chunks()).to_numpy().astype(np.int64)
-        parts, part, sizes = np.unique(item << 32 | postings["part"].to_numpy(), return_inverse=True, return_counts=True)
+        keys = item << 32 | postings["part"].to_numpy()
+        parts, part, sizes = np.unique(keys, return_inverse=True, return_counts=True)
         short_first = np.argsort(sizes, kind="stable")
         entries = np.argsort(short_first)[part]
         index = InvertedIndex.build(postings["term"].to_numpy(), entries, postings["impact"].to_numpy())
@@ -126,14 +129,24 @@ class _Benchmark:
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = _plain_words(texts)
         hashes = words.hashes().view(np.int64)
+
+        @cache
+        def sorted_ngrams(doc: int, width: int) -> np.ndarray:
+            return np.sort(ngram_hashes(hashes[words.codes[words.offsets[doc] : words.offsets[doc + 1]]], width))
+
+        def overlap(part: np.ndarray, doc: int) -> float | None:
+            if not len(part):
+                return None
+            width = min(self.rule.ngram, len(part))
+            wanted, held = ngram_hashes(part, width), sorted_ngrams(doc, width)
+            return float(np.mean(held.searchsorted(wanted, "right") > held.searchsorted(wanted)))
+
         found = [[] for _ in range(len(texts))]
         for doc, item, score in zip(*self._retrieve(words, hashes).to_pydict().values()):
-            text = hashes[words.codes[words.offsets[doc] : words.offsets[doc + 1]]]
-            overlaps = [self._overlap(self.items[name][item].values.to_numpy(), text) for name in ("question", "answer")]
+            overlaps = [overlap(self.items[name][item].values.to_numpy(), doc) for name in ("question", "answer")]
             if self.rule.holds(*overlaps):
                 found[doc].append((self.items["item_id"][item].as_py(), round(score, 9), *overlaps))
-        fields = [("item_id", pa.int64()), *((name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap"))]
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        return pa.array(found, pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(_EVIDENCE, pa.float64())})))
 
     def _retrieve(self, words: Words, hashes: np.ndarray) -> pa.Table:
         """The documents and items for which some passage scores enough, with the best score."""
@@ -149,10 +162,6 @@ class _Benchmark:
         best = pa.table({"doc": doc, "item": item, "score": hits["score"]}).group_by(["doc", "item"], use_threads=False)
         return best.aggregate([("score", "max")]).select(["doc", "item", "score_max"])
 
-    def _overlap(self, part: np.ndarray, text: np.ndarray) -> float | None:
-        width = min(self.rule.ngram, len(part))
-        return float(np.isin(ngram_hashes(part, width), ngram_hashes(text, width)).mean()) if width else None
-
 
 def _plain_words(texts: pa.Array) -> Words:
     data, offsets = unpack(texts)

@@ -65,10 +65,12 @@ def embedding_groups(
     links = found.groupBy("original").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("original", "root")).toDF("original", "root")
     results = originals.join(links, "original", "left").join(roots, "original", "left")
-    results = results.selectExpr("digest", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, original) AS root")
+    results = results.selectExpr(
+        "digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, original) AS component_id"
+    )
     linkable = lookup(members.select("vec_id", "digest").dropna(), results, "digest").drop("digest")
     alone = members.where("digest IS NULL").select("vec_id", F.lit(0), "vec_id")
-    return linkable.union(alone).selectExpr("vec_id", "links AS n_links", "root AS component_id", "vec_id = root AS kept")
+    return linkable.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def _has_direction(embedding: Column) -> Column:

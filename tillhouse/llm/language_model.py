@@ -143,7 +143,7 @@ class LanguageModel:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         scored = map_texts(texts, score_slice, _PARTIAL_SCORES, _SCORED_BYTES)
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        rare = scored.select("row", F.explode("rare_words").alias("word")).join(self.counts.hint("shuffle_hash"), "word")
+        rare = scored.select("row", F.explode("rare_words").alias("word")).join(self.counts, "word")
         rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
         log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0.0))
         return scored.join(rare, "row", "left").select(
@@ -159,7 +159,8 @@ class LanguageModel:
         is_short, magnitude = F.length("word") <= _LONGEST_SHARED_WORD, F.floor(F.log2("count"))
         sizes = sorted(self.counts.where(is_short).groupBy(magnitude).count().collect(), reverse=True)
         fitting = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= limit]
-        return self.counts.where(is_short & magnitude.isin(fitting) | (F.length("word") == 0)).toArrow().combine_chunks()
+        is_common = (is_short & magnitude.isin(fitting)) | (F.length("word") == 0)
+        return self.counts.where(is_common).toArrow().combine_chunks()
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:

@@ -79,7 +79,8 @@ class LogBilinear:
         _add_rows(of_inputs, contexts.ravel(), back @ mixing.T)
         _add_rows(of_targets, observed, own_error[:, None] * predicted)
         _add_rows(of_targets, drawn, rival_errors.T @ predicted)
-        of_biases += np.bincount(np.append(observed, drawn), np.append(own_error, rival_errors.sum(axis=0)), len(biases))
+        _add_rows(of_biases, observed, own_error)
+        _add_rows(of_biases, drawn, rival_errors.sum(axis=0))
         return gradient / len(examples)
 
 

@@ -1,6 +1,6 @@
 """Running array code in Spark's tasks, on pieces of bounded size."""
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -9,12 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillhouse
 from tillhouse.llm.arrays import run_offsets, unpack
+from tillhouse.session import scratch_path
+from tillhouse.sources.folders import Folder
 
 SLICE_BYTES = 1 << 20
 
@@ -39,7 +40,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -65,7 +66,7 @@ def per_batch(function: Callable[..., pa.Array], kind: str, *columns: Column) ->
     def run(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
-    ship_library(SparkSession.active().sparkContext)
+    ship_library(SparkSession.active())
     return F.arrow_udf(run, kind)(*columns)
 
 
@@ -114,16 +115,12 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Ite
 
 
 @cache
-def ship_library(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Send this library's code to the executors, once, so that they need not have it installed.
-
-    Spark serves the archive to executors that join later, so its folder is kept with the context.
-    """
-    package, folder = Path(tillhouse.__file__).parent, tempfile.TemporaryDirectory(prefix="tillhouse-")
-    if package.is_dir():
-        archive = Path(folder.name, "tillhouse-code.zip")
-        with zipfile.ZipFile(archive, "w") as files:
-            for source in package.rglob("*.py"):
-                files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        context.addPyFile(str(archive))
-    return folder
+def ship_library(spark: SparkSession) -> None:
+    """Send this library's code to the executors, by way of the shared folder, so that they need not have it."""
+    package, archive = Path(tillhouse.__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(archive, "w") as files:
+        for source in package.rglob("*.py"):
+            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    spark.sparkContext.addPyFile(Folder(spark, scratch_path(spark, "code")).add_file(archive.getvalue(), "zip").uri)

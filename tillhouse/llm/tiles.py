@@ -33,6 +33,7 @@ def tiled(
     partners = F.sequence(F.lit(0), actives + F.when(is_active, others).otherwise(0) - 1)
     return (
         rows.join(heavy, list(group), "left")
+        .where(actives > 0)
         .select(*rows.columns, shard.alias("shard"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
         .drop("partner")

@@ -147,7 +147,8 @@ def _named(**faults: Column) -> Column:
 def _plain_items(messages: DataFrame) -> DataFrame:
     role, text = F.col("role"), F.col("text")
     problems = _named(unknown_role=~role.isin(*ROLES).eqNullSafe(True))
-    return messages.where(~role.eqNullSafe("tool")).select("place", *_item("message", problems, role=role, content=text))
+    item = _item("message", problems, role=role, content=text)
+    return messages.where(~role.eqNullSafe("tool")).select("place", *item)
 
 
 def _call_items(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
