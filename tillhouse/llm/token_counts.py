@@ -9,7 +9,6 @@ truncation and budgets are then lookups in the stored counts.
 
 import json
 import re
-from array import array
 from functools import lru_cache
 from math import inf
 
@@ -19,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import lists, offsets_of, row_sums, unpack
-from tillhouse.llm.byte_bpe import MEMO_SLICE_BYTES, WHITE_SPACE, WordMemo, share_tokenizer
+from tillhouse.llm.arrays import lists, offsets_of, pack, row_sums, unpack
+from tillhouse.llm.byte_bpe import MEMO_SLICE_BYTES, WHITE_SPACE, WordMemo, running_text, share_tokenizer
 from tillhouse.llm.tasks import map_texts, valid_text
 
 # The pieces of the split pattern that fall apart when their last letter is cut off.
@@ -65,8 +64,7 @@ def longest_prefix_within(budget: Column | int, counts: str = "prefix_tokens") -
 
 @lru_cache(maxsize=1)
 def _counter(definition: str) -> WordMemo:
-    programme = _PrefixProgramme(json.loads(definition))
-    return WordMemo(lambda words: pa.array(map(programme.steps, words.cast(pa.string()).to_pylist()), pa.binary()))
+    return WordMemo(_PrefixProgramme(json.loads(definition)).steps)
 
 
 class _PrefixProgramme:
@@ -75,7 +73,7 @@ class _PrefixProgramme:
     def __init__(self, definition: dict):
         self._token = token = definition["model"]["vocab"]
         self._length = {number: len(spelling) for spelling, number in token.items()}
-        self._merge, self._made_from, self._grown = {}, {}, {}
+        self._merge, self._made_from = {}, {}
         for rank, merge in enumerate(definition["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             if token[left + right] in self._made_from:
@@ -84,18 +82,23 @@ class _PrefixProgramme:
             self._made_from[token[left + right]] = rank, token[right]
         specials = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._remembered_growth = lru_cache(_REMEMBERED_PAIRS)(self._grow)
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
-    def steps(self, word: str) -> bytes:
-        """By how much each byte of a word changes the count, as 32-bit integers."""
+    def steps(self, words: pa.Array) -> pa.Array:
+        """For each word, by how much each of its bytes changes the count."""
+        steps = [np.diff(np.array(self._counts(text), np.int32)) for text in running_text(words)]
+        return pack(np.concatenate([np.zeros(0, np.int32), *steps]), unpack(words)[1])
+
+    def _counts(self, text: str) -> list[int]:
         counts, start = [0], 0
-        for special in self._special.finditer(word):
+        for special in self._special.finditer(text):
             # Up to its last character, a special token's string is ordinary text.
-            self._extend(counts, word[start : special.end() - 1])
+            self._extend(counts, text[start : special.end() - 1])
             counts.append(counts[-len(special[0])] + 1)
             start = special.end()
-        self._extend(counts, word[start:])
-        return array("i", map(int.__sub__, counts[1:], counts)).tobytes()
+        self._extend(counts, text[start:])
+        return counts
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Count piece by piece, then correct the prefixes that the split pattern would cut otherwise."""
@@ -115,12 +118,11 @@ class _PrefixProgramme:
 
     def _extend_by_piece(self, counts: list[int], piece: str) -> None:
         """Each new byte starts as a token and takes in what ends before it, merge by merge."""
-        length, remembered, last = self._length, self._grown, []
+        length, grow, last = self._length, self._remembered_growth, []
         for token in map(self._token.__getitem__, piece):
             size = 1
             while size <= len(last):
-                pair = last[-size], token
-                grown = remembered[pair] if pair in remembered else self._grow(*pair)
+                grown = grow(last[-size], token)
                 if grown is None:
                     break
                 token, size = grown, length[grown]
@@ -133,13 +135,10 @@ class _PrefixProgramme:
         The end of that text is a byte at first, then ever longer right parts of ``before``. The
         first of them whose merge with ``token`` outranks its merge to the left is taken in.
         """
-        if len(self._grown) >= _REMEMBERED_PAIRS:
-            self._grown.clear()
         part, deadline, grown = before, inf, None
         while part is not None:
             rank, merged = self._merge.get((part, token), (inf, None))
             if rank < deadline:
                 grown = merged
             deadline, part = self._made_from.get(part, (None, None))
-        self._grown[before, token] = grown
         return grown
