@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
 from tests.rows import frame
-from tillhouse.operators.key_ranges import in_ranges_of
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.schemas import LONG, TEXT, record
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import INITIAL_LOAD, BatchLog, KeyedTable, Table
@@ -138,4 +138,4 @@ def test_a_lookup_reads_only_the_files_that_can_hold_its_keys(spark, folder):
 @pytest.mark.parametrize("key", ["xxhash64(id)", "date_from_unix_date(int(id * 7 - 99))", "timestamp_seconds(id * id)"])
 def test_key_ranges_hold_every_key_however_scattered(spark, key):
     keys = spark.range(5000).selectExpr(f"{key} AS key")
-    assert keys.where(in_ranges_of(keys, "key")).count() == 5000
+    assert keys.where(KeyRanges.of(keys, "key").hold("key")).count() == 5000

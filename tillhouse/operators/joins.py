@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import MAX_HOT_KEYS, HotKeys
-from tillhouse.operators.key_ranges import in_ranges_of
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.operators.running import OrderedGroups, max_before
 from tillhouse.session import shuffle_partitions
 
@@ -53,7 +53,7 @@ def referred_to(
     This runs a job on the rows, and the result reads them again.
     """
     keys = rows.select(F.col(foreign_key or key).alias(key), *also)
-    return table.where(in_ranges_of(keys, key)).join(keys.distinct(), keys.columns, "left_semi")
+    return table.where(KeyRanges.of(keys, key).hold(key)).join(keys.distinct(), keys.columns, "left_semi")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Turning the keys of some rows into a filter that a Parquet scan can use."""
 
-from functools import reduce
+from dataclasses import dataclass
 from itertools import count, pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +20,30 @@ _AS_INTEGER = {
 }
 
 
-def in_ranges_of(rows: DataFrame, key: str) -> Column:
-    """A condition on ``key`` that all of the rows' non-null keys meet, and few others.
+@dataclass(frozen=True)
+class KeyRanges:
+    """At most ``MAX_RANGES`` ranges, each a first and a last key in SQL, that hold some keys and few others.
 
-    It is at most ``MAX_RANGES`` ranges, with the widest gaps between the keys left out. So one old
-    key in a batch of new ones does not make a scan read all that lies between.
+    The widest gaps between the keys are left out. So one old key in a batch of new ones does not
+    make a scan read all that lies between.
     """
-    encode, decode, first_bits = _AS_INTEGER[rows.schema[key].dataType]
-    numbers = rows.selectExpr(f"bigint({encode}(`{key}`)) AS number").where("number IS NOT NULL")
-    for bits in count(first_bits, _WIDENING_BITS):
-        buckets = numbers.groupBy(F.shiftright("number", bits)).agg(F.min("number"), F.max("number"))
-        spans = sorted(bucket[1:] for bucket in buckets.limit(_MAX_BUCKETS + 1).collect())
-        if len(spans) <= _MAX_BUCKETS:
-            break
-    if not spans:
-        return F.lit(False)
-    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
-    cuts = sorted([0, *by_gap[: MAX_RANGES - 1], len(spans)])
-    bounds = ((spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
-    return reduce(or_, (F.expr(f"`{key}` >= {decode}({low}) AND `{key}` <= {decode}({high})") for low, high in bounds))
+
+    bounds: tuple[tuple[str, str], ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "KeyRanges":
+        """The ranges of the rows' non-null keys. This runs a job, or a few if the keys are scattered."""
+        encode, decode, first_bits = _AS_INTEGER[rows.schema[key].dataType]
+        numbers = rows.selectExpr(f"bigint({encode}(`{key}`)) AS number").where("number IS NOT NULL")
+        for bits in count(first_bits, _WIDENING_BITS):
+            buckets = numbers.groupBy(F.shiftright("number", bits)).agg(F.min("number"), F.max("number"))
+            spans = sorted(bucket[1:] for bucket in buckets.limit(_MAX_BUCKETS + 1).collect())
+            if len(spans) <= _MAX_BUCKETS:
+                break
+        by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+        cuts = pairwise(sorted({0, *by_gap[: MAX_RANGES - 1], len(spans)}))
+        return cls(tuple((f"{decode}({spans[first][0]})", f"{decode}({spans[end - 1][1]})") for first, end in cuts))
+
+    def hold(self, key: str) -> Column:
+        """Whether a column's value lies in one of the ranges."""
+        return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in self.bounds) or "false")

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from tillhouse.functions.times import within_days
 from tillhouse.operators import allocation
 from tillhouse.operators.hot_keys import HotKeys
-from tillhouse.operators.joins import lookup, referred_to
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.operators.keyed import first_deliveries
 from tillhouse.operators.running import OrderedGroups
 from tillhouse.operators.waiting import Wait
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import ShopInputs
 
 
@@ -24,6 +26,7 @@ class OrderHistory:
     inputs: ShopInputs
     chosen_orders: DataFrame | None = None
     candidates: DataFrame | None = None
+    candidate_ids: KeyRanges | None = None
 
     def orders(self) -> DataFrame:
         """Each order once."""
@@ -46,9 +49,10 @@ class OrderHistory:
         matching delivery are found first, and all deliveries of just those ids are deduplicated.
         """
         delivered = self.inputs.table("order_info")
-        candidates = delivered.where(condition)
-        orders = first_deliveries(referred_to(delivered, "id", candidates)).where(condition)
-        return OrderHistory(self.inputs, orders, candidates)
+        candidates = delivered.where(condition).select("id")
+        ids = KeyRanges.of(candidates, "id")
+        orders = first_deliveries(delivered.where(ids.hold("id")).join(candidates, "id", "left_semi"))
+        return OrderHistory(self.inputs, orders.where(condition), candidates, ids)
 
     def created_on(self, first: date, last: date | None = None) -> "OrderHistory":
         """The history of the orders of a day, or of an inclusive range of days."""
@@ -56,8 +60,8 @@ class OrderHistory:
 
     def pairs(self, how: str = "inner") -> DataFrame:
         """Each line beside its header; ``left`` also keeps the lines that have none."""
-        lines, headers = allocation.line_side(self.lines()), allocation.header_side(self.orders())
-        return lookup(lines, headers, "order_id", how, self._huge_orders)
+        lines, huge_orders = side_by_side(self.inputs.spark, self.lines, lambda: self._huge_orders)
+        return lookup(allocation.line_side(lines), allocation.header_side(self.orders()), "order_id", how, huge_orders)
 
     def sales(self, pairs: DataFrame | None = None) -> DataFrame:
         """The allocatable lines with their amounts, taking each order's lines by id.
@@ -73,18 +77,23 @@ class OrderHistory:
         return allocation.allocate(pairs, self._lines_of_orders(allocation.BY_ARRIVAL))
 
     @cached_property
-    def _candidate_lines(self) -> DataFrame:
+    def _nearby_lines(self) -> DataFrame:
+        """The delivered lines whose order id is in the ranges of the candidates."""
         delivered = self.inputs.table("order_detail")
-        return delivered if self.candidates is None else referred_to(delivered, "order_id", self.candidates, "id")
+        return delivered.where(self.candidate_ids.hold("order_id")) if self.candidate_ids else delivered
 
     @cached_property
     def _line_deliveries(self) -> DataFrame:
+        """Every delivery of the lines of which any delivery names a candidate."""
         delivered = self.inputs.table("order_detail")
-        return delivered if self.candidates is None else referred_to(delivered, "id", self._candidate_lines)
+        if not self.candidate_ids:
+            return delivered
+        named = self._nearby_lines.join(self.candidates.toDF("order_id"), "order_id", "left_semi").select("id")
+        return delivered.where(KeyRanges.of(self._nearby_lines, "id").hold("id")).join(named, "id", "left_semi")
 
     @cached_property
     def _huge_orders(self) -> HotKeys:
-        return HotKeys.find(self._candidate_lines, "order_id")
+        return HotKeys.find(self._nearby_lines, "order_id")
 
     def _lines_of_orders(self, order: tuple[str, ...]) -> OrderedGroups:
-        return OrderedGroups.measure(allocation.line_side(self._candidate_lines), self._huge_orders, order)
+        return OrderedGroups.measure(allocation.line_side(self._nearby_lines), self._huge_orders, order)
