@@ -1,6 +1,7 @@
 """A BM25 inverted index that finds, for many queries at once, all entries above a threshold."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +78,10 @@ class InvertedIndex:
         """Every ``query`` and ``entry`` whose ``score`` reaches the threshold, given the queries' terms.
 
         This is block-max WAND (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max
-        Indexes", 2011) with a fixed threshold. A query has a cursor in each of its terms' lists, and
-        all queries take their steps together.
+        Indexes", 2011) with a fixed threshold. A query has a cursor in each of its terms' lists, held as
+        ``query << 32 | rank`` so that one sort orders them all, and all queries take their steps together.
         """
-        entry_of = self.keys & _LOW_HALF
-        by_entry = np.argsort(entry_of, kind="stable")
-        rank, bar = np.argsort(by_entry), threshold - 1e-6
-        first_postings = run_offsets(self.keys >> 32)
+        (entry_of, by_entry, rank, first_postings), bar = self._lookups, threshold - 1e-6
         cursors = np.sort(queries << 32 | rank[first_postings[terms]])
         cursors = cursors[run_starts(cursors)]
         floors = np.zeros(queries.max(initial=0) + 1, np.int64)
@@ -116,6 +114,13 @@ class InvertedIndex:
             cursors = np.sort((query[owner] << 32 | rank[posting])[entry_of[posting] < self.end])
         return pa.table(list(map(np.concatenate, zip(*hits))), ["query", "entry", "score"])
 
+    @cached_property
+    def _lookups(self) -> tuple[np.ndarray, ...]:
+        """Each posting's entry, the postings by entry, each one's rank in that order, and each list's first."""
+        entry_of = self.keys & _LOW_HALF
+        by_entry = np.argsort(entry_of, kind="stable")
+        return entry_of, by_entry, np.argsort(by_entry), run_offsets(self.keys >> 32)
+
     def _seek(self, postings: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Move cursors to their first posting at or after an entry. For most, that is one step at most."""
         keys = self.keys[postings]

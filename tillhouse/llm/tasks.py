@@ -1,6 +1,5 @@
 """Running array code in Spark's tasks, on pieces of bounded size."""
 
-import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -9,13 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillhouse
 from tillhouse.llm.arrays import run_offsets, unpack
-from tillhouse.session import scratch_path
-from tillhouse.sources.folders import Folder
 
 SLICE_BYTES = 1 << 20
 
@@ -116,11 +114,10 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Ite
 
 @cache
 def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, by way of the shared folder, so that they need not have it."""
-    package, archive = Path(tillhouse.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in package.rglob("*.py"):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(Folder(spark, scratch_path(spark, "code")).add_file(archive.getvalue(), "zip").uri)
+    """Add this library's code to the files that Spark serves to executors, so that they need not have it."""
+    package, archive = Path(tillhouse.__file__).parent, Path(SparkFiles.get("tillhouse-code.zip"))
+    if package.is_dir() and not archive.exists():
+        with zipfile.ZipFile(archive, "w") as files:
+            for source in package.rglob("*.py"):
+                files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
