@@ -35,7 +35,7 @@ def acknowledge(warehouse: Warehouse, log: str, consumer: str, read_before: date
 def maintain(warehouse: Warehouse, first_open_day: date, min_share: float = 0.0) -> DataFrame:
     """Merge closed days' files, compact keyed tables and retire consumed messages; list what can go.
 
-    A keyed table is compacted once its changes exceed ``min_share`` of its size. Messages are
+    A table of batches is compacted once its changes exceed ``min_share`` of its size. Messages are
     retired, in whole days or batches, when all consumers that ``acknowledge`` their log have read
     them. No total changes, late rows still reach closed days, and a replayed batch counts once.
     """
@@ -43,13 +43,13 @@ def maintain(warehouse: Warehouse, first_open_day: date, min_share: float = 0.0)
     left = [path for log, mark in marks for path in _retire(warehouse, log, datetime.fromtimestamp(mark, UTC))]
 
     def tidy(table: Table | BatchLog) -> list[str]:
-        if isinstance(table, KeyedTable):
+        if isinstance(table, BatchLog):
             table.compact_if_worthwhile(min_share)
-        elif isinstance(table, Table) and table.is_daily:
-            table.merge_small_files(below=first_open_day)
+        elif table.partition_by:
+            table.merge_small_files(below=first_open_day if table.is_daily else None)
         return table.tidy()
 
-    tables = warehouse.tables().values()
+    tables = warehouse.tables()
     return _paths(warehouse, chain(left, *side_by_side(warehouse.spark, *(partial(tidy, table) for table in tables))))
 
 

@@ -7,6 +7,7 @@ Every step is linear in the number of purchases: no pairs of users or of SKUs ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import top_per_key
 from tillhouse.operators.running import OrderedGroups, sum_before
@@ -28,11 +29,12 @@ def recommend(
     bought = materialize(purchases.select("user_id", "sku_id").dropna().distinct(), "purchases")
     users = fit_tastes(bought, tastes, passes, evidence)
     places = F.explode(F.sequence(F.lit(1), F.col("purchases") + count)).alias("place")
-    candidates = (
-        users.select("user_id", "taste", places)
-        .join(_rank_skus(bought, users, tastes), ["taste", "place"])
-        .join(bought, ["user_id", "sku_id"], "left_anti")
-    )
+    # Every user asks for the first places of some ranking, so those are hot keys.
+    slot = (F.col("place") * tastes + F.col("taste")).alias("slot")
+    asked = users.select("user_id", "taste", places).select("user_id", "place", slot)
+    ranked = _rank_skus(bought, users, tastes).select(slot, "sku_id")
+    candidates = lookup(asked, ranked, "slot", "inner", HotKeys.find(asked, "slot"))
+    candidates = candidates.join(bought, ["user_id", "sku_id"], "left_anti")
     return top_per_key(candidates, ["user_id"], ["place"], count).select("user_id", "rank_no", "sku_id")
 
 

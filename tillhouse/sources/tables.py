@@ -8,6 +8,7 @@ Merging and rewriting never depend on deleting. Reads skip what has been superse
 deletes what of it this process made, and lists the rest for the storage's retention policy.
 """
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection
@@ -146,11 +147,16 @@ class Table(_Parquet):
             rows = self.read().where(F.col(self.partition_by).isin(*values))
             self._supersede(self._writer(change(rows)), list(map(str, values)))
 
-    def merge_small_files(self, below: object, file_bytes: int = FILE_BYTES) -> None:
-        """Rewrite the partitions below a value that have twice the files that their size calls for."""
+    def merge_small_files(self, below: object = None, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the partitions, all or those below a value, that have twice the files their size calls for."""
         value = F.col(self.partition_by).cast("string")
+
+        def is_closed(name: str) -> bool:
+            """Null, and values that a folder's name escapes, are left alone."""
+            return bool(re.fullmatch("[0-9a-z][0-9a-z_-]*", name)) and (below is None or name < str(below))
+
         while True:
-            closed = {name: files for name, files in self.files().items() if name < str(below) and len(files) > 1}
+            closed = {name: files for name, files in self.files().items() if is_closed(name) and len(files) > 1}
             needed = {name: ceil(sum(map(Folder.size, files)) / file_bytes) for name, files in closed.items()}
             needed = {name: count for name, count in needed.items() if len(closed[name]) >= 2 * count}
             if not needed:
@@ -255,6 +261,16 @@ class BatchLog(_Parquet):
         if parts := self._needed():
             self._snapshot(parts, merge)
 
+    def rewrite(self, change: Merge) -> None:
+        """Replace the table with one snapshot of ``change`` of its rows."""
+        self.compact(change)
+
+    def compact_if_worthwhile(self, min_share: float = 0.0) -> None:
+        """Make the table one snapshot if its changes are more than ``min_share`` of the last one's size."""
+        sizes = [folder.size() for folder in self.folders()]
+        if sum(sizes[1:]) > min_share * sum(sizes[:1]):
+            self.rewrite(lambda rows: rows)
+
     def folders(self) -> list[Folder]:
         """The folders that hold the table's rows, oldest first."""
         return [part.folder for part in self._needed()]
@@ -348,12 +364,6 @@ class KeyedTable(BatchLog):
 
         self.compact(snapshot)
 
-    def compact_if_worthwhile(self, min_share: float = 0.0) -> None:
-        """Make the table one snapshot if its changes are more than ``min_share`` of the last one's size."""
-        sizes = [folder.size() for folder in self.folders()]
-        if sum(sizes[1:]) > min_share * sum(sizes[:1]):
-            self.rewrite(lambda rows: rows)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows)
 

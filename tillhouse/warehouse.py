@@ -14,6 +14,8 @@ from tillhouse.sources.kafka import Kafka, KafkaTopics
 from tillhouse.sources.tables import BatchLog, KeyedTable, Merge, Table
 from tillhouse.sources.topics import FileTopics, Topics
 
+_REBUILD = "rebuild_"
+
 
 class Warehouse:
     """The tables and topics under one path. Each appears when a job first writes to it.
@@ -135,7 +137,7 @@ class Warehouse:
 
     def batch_rejects(self, table: str) -> Table:
         """What the last rebuild of a table could not use."""
-        return Table(self.root / "quarantine" / f"rebuild_{table}", schemas.REJECT)
+        return Table(self.root / "quarantine" / f"{_REBUILD}{table}", schemas.REJECT)
 
     def late_logs(self, job: str) -> KeyedTable:
         """How many logs reached a job too late to count, per day."""
@@ -160,10 +162,16 @@ class Warehouse:
         """Lookups into the live dimensions."""
         return Dimensions(lambda dimension: self.dimension(dimension).current().drop("seq"))
 
-    def tables(self) -> dict[str, Table | BatchLog]:
-        """The tables of all layers that have been written, by name."""
-        known = [*vars(self).values(), *map(self.dimension, ALL_DIMENSIONS)]
-        return {one.folder.name: one for one in known if isinstance(one, Table | BatchLog) and one.folder.exists()}
+    def tables(self) -> list[Table | BatchLog]:
+        """The tables of all layers that have been written, and those of what the live jobs set aside."""
+        quarantines = (job for job in (self.root / "quarantine").names() if not job.startswith(_REBUILD))
+        known = [
+            *vars(self).values(),
+            *map(self.dimension, ALL_DIMENSIONS),
+            *map(self.quarantine, quarantines),
+            *map(self.late_logs, (self.root / "late_logs").names()),
+        ]
+        return [one for one in known if isinstance(one, Table | BatchLog) and one.folder.exists()]
 
     def erasable_tables(self) -> list[Table | KeyedTable]:
         """The tables from which a user can be erased."""
