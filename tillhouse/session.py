@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ DEFAULT_SETTINGS = {
 }
 
 _SCRATCH_NAMES: set[str] = set()
+_RECORDED_PATHS: ContextVar[list[str]] = ContextVar("recorded scratch paths")
 
 
 def build_session(
@@ -68,8 +70,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
         root = _process_folder().name
     name = f"{purpose}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{name}"
     _SCRATCH_NAMES.add(name)
-    return f"{root.rstrip('/')}/{name}"
+    _RECORDED_PATHS.get([]).append(path)
+    return path
+
+
+@contextmanager
+def recording_scratch() -> Iterator[list[str]]:
+    """List the paths that ``scratch_path`` gives this thread during a block, in order."""
+    outer = _RECORDED_PATHS.set([])
+    try:
+        yield _RECORDED_PATHS.get()
+    finally:
+        _RECORDED_PATHS.reset(outer)
 
 
 def is_scratch(path: str) -> bool:
