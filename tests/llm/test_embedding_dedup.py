@@ -34,6 +34,16 @@ def test_links_match_all_pairs(spark, size, settings):
     assert_rows(embedding_groups(vectors, within="label", **settings), expected)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_members(spark):
+    chance, copies = np.random.default_rng(0), 60_000
+    matrix = np.vstack([1 + chance.normal(0, 0.05, (copies, 16)), 1 + chance.normal(0, 0.45, (200, 16))])
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    fringe = unit[copies:] @ unit.T >= 0.93
+    expected = np.append(copies - 1 + fringe[:, :copies].sum(axis=0), fringe.sum(axis=1) - 1)
+    vectors = table(spark, enumerate(matrix.tolist()), "vec_id long, embedding array<double>")
+    assert_rows(embedding_groups(vectors).select("vec_id", "n_links"), list(enumerate(expected.tolist())))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(odd)]

@@ -8,10 +8,15 @@ first spreads the variance evenly over the blocks.
 
 Each range join is divided by a grid. A vector is at home in one cell and visits the later cells
 that are within its reach. Pairs are counted where they are found and never leave their task.
+
+Vectors within half the threshold's angle of one centre are all linked to each other. Large such
+cliques are counted without comparing their members, so a huge group of near copies costs little.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import product
 from statistics import NormalDist
 
 import numpy as np
@@ -29,6 +34,8 @@ from tillhouse.operators.joins import lookup
 # Added to each block's budget, so that rounding cannot hide a pair.
 _SLACK = 1e-9
 _STRIP_ROWS = 128
+# Centres of cliques are looked for in a sample of this size. They divide the work and decide no link.
+_SAMPLE_ROWS = 2048
 _VISITS = "array<struct<block: long, cell: long, at_home: boolean>>"
 
 
@@ -79,28 +86,67 @@ def _has_direction(embedding: Column) -> Column:
 
 
 def _join(originals: DataFrame, threshold: float, block_size: int, cell_rows: int) -> DataFrame:
-    """Per tile and linked vector: the ``links`` found there, and the ``root`` that they lead to."""
-    group = ["scope", "size"]
+    """Per linked vector and tile or clique: the ``links`` found there, and the ``root`` that they lead to."""
+    group, tile_rows = ["scope", "size"], 4 * cell_rows
     halvings = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(0)).alias("halvings")
     grids = store(originals.groupBy(*group).agg(halvings), "grids")
     place = partial(_visits, threshold=threshold, block_size=block_size)
-    visits = per_batch(place, _VISITS, F.col("embedding"), F.col("halvings"))
-    placed = store(originals.join(grids, group).select(*originals.columns, visits.alias("visits")), "cells")
-    rows = placed.select(*originals.columns, F.inline("visits"))
-    cell = [*group, "block", "cell"]
-    tiles = tiled(rows, cell, "original", "at_home", F.lit(1), 4 * cell_rows).groupBy(*cell, "low", "high")
-    return tiles.applyInArrow(lambda tile: _link(tile, threshold, block_size), "original long, links long, root long")
+    visits = per_batch(place, _VISITS, F.col("embedding"), F.col("halvings")).alias("visits")
+    clique = _clique(originals, threshold, cell_rows).alias("clique")
+    placed = store(originals.join(grids, group).select(*originals.columns, clique, visits), "cells")
+
+    rows, cell = placed.select(*originals.columns, "clique", F.inline("visits")), [*group, "block", "cell"]
+    crowds = rows.where("clique > 0").groupBy(*cell, "clique").count().where(F.col("count") > cell_rows)
+    crowds = store(crowds.groupBy(*cell).agg(F.max_by("clique", "count").alias("crowd")), "crowds")
+    rows = rows.join(crowds, cell, "left").withColumn("active", F.expr("coalesce(clique != crowd, at_home)"))
+    tiles = tiled(rows, cell, "original", "active", F.lit(1), tile_rows).groupBy(*cell, "low", "high")
+    found = tiles.applyInArrow(lambda tile: _link(tile, threshold, block_size), "original long, links long, root long")
+
+    members = placed.where("clique > 0").select("original", "copies", F.struct(*group, "clique").alias("clique"))
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("all_copies"), F.min("original").alias("root"))
+    return found.union(lookup(members, cliques, "clique").selectExpr("original", "all_copies - copies", "root"))
+
+
+def _clique(originals: DataFrame, threshold: float, least_rows: int) -> Column:
+    """The number, from 1, of the first dense centre within half the threshold's angle of a vector, or 0."""
+    rate, closeness = min(1.0, _SAMPLE_ROWS / max(originals.count(), 1)), ((1 + threshold) / 2) ** 0.5 + _SLACK
+    sample = originals.select("embedding").sample(rate, seed=0).limit(2 * _SAMPLE_ROWS).toArrow()
+    centres = defaultdict(list)
+    for size, _, unit in _by_size(sample["embedding"].combine_chunks()):
+        close = unit @ unit.T >= closeness
+        neighbours, free = close.sum(axis=1), np.ones(len(unit), bool)
+        for row in np.argsort(-neighbours, kind="stable"):
+            if neighbours[row] > max(2, least_rows * rate) and free[close[row]].all():
+                mean, free = unit[close[row]].mean(axis=0), free & ~close[row]
+                centres[size].append(mean / np.linalg.norm(mean))
+
+    def assign(embeddings: pa.Array) -> pa.Array:
+        numbers = np.zeros(len(embeddings), np.int64)
+        for size, rows, unit in _by_size(embeddings):
+            if size in centres:
+                inside = unit @ np.transpose(centres[size]) >= closeness
+                numbers[rows] = inside.any(axis=1) * (inside.argmax(axis=1) + 1)
+        return pa.array(numbers)
+
+    return per_batch(assign, "long", F.col("embedding"))
+
+
+def _by_size(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that vectors have, with their places and their directions."""
+    sizes = embeddings.value_lengths().to_numpy()
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        yield size, rows, _unit(embeddings.take(rows))
 
 
 def _visits(embeddings: pa.Array, halvings: pa.Array, threshold: float, block_size: int) -> pa.Array:
-    shapes = np.column_stack([embeddings.value_lengths().to_numpy(), halvings.to_numpy()])
-    found = []
-    for size, depth in np.unique(shapes, axis=0).tolist():
-        rows = np.flatnonzero((shapes == (size, depth)).all(axis=1))
-        rotated = _unit(embeddings.take(rows)) @ _rotation(size)
-        for block, (coordinates, budget) in enumerate(_blocks(size, block_size, threshold)):
-            point, cell, at_home = _cells_in_reach(rotated[:, coordinates], budget, depth, size**-0.5)
-            found.append((rows[point], np.full(len(cell), block), cell, at_home))
+    depths, found = halvings.to_numpy(), []
+    for size, rows, unit in _by_size(embeddings):
+        rotated, blocks = unit @ _rotation(size), enumerate(_blocks(size, block_size, threshold))
+        for (block, (coordinates, budget)), depth in product(blocks, np.unique(depths[rows]).tolist()):
+            own = np.flatnonzero(depths[rows] == depth)
+            point, cell, at_home = _cells_in_reach(rotated[own, coordinates], budget, depth, size**-0.5)
+            found.append((rows[own[point]], np.full(len(cell), block), cell, at_home))
     row, *columns = map(np.concatenate, zip(*found))
     order = np.argsort(row, kind="stable")
     visits = pa.StructArray.from_arrays([column[order] for column in columns], ["block", "cell", "at_home"])
@@ -131,11 +177,14 @@ def _link(tile: pa.Table, threshold: float, block_size: int) -> pa.Table:
     ids, copies, shards, at_home = (tile[name].to_numpy() for name in ("original", "copies", "shard", "at_home"))
     unit = _unit(tile["embedding"].combine_chunks())
     rotated, blocks = unit @ _rotation(size), _blocks(size, block_size, threshold)
-    hosts = np.flatnonzero(at_home & (shards == low))
-    sides = [hosts, np.flatnonzero(~at_home)] if low == high else [np.flatnonzero(shards == high)]
+    cliques, in_low, in_high = tile["clique"].to_numpy(), shards == low, shards == high
+    low_homes, low_visitors, high_homes = map(np.flatnonzero, (in_low & at_home, in_low & ~at_home, in_high & at_home))
+    meetings = (low_homes, low_homes if low == high else np.flatnonzero(in_high)), (high_homes, low_visitors)
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for guests in sides:
+    for hosts, guests in meetings:
         for left, right, linked in _range_join(rotated[:, blocks[block][0]], blocks[block][1], hosts, guests):
+            counted = (cliques[left, None] == cliques[right]) & (cliques[right] > 0)
+            left, right, linked = _trimmed(left, right, linked & ~counted)
             linked &= unit[left] @ unit[right].T >= threshold
             left, right, linked = _trimmed(left, right, linked)
             # A pair counts in the first block that finds it.
