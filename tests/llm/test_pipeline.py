@@ -1,5 +1,7 @@
 """Each stage of the pipeline takes effect, and leaves clean documents alone. All text is made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ import corpus_pipeline
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import edited, junk, prose, table, with_clashing_columns
 from tillhouse.llm.tables import read_table, store
+from tillhouse.session import SHARED_FOLDER_SETTING
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, n_chars long",
@@ -60,5 +63,8 @@ def test_null_empty_and_very_long_texts_pass_through(spark, corpus, encode):
     assert_rows(packed.groupBy("doc_id").sum("length"), [(doc, len(encode(text)) + 1) for doc, text in rows])
 
 
-def test_empty_tables(spark, corpus):
+def test_empty_tables_give_no_pieces_and_only_the_result_is_left_stored(spark, corpus):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
     assert_rows(corpus_pipeline.run(spark, corpus()), [])
+    assert [path.name.partition("-")[0] for path in set(shared.iterdir()) - before] == ["packing"]

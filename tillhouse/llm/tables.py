@@ -1,11 +1,12 @@
 """Intermediate and constant tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize, session_settings
+from tillhouse.session import materialize, recording_scratch, session_settings
+from tillhouse.sources.folders import Folder, discard_all
 
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -21,6 +22,21 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def run_stages(rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply named stages in turn, storing the result of each.
+
+    Once that is stored, the stage's own intermediate tables and the result before it are deleted,
+    so the shared folder never holds more than two stages' worth. The input is never touched.
+    """
+    unneeded = []
+    for name, stage in stages:
+        with recording_scratch() as stored:
+            rows = store(stage(rows), name)
+        discard_all([Folder(rows.sparkSession, path) for path in unneeded + stored[:-1]])
+        unneeded = stored[-1:]
+    return rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
