@@ -8,6 +8,7 @@ losing an executor repeats part of one stage at most.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import keep_good_documents
 from tillhouse.llm.substring_dedup import remove_repeats
-from tillhouse.llm.tables import read_table, store
+from tillhouse.llm.tables import read_table, run_stages
 from tillhouse.session import build_session
 
 
@@ -57,10 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces."""
-    rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = store(stage(spark, rows, sf_dir), name)
-    return rows
+    stages = ((name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES)
+    return run_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 def main() -> None:
