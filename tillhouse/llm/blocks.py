@@ -15,7 +15,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import owners, pack, run_offsets, run_starts, unpack
@@ -27,9 +27,11 @@ from tillhouse.session import shuffle_partitions
 BLOCK_BYTES_SETTING = "spark.tillhouse.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 << 20
 
+_BLOCKS_PER_TASK = 32
+_LEAST_TASK_BYTES = 64 << 10
 _ROW_BYTES = 32
 _HALF = np.uint64(32)
-_PACKED_COUNTS = "shard long, block long, keys binary, counts binary"
+_PACKED_COUNTS = "shard int, block int, keys binary, counts binary"
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
@@ -46,6 +48,7 @@ class Blocks:
     texts: DataFrame
     members: DataFrame
     count: int
+    tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Blocks":
@@ -63,9 +66,12 @@ class Blocks:
             F.min("doc_id").alias("original"), F.count("*").alias("copies")
         )
         members = store(lookup(digests, originals, "digest").drop("digest"), "copies")
-        total = members.agg(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 0
+        total = members.agg(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 1
         block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
-        return cls(texts, members, max(shuffle_partitions(spark), ceil(total / block_bytes)))
+        # Every task gets equally many blocks, and only a few however few partitions the session has.
+        needed = ceil(total / block_bytes)
+        tasks = max(min(shuffle_partitions(spark), ceil(total / _LEAST_TASK_BYTES)), ceil(needed / _BLOCKS_PER_TASK))
+        return cls(texts, members, tasks * ceil(needed / tasks), tasks)
 
     def map_with_counts(
         self,
@@ -98,12 +104,15 @@ class Blocks:
 
             return pa.table(function(*_distinct(texts, notes), count_of))
 
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-        texts = self.texts.withColumn("block", block).groupBy("block")
+        def by_block(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(self.tasks, "block").groupBy("block")
+
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+        texts = by_block(self.texts.withColumn("block", block))
         copies = self.members.where("doc_id != original").select(block.alias("block"), "doc_id")
-        questions = texts.cogroup(copies.groupBy("block")).applyInArrow(ask, _PACKED_COUNTS)
-        answers = map_groups(questions, "shard", _answer, _PACKED_COUNTS)
-        return texts.cogroup(union_all([answers, copies]).groupBy("block")).applyInArrow(use, schema)
+        questions = texts.cogroup(by_block(copies)).applyInArrow(ask, _PACKED_COUNTS)
+        answers = map_groups(questions, "shard", _answer, _PACKED_COUNTS, tasks=self.tasks)
+        return texts.cogroup(by_block(union_all([answers, copies]))).applyInArrow(use, schema)
 
 
 def version() -> Column:
@@ -133,8 +142,8 @@ def _packed(addresses: np.ndarray, blocks: np.ndarray, counts: np.ndarray) -> di
     shards = (addresses >> _HALF).astype(np.int64)
     offsets = run_offsets(shards << 32 | blocks)
     return {
-        "shard": shards[offsets[:-1]],
-        "block": blocks[offsets[:-1]],
+        "shard": shards[offsets[:-1]].astype(np.int32),
+        "block": blocks[offsets[:-1]].astype(np.int32),
         "keys": pack(addresses.astype(np.uint32), offsets),
         "counts": pack(np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32), offsets),
     }

@@ -81,18 +81,25 @@ def per_text(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], dict], schema: str, size: int = SLICE_BYTES
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    size: int = SLICE_BYTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to about ``size`` bytes of whole groups at a time, sorted by an integer key.
 
     This suits many small groups, for which one call per group would cost more than the work.
-    The caller sees to it that no group is large.
+    The caller sees to it that no group is large. Keys that count up from 0 can be dealt out to some
+    ``tasks`` in turn, which is more even than by their hashes.
     """
 
     def run(batches):
         return (pa.record_batch(function(batch)) for batch in _whole_groups(batches, key, size))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
+    dealt = rows.repartitionById(tasks, key) if tasks else rows.repartition(key)
+    return map_batches(dealt.sortWithinPartitions(key), run, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
