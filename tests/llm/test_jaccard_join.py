@@ -10,6 +10,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, edited, prose, smallest_reachable, table, with_clashing_columns, words_of
 from tillhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.shingles import signatures
+from tillhouse.session import recording_scratch
 
 
 def by_all_pairs(texts, width=5, percent=75):
@@ -48,7 +49,7 @@ def test_groups_match_all_pairs(spark, small_blocks, settings):
 
 
 @pytest.mark.parametrize("percent", [50, 75, 90, 100])
-def test_barely_similar_sets_share_a_signature(percent):
+def test_barely_similar_sets_share_a_signature_whose_bound_holds(percent):
     chance = np.random.default_rng(percent)
     for _ in range(1500):
         union = int(chance.integers(1, 200))
@@ -62,7 +63,14 @@ def test_barely_similar_sets_share_a_signature(percent):
             signatures(np.delete(shingles, gone), np.delete(frequencies, gone), union - len(gone), percent, (4, 20))
             for gone in (apart[left], apart[~left])
         ]
-        assert len(np.intersect1d(*found))
+        assert len(np.intersect1d(*(own[bounds >= union - len(apart)] for own, bounds in found)))
+
+
+def test_pages_that_only_share_a_template_are_never_candidates(spark):
+    texts = [f"{' '.join(f'own{page}-{word}' for word in range(12))} {prose('template', 60)}" for page in range(2000)]
+    with recording_scratch() as stored:
+        assert near_duplicate_groups(documents(spark, texts)).where("doc_id != component_id").isEmpty()
+    assert spark.read.parquet(*(path for path in stored if "/candidates-" in path)).isEmpty()
 
 
 def test_empty_short_tied_and_very_long_texts(spark):

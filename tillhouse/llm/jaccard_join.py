@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lists, offsets_of, pack, ranges, row_sums, run_offsets, unpack
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     sets = blocks.map_with_counts(
         lambda texts: shingle_sets(texts, width)[0],
         partial(_index, width=width, percent=percent, class_limits=tuple(class_limits)),
-        "doc_id long, n_shingles long, n_shared long, shared binary, signatures array<long>",
+        "doc_id long, n_shingles long, n_shared long, shared binary, signatures array<long>, bounds array<long>",
     )
     sets = store(sets, "shingle-sets")
     roots = _components(sets.where("n_shared > 0"), percent, tile_docs * _TILE_SHINGLES_PER_DOC)
@@ -87,23 +87,26 @@ def _index(
     n_shared[n_shared < least_overlap(sizes, percent)] = 0
     kept = (frequencies > 1) & np.repeat(n_shared > 0, sizes)
     shingles, frequencies, offsets = shingles[kept], frequencies[kept], offsets_of(n_shared)
-    found = [shingles[:0]] * len(ids)
+    none = shingles[:0], sizes[:0]
+    found = [none] * len(ids)
     for doc in np.flatnonzero(n_shared):
         own = slice(offsets[doc], offsets[doc + 1])
         found[doc] = signatures(shingles[own], frequencies[own], int(sizes[doc]), percent, class_limits)
-    flat = np.concatenate([shingles[:0], *found]).view(np.int64)
+    flat, bounds = map(np.concatenate, zip(none, *found))
+    per_doc = offsets_of([len(own) for own, _ in found])
     return {
         "doc_id": ids,
         "n_shingles": sizes,
         "n_shared": n_shared,
         "shared": pack(shingles, offsets),
-        "signatures": lists(flat, offsets_of([len(own) for own in found])),
+        "signatures": lists(flat.view(np.int64), per_doc),
+        "bounds": lists(bounds, per_doc),
     }
 
 
 def _components(sets: DataFrame, percent: int, capacity: int) -> DataFrame:
     """``doc_id`` and ``root`` of the documents that are linked to a smaller one."""
-    members = _candidate_groups(sets)
+    members = _candidate_groups(sets, percent)
     totals = members.groupBy("head").agg(F.sum("weight").alias("total"))
     large = store(totals.where(F.col("total") > capacity), "large-groups")
 
@@ -111,13 +114,12 @@ def _components(sets: DataFrame, percent: int, capacity: int) -> DataFrame:
         rows = tiles.join(sets.select("doc_id", "n_shingles", "shared"), "doc_id")
         return map_groups(rows, "tile", partial(_links, percent=percent), "doc_id long, root long")
 
-    # A member of a large group goes to two of its tiles, which ties the tiles' findings together.
+    # A member of a large group goes to two of its tiles and the head to all, which ties them together.
     tile_count = F.coalesce(F.ceil(2 * F.col("total") / capacity), F.lit(1))
     homes = (F.xxhash64("head", F.pmod(F.xxhash64("head", "doc_id", F.lit(n)), tile_count)) for n in (0, 1))
-    tiles = members.join(large, "head", "left").select(
-        "doc_id", F.col("doc_id").alias("root"), F.explode(F.array_distinct(F.array(*homes))).alias("tile")
-    )
-    roots = connected_components(verified(tiles)).toDF("doc_id", "root")
+    tiles = members.where("doc_id != head").join(large, "head", "left").withColumn("tile", F.explode(F.array(*homes)))
+    tiles = tiles.select("tile", F.explode(F.array("doc_id", "head")).alias("doc_id")).distinct()
+    roots = connected_components(verified(tiles.withColumn("root", F.col("doc_id")))).toDF("doc_id", "root")
     if large.isEmpty():
         return roots
 
@@ -133,17 +135,26 @@ def _components(sets: DataFrame, percent: int, capacity: int) -> DataFrame:
     return roots if more.isEmpty() else connected_components(roots.union(more)).toDF("doc_id", "root")
 
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """Documents grouped so that any two with a common signature have a common ``head``.
+def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Documents grouped by their signatures, so that any two that link have a common ``head``.
 
-    Near copies share hundreds of signatures. Merging the posting lists that start with the same
-    document puts each of them in a few groups instead.
+    A posting list's head is its smallest set that could be the smaller one of a pair. A set that
+    cannot share enough even with that one leaves the list, which spares comparing pages that only
+    share a template. Near copies share hundreds of signatures; merging the lists of one head puts
+    each of them in a few groups instead.
     """
     weight = F.greatest("n_shared", F.lit(_TILE_SHINGLES_PER_DOC)).alias("weight")
-    postings = sets.select("doc_id", weight, F.explode("signatures").alias("signature"))
-    heads = postings.groupBy("signature").agg(F.min("doc_id").alias("head"), F.count("*").alias("length"))
-    members = lookup(postings, heads.where("length > 1").drop("length"), "signature", "inner")
-    return store(members.drop("signature").distinct(), "candidates")
+    entries = F.inline(F.arrays_zip("signatures", "bounds")).alias("signature", "bound")
+    postings = sets.select("doc_id", "n_shingles", weight, entries)
+
+    def could_link(partner_size: str) -> Column:
+        return (100 + percent) * F.col("bound") >= percent * (F.col("n_shingles") + F.col(partner_size))
+
+    smallest = F.min(F.when(could_link("n_shingles"), F.struct("n_shingles", "doc_id"))).alias("head")
+    heads = postings.groupBy("signature").agg(smallest, (F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    listed = lookup(postings, heads.where("is_shared AND head IS NOT NULL"), "signature", "inner")
+    members = listed.where(could_link("head.n_shingles")).selectExpr("doc_id", "weight", "head.doc_id AS head")
+    return store(members.distinct(), "candidates")
 
 
 def _links(tiles: pa.RecordBatch, percent: int) -> dict:

@@ -43,9 +43,11 @@ def least_overlap(size, percent: int):
 
 def signatures(
     shingles: np.ndarray, frequencies: np.ndarray, size: int, percent: int, class_limits: Sequence[int]
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of a set of ``size`` shingles, given the sorted ones that other sets hold too.
 
+    With each comes the most shingles that a set can share if that is the first signature it shares.
+
     A shingle is combined with one more for each of the ``class_limits`` that its frequency exceeds.
     So that long texts do not give too many combinations, each class is hashed into cells, and only
     shingles of one cell are combined. Two sets must agree on the number of cells, so it follows
@@ -55,20 +57,20 @@ def signatures(
     shingles, arities = shingles[order], 1 + np.searchsorted(class_limits, frequencies[order])
     needed = least_overlap(size, percent)
     too_many_missing = len(shingles) - needed + 1
+    singly = shingles[:too_many_missing], len(shingles) - np.arange(too_many_missing)
     if arities[too_many_missing - 1] == 1:
-        return shingles[:too_many_missing]
+        return singly
     # A cell can hide one shingle less than its arity. All cells together must hide fewer than needed.
     hidden = sum(range(len(class_limits) + 1))
     powers = range(needed.bit_length() - 1, size.bit_length())
     cell_counts = {(percent << power) // (100 * (hidden + 1)) for power in powers}
-    found = [
-        _combinations(shingles, arities, cells, too_many_missing) if cells else shingles[:too_many_missing]
-        for cells in cell_counts
-    ]
-    return np.unique(np.concatenate(found))
+    found = (_combinations(shingles, arities, cells, too_many_missing) if cells else singly for cells in cell_counts)
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _combinations(shingles: np.ndarray, arities: np.ndarray, cells: int, too_many_missing: int) -> np.ndarray:
+def _combinations(
+    shingles: np.ndarray, arities: np.ndarray, cells: int, too_many_missing: int
+) -> tuple[np.ndarray, np.ndarray]:
     cell = arities * cells + (shingles % np.uint64(cells)).astype(np.int64)
     by_cell = np.argsort(cell, kind="stable")
     offsets = run_offsets(cell[by_cell])
@@ -77,13 +79,14 @@ def _combinations(shingles: np.ndarray, arities: np.ndarray, cells: int, too_man
     proves[by_cell] = np.arange(1, len(cell) + 1) - offsets[owners(offsets)] >= arities[by_cell]
     prefix = by_cell[by_cell <= np.flatnonzero(proves)[too_many_missing - 1]]
     offsets = run_offsets(cell[prefix])
-    starts, lengths, members = offsets[:-1], np.diff(offsets), shingles[prefix]
-    arity_of_cell, found = arities[prefix[starts]], []
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    arity_of_cell, most_shared, found = arities[prefix[starts]], len(shingles) - offsets_of(proves), []
     for length, arity in set(zip(lengths.tolist(), arity_of_cell.tolist())):
         alike = starts[(lengths == length) & (arity_of_cell == arity)]
-        sums = members[alike[:, None, None] + _choices(length, arity)].sum(axis=2).ravel()
-        found.append(sums if arity == 1 else mix(sums))
-    return np.concatenate(found)
+        chosen = prefix[alike[:, None, None] + _choices(length, arity)].reshape(-1, arity)
+        sums = shingles[chosen].sum(axis=1)
+        found.append((sums if arity == 1 else mix(sums), most_shared[chosen[:, -1]]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 @cache
