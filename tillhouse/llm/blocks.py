@@ -7,7 +7,6 @@ them. A shard adds them up and answers only for the keys that occur more than on
 is in every document costs its shard one entry per block, and the texts are shuffled once.
 """
 
-import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
@@ -18,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import owners, pack, run_offsets, run_starts, unpack
+from tillhouse.llm.arrays import owners, pack, run_offsets, unpack
 from tillhouse.llm.tables import store
 from tillhouse.llm.tasks import map_groups, ship_library, text_bytes
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.keyed import first_per_key
 from tillhouse.session import shuffle_partitions
 
 BLOCK_BYTES_SETTING = "spark.tillhouse.llm.blockBytes"
@@ -55,13 +55,12 @@ class Blocks:
         """Find the exact copies among ``docs`` and choose the number of blocks."""
         spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
-        facts = F.struct(
-            version().alias("version"),
-            F.length("text").cast("long").alias("n_bytes"),
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-        )
-        digests = texts.select("doc_id", facts.alias("facts")).groupBy("doc_id")
-        digests = store(digests.agg(F.min("facts").alias("facts")).select("doc_id", "facts.*"), "digests")
+        facts = [version().alias("version"), F.length("text").cast("long").alias("n_bytes")]
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        digests = store(texts.select("doc_id", *facts, digest), "digests")
+        if not digests.groupBy("doc_id").count().where("count > 1").isEmpty():
+            texts = first_per_key(texts, ["doc_id"], [version()])
+            digests = first_per_key(digests, ["doc_id"], ["version"])
         originals = digests.groupBy("digest").agg(
             F.min("doc_id").alias("original"), F.count("*").alias("copies")
         )
@@ -122,10 +121,8 @@ def version() -> Column:
 
 def _distinct(rows: pa.Table, notes: pa.Table) -> tuple[np.ndarray, pa.Array]:
     """The ids and texts of a block's documents, without those that the notes name as copies."""
-    ids, texts = rows["doc_id"].to_numpy(), rows["text"]
-    order = np.lexsort(([zlib.crc32(text) for text in texts.to_numpy()], ids))
-    chosen = order[run_starts(ids[order]) & ~np.isin(ids[order], notes["doc_id"].drop_null().to_numpy())]
-    return ids[chosen], texts.take(chosen).combine_chunks()
+    rows = rows.filter(pc.invert(pc.is_in(rows["doc_id"], notes["doc_id"].combine_chunks()))).sort_by("doc_id")
+    return rows["doc_id"].to_numpy(), rows["text"].combine_chunks()
 
 
 def _combined(table: pa.Table) -> dict[str, pa.Array]:
