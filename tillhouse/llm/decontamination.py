@@ -71,7 +71,9 @@ def with_leaks(
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. Without an answer, its
     overlap is null. A repeated item counts once; different items may share an id or have none.
-    Null and empty texts leak nothing, and neither does any text if there are no items.
+    Null and empty texts leak nothing, and neither does any text if there are no items. Texts of any
+    length are searched whole. All rows stay, repeated ones and those without an id too, and so do all
+    columns but one named ``leaks``, which is replaced. An empty table stays empty.
 
     Items are sent to the executors about ``index_words`` words at a time. Each such share beyond
     the first costs a pass that rewrites the documents, and changes no result.

@@ -49,6 +49,7 @@ def embedding_groups(
     ``component_id`` is the smallest id that links reach, and that vector is the one kept. A vector
     that is null, empty or zero, or holds a null or non-finite number, links with nothing. Rows
     without an id are left out. Rows that share an id are one vector, the least of the usable ones.
+    No other column is read, and an empty table gives an empty result.
 
     ``block_size`` coordinates are joined at a time, in cells meant for ``cell_rows`` vectors. Fuller
     cells are split into tiles. Neither setting changes the result.

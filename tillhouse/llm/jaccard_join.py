@@ -7,7 +7,8 @@ The join is exact, up to collisions of 64-bit shingle hashes within a pair of do
 3. Verify the documents that share a signature, and follow the links to their components.
 
 Pairs are never listed. Documents already known to be connected are not compared, so a group of
-near copies costs work in proportion to its size, however large it is.
+near copies costs work in proportion to its size, however large it is. Only a large group whose
+members all fall just short of linking is verified pair by pair, in tiles.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,7 @@ from tillhouse.llm.tiles import tiled
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 
+# In filling a tile, a text with more shingles than this counts as several documents.
 _TILE_SHINGLES_PER_DOC = 2048
 
 
@@ -43,7 +45,8 @@ def near_duplicate_groups(
     Two documents link when they share at least ``percent`` of the union of their sets of
     ``width``-word shingles; a tie links. A null or empty text has no shingles and links with
     nothing, not even with another empty text. Rows without an id are left out, and rows that share
-    an id give one row (see ``Blocks``).
+    an id give one row (see ``Blocks``). Texts of any length are compared whole. No other column is
+    read, and an empty table gives an empty result.
 
     ``class_limits`` are the frequencies above which shingles are indexed in twos, threes and so on,
     and ``tile_docs`` is how many documents are verified together. Neither changes the result.

@@ -114,7 +114,8 @@ class LanguageModel:
         ``score`` is the model's log10 probability of the whole text, ``base_score`` that of a model
         of word frequencies with one added to each count, and ``n_known`` counts the tokens seen in
         training. A null or empty text is one end token. Null ids and repeated rows are kept. After
-        training on nothing, no token is known and ``base_score`` is 0.
+        training on nothing, no token is known and ``base_score`` is 0. Texts of any length are scored
+        whole. No other column is read, and an empty table gives an empty result.
 
         The counts of at most ``shared_words`` common words are broadcast. All other words are
         looked up by a join, which therefore has no hot keys; the number changes no result.

@@ -28,7 +28,8 @@ def pack_documents(
     text is just that id. Its whole windows are sequences of their own and are never shuffled. The
     rest shares a sequence with up to ``depth`` - 1 others (see ``packing_plan``), or else is packed
     greedily and may be cut once more. Pieces of equal length are placed in the order of the input.
-    Every row is packed, repeated rows and null ids too.
+    Every row is packed, repeated rows and null ids too, and whole however long. No other column is
+    read, and an empty table gives no pieces.
 
     The result has a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``token_ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``. Sequences

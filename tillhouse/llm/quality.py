@@ -121,14 +121,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts get the same score. Rows with a null id or no label are scored but teach
     nothing. A repeated row is scored each time, and weighs in the fit as often as it occurs;
-    a repeated label counts once, and a document with both labels counts in both classes.
+    a repeated label counts once, and a document with both labels counts in both classes. Texts of
+    any length are measured whole. No other column is read, and no documents give no rows.
     """
     statistics = store(_described(docs), "text-statistics")
     return statistics.select("doc_id", _fit(statistics, labels).score(F.col("statistics")).alias("score"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that ``quality_scores`` gives ``min_score`` or more.
+    """The rows, with all their columns, that ``quality_scores`` gives ``min_score`` or more; a tie stays.
 
     The texts are read twice, so that they need not be shuffled.
     """

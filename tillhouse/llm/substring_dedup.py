@@ -35,7 +35,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, gram: int = 64, crowd: in
     else, in another document or the same one, overlaps included. All occurrences count alike.
     Spans are maximal, in order, from ``start`` up to ``end``. Null, empty and shorter texts have
     none. Rows without an id are left out, and rows that share an id are one document, so a repeated
-    row is no repeat of itself (see ``Blocks``).
+    row is no repeat of itself (see ``Blocks``). Texts of any length are searched whole. No other
+    column is read, and an empty table gives an empty result.
 
     ``gram`` is the length of the q-grams that deal the suffixes out. Those of a q-gram that occurs
     more than ``crowd`` times are dealt out again by all their bytes. Neither changes the result.
@@ -52,7 +53,8 @@ def with_repeats_removed(docs: DataFrame, length: int = 200, whole_characters: b
     """Add ``removed_spans``, as ``repeated_spans`` finds them, and ``kept_bytes``, all the rest.
 
     A span can end inside a character. With ``whole_characters`` the rest of that character goes
-    too, so that the kept bytes are valid UTF-8. Rows that are no documents lose nothing.
+    too, so that the kept bytes are valid UTF-8. Rows that are no documents lose nothing. Columns
+    with either of the two names are replaced.
     """
     found = repeated_spans(docs, length)
     rows = docs.select("doc_id", version().alias("version"), F.struct("*").alias("row"))

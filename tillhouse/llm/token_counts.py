@@ -33,7 +33,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFr
     The n-th element of ``prefix_tokens`` is the number of tokens that the byte-level BPE file
     ``tokenizer`` gives the text's first n characters, with no special tokens added. The string of
     a special token inside a text counts as that token. A null or empty text has no elements.
-    Null ids and repeated rows are kept as they are.
+    Texts of any length are counted whole. Null ids and repeated rows are kept as they are. No other
+    column is read, and an empty table gives an empty result.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 

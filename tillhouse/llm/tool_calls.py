@@ -49,6 +49,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Equal rows count once. A null text is empty, a null turn comes last, and rows without ``conv_id``
     are one conversation. Messages that share a turn go by ``ROLES``, then by a hash of their content.
     The two tool columns may be absent. Of several schemas for one name, the greatest text counts.
+    No text is shortened, no other column is read, and no messages give no rows.
     """
     messages = store(_placed(messages), "messages")
     calls = messages.select("conv_id", "place", F.posexplode(_in_dependency_order(F.col("tool_calls"))))

@@ -90,6 +90,7 @@ def judge_urls(
     ``outcomes`` has ``page_id`` and ``bad``; a page is bad if any of its outcomes says so, and null
     ones are ignored, as are rules that are null or neither allow nor block. Pages without a usable
     url share the empty host. Rows with a null id are judged too, and repeated rows count each time.
+    No url is shortened, no other column is read, and no pages give no rows.
     """
     pages = store(pages.select("page_id", *url_parts()), "urls")
     labelled = pages.join(outcomes.groupBy("page_id").agg(F.bool_or("bad").alias("bad")), "page_id", "left")
