@@ -5,6 +5,9 @@
 The data folder holds ``documents``, ``labels`` and ``benchmark`` as ``<table>.parquet``. Each stage
 works on all that the one before it kept, read back from Parquet in the session's shared folder, so
 losing an executor repeats part of one stage at most.
+
+Every stage takes texts of any length whole, and makes an empty table of an empty one. All but the
+last pass on every column as it is, whatever its name.
 """
 
 import argparse
@@ -23,27 +26,47 @@ from tillhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to all labelled ones, rejects."""
+    """Drop the documents that a classifier, fitted to all labelled ones, rejects.
+
+    A null text is scored as an empty one. Each row is judged by its text alone, whether it is repeated
+    or has no id. A score of exactly 0.5, which all texts get if there are no labels, stays.
+    """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    A similarity of exactly 0.75 links. Null and empty texts, and rows without an id, link with
+    nothing and stay. Of a repeated row one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 200 bytes that still occur twice, and drop the documents that this empties."""
+    """Cut every 200 bytes that still occur twice, and drop the documents that this empties.
+
+    No occurrence is spared. Null, empty and short texts, and rows without an id, stay as they are.
+    A repeated row is no repeat of itself.
+    """
     return remove_repeats(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the benchmark."""
+    """Drop the documents that leak an item of the benchmark.
+
+    Each row is judged by its text alone, so null and empty texts stay. An overlap equal to the
+    minimum is a leak. Null, empty and repeated items do no harm.
+    """
     return drop_leaking_documents(docs, as_completions(read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' token ids, piece by piece, in sequences of 1024."""
+    """Place the documents' token ids, piece by piece, in sequences of 1024.
+
+    Every row is packed, and a null or empty text is just the end id. Pieces of equal length are
+    placed in the order of the input.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
