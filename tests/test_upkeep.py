@@ -12,6 +12,7 @@ from tillhouse.operators.dimensions import USER
 from tillhouse.plans.runs import new_warehouse
 from tillhouse.schemas import ARCHIVED_LOG
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import Job, sink_stage
 
 CLOSED, OPEN = date(2024, 6, 18), date(2024, 6, 19)
@@ -124,3 +125,26 @@ def test_erasure_leaves_no_copy_and_touches_no_other_day(spark, shop, own_wareho
     assert_rows(on_disk(own_warehouse.dau_index, "mid", "uid"), [("a", None), ("b", "8"), ("c", " 7")])
     assert next_day < files_in(own_warehouse.root)
     assert_rows(upkeep.erase_users(own_warehouse, [7, 99]), [])
+
+
+@pytest.mark.parametrize("partition_by", [None, "archive_day"])
+def test_a_rebuild_deletes_no_file_of_an_earlier_run(spark, warehouse, partition_by):
+    table = Table(warehouse.root / "table", ARCHIVED_LOG, partition_by)
+    old, new = ([(log_id, None, "log", CLOSED)] for log_id in (1, 2))
+    table.replace(frame(spark, ARCHIVED_LOG.toDDL(), old))
+    before = files_in(table.folder)
+    table.replace(frame(spark, ARCHIVED_LOG.toDDL(), new))
+    assert_rows(table.read(), new)
+    assert set(map(Path, table.tidy())) == before
+    for path in before:
+        path.unlink()
+    assert table.tidy() == []
+    assert_rows(spark.read.parquet(table.folder.uri), new)
+
+
+def test_one_night_completes_the_merge_of_the_night_before(spark, warehouse):
+    stored = archive(warehouse, 0, 1)
+    for (path,) in rows_of(upkeep.maintain(warehouse, OPEN)):
+        Path(path).unlink()
+    assert upkeep.maintain(warehouse, date(2024, 6, 20)).count() == 2
+    assert_rows(spark.read.parquet(warehouse.log_archive.folder.uri), stored)

@@ -11,8 +11,9 @@ deletes what of it this process made, and lists the rest for the storage's reten
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from math import ceil, inf
 from typing import NamedTuple
 
@@ -79,36 +80,37 @@ class _Parquet:
 
 @dataclass(frozen=True)
 class Table(_Parquet):
-    """An ordinary Parquet table, usually with one folder per day, that any tool can read."""
+    """An ordinary Parquet table, usually with one folder per day, that any tool can read.
+
+    New files for existing partitions are first stored aside as a *rewrite*, in one atomic step and
+    together with the names of the files that they replace. They move into place once those are gone.
+    """
 
     def read(self) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
         if not self._rewrites():
             return self._scan(self.folder, [self.folder] if self.folder.exists() else [])
-        replaced = self._replaced()
+        replaced = self._replaced(self._rewrites())
 
-        def live(partition: Folder) -> list[Folder]:
-            gone = replaced.get(partition.name)
-            return [partition / name for name in partition.names() if name not in gone] if gone else [partition]
+        def live(root: Folder) -> Iterator[Folder]:
+            for value, partition in self._partitions(root).items():
+                gone = replaced.get(value)
+                yield from (partition / name for name in partition.names() if name not in gone) if gone else [partition]
 
-        return union_all(
-            self._scan(root, [path for name in root.names() for path in live(root / name)]) for root in self._roots()
-        )
+        return union_all(self._scan(root, list(live(root))) for root in self._roots())
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, or all of a table without partitions."""
-        if self._rewrites():
+        if self.folder.names() or self._rewrites():
             self._supersede(self._writer(rows))
+            self.tidy()
         else:
-            self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, mode="overwrite")
+            self._writer(rows).parquet(self.folder.uri, mode="append")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Replace one partition, even with no rows."""
-        if self._rewrites():
-            self._supersede(self._writer(rows.withColumn(self.partition_by, F.lit(value))), [str(value)])
-        else:
-            partition = self.folder / f"{self.partition_by}={value}"
-            Table(partition, without(self.schema, self.partition_by)).replace(rows.hint("rebalance"))
+        self._supersede(self._writer(rows.withColumn(self.partition_by, F.lit(value))), [str(value)])
+        self.tidy()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch exactly once.
@@ -133,13 +135,14 @@ class Table(_Parquet):
         """The rows of a daily table, with their day as ``dt``."""
         return self.read().withColumn("dt", F.col(self.partition_by))
 
-    def files(self) -> dict[str, list[Folder]]:
-        """The files that hold the rows of each partition, by its value as text."""
-        replaced, found = self._replaced(), defaultdict(list)
-        for partition in (root / name for root in self._roots() for name in root.names()):
-            for name in set(partition.names()) - replaced.get(partition.name, set()):
-                found[_value(partition.name)].append(partition / name)
-        return dict(found)
+    def files(self, values: Collection[str] | None = None) -> dict[str, list[Folder]]:
+        """The files that hold the rows of some partitions or all, by their values as text."""
+        replaced, found = self._replaced(self._rewrites()), defaultdict(list)
+        for root in self._roots():
+            for value, partition in self._partitions(root).items():
+                if values is None or value in values:
+                    found[value] += [partition / name for name in set(partition.names()) - replaced.get(value, set())]
+        return {value: files for value, files in found.items() if files}
 
     def rewrite(self, values: Collection[object], change: Merge) -> None:
         """Replace the rows of some partitions with ``change`` of them, in one atomic step."""
@@ -171,15 +174,20 @@ class Table(_Parquet):
 
         Until then, other tools that read the table's folder see the rows from before the rewrite.
         """
-        left = []
-        for partition, names in self._replaced().items():
-            for folder in (root / partition for root in self._roots()):
-                left += discard_all([folder / name for name in names.intersection(folder.names())])
-        if left:
-            return left
+        replaced, left = self._replaced(self._rewrites()), defaultdict(list)
+        for root in self._roots():
+            for value, partition in self._partitions(root).items():
+                if value in replaced:
+                    left[value] += discard_all([partition / name for name in replaced[value] & set(partition.names())])
+        finished = []
         for rewrite in self._rewrites():
-            (rewrite / "rows").merge_into(self.folder)
-        return discard_all(self._rewrites())
+            partitions = self._partitions(rewrite / "rows")
+            for value, partition in partitions.items():
+                if not left[value]:
+                    partition.merge_into((self.folder / partition.name if value else self.folder).create())
+            if not any(left[value] for value in (*partitions, *self._replaced([rewrite]))):
+                finished.append(rewrite)
+        return [*chain.from_iterable(left.values()), *discard_all(finished)]
 
     def _supersede(self, writer: DataFrameWriter, values: Collection[str] = ()) -> None:
         """Store new files for some partitions, and for all that they fall in, with the names of the old."""
@@ -187,11 +195,9 @@ class Table(_Parquet):
         def write(path: str) -> None:
             draft = Folder(self.folder.spark, path)
             writer.parquet((draft / "rows").uri)
-            touched = {*values, *map(_value, (draft / "rows").names())}
-            old = (f"{self.partition_by}={value}/{file.name}\n" for value in touched for file in files.get(value, ()))
-            (draft / "replaces").add_text("".join(old))
+            old = self.files({*values, *self._partitions(draft / "rows")})
+            (draft / "replaces").add_text("".join(f"{value}/{file.name}\n" for value in old for file in old[value]))
 
-        files = self.files()
         (self.folder / "_rewrites").add_folder(uuid.uuid4().hex, write, disposable=True)
 
     def _rewrites(self) -> list[Folder]:
@@ -200,12 +206,16 @@ class Table(_Parquet):
     def _roots(self) -> list[Folder]:
         return [self.folder, *(rewrite / "rows" for rewrite in self._rewrites())]
 
-    def _replaced(self) -> dict[str, set[str]]:
-        """For each partition folder, the names of its files that rewrites have replaced."""
-        lists, replaced = [(rewrite / "replaces").uri for rewrite in self._rewrites()], defaultdict(set)
+    def _partitions(self, root: Folder) -> dict[str, Folder]:
+        """The folders of files under a root by their values. Without partitions, the one value is empty."""
+        return {name.partition("=")[2]: root / name for name in root.names()} if self.partition_by else {"": root}
+
+    def _replaced(self, rewrites: list[Folder]) -> dict[str, set[str]]:
+        """For each partition value, the names of its files that some rewrites have replaced."""
+        lists, replaced = [(rewrite / "replaces").uri for rewrite in rewrites], defaultdict(set)
         for (path,) in self.folder.spark.read.text(lists).collect() if lists else ():
-            partition, _, name = path.partition("/")
-            replaced[partition].add(name)
+            value, _, name = path.partition("/")
+            replaced[value].add(name)
         return dict(replaced)
 
 
@@ -381,7 +391,3 @@ def _parts(folder: Folder) -> list[_Part]:
         revision, first = (*merged, -inf)[:2] if merged else (0, batch_id)
         parts.append(_Part(batch_id, revision, first, folder / name))
     return parts
-
-
-def _value(partition: str) -> str:
-    return partition.partition("=")[2]
