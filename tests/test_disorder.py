@@ -82,6 +82,13 @@ def test_waiting_rows_are_written_once_however_long_they_wait(inputs, warehouse,
         assert ds.dataset(Path(progress.folder.uri, "allocation", "tables", name)).count_rows() == 4
 
 
+def test_lines_do_not_pile_up_in_the_open_slot_while_the_header_stream_stalls(inputs, warehouse, progress):
+    land(inputs.path, "order_info", [order(1)])
+    land(inputs.path, "order_detail", [line(id, 2, 10 * id) for id in range(50)])
+    live.payment_allocation(inputs, warehouse, progress).catch_up()
+    assert ds.dataset(Path(progress.folder.uri, "allocation", "carry", "open_slot")).count_rows() == 2
+
+
 def test_a_transport_that_repeats_loses_no_late_sale_and_counts_none_twice(warehouse, progress, monkeypatch):
     monkeypatch.setattr(Warehouse, "topics_may_repeat", True)
     late = [(delay, "x", 10, -delay) for delay in DELAYS]

@@ -11,10 +11,9 @@ from tests.awkward_shop import awkward_tables
 from tests.compare import assert_matches_sql, plan_of
 from tests.rows import forget_last_commit, land
 from tests.sql_pairs import SQL_OF, STREAMED
-from tillhouse.plans import runs
+from tillhouse.plans import devices, orders, runs, sales
 from tillhouse.sources.inputs import ShopInputs
-
-STEPS = 3
+from tillhouse.sources.tables import KeyedTable
 
 
 def name_of(query) -> str:
@@ -51,24 +50,47 @@ def in_steps(rows: list[dict], steps: int) -> list[list[dict]]:
     return [ordered[len(rows) * i // steps : len(rows) * (i + 1) // steps] for i in range(steps)]
 
 
-@pytest.mark.parametrize("query", STREAMED, ids=name_of)
-def test_batch_boundaries_restarts_and_replays_change_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, query
-):
+@pytest.fixture
+def interrupted(spark, awkward_dir, tmp_path, monkeypatch):
+    """Checks a query whose job gets its input in steps, is built anew for each, and replays some."""
     tables = awkward_tables()
 
-    def run_with_interruptions(spark, data_dir, build, *arguments):
-        inputs = TricklingInputs(spark, data_dir, landing=str(tmp_path))
-        warehouse = runs.new_warehouse(spark)
-        for step in range(STEPS):
-            for name in ("app_log", "db_changes", "order_info", "order_detail"):
-                land(tmp_path, name, in_steps(tables[name], STEPS)[step])
-            job = build(inputs, warehouse, runs.progress_of(warehouse), *arguments)
-            if step == STEPS - 1:
-                forget_last_commit(job)
-                job.advance_clock(None)
-            job.catch_up()
-        return warehouse
-
-    monkeypatch.setattr(inspect.getmodule(query), "run_stream", run_with_interruptions)
-    assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)
+    def check(query, steps: int, replay_from: int) -> None:
+        def run_with_interruptions(spark, data_dir, build, *arguments):
+            inputs = TricklingInputs(spark, data_dir, landing=str(tmp_path))
+            warehouse = runs.new_warehouse(spark)
+            for step in range(steps):
+                for name in ("app_log", "db_changes", "order_info", "order_detail"):
+                    land(tmp_path, name, in_steps(tables[name], steps)[step])
+                job = build(inputs, warehouse, runs.progress_of(warehouse), *arguments)
+                if step >= replay_from:
+                    forget_last_commit(job)
+                if step == steps - 1:
+                    job.advance_clock(None)
+                job.catch_up()
+            return warehouse
+
+        monkeypatch.setattr(inspect.getmodule(query), "run_stream", run_with_interruptions)
+        assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)
+
+    return check
+
+
+@pytest.mark.parametrize("query", STREAMED, ids=name_of)
+def test_batch_boundaries_restarts_and_replays_change_nothing(interrupted, query):
+    interrupted(query, steps=3, replay_from=2)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        sales.stream_payment_allocation,
+        sales.stream_unmatched_orders,
+        orders.stream_payment_timeouts,
+        devices.stream_device_sessions,
+    ],
+    ids=name_of,
+)
+def test_merging_a_stages_tables_changes_nothing_even_if_every_batch_is_replayed(interrupted, monkeypatch, query):
+    monkeypatch.setitem(KeyedTable.__init__.__kwdefaults__, "fan_in", 2)
+    interrupted(query, steps=5, replay_from=1)

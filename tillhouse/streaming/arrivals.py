@@ -94,8 +94,8 @@ def first_arrival_stage(
     """A stage that calls ``process(batch, *rows)`` with the first arrivals of each stream.
 
     The streams must deliver in order of arrival. Rows are held back until their 5-second slot is
-    over in every stream, so ``process`` sees each slot whole and in order. Rows that come out of
-    order are processed late; they are not dropped.
+    over in their stream, so ``process`` sees each stream's slots whole and in order. The batch's clock
+    is that of the slowest stream. Rows that come out of order are processed late; they are not dropped.
 
     ``one_source`` says that the streams are cut from the same source, so a row of any of them moves
     time for all. Without ``may_repeat``, each key is trusted to come once, and none is remembered.
@@ -108,14 +108,16 @@ def first_arrival_stage(
     def process_whole_slots(batch: MicroBatch, rows: DataFrame) -> None:
         present = open_slot.added_to(rows.withColumn("carried_at", F.lit(-END_OF_INPUT)), batch.id)
         sightings = batch.cleanup.enter_context(cached(_per_key(present, streams, keys) if may_repeat else present))
-        timed = TimedBatch(batch.spark, batch.id, batch.cleanup, *_read_clocks(sightings, len(streams), one_source))
-        due = sightings.where(F.col("earliest.arrived_at") < timed.clock)
+        clocks, previous = _read_clocks(sightings, len(streams), one_source)
+        timed = TimedBatch(batch.spark, batch.id, batch.cleanup, min(clocks), previous)
+        own_clock = F.coalesce(F.timestamp_micros(F.get(F.lit(clocks), "lane")), timed.clock)
+        due = sightings.where(F.col("earliest.arrived_at") < own_clock)
 
         def release(new: DataFrame) -> None:
             process(timed, *(new.where(F.col("lane") == i).select(f"row_{i}.*") for i in range(len(streams))))
 
         # Repeats in the open slot are carried too: they tell the next batch how far time has got.
-        recent = sightings.where(F.col("latest") >= timed.clock)
+        recent = sightings.where(F.col("latest") >= own_clock)
         recent = recent.withColumn("carried_at", F.lit(timed.clock_micros).cast("long"))
         side_by_side(
             batch.spark,
@@ -150,11 +152,11 @@ def _per_key(sightings: DataFrame, streams: Sequence[DataFrame], keys: Sequence[
     )
 
 
-def _read_clocks(sightings: DataFrame, lanes: int, one_source: bool) -> tuple[int, int]:
-    """The start of the slot in which rows may still arrive, now and a batch ago, in epoch microseconds."""
+def _read_clocks(sightings: DataFrame, lanes: int, one_source: bool) -> tuple[list[int], int]:
+    """When each lane's open slot began, and the clock of the batch before, in epoch microseconds."""
     latest = F.max("latest")
     micros = F.when(F.unix_micros(latest) < END_OF_INPUT, F.unix_micros(slot_start(latest)))
     per_lane = sightings.groupBy("lane").agg(micros.otherwise(END_OF_INPUT), F.max("carried_at")).collect()
     reached, unknown = {lane: now for lane, now, _ in per_lane}, -END_OF_INPUT
-    by_rows = (max if one_source else min)(reached.get(lane, unknown) for lane in range(lanes))
-    return max(by_rows, reached.get(_HEARTBEAT, unknown)), max([unknown, *(before for *_, before in per_lane)])
+    clocks = [max(reached.get(lane, unknown), reached.get(_HEARTBEAT, unknown)) for lane in range(lanes)]
+    return [max(clocks)] * lanes if one_source else clocks, max([unknown, *(before for *_, before in per_lane)])
