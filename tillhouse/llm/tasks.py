@@ -44,7 +44,11 @@ def map_batches(
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a ``text`` column, cut into slices."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+    for batch in batches:
+        for part in slices(batch["text"], size):
+            # Workers are long-lived, and Arrow would keep all the memory that they once needed.
+            pa.default_memory_pool().release_unused()
+            yield batch[part]
 
 
 def map_texts(
