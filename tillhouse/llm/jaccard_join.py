@@ -31,6 +31,8 @@ from tillhouse.operators.joins import lookup
 
 # In filling a tile, a text with more shingles than this counts as several documents.
 _TILE_SHINGLES_PER_DOC = 2048
+# The first pass over a large group only has to connect most of it, which smaller tiles do as well.
+_FIRST_TILE_SHARE = 0.25
 
 
 def near_duplicate_groups(
@@ -118,7 +120,7 @@ def _components(sets: DataFrame, percent: int, capacity: int) -> DataFrame:
         return map_groups(rows, "tile", partial(_links, percent=percent), "doc_id long, root long")
 
     # A member of a large group goes to two of its tiles and the head to all, which ties them together.
-    tile_count = F.coalesce(F.ceil(2 * F.col("total") / capacity), F.lit(1))
+    tile_count = F.coalesce(F.ceil(2 * F.col("total") / (_FIRST_TILE_SHARE * capacity)), F.lit(1))
     homes = (F.xxhash64("head", F.pmod(F.xxhash64("head", "doc_id", F.lit(n)), tile_count)) for n in (0, 1))
     tiles = members.where("doc_id != head").join(large, "head", "left").withColumn("tile", F.explode(F.array(*homes)))
     tiles = tiles.select("tile", F.explode(F.array("doc_id", "head")).alias("doc_id")).distinct()
