@@ -6,12 +6,14 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
+from tillhouse.llm import byte_bpe
 from tillhouse.llm.byte_bpe import TOKENIZER_FOLDER_VARIABLE, WHITE_SPACE
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.packing_plan import plan_runs, solve_repeats
@@ -62,6 +64,15 @@ def test_very_long_texts_and_words(spark, encode):
     assert_rows(counts, [(doc, len(encode(text))) for doc, text in enumerate(texts)])
 
 
+def test_ids_stay_right_when_the_memo_of_words_overflows(monkeypatch, encode):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 5000)
+    memo = byte_bpe.encoder(Path(os.environ[TOKENIZER_FOLDER_VARIABLE], byte_bpe.DEFAULT_TOKENIZER).read_text())
+    for seed in range(30):
+        texts = [prose(seed, 10 * seed), *awkward_texts(seed)]
+        ids, offsets = memo(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     other = Path(os.environ[TOKENIZER_FOLDER_VARIABLE], "word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
