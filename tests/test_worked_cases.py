@@ -9,10 +9,26 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.rows import DAY, START, at, change, land, launch, line, order, plain, raw_change, raw_log, spelled
+from tests.rows import (
+    DAY,
+    START,
+    at,
+    change,
+    frame,
+    land,
+    launch,
+    line,
+    order,
+    plain,
+    raw_change,
+    raw_log,
+    spelled,
+    table_of,
+)
 from tillhouse.jobs import live
 from tillhouse.operators.dimensions import USER
 from tillhouse.operators.sales import OrderHistory
+from tillhouse.operators.search import search_in_bulk
 from tillhouse.plans import brands, devices, dimensions, intake, orders, revenue, search
 
 TODAY = START.date()
@@ -174,3 +190,15 @@ def test_versions_of_a_sku(answer):
     history = answer(dimensions.dim_sku_history, sku_info=[{"id": 1, "price": Decimal(5)}], db_changes=feed)
     expected = [(1, 5, None, 2), (2, 6, 2, 3), (3, 6, 4, None)]
     assert_rows(history.select("version", "price", "from_seq", "to_seq"), expected)
+
+
+def test_bulk_search_sorts_and_pages_each_request_its_own_way(spark):
+    scores = [None, float("nan"), 2.0, 1.0, 1.0]
+    film = {"name": "Red Sea", "actor_list": [{"name": "Ann"}]}
+    puts = [film | {"id": id, "score": score} for id, score in enumerate(scores)]
+    asked = [(1, "red", "Ann", "asc", 2), (2, "SEA", "Ann", "desc", 9), (3, "blue", "Ann", "asc", 9)]
+    requests = frame(spark, "request_id long, text string, actor string, direction string, page_size int", asked)
+    found = search_in_bulk(table_of(spark, "search_docs", puts), requests).sort("request_id", "rank_no")
+    rising = [(id, 1 + place // 2, "<em>Red</em> Sea") for place, id in enumerate([3, 4, 2, 1, 0])]
+    falling = [(id, 1, "Red <em>Sea</em>") for id in (1, 2, 3, 4, 0)]
+    assert rows_of(found.select("id", "page_no", "highlight")) == rising + falling
