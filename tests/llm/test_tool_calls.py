@@ -48,6 +48,20 @@ def test_a_conversation_becomes_canonical_json(spark):
     assert_rows(format_conversations(rows, tool_table(spark, TOOLS)), [(1, 0, 4, 1, True, "", text)])
 
 
+def test_no_number_or_bracket_is_changed(spark):
+    numbers = f'{{"a":{"1234567" * 7},"b":[1e400,0.{"3" * 45}],"c":"1e5"}}'
+    messages = [asks(0, call("[x]", arguments=numbers.replace(":", " : "))), result(1, "[x]", numbers)]
+    messages += [asks(2, call("y", arguments=None)), result(3, "y", "[1e400]")]
+    items = link_tool_calls(table(spark, messages, MESSAGES), tool_table(spark, TOOLS))
+    expected = [
+        f'{{"arguments":{numbers},"id":"[x]","name":"add","type":"tool_call"}}',
+        f'{{"content":{numbers},"id":"[x]","name":"add","type":"tool_result"}}',
+        '{"id":"y","name":"add","type":"tool_call"}',
+        '{"content":"[1e400]","id":"y","name":"add","type":"tool_result"}',
+    ]
+    assert_rows(items.where("type != 'message'").select("json"), list(zip(expected)))
+
+
 def test_calls_follow_the_results_that_they_depend_on(spark):
     messages = [asks(0, call("d", "b", "c"), call("c", "a"), call("b", "a"), call("a")), asks(9, call("e", "d"))]
     messages += [result(turn, id) for turn, id in enumerate("edcba", 1)]

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import with_document
+from tillhouse.functions.json_values import exact_json, with_document
 from tillhouse.llm.json_schema import schema_problems
 from tillhouse.llm.tables import literal_rows, store
 from tillhouse.operators.joins import lookup, union_all
@@ -36,8 +36,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """A row per message, call and result: ``conv_id``, ``position``, ``type``, ``json``, ``problems``.
 
     A message is followed by its calls, each after those it depends on, and each call by its result.
-    Keys are sorted and spacing is removed, so equal values give equal text. Nothing is dropped for
-    being wrong; ``problems`` names what is:
+    Keys are sorted and spacing is removed, so equal values give equal text. No number is rounded: an
+    object with an exponent or a number of over 38 digits keeps its numbers as they were written.
+    Nothing is dropped for being wrong; ``problems`` names what is:
 
     - of a call: ``unknown_tool``, ``bad_arguments`` (no JSON object), whatever its arguments break in
       the tool's ``parameters`` (see ``json_schema``), ``no_result``, ``repeated_id`` (the first call
@@ -136,8 +137,10 @@ def _in_dependency_order(calls: Column) -> Column:
 
 
 def _item(kind: str, problems: Column, **fields: Column) -> list[Column]:
-    fields = sorted({**fields, "type": F.lit(kind)}.items())
-    text = F.to_json(F.struct(*(value.alias(name) for name, value in fields)), {"ignoreNullFields": "true"})
+    """The columns of an item whose ``fields`` are given as JSON texts. Null ones are left out."""
+    fields["type"] = F.lit(f'"{kind}"')
+    members = (F.concat(F.lit(f'"{name}":'), fields[name]) for name in sorted(fields))
+    text = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
     return [F.col("conv_id"), F.lit(kind).alias("type"), text.alias("json"), problems.alias("problems")]
 
 
@@ -146,9 +149,9 @@ def _named(**faults: Column) -> Column:
 
 
 def _plain_items(messages: DataFrame) -> DataFrame:
-    role, text = F.col("role"), F.col("text")
+    role = F.col("role")
     problems = _named(unknown_role=~role.isin(*ROLES).eqNullSafe(True))
-    item = _item("message", problems, role=role, content=text)
+    item = _item("message", problems, role=_quoted("role"), content=_quoted("text"))
     return messages.where(~role.eqNullSafe("tool")).select("place", *item)
 
 
@@ -173,21 +176,27 @@ def _call_items(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFra
         unmet_dependency=F.col("unmet"),
     )
     broken = F.when(doc.isNotNull() & schema.isNotNull(), schema_problems(doc, schema)).otherwise(F.array())
-    needed = F.when(F.size("depends_on") > 0, F.sort_array(F.array_distinct("depends_on")))
-    fields = {"id": F.col("id"), "name": F.col("name"), "arguments": _object_or_text(), "depends_on": needed}
+    needed = F.when(F.size("depends_on") > 0, F.to_json(F.sort_array(F.array_distinct("depends_on"))))
+    fields = {"id": _quoted("id"), "name": _quoted("name"), "arguments": _object_or_text(), "depends_on": needed}
     return calls.select("place", "step", *_item("tool_call", F.concat(problems, broken), **fields))
 
 
 def _result_items(results: DataFrame, links: DataFrame) -> DataFrame:
     results = with_document(lookup(results, links, "key").withColumnRenamed("text", "body"))
     problems = _named(no_call=F.col("call").isNull(), repeated_result=F.col("place") != F.col("result"))
+    fields = {"id": _quoted("tool_call_id"), "name": _quoted("call.name"), "content": _object_or_text()}
     return results.select(
         F.coalesce("call.place", "place").alias("place"),
         "call.step",
         F.col("place").alias("logged"),
-        *_item("tool_result", problems, id=F.col("tool_call_id"), name=F.col("call.name"), content=_object_or_text()),
+        *_item("tool_result", problems, **fields),
     )
 
 
 def _object_or_text() -> Column:
-    return F.coalesce("doc", F.col("body").cast("variant"))
+    return F.when(F.col("doc").isNotNull(), exact_json("doc", lambda whole: whole)).otherwise(_quoted("body"))
+
+
+def _quoted(text: str) -> Column:
+    """A text as a JSON string. ``to_json`` takes no bare string, so it gets a list of one."""
+    return F.when(F.col(text).isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
