@@ -13,8 +13,8 @@ from tillhouse.session import session_settings
 
 @pytest.fixture
 def small_blocks(spark):
-    """Deals even a small corpus into dozens of blocks."""
-    with session_settings(spark, {BLOCK_BYTES_SETTING: "4000"}):
+    """Deals even a small corpus into so many blocks that their counts go through relays."""
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "1000"}):
         yield
 
 

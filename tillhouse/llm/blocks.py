@@ -2,9 +2,8 @@
 
 A key is a 64-bit hash of some part of a text, and a corpus has about as many as it has words.
 Joining them row by row would shuffle many times the corpus. Instead the texts are dealt into
-blocks of a few megabytes. Each block sums its keys and sends them, packed, to the shards that own
-them. A shard adds them up and answers only for the keys that occur more than once. So a key that
-is in every document costs its shard one entry per block, and the texts are shuffled once.
+blocks of a few megabytes, which exchange their counts in packed rows (see ``count_exchange``). The
+texts themselves are shuffled once.
 """
 
 from collections.abc import Callable
@@ -17,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import owners, pack, run_offsets, unpack
+from tillhouse.llm.count_exchange import PACKED_COUNTS, CountExchange, CountOf
 from tillhouse.llm.tables import store
-from tillhouse.llm.tasks import map_groups, ship_library, text_bytes
+from tillhouse.llm.tasks import ship_library, text_bytes
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.keyed import first_per_key
 from tillhouse.session import shuffle_partitions
@@ -30,10 +29,8 @@ DEFAULT_BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_TASK = 32
 _LEAST_TASK_BYTES = 64 << 10
 _ROW_BYTES = 32
-_HALF = np.uint64(32)
-_PACKED_COUNTS = "shard int, block int, keys binary, counts binary"
-
-CountOf = Callable[[np.ndarray], np.ndarray]
+# A packed row of counts is worth sending only if it stands for at least this much of a block's text.
+_TEXT_BYTES_PER_ROW = 128
 
 
 @dataclass(frozen=True)
@@ -49,6 +46,7 @@ class Blocks:
     members: DataFrame
     count: int
     tasks: int
+    exchange: CountExchange
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Blocks":
@@ -70,7 +68,8 @@ class Blocks:
         # Every task gets equally many blocks, and only a few however few partitions the session has.
         needed = ceil(total / block_bytes)
         tasks = max(min(shuffle_partitions(spark), ceil(total / _LEAST_TASK_BYTES)), ceil(needed / _BLOCKS_PER_TASK))
-        return cls(texts, members, tasks * ceil(needed / tasks), tasks)
+        count = tasks * ceil(needed / tasks)
+        return cls(texts, members, count, tasks, CountExchange.between(count, block_bytes // _TEXT_BYTES_PER_ROW))
 
     def map_with_counts(
         self,
@@ -80,37 +79,27 @@ class Blocks:
     ) -> DataFrame:
         """Call ``function(doc_ids, texts, count_of)`` on the distinct texts of each block.
 
-        ``count_of(keys)`` tells how often ``keys_of`` gives each key over all distinct texts. Only
-        32 bits of a key travel to its shard, so about one count in ten thousand includes another
-        key's. A count is never too low, and it is the same in every block.
+        ``count_of(keys)`` tells how often ``keys_of`` gives each key over all distinct texts. A
+        count may be too high, though rarely (see ``CountExchange``), and is the same in every block.
         """
         ship_library(self.texts.sparkSession)
-        shards = self.count
+        exchange = self.exchange
 
         def ask(block, texts, notes):
-            addresses = _addresses(keys_of(_distinct(texts, notes)[1]), shards)
-            addresses, counts = np.unique(addresses, return_counts=True)
-            return pa.table(_packed(addresses, np.full(len(counts), block[0].as_py()), counts))
+            return exchange.questions(block[0].as_py(), keys_of(_distinct(texts, notes)[1]))
 
         def use(texts, notes):
-            answers = notes.filter(pc.is_valid(notes["shard"]))
-            addresses, _, counts = _unpacked(_combined(answers))
-            counts = np.append(counts, 1)
-
-            def count_of(keys):
-                found = pc.index_in(_addresses(keys, shards), pa.array(addresses))
-                return counts[found.fill_null(-1).to_numpy()]
-
+            count_of = exchange.count_of(notes.filter(pc.is_valid(notes["shard"])))
             return pa.table(function(*_distinct(texts, notes), count_of))
 
         def by_block(rows: DataFrame) -> GroupedData:
             return rows.repartitionById(self.tasks, "block").groupBy("block")
 
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int")
         texts = by_block(self.texts.withColumn("block", block))
         copies = self.members.where("doc_id != original").select(block.alias("block"), "doc_id")
-        questions = texts.cogroup(by_block(copies)).applyInArrow(ask, _PACKED_COUNTS)
-        answers = map_groups(questions, "shard", _answer, _PACKED_COUNTS, tasks=self.tasks)
+        questions = texts.cogroup(by_block(copies)).applyInArrow(ask, PACKED_COUNTS)
+        answers = exchange.answers(questions, self.tasks)
         return texts.cogroup(by_block(union_all([answers, copies]))).applyInArrow(use, schema)
 
 
@@ -123,39 +112,3 @@ def _distinct(rows: pa.Table, notes: pa.Table) -> tuple[np.ndarray, pa.Array]:
     """The ids and texts of a block's documents, without those that the notes name as copies."""
     rows = rows.filter(pc.invert(pc.is_in(rows["doc_id"], notes["doc_id"].combine_chunks()))).sort_by("doc_id")
     return rows["doc_id"].to_numpy(), rows["text"].combine_chunks()
-
-
-def _combined(table: pa.Table) -> dict[str, pa.Array]:
-    return {name: table[name].combine_chunks() for name in table.column_names}
-
-
-def _addresses(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Keys with their upper half replaced by the number of their shard."""
-    return (keys >> _HALF) * np.uint64(shards) >> _HALF << _HALF | keys.astype(np.uint32)
-
-
-def _packed(addresses: np.ndarray, blocks: np.ndarray, counts: np.ndarray) -> dict:
-    """One row for each run of entries with the same shard and block."""
-    shards = (addresses >> _HALF).astype(np.int64)
-    offsets = run_offsets(shards << 32 | blocks)
-    return {
-        "shard": shards[offsets[:-1]].astype(np.int32),
-        "block": blocks[offsets[:-1]].astype(np.int32),
-        "keys": pack(addresses.astype(np.uint32), offsets),
-        "counts": pack(np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32), offsets),
-    }
-
-
-def _unpacked(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, offsets = unpack(rows["keys"], np.uint32)
-    row = owners(offsets)
-    addresses = (rows["shard"].to_numpy().astype(np.uint64) << _HALF)[row] | keys
-    return addresses, rows["block"].to_numpy()[row], unpack(rows["counts"], np.uint32)[0].astype(np.int64)
-
-
-def _answer(questions: pa.RecordBatch) -> dict:
-    addresses, blocks, counts = _unpacked(questions)
-    key = pa.array(addresses).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(key, counts).astype(np.int64)[key]
-    repeated = totals > 1
-    return _packed(addresses[repeated], blocks[repeated], totals[repeated])

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lists, offsets_of, pack, ranges, row_sums, run_offsets, unpack
-from tillhouse.llm.blocks import Blocks, CountOf, version
+from tillhouse.llm.blocks import Blocks, version
+from tillhouse.llm.count_exchange import CountOf
 from tillhouse.llm.shingles import least_overlap, shingle_sets, signatures
 from tillhouse.llm.tables import store
 from tillhouse.llm.tasks import map_groups

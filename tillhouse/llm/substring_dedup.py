@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import evaluate_once
 from tillhouse.llm.arrays import lists, mix, offsets_of, owners, pack, ranges, row_sums, run_offsets, run_starts, unpack
-from tillhouse.llm.blocks import Blocks, CountOf, version
+from tillhouse.llm.blocks import Blocks, version
+from tillhouse.llm.count_exchange import CountOf
 from tillhouse.llm.suffix_buckets import segments, suffix_buckets
 from tillhouse.llm.tables import store
 from tillhouse.llm.tasks import map_groups, per_text
