@@ -115,6 +115,33 @@ def test_schemas_are_checked_at_any_depth(spark):
     assert_rows(table(spark, zip(cases), "value string").select("value", problems), list(cases.items()))
 
 
+def test_bounds_choices_and_references(spark):
+    tree = {"type": "object", "properties": {"n": {"const": 1}, "kids": {"items": {"$ref": "#/$defs/tree"}}}}
+    optional = {"anyOf": [{"$ref": "#/$defs/tree"}, {"type": "null"}], "$defs": {"tree": tree}}
+    pair = {"prefixItems": [{"type": "string"}, {"multipleOf": 0.1}], "items": False}
+    cases = [
+        (optional, None),
+        (optional, 3, "wrong_type $"),
+        (optional, {"kids": [{"n": 1.0}, {"kids": [{"n": 2}]}]}, "not_the_constant $.kids[1].kids[0].n"),
+        ({"oneOf": [{"minimum": 5}, {"maximum": 1}]}, 0),
+        ({"allOf": [{"$ref": "#"}, {"$ref": "#"}, {"$ref": "elsewhere"}, {"maxLength": 1}]}, "ab", "too_long $"),
+        ({"$ref": "#/definitions/big", "definitions": {"big": {"exclusiveMinimum": 9}}}, 9, "below_minimum $"),
+        ({"exclusiveMaximum": 9}, 9, "above_maximum $"),
+        ({"maximum": 9, "exclusiveMaximum": True}, 5),
+        ({"minLength": 2, "maxLength": 2, "minItems": 3, "minimum": 99}, "é🙂"),
+        ({"minLength": 5, "minItems": 1, "uniqueItems": True, "required": ["a"]}, 12),
+        ({"minItems": 3, "uniqueItems": True}, [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "repeated_item $", "too_short $"),
+        ({"maxItems": 1, "uniqueItems": True}, [1, "1"], "too_long $"),
+        (pair, ["a", 0.3]),
+        (pair, [1, 0.35, None], "not_a_multiple $[1]", "unexpected $[2]", "wrong_type $[0]"),
+        ({"properties": {"a": {}}, "additionalProperties": {"const": None}}, {"a": 1, "b": 1}, "not_the_constant $.b"),
+        ({"patternProperties": {"^x": {}}, "additionalProperties": False}, {"x1": 1}),
+    ]
+    rows = [(json.dumps(schema), json.dumps(value), tuple(problems)) for schema, value, *problems in cases]
+    problems = schema_problems(F.parse_json("value"), F.parse_json("schema"))
+    assert_rows(table(spark, rows, "schema string, value string").select("*", problems), rows)
+
+
 def test_a_huge_conversation_is_numbered_in_slices_and_written_in_parts(spark, small_hot_keys):
     turns = [(None, turn // 2, ("system", "user")[turn % 2], str(turn)) for turn in reversed(range(250))]
     turns += [(7, 0, "user", "long " * 400_000)]

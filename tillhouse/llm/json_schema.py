@@ -1,7 +1,17 @@
 """Checking JSON values against JSON Schemas, both held in columns, with built-in functions only.
 
-These keywords are checked at any depth, and all others are ignored: ``type``, ``enum``,
-``minimum``, ``maximum``, ``required``, ``properties``, ``additionalProperties: false``, ``items``.
+These keywords are checked at any depth:
+
+- of any value: ``type``, ``enum``, ``const``, ``allOf``, and the schema ``false``;
+- of numbers: ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum``, ``multipleOf``;
+- of strings: ``minLength``, ``maxLength``;
+- of arrays: ``items``, ``prefixItems``, ``minItems``, ``maxItems``, ``uniqueItems``;
+- of objects: ``properties``, ``required``, and ``additionalProperties`` unless beside ``patternProperties``.
+
+``$ref`` is followed to the whole schema and into its ``$defs`` and ``definitions``, so schemas may be
+recursive. ``anyOf`` and ``oneOf`` are decided by ``type``: a value must have that of some choice, and
+is checked against that choice if no other has its type. All other keywords, such as ``pattern`` and
+``not``, are ignored, so a valid value never has a problem.
 """
 
 from pyspark.sql import Column
@@ -9,33 +19,56 @@ from pyspark.sql import functions as F
 
 # JSON Schema's name for each kind of variant value. Every other kind is a number.
 _TYPE_NAMES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+# Spark parses no JSON that is nested more deeply.
+_DEEPEST_NESTING = 1000
 
 
 def schema_problems(value: Column, schema: Column) -> Column:
-    """What is wrong with a variant by a schema, as sorted texts such as ``wrong_type $.limit``."""
+    """What is wrong with a variant by a schema, as sorted texts such as ``wrong_type $.limit``.
+
+    A *node* is a part of the value with a schema that applies to it. They are visited level by level.
+    """
 
     def level(nodes: Column, problems: Column) -> Column:
         return F.struct(nodes.alias("nodes"), problems.alias("problems"))
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(state["nodes"], _problems))
-        return level(F.flatten(F.transform(state["nodes"], _children)), F.concat(state["problems"], found))
+        nodes = state["nodes"]
+        further = F.flatten(F.transform(nodes, lambda node: _joined(_children(node), _detours(node, schema))))
+        problems = F.concat(state["problems"], F.flatten(F.transform(nodes, _problems)))
+        following = level(F.filter(further, lambda node: node["schema"].isNotNull()), problems)
+        return F.when(F.size(nodes) > 0, following).otherwise(state)
 
-    most_levels = F.regexp_count(F.to_json(schema), F.lit('"(properties|items)":')) + 1
-    top = level(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
-    return F.sort_array(F.aggregate(F.sequence(F.lit(1), most_levels), top, descend)["problems"])
+    depth = F.least(F.regexp_count(F.to_json(value), F.lit(r"[{\[]")), F.lit(_DEEPEST_NESTING))
+    detours = F.regexp_count(F.to_json(schema), F.lit(r'"(\$ref|allOf|anyOf|oneOf)":'))
+    top = level(F.array(_node(F.lit("$"), value, schema)), _no_texts())
+    bottom = F.aggregate(F.sequence(F.lit(1), (depth + 1) * (detours + 1)), top, descend)
+    return F.sort_array(F.array_distinct(bottom["problems"]))
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    type_names = F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))
+    type_name = F.try_element_at(type_names, F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        F.coalesce(type_name, F.lit("number")).alias("type"),
+        schema.alias("schema"),
+        _no_texts().alias("followed"),
+    )
+
+
+def _no_texts() -> Column:
+    return F.array().cast("array<string>")
 
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(schema, f"$.{name}", kind)
 
 
-def _value(node: Column, kind: str) -> Column:
-    return F.try_variant_get(node["value"], "$", kind)
+def _value(node: Column, type_name: str, kind: str) -> Column:
+    """A node's value as a Spark type if it has the named JSON type, else null."""
+    return F.when(node["type"] == type_name, F.try_variant_get(node["value"], "$", kind))
 
 
 def _joined(*parts: Column) -> Column:
@@ -44,41 +77,81 @@ def _joined(*parts: Column) -> Column:
 
 
 def _children(node: Column) -> Column:
+    schema = node["schema"]
+
     def field(entry: Column) -> Column:
-        schema = F.try_element_at(_keyword(node, "properties", "map<string,variant>"), entry["key"])
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+        declared = F.try_element_at(_keyword(schema, "properties", "map<string,variant>"), entry["key"])
+        other = F.when(_keyword(schema, "patternProperties").isNull(), _keyword(schema, "additionalProperties"))
+        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], F.coalesce(declared, other))
 
     def element(value: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], place), value, _keyword(node, "items", "variant"))
+        own = F.coalesce(F.get(_keyword(schema, "prefixItems", "array<variant>"), place), _keyword(schema, "items"))
+        return _node(F.format_string("%s[%d]", node["path"], place), value, own)
+
+    fields = F.transform(F.map_entries(_value(node, "object", "map<string,variant>")), field)
+    return F.coalesce(fields, F.transform(_value(node, "array", "array<variant>"), element))
+
+
+def _detours(node: Column, root: Column) -> Column:
+    """The same value under the other schemas that apply. No reference is ``followed`` twice for one value."""
+    schema = node["schema"]
+    reference = _keyword(schema, "$ref", "string")
+
+    def chosen(keyword: str) -> Column:
+        """The only choice of the value's type. If there is none, the first will report the type."""
+        choices = _keyword(schema, keyword, "array<variant>")
+        possible = F.filter(choices, lambda one: _admits(one, node) & _admits(_referred_to(one, root), node))
+        return F.when(F.size(possible) == 1, possible).when(F.size(possible) == 0, F.slice(choices, 1, 1))
 
-    fields = F.transform(F.map_entries(_value(node, "map<string,variant>")), field)
-    children = _joined(fields, F.transform(_value(node, "array<variant>"), element))
-    return F.filter(children, lambda child: child["schema"].isNotNull())
+    unseen = F.when(~F.array_contains(node["followed"], reference), F.array(_referred_to(schema, root)))
+    others = _joined(unseen, _keyword(schema, "allOf", "array<variant>"), chosen("anyOf"), chosen("oneOf"))
+    followed = F.array_compact(F.concat(node["followed"], F.array(reference)))
+    return F.transform(others, lambda other: node.withField("schema", other).withField("followed", followed))
+
+
+def _referred_to(schema: Column, root: Column) -> Column:
+    reference = _keyword(schema, "$ref", "string")
+    target = F.when(reference == "#", root)
+    for section in ("$defs", "definitions"):
+        name = F.substr(reference, F.lit(len(f"#/{section}/") + 1))
+        defined = F.try_element_at(_keyword(root, section, "map<string,variant>"), name)
+        target = target.when(reference.startswith(f"#/{section}/"), defined)
+    return target
+
+
+def _admits(schema: Column, node: Column) -> Column:
+    """Whether a schema names the type of a node's value, or names none."""
+    allowed = F.coalesce(_keyword(schema, "type", "array<string>"), F.array(_keyword(schema, "type", "string")))
+    is_whole = (_value(node, "number", "double") % 1).eqNullSafe(0)
+    is_named = F.array_contains(allowed, node["type"]) | (F.array_contains(allowed, "integer") & is_whole)
+    return F.coalesce(is_named, F.lit(True))
 
 
 def _problems(node: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(node["value"]), "<", 1)
-    type_names = F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))
-    type_name = F.coalesce(F.try_element_at(type_names, kind), F.lit("number"))
-    number = F.when(type_name == "number", _value(node, "double"))
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-    fits = F.array_contains(allowed, type_name) | (F.array_contains(allowed, "integer") & (number % 1).eqNullSafe(0))
-    listed = F.exists(_keyword(node, "enum", "array<variant>"), lambda one: F.to_json(one) == F.to_json(node["value"]))
-    faults = {
-        "wrong_type": ~fits,
-        "not_in_enum": ~listed,
-        "below_minimum": _keyword(node, "minimum", "double") > number,
-        "above_maximum": _keyword(node, "maximum", "double") < number,
-    }
+    schema, text = node["schema"], F.to_json(node["value"])
+    number, length = _value(node, "number", "double"), F.length(_value(node, "string", "string"))
+    elements, exact = _value(node, "array", "array<variant>"), "decimal(38, 18)"
+    distinct = F.size(F.array_distinct(F.transform(elements, lambda element: F.to_json(element))))
 
-    def about_fields(fault: str, names: Column) -> Column:
-        return F.transform(names, lambda name: F.concat(F.lit(f"{fault} "), node["path"], F.lit("."), name))
+    def limit(name: str) -> Column:
+        """By way of text, or the ``true`` of older schemas would be read as 1."""
+        return _keyword(schema, name, "string").try_cast("double")
 
-    given = F.map_keys(_value(node, "map<string,variant>"))
-    declared = _joined(F.map_keys(_keyword(node, "properties", "map<string,variant>")))
-    closed = ~_keyword(node, "additionalProperties", "boolean")
+    faults = {
+        "unexpected": ~F.try_variant_get(schema, "$", "boolean"),
+        "wrong_type": ~_admits(schema, node),
+        "not_in_enum": ~F.exists(_keyword(schema, "enum", "array<variant>"), lambda one: F.to_json(one) == text),
+        "not_the_constant": F.to_json(_keyword(schema, "const")) != text,
+        "below_minimum": (limit("minimum") > number) | (limit("exclusiveMinimum") >= number),
+        "above_maximum": (limit("maximum") < number) | (limit("exclusiveMaximum") <= number),
+        "not_a_multiple": F.try_mod(_value(node, "number", exact), _keyword(schema, "multipleOf", exact)) != 0,
+        "too_short": (limit("minLength") > length) | (limit("minItems") > F.array_size(elements)),
+        "too_long": (limit("maxLength") < length) | (limit("maxItems") < F.array_size(elements)),
+        "repeated_item": F.when(_keyword(schema, "uniqueItems", "boolean"), distinct < F.array_size(elements)),
+    }
+    given = F.map_keys(_value(node, "object", "map<string,variant>"))
+    missing = F.array_except(_keyword(schema, "required", "array<string>"), given)
     return _joined(
         *(F.when(holds, F.array(F.concat(F.lit(f"{fault} "), node["path"]))) for fault, holds in faults.items()),
-        about_fields("missing", F.array_except(_keyword(node, "required", "array<string>"), given)),
-        F.when(closed, about_fields("unexpected", F.array_except(given, declared))),
+        F.transform(missing, lambda name: F.concat(F.lit("missing "), node["path"], F.lit("."), name)),
     )
