@@ -10,14 +10,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 from tillhouse.llm import byte_bpe
 from tillhouse.llm.byte_bpe import TOKENIZER_FOLDER_VARIABLE, WHITE_SPACE
-from tillhouse.llm.packing import assemble_sequences, pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents, pad_sequences
 from tillhouse.llm.packing_plan import plan_runs, solve_repeats
-from tillhouse.llm.token_counts import longest_prefix_within, prefix_token_counts, tokens_in_prefix
+from tillhouse.llm.token_counts import longest_prefix_within, prefix_token_counts, tokens_in_prefix, truncate_to_budget
 
 # Bits of text at which splitting and merging are most delicate.
 FRAGMENTS = [
@@ -58,6 +59,18 @@ def test_budgets_are_answered_although_counts_can_fall(spark, encode):
     assert_rows(answers, expected)
 
 
+def test_texts_are_cut_to_the_longest_prefix_within_each_budget(spark, encode):
+    rows = [(doc % 9, text) for doc, text in enumerate([*awkward_texts(200), "", None, prose(0, 50)])] * 2
+
+    def cut(budget, text):
+        return text and text[: max(end for end in range(len(text) + 1) if len(encode(text[:end])) <= budget)]
+
+    docs = with_clashing_columns(table(spark, [*rows, (None, "text"), (-1, "text")], "budget int, text string"))
+    found = truncate_to_budget(docs, F.col("budget"))
+    assert found.dtypes == docs.dtypes
+    assert_rows(found.select("budget", "text"), [*((row[0], cut(*row)) for row in rows), (None, ""), (-1, "")])
+
+
 def test_very_long_texts_and_words(spark, encode):
     texts = [prose(1, 300_000), "ab" * 60_000, " " * 50_000 + "x"]
     counts = prefix_token_counts(documents(spark, texts)).select("doc_id", tokens_in_prefix())
@@ -81,6 +94,7 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 
 def test_no_documents(spark):
     assert_rows(prefix_token_counts(documents(spark, [])), [])
+    assert_rows(truncate_to_budget(documents(spark, []), 5), [])
     assert_rows(pack_documents(documents(spark, [])), [])
 
 
@@ -109,6 +123,15 @@ def test_repeated_rows_and_null_ids_are_packed_too(spark):
     assert_rows(pieces.select("doc_id", "length", "sequence_id"), [(1, 3, 0), (1, 3, 0), (None, 2, 0)])
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    def ids(real, padding=0):
+        return np.array([7] * real + [50_256] * padding, "<u4").tobytes()
+
+    paddings = {1: 0, 3: 5, 4: 0, 7: 1, 8: 0, 9: 0}
+    sequences = table(spark, zip(map(ids, paddings)), "token_ids binary")
+    assert_rows(pad_sequences(sequences, 8, 50_256), [(ids(real, more), real) for real, more in paddings.items()])
+
+
 def test_the_solver_finds_a_perfect_packing_that_greedy_filling_misses():
     runs = plan_runs({5: 10**9, 4: 10**9, 3: 3 * 10**9, 2: 10**9}, window=10)
     assert {run.stride for run in runs} == {10}

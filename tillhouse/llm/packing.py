@@ -78,6 +78,17 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def pad_sequences(sequences: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
+    """Fill assembled sequences up to ``window`` ids, except those whose length is a power of two.
+
+    ``n_tokens`` is added: the length before padding, from which a trainer makes its mask.
+    """
+    length, ids = F.col("n_tokens"), F.col("token_ids")
+    padded = F.rpad(ids, F.greatest(length, F.lit(window)) * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    measured = sequences.withColumn("n_tokens", (F.length(ids) / ID_BYTES).cast("int"))
+    return measured.withColumn("token_ids", F.when(F.bit_count(length) == 1, ids).otherwise(padded))
+
+
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
     seen = Counter()
 

@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import lists, offsets_of, pack, row_sums, unpack
 from tillhouse.llm.byte_bpe import MEMO_SLICE_BYTES, WHITE_SPACE, WordMemo, running_text, share_tokenizer
-from tillhouse.llm.tasks import map_texts, valid_text
+from tillhouse.llm.tasks import map_texts, per_text, valid_text
 
 # The pieces of the split pattern that fall apart when their last letter is cut off.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -39,12 +39,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFr
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def count(batch: pa.RecordBatch) -> dict:
-        steps, offsets = _counter(definition.value)(batch["text"])
-        running = offsets_of(steps)
-        counts = (running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))).astype(np.int32)
-        ends_character = np.roll(unpack(batch["text"])[0] >> 6 != 2, -1)
-        per_character = lists(counts[ends_character], offsets_of(row_sums(ends_character, offsets)))
-        return {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "prefix_tokens": per_character}
+        counts = _prefix_counts(batch["text"], definition.value)
+        return {"doc_id": batch["doc_id"], "n_bytes": np.diff(unpack(batch["text"])[1]), "prefix_tokens": counts}
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return map_texts(texts, count, "doc_id long, n_bytes long, prefix_tokens array<int>", MEMO_SLICE_BYTES)
@@ -63,6 +59,32 @@ def longest_prefix_within(budget: Column | int, counts: str = "prefix_tokens") -
     return F.when(tokens_in_prefix(None, counts) <= budget, F.size(counts)).otherwise(shortened)
 
 
+def truncate_to_budget(docs: DataFrame, budget: Column | int, tokenizer: str | None = None) -> DataFrame:
+    """The rows with ``text`` cut to its longest prefix that encodes to ``budget`` tokens or fewer.
+
+    Decoding a text's first tokens instead could end inside a character, or stop short of what fits.
+    The budget may differ by row; with a null or negative one, nothing fits. A null text stays null.
+    All rows stay, repeated ones too, and all other columns are left as they are.
+    """
+    definition = share_tokenizer(docs.sparkSession, tokenizer)
+
+    def count(texts: pa.Array) -> pa.Array:
+        return _prefix_counts(texts, definition.value)
+
+    counts = per_text(count, "array<int>", valid_text(), size=MEMO_SLICE_BYTES).alias("prefix_tokens")
+    rows = docs.select(F.struct("*").alias("row"), F.lit(budget).alias("budget"), counts)
+    text = F.left(valid_text("row.text"), longest_prefix_within(F.col("budget")).cast("int"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _prefix_counts(texts: pa.Array, definition: str) -> pa.Array:
+    steps, offsets = _counter(definition)(texts)
+    running = offsets_of(steps)
+    counts = (running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))).astype(np.int32)
+    ends_character = np.roll(unpack(texts)[0] >> 6 != 2, -1)
+    return lists(counts[ends_character], offsets_of(row_sums(ends_character, offsets)))
+
+
 @lru_cache(maxsize=1)
 def _counter(definition: str) -> WordMemo:
     return WordMemo(_PrefixProgramme(json.loads(definition)).steps)
