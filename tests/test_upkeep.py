@@ -1,6 +1,7 @@
 """Maintenance and erasure change only what they should, and delete only what their own run made."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,31 @@ def test_closed_days_are_merged_and_still_take_replays_and_late_rows(spark, own_
     assert len(archive(own_warehouse, 2, 3)) == 8
 
 
+def test_tables_without_days_are_merged_too(spark, own_warehouse):
+    tables = own_warehouse.payment_alerts, own_warehouse.inbox("reader")
+
+    def append(*batch_ids: int) -> None:
+        for table, batch_id in product(tables, batch_ids):
+            table.append(frame(spark, table.schema.toDDL(), [(None,) * len(table.schema)]), batch_id)
+
+    append(0, 1, 2)
+    assert_rows(upkeep.maintain(own_warehouse, OPEN), [])
+    append(2, 3)
+    assert [(len(files_in(table.folder)), table.read().count()) for table in tables] == [(2, 4)] * 2
+
+
+def test_merging_a_table_without_days_leaves_its_large_files_alone(spark, warehouse):
+    table = Table(warehouse.root / "table", ARCHIVED_LOG)
+    batches = [[(log_id, None, "log", None) for log_id in range(size)] for size in (5000, 1, 2)]
+    for batch_id, rows in enumerate(batches):
+        table.append(frame(spark, ARCHIVED_LOG.toDDL(), rows).coalesce(1), batch_id)
+    *small, large = sorted(files_in(table.folder), key=lambda path: path.stat().st_size)
+    for _ in range(2):
+        table.merge_small_files(file_bytes=large.stat().st_size)
+        assert set(map(Path, table.tidy())) == set(small) and file_counts(table) == [2]
+    assert_rows(table.read(), sum(batches, []))
+
+
 @pytest.mark.parametrize("step", ["discard", "merge_into"])
 def test_an_interrupted_run_neither_loses_nor_doubles_rows(own_warehouse, monkeypatch, step):
     stored, carry_out = archive(own_warehouse, 0, 1, 2), getattr(Folder, step)

@@ -35,9 +35,10 @@ def acknowledge(warehouse: Warehouse, log: str, consumer: str, read_before: date
 def maintain(warehouse: Warehouse, first_open_day: date, min_share: float = 0.0) -> DataFrame:
     """Merge closed days' files, compact keyed tables and retire consumed messages; list what can go.
 
-    A table of batches is compacted once its changes exceed ``min_share`` of its size. Messages are
-    retired, in whole days or batches, when all consumers that ``acknowledge`` their log have read
-    them. No total changes, late rows still reach closed days, and a replayed batch counts once.
+    Tables without days have their small files merged too. A table of batches is compacted once its
+    changes exceed ``min_share`` of its size. Messages are retired, in whole days or batches, when all
+    consumers that ``acknowledge`` their log have read them. No total changes, late rows still reach
+    closed days, and a replayed batch counts once.
     """
     marks = warehouse.read_marks.current().groupBy("log").agg(F.unix_seconds(F.min("read_before"))).collect()
     left = [path for log, mark in marks for path in _retire(warehouse, log, datetime.fromtimestamp(mark, UTC))]
@@ -45,7 +46,7 @@ def maintain(warehouse: Warehouse, first_open_day: date, min_share: float = 0.0)
     def tidy(table: Table | BatchLog) -> list[str]:
         if isinstance(table, BatchLog):
             table.compact_if_worthwhile(min_share)
-        elif table.partition_by:
+        else:
             table.merge_small_files(below=first_open_day if table.is_daily else None)
         return table.tidy()
 

@@ -151,7 +151,12 @@ class Table(_Parquet):
             self._supersede(self._writer(change(rows)), list(map(str, values)))
 
     def merge_small_files(self, below: object = None, file_bytes: int = FILE_BYTES) -> None:
-        """Rewrite the partitions, all or those below a value, that have twice the files their size calls for."""
+        """Rewrite the partitions, all or those below a value, that have twice the files their size calls for.
+
+        A table without partitions is never closed, so only its files of under half the size are merged.
+        """
+        if not self.partition_by:
+            return self._merge_loose_files(file_bytes)
         value = F.col(self.partition_by).cast("string")
 
         def is_closed(name: str) -> bool:
@@ -189,13 +194,23 @@ class Table(_Parquet):
                 finished.append(rewrite)
         return [*chain.from_iterable(left.values()), *discard_all(finished)]
 
-    def _supersede(self, writer: DataFrameWriter, values: Collection[str] = ()) -> None:
-        """Store new files for some partitions, and for all that they fall in, with the names of the old."""
+    def _merge_loose_files(self, file_bytes: int) -> None:
+        while len(small := [file for file in self.files().get("", ()) if 2 * file.size() < file_bytes]) > 1:
+            rows = self.folder.spark.read.schema(self.schema).parquet(*(file.uri for file in small))
+            self._supersede(rows.repartition(ceil(sum(map(Folder.size, small)) / file_bytes)).write, only={"": small})
+
+    def _supersede(
+        self, writer: DataFrameWriter, values: Collection[str] = (), only: dict[str, list[Folder]] | None = None
+    ) -> None:
+        """Store new files with the names of the old ones that they replace.
+
+        Those are ``only`` the given ones, or else all of some partitions and of those that the new files fall in.
+        """
 
         def write(path: str) -> None:
             draft = Folder(self.folder.spark, path)
             writer.parquet((draft / "rows").uri)
-            old = self.files({*values, *self._partitions(draft / "rows")})
+            old = only or self.files({*values, *self._partitions(draft / "rows")})
             (draft / "replaces").add_text("".join(f"{value}/{file.name}\n" for value in old for file in old[value]))
 
         (self.folder / "_rewrites").add_folder(uuid.uuid4().hex, write, disposable=True)

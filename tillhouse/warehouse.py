@@ -163,13 +163,14 @@ class Warehouse:
         return Dimensions(lambda dimension: self.dimension(dimension).current().drop("seq"))
 
     def tables(self) -> list[Table | BatchLog]:
-        """The tables of all layers that have been written, and those of what the live jobs set aside."""
+        """The tables of all layers that have been written, the inboxes, and what the live jobs set aside."""
         quarantines = (job for job in (self.root / "quarantine").names() if not job.startswith(_REBUILD))
         known = [
             *vars(self).values(),
             *map(self.dimension, ALL_DIMENSIONS),
             *map(self.quarantine, quarantines),
             *map(self.late_logs, (self.root / "late_logs").names()),
+            *map(self.inbox, (self.root / "inbox").names()),
         ]
         return [one for one in known if isinstance(one, Table | BatchLog) and one.folder.exists()]
 
