@@ -9,7 +9,7 @@ results in the order in which they finished, so they are linked by id and put ba
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import exact_json, with_document
@@ -52,6 +52,32 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     The two tool columns may be absent. Of several schemas for one name, the greatest text counts.
     No text is shortened, no other column is read, and no messages give no rows.
     """
+    return union_all(_numbered(_items(messages, tools))).drop("conversation")
+
+
+def format_conversations(messages: DataFrame, tools: DataFrame, part_items: int = 1000) -> DataFrame:
+    """Each conversation as one JSON array of what ``link_tool_calls`` gives, with counts and problems.
+
+    A conversation of more than ``part_items`` items continues in further rows, numbered by ``part``.
+    """
+    part = F.floor(F.col("position") / part_items).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
+
+    def formatted(items: DataFrame) -> DataFrame:
+        # Grouping by the key that the items were numbered in lets Spark keep them where they are.
+        return items.groupBy("conversation", "conv_id", part).agg(
+            F.count("*").alias("n_items"),
+            F.count_if(F.col("type") == "tool_call").alias("n_calls"),
+            (F.size(problems) == 0).alias("valid"),
+            F.array_join(problems, "; ").alias("problems"),
+            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
+        )
+
+    return union_all(map(formatted, _numbered(_items(messages, tools)))).drop("conversation")
+
+
+def _items(messages: DataFrame, tools: DataFrame) -> DataFrame:
     messages = store(_placed(messages), "messages")
     calls = messages.select("conv_id", "place", F.posexplode(_in_dependency_order(F.col("tool_calls"))))
     calls = calls.select("conv_id", "place", (F.col("pos") + 1).alias("step"), "col.*", _key("col.id"))
@@ -62,27 +88,20 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     links = first_calls.dropna(subset="key").join(first_results.hint("shuffle_hash"), "key", "left")
     links = store(links, "call-links").hint("shuffle_hash")
 
-    items = union_all([_plain_items(messages), _call_items(calls, links, tools), _result_items(results, links)])
-    items = store(items.withColumn("conversation", F.to_json(F.struct("conv_id"))), "chat-items")
-    numbered = OrderedGroups.measure(items, "conversation", _ORDER).with_running(items, before=sum_before(F.lit(1)))
-    return numbered.selectExpr("conv_id", "coalesce(before, 0) AS position", "type", "json", "problems")
-
+    linked = store(_call_items(calls, links, tools), "calls"), store(_result_items(results, links), "results")
+    return union_all([_plain_items(messages), *linked]).withColumn("conversation", F.to_json(F.struct("conv_id")))
 
-def format_conversations(messages: DataFrame, tools: DataFrame, part_items: int = 1000) -> DataFrame:
-    """Each conversation as one JSON array of what ``link_tool_calls`` gives, with counts and problems.
 
-    A conversation of more than ``part_items`` items continues in further rows, numbered by ``part``.
-    """
-    items = link_tool_calls(messages, tools).withColumn("part", F.floor(F.col("position") / part_items))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
-    return items.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_items"),
-        F.count_if(F.col("type") == "tool_call").alias("n_calls"),
-        (F.size(problems) == 0).alias("valid"),
-        F.array_join(problems, "; ").alias("problems"),
-        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
-    )
+def _numbered(items: DataFrame) -> list[DataFrame]:
+    """Items with their positions: those of ordinary conversations and, apart, those of any huge ones."""
+    huge = OrderedGroups.measure(items, "conversation", _ORDER)
+    ordinary = items.where(~huge.hot.holds_row()) if huge.hot else items
+    in_order = Window.partitionBy("conversation").orderBy(*_ORDER)
+    shares = [ordinary.withColumn("before", F.row_number().over(in_order) - 1)]
+    if huge.hot:
+        shares.append(huge.with_running(items.where(huge.hot.holds_row()), before=sum_before(F.lit(1))))
+    columns = "conversation", "conv_id", "coalesce(before, 0L) AS position", "type", "json", "problems"
+    return [share.selectExpr(*columns) for share in shares]
 
 
 def _placed(messages: DataFrame) -> DataFrame:
