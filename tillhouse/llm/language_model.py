@@ -118,7 +118,8 @@ class LanguageModel:
         whole. No other column is read, and an empty table gives an empty result.
 
         The counts of at most ``shared_words`` common words are broadcast. All other words are
-        looked up by a join, which therefore has no hot keys; the number changes no result.
+        looked up by a join. Only a word that is very long or was rare in training can be a hot key
+        there, and Spark then splits its partition. The number changes no result.
         """
         common = docs.sparkSession.sparkContext.broadcast(self._common_words(shared_words))
         symbols, network, log_masses = self.symbols, self.network, np.log10(self.masses)
