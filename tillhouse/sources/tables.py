@@ -41,15 +41,17 @@ class _Parquet:
     schema: StructType
     partition_by: str | None = None
     rebalance: bool = True
+    row_group_bytes: int | None = field(default=None, kw_only=True)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file, and spreads a large one over tasks."""
         rows = conform(rows, self.schema)
+        options = {"parquet.block.size": self.row_group_bytes} if self.row_group_bytes else {}
         if not self.partition_by:
-            return rows.write
+            return rows.write.options(**options)
         if self.rebalance:
             rows = rows.hint("rebalance", self.partition_by)
-        return rows.write.partitionBy(self.partition_by)
+        return rows.write.options(**options).partitionBy(self.partition_by)
 
     def _unless_empty(self, rows: DataFrame) -> Callable[[str], bool]:
         """A writer for ``add_folder``. Without partitions, Spark writes a file even for no rows."""

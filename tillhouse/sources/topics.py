@@ -18,6 +18,8 @@ from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import BatchLog
 
 _PLAIN_NAME = "[a-z0-9_]{1,100}"
+# One task reads a row group whole. Small ones let consumers share out the large file of a hot key.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 class Topics(Protocol):
@@ -38,7 +40,8 @@ class FileTopics:
 
     def __init__(self, folder: Folder) -> None:
         # Without a shuffle, consumers get as many files to read in parallel as the producer had tasks.
-        self.log = BatchLog(folder, record(MESSAGE, channel=TEXT), "channel", rebalance=False)
+        stored = record(MESSAGE, channel=TEXT)
+        self.log = BatchLog(folder, stored, "channel", rebalance=False, row_group_bytes=_ROW_GROUP_BYTES)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send each message to the topic that it names."""

@@ -107,7 +107,7 @@ def first_arrival_stage(
 
     def process_whole_slots(batch: MicroBatch, rows: DataFrame) -> None:
         present = open_slot.added_to(rows.withColumn("carried_at", F.lit(-END_OF_INPUT)), batch.id)
-        sightings = batch.cleanup.enter_context(cached(_per_key(present, streams, keys) if may_repeat else present))
+        sightings = _held_by_field(batch, _per_key(present, streams, keys) if may_repeat else present)
         clocks, previous = _read_clocks(sightings, len(streams), one_source)
         timed = TimedBatch(batch.spark, batch.id, batch.cleanup, min(clocks), previous)
         own_clock = F.coalesce(F.timestamp_micros(F.get(F.lit(clocks), "lane")), timed.clock)
@@ -152,6 +152,22 @@ def _per_key(sightings: DataFrame, streams: Sequence[DataFrame], keys: Sequence[
     )
 
 
+def _held_by_field(batch: MicroBatch, rows: DataFrame) -> DataFrame:
+    """Cache rows until the batch ends, with a column for each field of their structs.
+
+    Spark's cache neither compresses a struct nor reads a part of one, so rows cached as they are
+    take many times the size of their files. A null struct comes back as a struct of nulls.
+    """
+    structs = {field.name: field.dataType.names for field in rows.schema if isinstance(field.dataType, StructType)}
+    fields = {f"{name}_{part}": F.col(name)[part] for name, parts in structs.items() for part in parts}
+    flat = batch.cleanup.enter_context(cached(rows.withColumns(fields).drop(*structs)))
+
+    def nested(name: str) -> Column:
+        return F.struct(*(F.col(f"{name}_{part}").alias(part) for part in structs[name])).alias(name)
+
+    return flat.select(*(nested(name) if name in structs else name for name in rows.columns))
+
+
 def _read_clocks(sightings: DataFrame, lanes: int, one_source: bool) -> tuple[list[int], int]:
     """When each lane's open slot began, and the clock of the batch before, in epoch microseconds."""
     latest = F.max("latest")

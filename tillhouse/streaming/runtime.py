@@ -79,9 +79,14 @@ class Stage:
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # The work on a micro-batch is ordinary batch work. It needs adaptive execution, and as many
-        # partitions as the cluster calls for now, not as when the stream first started.
+        # partitions as the cluster calls for now, not as when the stream first started. A backlog is
+        # shuffled into as many partitions as it was read in, or each would grow with it.
         spark = rows.sparkSession
         partitions = self.stream.sparkSession.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+        splits = rows.rdd.getNumPartitions()
+        # Even a small batch has a file per partition from each of a join's two topics, and a heartbeat.
+        if splits > 2 * int(partitions) + 1:
+            partitions = splits
         settings = {"spark.sql.adaptive.enabled": "true", _PARTITIONS: str(partitions)}
         with session_settings(spark, settings), ExitStack() as cleanup:
             self.process(MicroBatch(spark, batch_id, cleanup), rows)
