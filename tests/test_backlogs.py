@@ -69,3 +69,11 @@ def test_the_allocating_join_holds_its_lines_compressed(spark, shop, warehouse,
     assert 0 < bytes_held_per_line(spark, monkeypatch, job) < len(SKU_NAME) / 3
     wide = warehouse.order_wide.read().select("order_detail_id", "sku_name", "final_detail_amount")
     assert_rows(wide, [(i, SKU_NAME, money(1)) for i in range(LINES)])
+
+
+def test_the_windowed_join_holds_its_lines_compressed(spark, shop, warehouse, progress, monkeypatch):
+    land_bestseller_lines(shop, [19, 20])
+    job = live.buffered_join(shop, warehouse, progress, LABELS, SLIDING_WINDOW)
+    assert 0 < bytes_held_per_line(spark, monkeypatch, job) < len(SKU_NAME) / 3
+    joined = warehouse.joined_lines.read().select("order_detail_id", "sku_name")
+    assert_rows(joined, [(i, SKU_NAME) for i in range(0, LINES, 2)])
