@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,9 +10,10 @@ import pytest
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.rows import DAY, frame, land, order, table_of
 from tillhouse.models.forecast import forecast_hours
-from tillhouse.models.recommendations import recommend
+from tillhouse.models.recommendations import fit_tastes, recommend
 from tillhouse.plans import models
 from tillhouse.plans.shared_sql import PAIRS, statement
+from tillhouse.session import session_settings
 
 HOLDOUT = datetime(2024, 6, 22)
 
@@ -116,3 +118,29 @@ def test_a_buyer_of_nearly_everything_is_offered_what_is_left(spark):
     purchases = [(1, sku) for sku in range(28)] + [(2, sku) for sku in range(30)] + [(None, 40)]
     offered = recommend(frame(spark, "user_id long, sku_id long", purchases), tastes=2, passes=1)
     assert_rows(offered, [(1, 1, 28), (1, 2, 29)])
+
+
+@pytest.mark.parametrize("block_purchases", [40, 1_000_000])
+def test_tastes_equal_brute_force_however_purchases_are_dealt(spark, block_purchases):
+    owns = np.random.default_rng(4).random((60, 50)) < 0.2
+    owns[0], owns[:, 0] = True, True
+    bought = frame(spark, "user_id long, sku_id long", np.argwhere(owns).tolist())
+    drawn = dict(rows_of(spark.range(60).selectExpr("id", "pmod(xxhash64(id), 3)")))
+    weights, purchases = np.eye(3)[[drawn[user] for user in range(60)]], owns.sum(axis=1)
+    for _ in range(3):
+        masses = 1 + purchases @ weights
+        others = np.maximum(owns.T @ weights - weights[:, None], 0) / (masses / masses.sum())
+        damping = np.tanh(purchases / 25) * 25 / purchases
+        odds = np.exp((np.log(others + 15) * owns[..., None]).sum(axis=1) * damping[:, None])
+        weights = odds / odds.sum(axis=1, keepdims=True)
+    expected = list(zip(range(60), purchases.tolist(), weights.argmax(axis=1).tolist()))
+    assert_rows(fit_tastes(bought, 3, 3, 25, block_purchases), expected)
+
+
+def test_the_fit_shuffles_no_tastes_per_purchase(spark, written_plans):
+    bought = spark.range(200).selectExpr("id div 10 AS user_id", "id % 30 AS sku_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fit_tastes(bought, 2, 2, 25)
+    shuffled = [rows for step, rows in pairwise(written_plans[-1].splitlines()) if "Exchange" in step]
+    with_tastes = [rows for rows in shuffled if "taste_0" in rows]
+    assert with_tastes and not [rows for rows in with_tastes if "user_id" in rows and "sku_id" in rows]

@@ -4,17 +4,64 @@ Tastes are the components of a mixture model over purchases, fitted by expectati
 Every step is linear in the number of purchases: no pairs of users or of SKUs are ever formed.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import top_per_key
 from tillhouse.operators.running import OrderedGroups, sum_before
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize, session_settings
+
+BLOCK_PURCHASES = 3_000_000
 
 # A SKU's mix of tastes starts from the overall mix, with the weight of this many buyers.
 _PRIOR_BUYERS = 15
+# A user's purchases are cut into pieces of which this many fill a block.
+_PIECES_PER_BLOCK = 100
+# Two sides that are partitioned by block are then joined on block and key without another shuffle.
+_JOINS_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Purchases that stay in ``count`` partitions, numbered by ``block``, while the tastes come to them.
+
+    Most users lie in one block, and a heavy buyer in several. So the weights of a user or a SKU are
+    shuffled once for each block that needs them, not once for each purchase.
+    """
+
+    purchases: DataFrame
+    count: int
+    of_user: Column
+
+    @classmethod
+    @contextmanager
+    def hold(cls, bought: DataFrame, users: DataFrame, size: int) -> Iterator["_Blocks"]:
+        """Deal purchases into a block for each core, or into more where those would exceed ``size``."""
+        spark = bought.sparkSession
+        count = max(spark.sparkContext.defaultParallelism, ceil(bought.count() / size))
+        pieces = F.least(F.ceil(F.col("purchases") * _PIECES_PER_BLOCK / size), F.lit(count))
+
+        def block_of(piece: Column) -> Column:
+            return F.pmod(F.hash("user_id") + piece, F.lit(count)).cast("int")
+
+        block = block_of(F.pmod(F.xxhash64("sku_id"), pieces)).alias("block")
+        dealt = lookup(bought, users, "user_id").select(block, "user_id", "sku_id")
+        dealt = dealt.repartitionById(count, "block").sortWithinPartitions("user_id")
+        with session_settings(spark, _JOINS_WITHIN_BLOCKS), cached(dealt):
+            # The planner knows the partitioning of cached rows only once they have been computed.
+            dealt.count()
+            yield cls(dealt, count, F.transform(F.sequence(F.lit(0), pieces - 1), block_of))
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Bring a table that holds each key once per ``block`` to rows that lie in their blocks."""
+        return rows.join(table.repartitionById(self.count, "block").hint("shuffle_hash"), ["block", key])
 
 
 def recommend(
@@ -38,19 +85,25 @@ def recommend(
     return top_per_key(candidates, ["user_id"], ["place"], count).select("user_id", "rank_no", "sku_id")
 
 
-def fit_tastes(bought: DataFrame, tastes: int, passes: int, evidence: float) -> DataFrame:
-    """Each user's most likely ``taste`` and number of ``purchases``, from distinct purchases."""
+def fit_tastes(
+    bought: DataFrame, tastes: int, passes: int, evidence: float, block_purchases: int = BLOCK_PURCHASES
+) -> DataFrame:
+    """Each user's most likely ``taste`` and number of ``purchases``, from distinct purchases.
+
+    ``block_purchases`` is about the most purchases that a task takes. It trades memory for shuffling.
+    """
     weights = [f"taste_{taste}" for taste in range(tastes)]
     drawn = F.pmod(F.xxhash64("user_id"), F.lit(tastes))
     users = bought.groupBy("user_id").agg(F.count("*").alias("purchases"))
     users = users.withColumns({name: (drawn == i).cast("double") for i, name in enumerate(weights)})
-    for _ in range(passes):
-        users = materialize(_refine(users, bought, weights, evidence), "tastes")
+    with _Blocks.hold(bought, users, block_purchases) as blocks:
+        for _ in range(passes):
+            users = materialize(_refine(users, blocks, weights, evidence), "tastes")
     likeliest = F.array_position(F.array(*weights), F.array_max(F.array(*weights))) - 1
     return users.select("user_id", "purchases", likeliest.alias("taste"))
 
 
-def _refine(users: DataFrame, bought: DataFrame, weights: list[str], evidence: float) -> DataFrame:
+def _refine(users: DataFrame, blocks: _Blocks, weights: list[str], evidence: float) -> DataFrame:
     """Weigh each user's tastes anew by the tastes of the other buyers of their SKUs."""
 
     def each(template: str) -> list[Column]:
@@ -58,15 +111,22 @@ def _refine(users: DataFrame, bought: DataFrame, weights: list[str], evidence: f
 
     masses = users.agg(*each("1 + coalesce(sum({taste} * purchases), 0)")).first()
     overall = {f"overall_{name}": F.lit(mass / sum(masses)) for name, mass in zip(weights, masses)}
-    weighted = lookup(bought, users, "user_id")
-    skus = weighted.groupBy("sku_id").agg(*each("sum({taste}) AS sku_{taste}"))
+    weighted = blocks.join(blocks.purchases, users.withColumn("block", F.explode(blocks.of_user)), "user_id")
+    in_all_blocks = (F.sum(name).over(Window.partitionBy("sku_id")).alias(f"sku_{name}") for name in weights)
+    skus = (
+        weighted.groupBy("block", "sku_id")
+        .agg(*each("sum({taste}) AS {taste}"))
+        .repartition(blocks.count, "sku_id")
+        .select("block", "sku_id", *in_all_blocks)
+    )
     other_buyers = "greatest(sku_{taste} - {taste}, 0) / overall_{taste}"
-    damping = f"tanh(purchases / {evidence}D) * {evidence}D / purchases"
+    damping = f"tanh(count(*) / {evidence}D) * {evidence}D / count(*)"
+    scores = each(f"sum(ln({other_buyers} + {_PRIOR_BUYERS})) * {damping} AS {{taste}}")
     return (
-        lookup(weighted, skus, "sku_id")
+        blocks.join(weighted, skus, "sku_id")
         .withColumns(overall)
-        .groupBy("user_id", "purchases")
-        .agg(*each(f"sum(ln({other_buyers} + {_PRIOR_BUYERS})) * {damping} AS {{taste}}"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("purchases"), *scores)
         .withColumn("best", F.array_max(F.array(*weights)))
         .select("user_id", "purchases", *each("exp({taste} - best) AS {taste}"))
         .withColumn("all_odds", F.expr(" + ".join(weights)))
