@@ -77,3 +77,11 @@ def test_the_windowed_join_holds_its_lines_compressed(spark, shop, warehouse, pr
     assert 0 < bytes_held_per_line(spark, monkeypatch, job) < len(SKU_NAME) / 3
     joined = warehouse.joined_lines.read().select("order_detail_id", "sku_name")
     assert_rows(joined, [(i, SKU_NAME) for i in range(0, LINES, 2)])
+
+
+def test_the_ten_minute_join_holds_its_lines_compressed(spark, shop, warehouse, progress, monkeypatch):
+    land_bestseller_lines(shop, [600, 601])
+    job = live.buffered_join(shop, warehouse, progress, LABELS)
+    assert 0 < bytes_held_per_line(spark, monkeypatch, job) < len(SKU_NAME) / 3
+    joined = warehouse.joined_lines.read().select("order_detail_id", "sku_name")
+    assert_rows(joined, [(i, SKU_NAME) for i in range(0, LINES, 2)])
