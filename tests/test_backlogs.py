@@ -1,5 +1,7 @@
 """A large micro-batch is shared out evenly and held compactly. All rows are made up for the tests."""
 
+from random import Random
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
@@ -85,3 +87,21 @@ def test_the_ten_minute_join_holds_its_lines_compressed(spark, shop, warehouse,
     assert 0 < bytes_held_per_line(spark, monkeypatch, job) < len(SKU_NAME) / 3
     joined = warehouse.joined_lines.read().select("order_detail_id", "sku_name")
     assert_rows(joined, [(i, SKU_NAME) for i in range(0, LINES, 2)])
+
+
+def test_the_windowed_join_takes_a_backlog_in_small_parts(spark, shop, warehouse, progress, monkeypatch):
+    random, parts, meet = Random(0), [], WaitingRoom.meet
+    land(shop.path, "order_info", [order(1)])
+    land(shop.path, "order_detail", [line(i, sku_name=random.randbytes(6000).hex()) for i in range(LINES)])
+
+    def measured(room, batch, orders, lines):
+        per_task = lines.groupBy(F.spark_partition_id()).agg(F.sum(F.length("sku_name")))
+        parts.extend(size for _, size in rows_of(per_task))
+        return meet(room, batch, orders, lines)
+
+    monkeypatch.setattr(WaitingRoom, "meet", measured)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "128m"}):
+        run_unpaced(live.buffered_join(shop, warehouse, progress, LABELS, SLIDING_WINDOW))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+    assert sum(parts) == LINES * 12_000 and max(parts) < 24 << 20
+    assert_rows(warehouse.joined_lines.read().select("order_detail_id"), [(i,) for i in range(LINES)])

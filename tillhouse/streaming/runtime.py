@@ -3,8 +3,8 @@
 import threading
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -15,6 +15,7 @@ from tillhouse.session import cached, session_settings, side_by_side
 from tillhouse.streaming.progress import Progress
 
 DEFAULT_INTERVAL = "5 seconds"
+BACKLOG_SPLIT_BYTES = 16 << 20
 
 Sink = Callable[[DataFrame, int], None]
 """Takes the rows of a micro-batch and its id, and must tolerate being given them again."""
@@ -29,6 +30,7 @@ _LOCAL_DEFAULTS = {
 }
 _STARTING = threading.Lock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _POLL_SECONDS = 0.2
 
 
@@ -120,6 +122,7 @@ class Job:
             with ExitStack() as running:
                 queries = []
                 for stage in layer:
+                    running.enter_context(_small_splits(stage.stream.sparkSession))
                     queries.append(stage.start())
                     running.callback(queries[-1].stop)
                 for query in queries:
@@ -155,6 +158,23 @@ class Job:
         self.catch_up()
 
 
+@contextmanager
+def _small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in splits of at most ``BACKLOG_SPLIT_BYTES`` for the length of a block.
+
+    A stage caches each split as one block and shuffles into a partition per split, so a longer backlog
+    then makes more tasks, not larger ones. A file stream takes this setting from the caller's session
+    for every micro-batch, not from the copy that its query made at the start.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as restore:
+        # Of jobs that run side by side, only the one that lowers the setting may put it back.
+        with _STARTING:
+            if as_bytes(spark.conf.get(_SPLIT_SIZE)) > BACKLOG_SPLIT_BYTES:
+                restore.enter_context(session_settings(spark, {_SPLIT_SIZE: str(BACKLOG_SPLIT_BYTES)}))
+        yield
+
+
 def _await_present_input(queries: Sequence[StreamingQuery], paced: bool) -> None:
     """Wait until each query has completed a trigger that began after now; if paced, an idle one."""
     now = datetime.now(UTC)
