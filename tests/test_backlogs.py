@@ -12,6 +12,7 @@ from tillhouse.operators.waiting import SLIDING_WINDOW
 from tillhouse.plans.runs import run_unpaced
 from tillhouse.plans.settings import LABELS
 from tillhouse.session import session_settings, shuffle_partitions
+from tillhouse.streaming.orders import LINE_TOPIC
 from tillhouse.streaming.pairing import WaitingRoom
 from tillhouse.streaming.runtime import Job, Stage
 
@@ -105,3 +106,17 @@ def test_the_windowed_join_takes_a_backlog_in_small_parts(spark, shop, warehouse
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
     assert sum(parts) == LINES * 12_000 and max(parts) < 24 << 20
     assert_rows(warehouse.joined_lines.read().select("order_detail_id"), [(i,) for i in range(LINES)])
+
+
+def test_the_ten_minute_join_shares_out_the_lines_of_a_bestseller(spark, shop, warehouse, progress, small_hot_keys):
+    skus = [1 if i % 2 else i or None for i in range(LINES)]
+    land(shop.path, "sku_info", [{"id": 1, "tm_id": 7}, {"id": 2, "tm_id": 8}])
+    land(shop.path, "order_info", [order(1)])
+    land(shop.path, "order_detail", [line(i, sku_id=sku) for i, sku in enumerate(skus)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        run_unpaced(live.buffered_join(shop, warehouse, progress, LABELS))
+    per_task = warehouse.topics(LINE_TOPIC).read().groupBy(F.input_file_name()).count()
+    assert max(size for _, size in rows_of(per_task)) < LINES / 4
+    joined = warehouse.joined_lines.read().select("order_detail_id", "sku_id", "tm_id")
+    assert_rows(joined, [(i, sku, {1: 7, 2: 8}.get(sku)) for i, sku in enumerate(skus)])

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.functions.people import UserLabels
 from tillhouse.functions.times import day_of
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.joins import lookup, referred_to
 from tillhouse.operators.keyed import first_per_key
 from tillhouse.sources.inputs import ShopInputs
@@ -114,9 +115,9 @@ class Dimensions:
         age_group = labels.age_group(day=day_of("create_time") if day is None else day)
         return lookup(orders, users, "user_id").withColumn("user_age_group", age_group).drop("birthday")
 
-    def with_product(self, lines: DataFrame) -> DataFrame:
-        """Add the ids and names of the product, brand and category of ``sku_id``."""
-        return lookup(lines, self.skus().selectExpr("id AS sku_id", *schemas.PRODUCT.names), "sku_id")
+    def with_product(self, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """Add the ids and names of the product, brand and category of ``sku_id``. ``hot`` SKUs are salted."""
+        return lookup(lines, self.skus().selectExpr("id AS sku_id", *schemas.PRODUCT.names), "sku_id", hot=hot)
 
     def with_sku_columns(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Add some of the SKU's own columns, for reports that need no names yet."""

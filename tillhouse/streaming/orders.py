@@ -21,6 +21,7 @@ from tillhouse.operators.changes import (
 )
 from tillhouse.operators.dimensions import SKU, Dimensions
 from tillhouse.operators.history import with_sku_as_of
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.operators.joins import lookup, referred_to, union_all
 from tillhouse.operators.messages import as_rejects, decode, encode
 from tillhouse.sources.tables import INITIAL_LOAD
@@ -88,7 +89,9 @@ def line_stage(
     """Add product, brand and category, as they stand at each batch, and pass the lines on."""
 
     def process(batch: MicroBatch, arrived: DataFrame) -> None:
-        described = dimensions.narrowed_to(arrived).with_product(with_numeric_quantity(arrived))
+        # Spark splits a partition only once it is very large and several times the size of the others.
+        bestsellers = HotKeys.find(arrived, "sku_id")
+        described = dimensions.narrowed_to(arrived).with_product(with_numeric_quantity(arrived), bestsellers)
         messages = encode(described, schemas.ENRICHED_LINE, LINE_TOPIC)
         warehouse.topics(LINE_TOPIC).publish(messages, batch.id)
 
